@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _PLAIN_DIGITS = r"\A[0-9]{1,18}+\z"
 _SIGN_AND_INTEGER_PART = r"\A\s*+([+-]?)(?=\.?[0-9])([0-9]*+)(?:\.[0-9]*+)?\s*+\z"
 _DECIMAL = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+_FINAL_DIGITS = r"(?<![0-9])[0-9]++\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DATE_STRETCH = r"[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}"
 
@@ -30,6 +31,11 @@ def decimal_number(column: str) -> Column:
     return F.when(text.rlike(_DECIMAL), text).try_cast("double") + 0.0
 
 
+def trailing_number(column: str) -> Column:
+    """Read the digits at the very end of a text as a 64-bit integer."""
+    return F.nullif(F.regexp_extract(column, _FINAL_DIGITS, 0), F.lit("")).try_cast("bigint")
+
+
 def within(value: Column, bounds: tuple[float, float]) -> Column:
     """The value if it lies within the inclusive bounds, else null."""
     return F.when(value.between(*bounds), value)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -59,3 +59,25 @@ def row_counts(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named frame with its ``row_count``, all counted in one plan."""
     size = F.count("*").alias("row_count")
     return union_labelled(label, {name: frame.agg(size) for name, frame in frames.items()})
+
+
+def value_counts(frame: DataFrame, *columns: str) -> DataFrame:
+    """The ``row_count`` of each combination of values that holds no null."""
+    return frame.dropna(subset=columns).groupBy(*columns).agg(F.count("*").alias("row_count"))
+
+
+def fan_out(rows: Iterable[Mapping[str, object]]) -> Column:
+    """Generator: one output row per mapping, whose values are columns of the input row or constants."""
+    return F.inline(F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)))
+
+
+def tally(frame: DataFrame, label: str, value: str, totals: Mapping[str, Column]) -> DataFrame:
+    """One row per named aggregate over the whole frame, from one pass. A sum over no rows is 0."""
+    wide = frame.agg(*(F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()))
+    return wide.unpivot([], list(totals), label, value)
+
+
+def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A handful of rows as a DataFrame. Unlike ``createDataFrame`` it needs no Python workers."""
+    structs = (F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows)
+    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))

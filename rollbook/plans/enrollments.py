@@ -19,14 +19,14 @@ SURVIVOR_ORDER = ["student_id", "course_id", "term_name", "year"]
 _DETAILS = ["enrollment_grade", "source"]
 
 
+def key_fields() -> dict[str, Column]:
+    """How the enrollment key is read from a raw enrollment or request."""
+    return {**student_and_course(), "term_name": term_of_text("semester"), "year": whole_number("termyear")}
+
+
 def enrollment_fields() -> dict[str, Column]:
     """How the id and the key are read from a raw enrollment."""
-    return {
-        "enrollment_id": whole_number("enrollmentid"),
-        **student_and_course(),
-        "term_name": term_of_text("semester"),
-        "year": whole_number("termyear"),
-    }
+    return {"enrollment_id": whole_number("enrollmentid"), **key_fields()}
 
 
 def recorded_letter() -> Column:

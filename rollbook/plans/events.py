@@ -23,6 +23,12 @@ def student_and_course() -> dict[str, Column]:
     return {"student_id": whole_number("studentid"), "course_id": code_case("courseid")}
 
 
+def place_in_terms(events: DataFrame, **required: Column) -> DataFrame:
+    """Keep the events with a readable date and all ``required`` columns, and add the date's year and term."""
+    dated = require(events, event_date=embedded_date("eventdate"), **required)
+    return dated.withColumns({"year": F.year("event_date"), "term_name": term_of_date("event_date")})
+
+
 @dataclass(frozen=True)
 class EventKind:
     """What sets one event table apart from the other.
@@ -52,17 +58,12 @@ class EventKind:
 
     def interpret(self, identified: DataFrame) -> DataFrame:
         """Keep the valid events and add their ``value``, ``event_date``, ``year`` and ``term_name``."""
-        valid = require(identified, value=self.read_value(), event_date=embedded_date("eventdate"))
-        return valid.withColumns({"year": F.year("event_date"), "term_name": term_of_date("event_date")})
+        return place_in_terms(identified, value=self.read_value())
 
     def valid_rows(self, raw: DataFrame) -> DataFrame:
         """Every valid raw row, copies included. It needs no shuffle."""
         return self.interpret(self.identify(raw))
 
-    def valid_events(self, raw: DataFrame) -> DataFrame:
-        """Every valid event once. Copies are combined before the shuffle and are parsed only once."""
-        return self.interpret(self.identify(raw).dropDuplicates())
-
 
 MARKS = EventKind(
     table="grades",
@@ -86,7 +87,17 @@ def clean_grades(raw_grades: DataFrame) -> DataFrame:
 
     Marks of unknown students or courses stay; the summaries leave them out.
     """
-    return MARKS.valid_events(raw_grades).select(
+    return as_clean_grades(MARKS.identify(raw_grades).distinct())
+
+
+def clean_attendance(raw_attendance: DataFrame) -> DataFrame:
+    """One row per roll call that says Present or Absent on a readable date, placed in its term."""
+    return as_clean_attendance(ROLL_CALLS.identify(raw_attendance).distinct())
+
+
+def as_clean_grades(identified: DataFrame) -> DataFrame:
+    """The cleaned rows for identified marks whose copies have been dropped."""
+    return MARKS.interpret(identified).select(
         "student_id",
         "course_id",
         title_case("assignmenttype").alias("assignment_type"),
@@ -98,9 +109,9 @@ def clean_grades(raw_grades: DataFrame) -> DataFrame:
     )
 
 
-def clean_attendance(raw_attendance: DataFrame) -> DataFrame:
-    """One row per roll call that says Present or Absent on a readable date, placed in its term."""
-    return ROLL_CALLS.valid_events(raw_attendance).select(
+def as_clean_attendance(identified: DataFrame) -> DataFrame:
+    """The cleaned rows for identified roll calls whose copies have been dropped."""
+    return ROLL_CALLS.interpret(identified).select(
         "student_id",
         "course_id",
         F.col("value").alias("attendance_status"),

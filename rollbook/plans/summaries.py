@@ -1,6 +1,6 @@
 """Events rolled up to one row per enrollment, and the master table that joins everything."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.rounding import exact_score, rounded_percentage, rounded_quotient
@@ -8,6 +8,7 @@ from rollbook.functions.terms import semester_of
 from rollbook.operators.joins import join_dimension, join_peers
 from rollbook.operators.rows import empty_as_null
 from rollbook.plans.enrollments import ENROLLMENT_KEY
+from rollbook.rules import Thresholds
 
 SUMMARY_KEY = ["student_id", "course_id", "year", "semester", "term_name"]
 GRADE_MEASURES = ["average_score", "assessment_count"]
@@ -21,13 +22,16 @@ MASTER_COLUMNS = [
 ]
 
 
+def mean_score(where: Column | None = None) -> Column:
+    """Aggregate: the rounded mean of cleaned marks, optionally of those that meet ``where``."""
+    score = exact_score("score") if where is None else F.when(where, exact_score("score"))
+    return rounded_quotient(F.sum(score) * 100, F.count(score))
+
+
 def roll_up_grades(grades: DataFrame) -> DataFrame:
     """The mean and number of cleaned marks per student, course and term, enrolled or not."""
-    marks = F.count("*")
-    return grades.groupBy(ENROLLMENT_KEY).agg(
-        rounded_quotient(F.sum(exact_score("score")) * 100, marks).alias("average_score"),
-        marks.alias("assessment_count"),
-    )
+    terms = grades.groupBy(ENROLLMENT_KEY)
+    return terms.agg(mean_score().alias("average_score"), F.count("*").alias("assessment_count"))
 
 
 def roll_up_attendance(attendance: DataFrame) -> DataFrame:
@@ -65,3 +69,8 @@ def master_table(results: DataFrame, students: DataFrame, courses: DataFrame) ->
 def scored(master: DataFrame) -> DataFrame:
     """The enrollments that have at least one valid mark."""
     return master.where(F.col("average_score").isNotNull())
+
+
+def is_failed(thresholds: Thresholds, score: str = "average_score") -> Column:
+    """Whether an enrollment is failed; null if it has no score."""
+    return F.col(score) < thresholds.fail

@@ -27,6 +27,9 @@ PUBLISHED_YEARS = range(2022, 2026)
 BASE_SOURCE = "Original"
 REQUEST_SOURCE = "Synthetic"
 
+# The least number of courses that a student should take in a semester.
+MINIMUM_LOAD = 2
+
 
 @dataclass(frozen=True)
 class Term:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def join(folder: str, *names: str) -> str:
@@ -12,7 +13,7 @@ def join(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
@@ -25,15 +26,30 @@ def require_paths(spark: SparkSession, paths: Iterable[str]) -> None:
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, the name of a plain file, or nothing if the path is absent."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def same_location(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths name the same place, however they are spelled."""
+    one, other = (system.makeQualified(location) for system, location in (resolve(spark, first), resolve(spark, second)))
+    return one.equals(other)
+
+
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> int | None:
+    """A number that changes when a data file at the paths is added, removed or rewritten. No content is read."""
+    present = [path for path in paths if exists(spark, path)]
+    if not present:
+        return None
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if it is absent."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -45,7 +61,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, replacing its earlier content."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -53,7 +69,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

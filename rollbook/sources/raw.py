@@ -1,6 +1,7 @@
 """The raw tables, from Parquet, from CSV, from DataFrames or as streams."""
 
 from collections.abc import Callable, Iterable, Mapping
+from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +24,16 @@ class RawTables:
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
-        self._open_table = open_table
-        self._tables: dict[str, DataFrame] = {}
+        self._open_table = cache(open_table)
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._tables:
-            self._tables[table] = empty_as_null(self._open_table(table))
-        return self._tables[table]
+        frame = self.as_delivered(table)
+        spelled_out = [name for name, kind in frame.dtypes if name in RUNNING_NUMBERS and kind == "string"]
+        return empty_as_null(frame).withColumns({name: whole_number(name) for name in spelled_out})
+
+    def as_delivered(self, table: str) -> DataFrame:
+        """A table exactly as its source holds it, for jobs that pass rows on unchanged."""
+        return self._open_table(table)
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> Self:
@@ -42,7 +46,7 @@ class RawTables:
         return cls(lambda table: spark.read.schema(raw_schema(table)).parquet(files.join(folder, f"{table}.parquet")))
 
     @classmethod
-    def from_parquet_stream(cls, spark: SparkSession, folder: str, bytes_per_batch: str = "256g") -> Self:
+    def from_parquet_stream(cls, spark: SparkSession, folder: str, bytes_per_batch: int = 64 * 2**30) -> Self:
         """Follow ``<table>.parquet`` in a folder as streams that take in each new file once.
 
         Args:
@@ -103,5 +107,4 @@ def _read_csv(spark: SparkSession, path: str, table: str, optional: set[str], mu
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     absent = F.lit(None).cast("string")
-    texts = frame.select(*((F.col(source) if source else absent).alias(name) for name, source in sources.items()))
-    return texts.withColumns({name: whole_number(name) for name in headers if name in RUNNING_NUMBERS})
+    return frame.select(*((F.col(source) if source else absent).alias(name) for name, source in sources.items()))
