@@ -1 +1,6 @@
-"""Column expressions for reading, tidying and rounding values. All run inside the JVM."""
+"""Column expressions for reading, tidying and rounding values. All run inside the JVM.
+
+Arguments of type ``str`` are column names or Spark SQL expressions. The longer expressions are written
+in SQL themselves: every ``Column`` operator costs a dozen calls into the JVM, which adds up to seconds
+for a plan that cleans five tables.
+"""

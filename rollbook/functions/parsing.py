@@ -8,6 +8,8 @@ checks a pattern before it casts: Spark's casts accept more than the records all
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Bounds = tuple[float, float]
+
 _PLAIN_DIGITS = r"\A[0-9]{1,18}+\z"
 _SIGN_AND_INTEGER_PART = r"\A\s*+([+-]?)(?=\.?[0-9])([0-9]*+)(?:\.[0-9]*+)?\s*+\z"
 _DECIMAL = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
@@ -16,41 +18,44 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DATE_STRETCH = r"[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}"
 
 
-def whole_number(column: str) -> Column:
-    """Read a 64-bit integer. White space around it is ignored and a fraction is cut off."""
-    text = F.col(column)
-    integer_part = F.regexp_replace(text, _SIGN_AND_INTEGER_PART, r"$1\0$2")
-    digits = F.when(text.rlike(_PLAIN_DIGITS), text).when(text.rlike(_SIGN_AND_INTEGER_PART), integer_part)
-    return digits.try_cast("bigint")
+def whole_number(text: str, within: Bounds | None = None) -> Column:
+    """Read a 64-bit integer, optionally only ``within`` inclusive bounds.
+
+    White space around it is ignored and a fraction is cut off.
+    """
+    # A zero goes after the sign, for texts such as '.5' that have no integer part.
+    integer_part = rf"regexp_replace({_matching(text, _SIGN_AND_INTEGER_PART)}, r'{_SIGN_AND_INTEGER_PART}', r'$1\0$2')"
+    return _bounded(f"try_cast(coalesce({_matching(text, _PLAIN_DIGITS)}, {integer_part}) AS bigint)", within)
 
 
-def decimal_number(column: str) -> Column:
-    """Read a double written with digits, an optional point and an optional exponent."""
-    text = F.col(column)
+def decimal_number(text: str, within: Bounds | None = None) -> Column:
+    """Read a double with an optional point and exponent, optionally only ``within`` inclusive bounds."""
     # Adding zero turns '-0' into plain 0.0.
-    return F.when(text.rlike(_DECIMAL), text).try_cast("double") + 0.0
+    return _bounded(f"try_cast({_matching(text, _DECIMAL)} AS double) + 0", within)
 
 
-def trailing_number(column: str) -> Column:
+def trailing_number(text: str) -> Column:
     """Read the digits at the very end of a text as a 64-bit integer."""
-    return F.nullif(F.regexp_extract(column, _FINAL_DIGITS, 0), F.lit("")).try_cast("bigint")
-
+    return F.expr(f"try_cast(nullif(regexp_extract({text}, r'{_FINAL_DIGITS}', 0), '') AS bigint)")
 
-def within(value: Column, bounds: tuple[float, float]) -> Column:
-    """The value if it lies within the inclusive bounds, else null."""
-    return F.when(value.between(*bounds), value)
 
-
-def iso_date(column: str) -> Column:
+def iso_date(text: str) -> Column:
     """Read a day of the calendar that is written exactly yyyy-mm-dd."""
-    return _if_iso(F.col(column)).try_cast("date")
+    return F.expr(f"try_cast({_matching(text, _ISO_DATE)} AS date)")
 
 
-def embedded_date(column: str) -> Column:
+def embedded_date(text: str) -> Column:
     """Read the first yyyy-mm-dd or yyyy/mm/dd in a text, ignoring times and remarks around it."""
-    stretch = F.translate(F.regexp_extract(column, _DATE_STRETCH, 0), "/", "-")
-    return F.coalesce(_if_iso(F.col(column)), _if_iso(stretch)).try_cast("date")
+    stretch = f"replace(regexp_extract({text}, r'{_DATE_STRETCH}', 0), '/', '-')"
+    return F.expr(f"try_cast(coalesce({_matching(text, _ISO_DATE)}, {_matching(stretch, _ISO_DATE)}) AS date)")
+
+
+def _matching(text: str, pattern: str) -> str:
+    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN {text} END"
 
 
-def _if_iso(text: Column) -> Column:
-    return F.when(text.rlike(_ISO_DATE), text)
+def _bounded(number: str, bounds: Bounds | None) -> Column:
+    if bounds is None:
+        return F.expr(number)
+    lowest, highest = bounds
+    return F.expr(f"CASE WHEN {number} BETWEEN {lowest} AND {highest} THEN {number} END")

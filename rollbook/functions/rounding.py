@@ -8,29 +8,38 @@ add integers or decimals and divide once, which gives one answer for every parti
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A score as the decimal it was written as, in a type whose sums have room for 10^14 marks.
+_EXACT_SCORE = "cast({} AS decimal(21,15))"
+_HUNDREDTHS = "cast(rint(({}) * 100) AS bigint)"
 
-def exact_score(score: str) -> Column:
-    """A score as the decimal it was written as, in a type whose sums have room for 10^14 marks."""
-    return F.col(score).cast("decimal(21,15)")
 
+def exact_total(score: str) -> Column:
+    """Aggregate: the exact sum of scores."""
+    return F.expr(f"sum({_EXACT_SCORE.format(score)})")
 
-def hundredths(column: str) -> Column:
+
+def hundredths(value: str) -> Column:
     """A value that has at most two decimals, as a whole number of hundredths."""
-    return F.rint(F.col(column) * 100).cast("bigint")
+    return F.expr(_HUNDREDTHS.format(value))
 
 
-def rounded_quotient(total_hundredths: Column, count: Column) -> Column:
+def rounded_quotient(total_hundredths: str, count: str) -> Column:
     """Divide a non-negative exact total, given in hundredths, by a count. Null if the count is 0."""
-    nearest = F.call_function("div", total_hundredths * 2 + count, count * 2)
-    return F.when(count > 0, nearest / 100)
+    return F.expr(f"CASE WHEN ({count}) > 0 THEN (({total_hundredths}) * 2 + ({count})) div (({count}) * 2) / 100 END")
+
+
+def rounded_score(score: str, where: str = "true") -> Column:
+    """Aggregate: the mean of scores with any number of decimals, over the rows that meet ``where``."""
+    exact = f"CASE WHEN {where} THEN {_EXACT_SCORE.format(score)} END"
+    return rounded_quotient(f"sum({exact}) * 100", f"count(CASE WHEN {where} THEN {score} END)")
 
 
-def rounded_mean(column: str, where: Column | None = None) -> Column:
-    """Aggregate: the mean of a two-decimal column, optionally over the rows that meet ``where``."""
-    value = hundredths(column) if where is None else F.when(where, hundredths(column))
-    return rounded_quotient(F.sum(value), F.count(value))
+def rounded_mean(value: str, where: str = "true") -> Column:
+    """Aggregate: the mean of values with at most two decimals, over the rows that meet ``where``."""
+    exact = f"CASE WHEN {where} THEN {_HUNDREDTHS.format(value)} END"
+    return rounded_quotient(f"sum({exact})", f"count({exact})")
 
 
-def rounded_percentage(part: Column, whole: Column) -> Column:
+def rounded_percentage(part: str, whole: str) -> Column:
     """100 times one count over another. Null if the whole is 0."""
-    return rounded_quotient(part * 10_000, whole)
+    return rounded_quotient(f"({part}) * 10000", whole)

@@ -3,45 +3,42 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import lookup, title_case
+from rollbook.functions.text import lookup
 from rollbook.rules import TERMS
 
-_NAMES = [term.name for term in TERMS]
-_NAME_BY_SPELLING = {spelling: term.name for term in TERMS for spelling in (term.name, *term.aliases)}
+_NAME_BY_SPELLING = {spelling.lower(): term.name for term in TERMS for spelling in (term.name, *term.aliases)}
 
 
-def term_of_text(column: str) -> Column:
-    """The term that an entered text names, or null."""
-    text = F.col(column)
-    # Most entries are tidy already, which spares them the costly case mapping.
-    return F.when(text.isin(_NAMES), text).otherwise(lookup(title_case(text), _NAME_BY_SPELLING))
+def term_of_text(text: str) -> Column:
+    """The term that an entered text names in any case, or null."""
+    return lookup(f"lower(trim({text}))", _NAME_BY_SPELLING)
 
 
-def term_of_date(date: Column | str) -> Column:
+def term_of_date(date: str) -> Column:
     """The term in which a date falls."""
-    month = F.month(date)
-    return F.coalesce(*(F.when(month <= term.last_month, term.name) for term in TERMS))
+    names = {month: term.name for term in TERMS for month in range(term.first_month, term.last_month + 1)}
+    return lookup(f"month({date})", names)
 
 
-def semester_of(term_name: Column | str) -> Column:
+def semester_of(term_name: str) -> Column:
     """The semester number of a term: Spring and Summer share the first."""
     return lookup(term_name, {term.name: term.semester for term in TERMS})
 
 
-def term_start(year: Column | str, term_name: Column | str) -> Column:
+def term_start(year: str, term_name: str) -> Column:
     """The first day of a term. It also serves to put terms in order of time."""
     return _month_start(year, term_name, {term.name: term.first_month for term in TERMS})
 
 
-def term_halfway(year: Column | str, term_name: Column | str) -> Column:
+def term_halfway(year: str, term_name: str) -> Column:
     """The last day of the first half of a term."""
     return F.last_day(_month_start(year, term_name, {term.name: term.halfway_month for term in TERMS}))
 
 
-def term_end(year: Column | str, term_name: Column | str) -> Column:
+def term_end(year: str, term_name: str) -> Column:
     """The last day of a term."""
     return F.last_day(_month_start(year, term_name, {term.name: term.last_month for term in TERMS}))
 
 
-def _month_start(year: Column | str, term_name: Column | str, months: dict[str, int]) -> Column:
-    return F.make_date(year, lookup(term_name, months), F.lit(1))
+def _month_start(year: str, term_name: str, months: dict[str, int]) -> Column:
+    return F.make_date(F.expr(year), lookup(term_name, months), F.lit(1))

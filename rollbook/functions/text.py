@@ -6,25 +6,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def title_case(text: Column | str) -> Column:
+def title_case(text: str) -> Column:
     """Trim, lower-case, and capitalize the start and whatever follows a blank."""
-    return F.initcap(F.trim(text))
+    return F.expr(f"initcap(trim({text}))")
 
 
-def code_case(text: Column | str) -> Column:
+def code_case(text: str) -> Column:
     """Trim and upper-case, the form in which course codes and letters are compared."""
-    return F.upper(F.trim(text))
+    return F.expr(f"upper(trim({text}))")
 
 
-def lookup(key: Column | str, table: Mapping) -> Column:
+def lookup(key: str, table: Mapping[str | int, str | int]) -> Column:
     """The entry of a small constant table for ``key``, or null if it has none."""
-    entries = F.create_map(*(F.lit(part) for entry in table.items() for part in entry))
-    return F.try_element_at(entries, key)
+    entries = ", ".join(f"{known!r}, {entry!r}" for known, entry in table.items())
+    return F.expr(f"try_element_at(map({entries}), {key})")
 
 
-def one_of(text: Column | str, labels: Iterable[str]) -> Column:
+def one_of(text: str, labels: Iterable[str]) -> Column:
     """The label that the trimmed text spells in any case, or null."""
-    return lookup(F.lower(F.trim(text)), {label.lower(): label for label in labels})
+    return lookup(f"lower(trim({text}))", {label.lower(): label for label in labels})
 
 
 def true_labels(flags: Mapping[str, Column]) -> Column:

@@ -9,12 +9,15 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.rounding import rounded_score
 from rollbook.functions.terms import term_halfway
 from rollbook.models.features import feature_vector, linear_prediction
-from rollbook.operators.joins import join_dimension, join_peers
+from rollbook.operators.joins import join_dimension
+from rollbook.operators.rows import aggregate
 from rollbook.plans.enrollments import ENROLLMENT_KEY
+from rollbook.plans.events import ROLL_CALLS
 from rollbook.plans.records import Records
-from rollbook.plans.summaries import is_failed, mean_score, roll_up_attendance
+from rollbook.plans.summaries import enrollment_results, is_failed, roll_up_roll_calls
 from rollbook.rules import DEFAULT_THRESHOLDS, Thresholds
 from rollbook.sources.scratch import materialize
 
@@ -25,13 +28,15 @@ def halfway_results(records: Records, thresholds: Thresholds = DEFAULT_THRESHOLD
     ``failed`` is null for an enrollment without marks.
     """
     early = F.col("event_date") <= term_halfway("year", "term_name")
-    marks = records.grades.groupBy(ENROLLMENT_KEY).agg(
-        mean_score().alias("average_score"),
-        mean_score(where=early).alias("early_score"),
-        F.count_if(early).alias("early_marks"),
+    marks = aggregate(
+        records.grades.withColumn("early", early),
+        ENROLLMENT_KEY,
+        average_score=rounded_score("score"),
+        early_score=rounded_score("score", where="early"),
+        early_marks=F.count_if("early"),
     )
-    roll_calls = roll_up_attendance(records.attendance.where(early))
-    results = join_peers(join_peers(records.enrollments, marks, ENROLLMENT_KEY, "left"), roll_calls, ENROLLMENT_KEY, "left")
+    roll_calls = roll_up_roll_calls(ROLL_CALLS.valid_rows(records.raw["attendance"]).where(early))
+    results = enrollment_results(records.enrollments, marks, roll_calls)
     return join_dimension(results, records.students.select("student_id", "gpa"), ["student_id"]).select(
         "enrollment_id",
         *ENROLLMENT_KEY,

@@ -5,11 +5,14 @@ within the first h + n places of any ranking, so only those places are looked up
 in the number of enrollments, and the result is the same as if every course had been tried.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.terms import term_start
 from rollbook.operators.joins import join_dimension
+from rollbook.rules import TERMS
 from rollbook.sources.scratch import materialize
 
 _PAIR = ["student_id", "course_id"]
@@ -20,7 +23,8 @@ _EVERYONE = "everyone"
 
 def course_history(enrollments: DataFrame, students: DataFrame, year: int, term_name: str) -> DataFrame:
     """Each student's distinct courses before a term, with their major."""
-    earlier = enrollments.where(term_start("year", "term_name") < term_start(F.lit(year), F.lit(term_name)))
+    first_month = {term.name: term.first_month for term in TERMS}[term_name]
+    earlier = enrollments.where(term_start("year", "term_name") < date(year, first_month, 1))
     return join_dimension(earlier.select(_PAIR).distinct(), students.select("student_id", "major"), ["student_id"])
 
 

@@ -16,7 +16,7 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str],
     It does so only if both sides come straight out of a shuffle, and a dimension that was just grouped
     by the key would skip its shuffle. Recomputing the key makes Spark forget that grouping.
     """
-    return facts.join(compute_once(dimension, **{key: F.col(key) for key in keys}), list(keys), how)
+    return facts.join(compute_once(dimension, **{key: F.expr(key) for key in keys}), list(keys), how)
 
 
 def join_peers(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

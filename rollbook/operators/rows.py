@@ -1,4 +1,4 @@
-"""Small row-level building blocks."""
+"""Small building blocks for shaping, grouping and stacking rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -7,9 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def pick(frame: DataFrame, *names: str, **computed: Column) -> DataFrame:
+    """Select columns by name, followed by computed ones. Listing a computed one among the names places it."""
+    widened = frame.withColumns(computed) if computed else frame
+    return widened.selectExpr(*(f"`{name}`" for name in dict.fromkeys([*names, *computed])))
+
+
+def aggregate(frame: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
+    """Group by the keys and compute named measures. Without keys there is exactly one row."""
+    return frame.groupBy(*keys).agg(*measures.values()).toDF(*keys, *measures)
+
+
 def empty_as_null(frame: DataFrame) -> DataFrame:
     """Turn the empty string into null in every text column, as a trip through CSV would."""
-    return frame.replace("", None)
+    return frame.selectExpr(
+        *(f"nullif(`{name}`, '') AS `{name}`" if kind == "string" else f"`{name}`" for name, kind in frame.dtypes)
+    )
 
 
 def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -17,16 +30,15 @@ def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
 
     Catalyst copies the expression behind a column into every filter on that column, including the
     not-null filters it infers from joins. For columns parsed with regular expressions that multiplies
-    the work. Filters do not move below a generator, so the columns are produced by one.
+    the work. Filters do not move below a generator, so the columns are passed through one.
     """
-    others = [name for name in frame.columns if name not in columns]
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select(*others, F.inline(F.array(computed)))
+    names = ", ".join(f"`{name}`" for name in columns)
+    return frame.withColumns(columns).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
 def require(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns and keep the rows in which none of them is null."""
-    return compute_once(frame, **columns).dropna(subset=list(columns))
+    return compute_once(frame, **columns).where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def least_row(columns: Sequence[str]) -> Column:
@@ -36,13 +48,12 @@ def least_row(columns: Sequence[str]) -> Column:
     rows before the shuffle, so a key with very many rows is no burden.
     """
     fields = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
-    return F.min(F.expr(f"struct({fields})"))
+    return F.expr(f"min(struct({fields}))")
 
 
 def keep_least(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per key, the least by the ``order`` columns. Other columns are dropped."""
-    survivors = frame.groupBy(key).agg(least_row(order).alias("survivor"))
-    return survivors.select(key, *(f"survivor.{name}" for name in order))
+    return aggregate(frame, [key], survivor=least_row(order)).selectExpr(key, *(f"survivor.{name}" for name in order))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -52,32 +63,31 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the named frames, with a leading column that says which one a row came from."""
-    return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+    return union_all(frame.selectExpr(f"{name!r} AS `{label}`", "*") for name, frame in frames.items())
 
 
 def row_counts(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named frame with its ``row_count``, all counted in one plan."""
-    size = F.count("*").alias("row_count")
-    return union_labelled(label, {name: frame.agg(size) for name, frame in frames.items()})
+    return union_labelled(label, {name: frame.selectExpr("count(*) AS row_count") for name, frame in frames.items()})
 
 
 def value_counts(frame: DataFrame, *columns: str) -> DataFrame:
     """The ``row_count`` of each combination of values that holds no null."""
-    return frame.dropna(subset=columns).groupBy(*columns).agg(F.count("*").alias("row_count"))
+    return aggregate(frame.dropna(subset=columns), columns, row_count=F.count("*"))
 
 
 def fan_out(rows: Iterable[Mapping[str, object]]) -> Column:
     """Generator: one output row per mapping, whose values are columns of the input row or constants."""
-    return F.inline(F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)))
+    structs = (F.named_struct(*(F.lit(part) for field in row.items() for part in field)) for row in rows)
+    return F.inline(F.array(*structs))
 
 
 def tally(frame: DataFrame, label: str, value: str, totals: Mapping[str, Column]) -> DataFrame:
     """One row per named aggregate over the whole frame, from one pass. A sum over no rows is 0."""
-    wide = frame.agg(*(F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()))
-    return wide.unpivot([], list(totals), label, value)
+    return aggregate(frame, [], **totals).unpivot([], None, label, value).fillna({value: 0})
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A handful of rows as a DataFrame. Unlike ``createDataFrame`` it needs no Python workers."""
-    structs = (F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows)
-    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
+    """A handful of rows of texts and whole numbers. Unlike ``createDataFrame`` this starts no Python workers."""
+    structs = ", ".join(f"struct({', '.join(map(repr, row))})" for row in rows)
+    return spark.sql(f"SELECT inline(cast(array({structs}) AS array<struct<{schema}>>))")

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from rollbook import rules
 from rollbook.functions.parsing import whole_number
 from rollbook.functions.terms import semester_of, term_of_text
-from rollbook.functions.text import code_case, lookup, title_case
-from rollbook.operators.rows import least_row, require
+from rollbook.functions.text import one_of, title_case
+from rollbook.operators.rows import aggregate, least_row, pick, require
 from rollbook.plans.events import student_and_course
-from rollbook.plans.registers import keep_known
 
 # What makes an enrollment unique, and how events find the enrollment they belong to.
 ENROLLMENT_KEY = ["student_id", "course_id", "year", "term_name"]
@@ -31,13 +30,12 @@ def enrollment_fields() -> dict[str, Column]:
 
 def recorded_letter() -> Column:
     """The letter that a teacher entered on a raw enrollment, or null if it is none of the five."""
-    return lookup(code_case("grade"), {letter: letter for letter in rules.LETTER_FLOORS})
+    return one_of("grade", rules.LETTER_FLOORS)
 
 
 def in_years(rows: DataFrame, first: int, last: int) -> DataFrame:
     """The rows whose ``year`` lies within the inclusive bounds, with that column narrowed to int."""
-    year = F.col("year")
-    return rows.where(year.between(first, last)).withColumn("year", year.try_cast("int"))
+    return rows.where(f"year BETWEEN {first} AND {last}").withColumn("year", F.expr("try_cast(year AS int)"))
 
 
 def drop_repeats(enrollments: DataFrame) -> DataFrame:
@@ -46,35 +44,25 @@ def drop_repeats(enrollments: DataFrame) -> DataFrame:
     Letter and source travel in aggregates of their own. A query that needs neither then does not
     read, tidy or shuffle them, because Catalyst prunes unused aggregates.
     """
-    by_id = enrollments.groupBy("enrollment_id").agg(
-        least_row(SURVIVOR_ORDER).alias("key"),
-        least_row(SURVIVOR_ORDER + _DETAILS).alias("details"),
+    by_id = aggregate(
+        enrollments, ["enrollment_id"], key=least_row(SURVIVOR_ORDER), details=least_row(SURVIVOR_ORDER + _DETAILS)
     )
-    return by_id.groupBy(*(F.col(f"key.{name}").alias(name) for name in ENROLLMENT_KEY)).agg(
-        F.min("enrollment_id").alias("enrollment_id"),
-        *(F.min_by(f"details.{name}", "enrollment_id").alias(name) for name in _DETAILS),
+    return aggregate(
+        by_id.select("enrollment_id", "key.*", "details"),
+        ENROLLMENT_KEY,
+        enrollment_id=F.min("enrollment_id"),
+        **{name: F.min_by(f"details.{name}", "enrollment_id") for name in _DETAILS},
     )
 
 
 def unique_enrollments(raw_enrollments: DataFrame) -> DataFrame:
-    """Tidy enrollments without repeats, not yet checked against students and courses."""
-    readable = in_years(require(raw_enrollments, **enrollment_fields()), *rules.YEAR_RANGE)
-    source = F.when(F.trim("entrysource") != "", title_case("entrysource")).otherwise(rules.UNKNOWN_TEXT)
-    tidy = readable.withColumns({"enrollment_grade": recorded_letter(), "source": source})
-    return drop_repeats(tidy).select(
-        "course_id",
-        "student_id",
-        "enrollment_id",
-        "term_name",
-        semester_of("term_name").alias("semester"),
-        "year",
-        *_DETAILS,
-    )
-
+    """Tidy enrollments, unique by id and by key.
 
-def clean_enrollments(raw_enrollments: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
-    """Tidy enrollments of known students in known courses, unique by id and by key.
-
-    Repeats are dropped first, so a survivor with an unknown student is not replaced by its twin.
+    They are checked against students and courses only afterwards, so a survivor with an unknown
+    student is not replaced by its twin.
     """
-    return keep_known(unique_enrollments(raw_enrollments), students, courses)
+    readable = in_years(require(raw_enrollments, **enrollment_fields()), *rules.YEAR_RANGE)
+    source = F.coalesce(title_case("nullif(trim(entrysource), '')"), F.lit(rules.UNKNOWN_TEXT))
+    tidy = readable.withColumns({"enrollment_grade": recorded_letter(), "source": source})
+    columns = ["course_id", "student_id", "enrollment_id", "term_name", "semester", "year", *_DETAILS]
+    return pick(drop_repeats(tidy), *columns, semester=semester_of("term_name"))

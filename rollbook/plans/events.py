@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import rules
-from rollbook.functions.parsing import decimal_number, embedded_date, whole_number, within
+from rollbook.functions.parsing import decimal_number, embedded_date, whole_number
 from rollbook.functions.terms import semester_of, term_of_date
 from rollbook.functions.text import code_case, one_of, title_case
-from rollbook.operators.rows import require
+from rollbook.operators.rows import pick, require
 
 
 def student_and_course() -> dict[str, Column]:
@@ -54,7 +54,7 @@ class EventKind:
 
     def identify(self, raw: DataFrame) -> DataFrame:
         """The identity of every raw row that names a student and a course."""
-        return require(raw, **student_and_course()).select(self.identity)
+        return pick(require(raw, **student_and_course()), *self.identity)
 
     def interpret(self, identified: DataFrame) -> DataFrame:
         """Keep the valid events and add their ``value``, ``event_date``, ``year`` and ``term_name``."""
@@ -69,7 +69,7 @@ MARKS = EventKind(
     table="grades",
     number="gradeid",
     texts=("assignmenttype", "score", "eventdate"),
-    read_value=lambda: within(decimal_number("score"), rules.SCORE_RANGE),
+    read_value=lambda: decimal_number("score", within=rules.SCORE_RANGE),
     value_fault="bad_score",
 )
 ROLL_CALLS = EventKind(
@@ -81,6 +81,9 @@ ROLL_CALLS = EventKind(
 )
 EVENT_KINDS = (MARKS, ROLL_CALLS)
 
+# Whether an interpreted roll call says Present.
+IS_PRESENT = f"value = {rules.PRESENT!r}"
+
 
 def clean_grades(raw_grades: DataFrame) -> DataFrame:
     """One row per mark that has a valid score and a readable date, placed in the term of that date.
@@ -97,27 +100,21 @@ def clean_attendance(raw_attendance: DataFrame) -> DataFrame:
 
 def as_clean_grades(identified: DataFrame) -> DataFrame:
     """The cleaned rows for identified marks whose copies have been dropped."""
-    return MARKS.interpret(identified).select(
-        "student_id",
-        "course_id",
-        title_case("assignmenttype").alias("assignment_type"),
-        F.col("value").alias("score"),
-        "event_date",
-        "year",
-        "term_name",
-        semester_of("term_name").alias("semester"),
+    return pick(
+        MARKS.interpret(identified),
+        *["student_id", "course_id", "assignment_type", "score", "event_date", "year", "term_name"],
+        assignment_type=title_case("assignmenttype"),
+        score=F.col("value"),
+        semester=semester_of("term_name"),
     )
 
 
 def as_clean_attendance(identified: DataFrame) -> DataFrame:
     """The cleaned rows for identified roll calls whose copies have been dropped."""
-    return ROLL_CALLS.interpret(identified).select(
-        "student_id",
-        "course_id",
-        F.col("value").alias("attendance_status"),
-        "event_date",
-        "year",
-        "term_name",
-        semester_of("term_name").alias("semester"),
-        (F.col("value") == rules.PRESENT).cast("int").alias("attended_flag"),
+    return pick(
+        ROLL_CALLS.interpret(identified),
+        *["student_id", "course_id", "attendance_status", "event_date", "year", "term_name"],
+        attendance_status=F.col("value"),
+        semester=semester_of("term_name"),
+        attended_flag=F.expr(f"int({IS_PRESENT})"),
     )

@@ -11,6 +11,7 @@ from rollbook.functions.rounding import hundredths, rounded_quotient
 from rollbook.functions.terms import term_start
 from rollbook.functions.text import first_label
 from rollbook.operators.joins import join_peers
+from rollbook.operators.rows import aggregate, pick
 from rollbook.plans.enrollments import ENROLLMENT_KEY
 from rollbook.plans.events import ROLL_CALLS
 from rollbook.plans.summaries import is_failed, scored
@@ -19,16 +20,24 @@ from rollbook.rules import DEFAULT_THRESHOLDS, PRESENT, Thresholds
 
 def semester_trend(master: DataFrame) -> DataFrame:
     """Each student's score per semester, the mean of all enrollments so far, and the change since the last."""
-    groups = scored(master).groupBy("student_id", "year", "semester")
-    semesters = groups.agg(F.count("*").alias("record_count"), F.sum(hundredths("average_score")).alias("total"))
+    semester = ["student_id", "year", "semester"]
+    sums = aggregate(scored(master), semester, record_count=F.count("*"), total=F.sum(hundredths("average_score")))
     so_far = Window.partitionBy("student_id").orderBy("year", "semester")
-    means = {
-        "semester_score": rounded_quotient(F.col("total"), F.col("record_count")),
-        "running_score": rounded_quotient(F.sum("total").over(so_far), F.sum("record_count").over(so_far)),
+    score = rounded_quotient("total", "record_count")
+    running = {
+        "running_total": F.sum("total").over(so_far),
+        "running_count": F.sum("record_count").over(so_far),
+        "semester_score": score,
+        "previous_score": F.lag(score).over(so_far),
     }
-    score = hundredths("semester_score")
-    change = (score - F.lag(score).over(so_far)) / 100
-    return semesters.withColumns(means).withColumn("score_change", change).drop("total")
+    return pick(
+        sums.withColumns(running),
+        *semester,
+        "record_count",
+        "semester_score",
+        running_score=rounded_quotient("running_total", "running_count"),
+        score_change=hundredths("semester_score - previous_score") / 100,
+    )
 
 
 def retakes(master: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

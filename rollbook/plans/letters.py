@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.rounding import exact_score
+from rollbook.functions.rounding import exact_total
 from rollbook.functions.text import first_label
 from rollbook.operators.joins import join_dimension, join_peers
+from rollbook.operators.rows import aggregate, pick
 from rollbook.plans.enrollments import ENROLLMENT_KEY
 from rollbook.plans.events import MARKS
 from rollbook.rules import LETTER_FLOORS
@@ -16,12 +17,9 @@ def derived_letters(raw_grades: DataFrame) -> DataFrame:
 
     Unlike in the grade summary, rows that were sent twice count twice and the mean is not rounded.
     """
-    total, marks = F.sum(exact_score("value")), F.count("*")
-    letter = first_label({letter: total >= marks * floor for letter, floor in LETTER_FLOORS.items()})
-    terms = MARKS.valid_rows(raw_grades).groupBy(ENROLLMENT_KEY)
-    return terms.agg(
-        marks.alias("mark_count"), (total.cast("double") / marks).alias("mean_score"), letter.alias("letter")
-    )
+    terms = aggregate(MARKS.valid_rows(raw_grades), ENROLLMENT_KEY, total=exact_total("value"), mark_count=F.count("*"))
+    letter = first_label({letter: F.expr(f"total >= mark_count * {floor}") for letter, floor in LETTER_FLOORS.items()})
+    return pick(terms, *ENROLLMENT_KEY, "mark_count", mean_score=F.expr("double(total) / mark_count"), letter=letter)
 
 
 def with_derived_letters(enrollments: DataFrame, letters: DataFrame) -> DataFrame:
@@ -32,8 +30,8 @@ def with_derived_letters(enrollments: DataFrame, letters: DataFrame) -> DataFram
     key = ["student_id", "course_code", "year", "term_name"]
     derived = letters.withColumnRenamed("course_id", "course_code").select(*key, "letter")
     matched = join_peers(enrollments.withColumn("course_code", F.upper("course_id")), derived, key, "left")
-    updates = {"previous_grade": F.col("enrollment_grade"), "enrollment_grade": F.coalesce("letter", "enrollment_grade")}
-    return matched.withColumns(updates).select(*enrollments.columns, "previous_grade")
+    recorded = F.col("enrollment_grade")
+    return pick(matched, *enrollments.columns, enrollment_grade=F.coalesce("letter", recorded), previous_grade=recorded)
 
 
 def letter_agreement(enrollments: DataFrame, letters: DataFrame, courses: DataFrame) -> DataFrame:

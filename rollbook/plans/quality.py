@@ -51,7 +51,7 @@ _LABEL_COLUMNS = {
 def missing_values(raw: RawTables) -> DataFrame:
     """For every raw column, how many values are missing and how many are only blanks."""
     counts = union_labelled("table_name", {table: _missing_by_column(raw[table]) for table in CORE_TABLES})
-    return counts.withColumn("missing_percentage", rounded_percentage(F.col("missing_count"), F.col("row_count")))
+    return counts.withColumn("missing_percentage", rounded_percentage("missing_count", "row_count"))
 
 
 def range_violations(raw: RawTables) -> DataFrame:

@@ -52,24 +52,27 @@ class Records:
     @cached_property
     def grade_summary(self) -> DataFrame:
         """One row per enrollment that has marks."""
-        return self._known(summaries.keep_enrolled(summaries.roll_up_grades(self.grades), self._unique_enrollments))
+        return self._known(summaries.keep_enrolled(self._marks_by_term, self._unique_enrollments))
 
     @cached_property
     def attendance_summary(self) -> DataFrame:
         """One row per enrollment that has roll calls."""
-        rolled_up = summaries.roll_up_attendance(self.attendance)
-        return self._known(summaries.keep_enrolled(rolled_up, self._unique_enrollments))
+        return self._known(summaries.keep_enrolled(self._roll_calls_by_term, self._unique_enrollments))
 
     @cached_property
     def master(self) -> DataFrame:
         """One row per enrollment with its score, its attendance, its student and its course."""
-        results = summaries.enrollment_results(
-            self._unique_enrollments,
-            summaries.roll_up_grades(self.grades),
-            summaries.roll_up_attendance(self.attendance),
-        )
+        results = summaries.enrollment_results(self._unique_enrollments, self._marks_by_term, self._roll_calls_by_term)
         return summaries.master_table(results, self.students, self.courses)
 
+    @cached_property
+    def _marks_by_term(self) -> DataFrame:
+        return summaries.roll_up_grades(self.grades)
+
+    @cached_property
+    def _roll_calls_by_term(self) -> DataFrame:
+        return summaries.roll_up_roll_calls(events.ROLL_CALLS.valid_rows(self.raw["attendance"]))
+
     @cached_property
     def _unique_enrollments(self) -> DataFrame:
         # Dropping repeats leaves enrollments partitioned by their key, like the rolled-up events.

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import rules
-from rollbook.functions.parsing import decimal_number, iso_date, whole_number, within
+from rollbook.functions.parsing import decimal_number, iso_date, whole_number
 from rollbook.functions.text import code_case, one_of, title_case
 from rollbook.operators.joins import join_dimension
-from rollbook.operators.rows import keep_least, require
+from rollbook.operators.rows import keep_least, pick, require
 
 
 def identified_students(raw_students: DataFrame) -> DataFrame:
@@ -22,14 +22,15 @@ def identified_students(raw_students: DataFrame) -> DataFrame:
 def recorded_students(raw_students: DataFrame) -> DataFrame:
     """One tidy row per student, with ``gpa`` null where the register holds no valid one."""
     texts = ["firstname", "lastname", "gender", "dateofbirth", "major", "gpa"]
-    return keep_least(identified_students(raw_students), "student_id", texts).select(
+    return pick(
+        keep_least(identified_students(raw_students), "student_id", texts),
         "student_id",
-        title_case("firstname").alias("first_name"),
-        title_case("lastname").alias("last_name"),
-        one_of("gender", rules.GENDERS).alias("gender"),
-        iso_date("dateofbirth").alias("date_of_birth"),
-        title_case("major").alias("major"),
-        within(decimal_number("gpa"), rules.GPA_RANGE).alias("gpa"),
+        first_name=title_case("firstname"),
+        last_name=title_case("lastname"),
+        gender=one_of("gender", rules.GENDERS),
+        date_of_birth=iso_date("dateofbirth"),
+        major=title_case("major"),
+        gpa=decimal_number("gpa", within=rules.GPA_RANGE),
     )
 
 
@@ -37,20 +38,21 @@ def clean_students(raw_students: DataFrame) -> DataFrame:
     """One tidy row per student. An invalid GPA is replaced by the mean of the valid ones."""
     students = recorded_students(raw_students)
     # Decimals add up the same in any order, so every run fills in the very same number.
-    mean_gpa = students.agg(F.avg(F.col("gpa").cast("decimal(18,17)")).cast("double")).scalar()
+    mean_gpa = students.selectExpr("double(avg(cast(gpa AS decimal(18,17))))").scalar()
     return students.withColumn("gpa", F.coalesce("gpa", mean_gpa, F.lit(rules.DEFAULT_GPA)))
 
 
 def clean_courses(raw_courses: DataFrame) -> DataFrame:
     """One tidy row per course code, with defaults for invalid credits and a missing instructor."""
     coded = require(raw_courses, course_id=code_case("courseid"))
-    credits = within(whole_number("credits"), rules.CREDITS_RANGE).cast("int")
-    return keep_least(coded, "course_id", ["coursename", "department", "credits", "instructor"]).select(
+    credits = whole_number("credits", within=rules.CREDITS_RANGE).cast("int")
+    return pick(
+        keep_least(coded, "course_id", ["coursename", "department", "credits", "instructor"]),
         "course_id",
-        title_case("coursename").alias("course_name"),
-        title_case("department").alias("department"),
-        F.coalesce(credits, F.lit(rules.DEFAULT_CREDITS)).alias("credits"),
-        F.coalesce(title_case("instructor"), F.lit(rules.UNKNOWN_TEXT)).alias("instructor"),
+        course_name=title_case("coursename"),
+        department=title_case("department"),
+        credits=F.coalesce(credits, F.lit(rules.DEFAULT_CREDITS)),
+        instructor=F.coalesce(title_case("instructor"), F.lit(rules.UNKNOWN_TEXT)),
     )
 
 
@@ -58,4 +60,4 @@ def keep_known(rows: DataFrame, students: DataFrame, courses: DataFrame) -> Data
     """The rows whose ``course_id`` is in the catalogue and whose ``student_id`` is in the register."""
     in_catalogue = join_dimension(rows, courses.select("course_id"), ["course_id"], "left_semi")
     in_register = join_dimension(in_catalogue, students.select("student_id"), ["student_id"], "left_semi")
-    return in_register.select(rows.columns)
+    return pick(in_register, *rows.columns)

@@ -5,11 +5,12 @@ many marks it has. Each report is a plain aggregation, which Spark combines befo
 distinct students are spread by their id: a course that everybody takes overloads no task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.rounding import rounded_mean, rounded_percentage
 from rollbook.functions.text import first_label
+from rollbook.operators.rows import aggregate, pick
 from rollbook.plans.summaries import is_failed, scored
 from rollbook.rules import DEFAULT_THRESHOLDS, Thresholds
 
@@ -18,34 +19,39 @@ SUBJECT_COLUMNS = ["course_id", "course_name", "department"]
 
 def marks_by_subject(master: DataFrame) -> DataFrame:
     """Each course's average mark, with its numbers of students and of scored enrollments."""
-    return scored(master).groupBy(SUBJECT_COLUMNS).agg(_average_mark(), _student_count(), _record_count())
+    return _marks_by(master, SUBJECT_COLUMNS)
 
 
 def marks_by_semester(master: DataFrame) -> DataFrame:
     """Each semester's average mark, with its numbers of students and of scored enrollments."""
-    return scored(master).groupBy("year", "semester").agg(_average_mark(), _student_count(), _record_count())
+    return _marks_by(master, ["year", "semester"])
 
 
 def subject_pass_fail(master: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """How many scored enrollments passed and failed each course, and both as percentages."""
-    total, failed = F.count("*"), F.count_if(is_failed(thresholds))
-    courses = scored(master).groupBy(SUBJECT_COLUMNS)
-    return courses.agg(
-        total.alias("total_student_course_records"),
-        (total - failed).alias("pass_count"),
-        failed.alias("fail_count"),
-        rounded_percentage(total - failed, total).alias("pass_rate_percentage"),
-        rounded_percentage(failed, total).alias("fail_rate_percentage"),
+    failed = is_failed(thresholds)
+    counts = aggregate(
+        scored(master),
+        SUBJECT_COLUMNS,
+        total_student_course_records=F.count("*"),
+        pass_count=F.count_if(~failed),
+        fail_count=F.count_if(failed),
     )
+    rates = {
+        "pass_rate_percentage": rounded_percentage("pass_count", "total_student_course_records"),
+        "fail_rate_percentage": rounded_percentage("fail_count", "total_student_course_records"),
+    }
+    return counts.withColumns(rates)
 
 
 def department_performance(master: DataFrame) -> DataFrame:
     """Each department's score, attendance and number of students, over its scored enrollments."""
-    departments = scored(master).groupBy("department")
-    return departments.agg(
-        rounded_mean("average_score").alias("department_average_score"),
-        rounded_mean("attendance_percentage").alias("department_average_attendance"),
-        _student_count(),
+    return aggregate(
+        scored(master),
+        ["department"],
+        department_average_score=rounded_mean("average_score"),
+        department_average_attendance=rounded_mean("attendance_percentage"),
+        student_count=F.count_distinct("student_id"),
     )
 
 
@@ -55,36 +61,35 @@ def performance_rollup(master: DataFrame, thresholds: Thresholds = DEFAULT_THRES
     level = first_label({name: F.grouping(column) == 1 for name, column in merged_at.items()}, otherwise="semester")
     groups = scored(master).rollup("department", "year", "semester")
     report = groups.agg(
-        _average_mark(),
+        level.alias("level"),
+        rounded_mean("average_score").alias("average_mark"),
         rounded_mean("attendance_percentage").alias("average_attendance"),
-        _student_count(),
-        _record_count(),
+        F.count_distinct("student_id").alias("student_count"),
+        F.count("*").alias("record_count"),
         F.count_if(is_failed(thresholds)).alias("fail_count"),
-        level.alias("level"),
     )
-    return report.select("level", *report.columns[:-1])
+    return pick(report, "level", *report.columns)
 
 
 def major_versus_electives(master: DataFrame) -> DataFrame:
     """How the students of each major score in their own department and in all others."""
-    inside = F.col("department").eqNullSafe(F.col("major"))
-    majors = scored(master).dropna(subset="major").groupBy("major")
-    return majors.agg(
-        _student_count(),
-        F.count_if(inside).alias("inside_count"),
-        F.count_if(~inside).alias("outside_count"),
-        rounded_mean("average_score", where=inside).alias("inside_score"),
-        rounded_mean("average_score", where=~inside).alias("outside_score"),
+    declared = scored(master).dropna(subset="major").withColumn("inside", F.equal_null("department", "major"))
+    return aggregate(
+        declared,
+        ["major"],
+        student_count=F.count_distinct("student_id"),
+        inside_count=F.count_if("inside"),
+        outside_count=F.count_if(~F.col("inside")),
+        inside_score=rounded_mean("average_score", where="inside"),
+        outside_score=rounded_mean("average_score", where="NOT inside"),
     )
 
 
-def _average_mark() -> Column:
-    return rounded_mean("average_score").alias("average_mark")
-
-
-def _student_count() -> Column:
-    return F.count_distinct("student_id").alias("student_count")
-
-
-def _record_count() -> Column:
-    return F.count("*").alias("record_count")
+def _marks_by(master: DataFrame, keys: list[str]) -> DataFrame:
+    return aggregate(
+        scored(master),
+        keys,
+        average_mark=rounded_mean("average_score"),
+        student_count=F.count_distinct("student_id"),
+        record_count=F.count("*"),
+    )

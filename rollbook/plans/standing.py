@@ -1,8 +1,9 @@
 """Where each student stands: the overall summary, the lists drawn from it, and their sizes."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import replace
-from itertools import product
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from rollbook.functions.rounding import hundredths, rounded_mean, rounded_quotie
 from rollbook.functions.text import true_labels
 from rollbook.operators.joins import join_dimension
 from rollbook.operators.ordering import rank_values
-from rollbook.operators.rows import tally, union_all
+from rollbook.operators.rows import aggregate, constant_rows, tally, union_all
 from rollbook.plans.summaries import is_failed
 from rollbook.rules import DEFAULT_THRESHOLDS, Thresholds
 from rollbook.sources.scratch import materialize
@@ -29,11 +30,12 @@ RISK_LABELS = {
 
 def student_summary(master: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """One row per enrolled student: overall score and attendance, courses taken, enrollments failed."""
-    full_name = F.concat_ws(" ", "first_name", "last_name").alias("full_name")
-    return master.groupBy("student_id", full_name, "gender", "major").agg(
-        *_overall_means(),
-        F.count_distinct("course_id").alias("course_count"),
-        F.count_if(is_failed(thresholds)).alias("failed_courses"),
+    return aggregate(
+        master.withColumn("full_name", F.concat_ws(" ", "first_name", "last_name")),
+        ["student_id", "full_name", "gender", "major"],
+        **_overall_means(),
+        course_count=F.count_distinct("course_id"),
+        failed_courses=F.count_if(is_failed(thresholds)),
     )
 
 
@@ -110,11 +112,8 @@ def overview(
         "total_grade_summary_records": F.count("average_score"),
         "total_attendance_summary_records": F.count("attendance_percentage"),
     }
-    per_student = master.groupBy("student_id").agg(
-        *_overall_means(),
-        F.count_if(is_failed(thresholds)).alias("failed_courses"),
-        *(count.alias(metric) for metric, count in records.items()),
-    )
+    failures = F.count_if(is_failed(thresholds))
+    per_student = aggregate(master, ["student_id"], **_overall_means(), failed_courses=failures, **records)
     totals = [
         (students, {"total_students": F.count("*")}),
         (courses, {"total_courses": F.count("*")}),
@@ -132,19 +131,26 @@ def threshold_sweep(
 ) -> DataFrame:
     """The sizes of the three lists under every combination of the given thresholds.
 
-    Students are counted once into a few bands that no threshold divides, and only those bands are
-    tried against the combinations.
+    Scores and attendance are first lowered to the nearest threshold, which changes no comparison. That
+    puts all students into a few bands, and only the bands are tried against the combinations.
     """
-    failures = [F.count_if(is_failed(Thresholds(fail=fail))) for fail in fails]
-    per_student = master.groupBy("student_id").agg(*_overall_means(), F.array(*failures).alias("failures"))
-    sizes = []
-    for high, low, attendance, (index, fail) in product(highs, lows, attendances, enumerate(fails)):
-        thresholds = replace(DEFAULT_THRESHOLDS, high=high, low=low, attendance=attendance, fail=fail)
-        lists = [_is_high(thresholds), _is_low(thresholds), _is_at_risk(thresholds, F.col("failures")[index])]
-        sizes.append(F.struct(*map(F.lit, (high, low, attendance, fail)), *map(F.count_if, lists)))
-    table = per_student.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))
-    limits = ["high_threshold", "low_threshold", "attendance_threshold", "fail_threshold"]
-    return table.toDF(*limits, "high_count", "low_count", "at_risk_count")
+    limit = F.lit(DEFAULT_THRESHOLDS.failures)
+    failures = F.array(*(F.least(F.count_if(is_failed(Thresholds(fail=fail))), limit) for fail in fails))
+    students = aggregate(master, ["student_id"], **_overall_means(), failures=failures)
+    lowered = {SCORE: _lowered(SCORE, [*highs, *lows]), ATTENDANCE: _lowered(ATTENDANCE, attendances)}
+    bands = students.withColumns(lowered).groupBy(SCORE, ATTENDANCE, "failures").count()
+    # A band without students keeps all combinations in the result, even if there are no students at all.
+    trials = bands.unionByName(constant_rows(master.sparkSession, [(0,)], "count bigint"), allowMissingColumns=True)
+
+    choices = {"high_threshold": highs, "low_threshold": lows, "attendance_threshold": attendances}
+    for name, values in choices.items():
+        trials = trials.withColumn(name, F.explode(F.lit(list(values))))
+    by_fail = F.map_from_arrays(F.lit(list(fails)), "failures")
+    trials = trials.select("*", F.explode(by_fail).alias("fail_threshold", "failed_courses"))
+    tried = Thresholds(*map(F.col, choices))
+    lists = {"high_count": _is_high(tried), "low_count": _is_low(tried), "at_risk_count": _is_at_risk(tried)}
+    sizes = {name: F.sum(F.when(member, F.col("count")).otherwise(0)) for name, member in lists.items()}
+    return aggregate(trials, [*choices, "fail_threshold"], **sizes)
 
 
 def ranks(summary: DataFrame) -> DataFrame:
@@ -167,20 +173,29 @@ def credit_standing(master: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
     Every scored attempt at a course counts as attempted, but the course earns its credits only once.
     """
     credits = F.col("credits")
-    per_course = master.groupBy("student_id", "course_id").agg(
-        F.sum(F.when(F.isnotnull("average_score"), credits).otherwise(0)).alias("attempted"),
-        F.max(F.when(~is_failed(thresholds), credits).otherwise(0)).alias("earned"),
-        F.sum(hundredths("average_score") * credits).alias("points"),
+    per_course = aggregate(
+        master,
+        ["student_id", "course_id"],
+        attempted=F.sum(F.when(F.isnotnull("average_score"), credits).otherwise(0)),
+        earned=F.max(F.when(~is_failed(thresholds), credits).otherwise(0)),
+        points=F.sum(hundredths("average_score") * credits),
     )
-    return per_course.groupBy("student_id").agg(
-        F.sum("attempted").alias("credits_attempted"),
-        F.sum("earned").alias("credits_earned"),
-        rounded_quotient(F.sum("points"), F.sum("attempted")).alias("weighted_score"),
+    return aggregate(
+        per_course,
+        ["student_id"],
+        credits_attempted=F.sum("attempted"),
+        credits_earned=F.sum("earned"),
+        weighted_score=rounded_quotient("sum(points)", "sum(attempted)"),
     )
 
 
-def _overall_means() -> list[Column]:
-    return [rounded_mean("average_score").alias(SCORE), rounded_mean("attendance_percentage").alias(ATTENDANCE)]
+def _overall_means() -> dict[str, Column]:
+    return {SCORE: rounded_mean("average_score"), ATTENDANCE: rounded_mean("attendance_percentage")}
+
+
+def _lowered(column: str, thresholds: Sequence[int]) -> Column:
+    """The greatest threshold that a value reaches; minus infinity if there is none, and null for null."""
+    return F.greatest(*(F.when(F.col(column) >= threshold, threshold) for threshold in (-math.inf, *thresholds)))
 
 
 def _is_high(thresholds: Thresholds) -> Column:
@@ -191,14 +206,13 @@ def _is_low(thresholds: Thresholds) -> Column:
     return F.col(SCORE) < thresholds.low
 
 
-def _risk_flags(thresholds: Thresholds, failures: Column | None = None) -> dict[str, Column]:
-    failures = F.col("failed_courses") if failures is None else failures
+def _risk_flags(thresholds: Thresholds) -> dict[str, Column]:
     return {
         "risk_low_score": _is_low(thresholds),
         "risk_low_attendance": F.col(ATTENDANCE) < thresholds.attendance,
-        "risk_failed_courses": failures >= thresholds.failures,
+        "risk_failed_courses": F.col("failed_courses") >= thresholds.failures,
     }
 
 
-def _is_at_risk(thresholds: Thresholds, failures: Column | None = None) -> Column:
-    return F.greatest(*_risk_flags(thresholds, failures).values())
+def _is_at_risk(thresholds: Thresholds) -> Column:
+    return reduce(or_, _risk_flags(thresholds).values())

@@ -1,14 +1,17 @@
 """Events rolled up to one row per enrollment, and the master table that joins everything."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.rounding import exact_score, rounded_percentage, rounded_quotient
+from rollbook.functions.rounding import rounded_percentage, rounded_score
 from rollbook.functions.terms import semester_of
 from rollbook.operators.joins import join_dimension, join_peers
-from rollbook.operators.rows import empty_as_null
+from rollbook.operators.rows import aggregate, empty_as_null, pick
 from rollbook.plans.enrollments import ENROLLMENT_KEY
-from rollbook.rules import Thresholds
+from rollbook.plans.events import IS_PRESENT, ROLL_CALLS
+from rollbook.rules import TERMS, Thresholds
 
 SUMMARY_KEY = ["student_id", "course_id", "year", "semester", "term_name"]
 GRADE_MEASURES = ["average_score", "assessment_count"]
@@ -21,39 +24,46 @@ MASTER_COLUMNS = [
     *["course_name", "department", "credits", "instructor"],
 ]
 
-
-def mean_score(where: Column | None = None) -> Column:
-    """Aggregate: the rounded mean of cleaned marks, optionally of those that meet ``where``."""
-    score = exact_score("score") if where is None else F.when(where, exact_score("score"))
-    return rounded_quotient(F.sum(score) * 100, F.count(score))
+# This many 64-bit words hold one bit for each day of the longest term.
+_TERM_WORDS = math.ceil(max(term.last_month - term.first_month + 1 for term in TERMS) * 31 / 64)
 
 
 def roll_up_grades(grades: DataFrame) -> DataFrame:
     """The mean and number of cleaned marks per student, course and term, enrolled or not."""
-    terms = grades.groupBy(ENROLLMENT_KEY)
-    return terms.agg(mean_score().alias("average_score"), F.count("*").alias("assessment_count"))
+    return aggregate(grades, ENROLLMENT_KEY, average_score=rounded_score("score"), assessment_count=F.count("score"))
 
 
 def roll_up_attendance(attendance: DataFrame) -> DataFrame:
-    """The share of Present and the number of roll calls per student, course and term, enrolled or not."""
-    classes = F.count("*")
-    return attendance.groupBy(ENROLLMENT_KEY).agg(
-        rounded_percentage(F.sum("attended_flag"), classes).alias("attendance_percentage"),
-        classes.alias("class_count"),
+    """The share of Present and the number of cleaned roll calls per student, course and term, enrolled or not."""
+    return _attendance_measures(attendance, present="sum(attended_flag)", classes="count(*)")
+
+
+def roll_up_roll_calls(valid_rows: DataFrame) -> DataFrame:
+    """The same as ``roll_up_attendance``, straight from valid raw roll calls with their copies.
+
+    Attendance is the largest table, and dropping its copies would shuffle every row. But a tidily
+    written roll call is just a status on one of the term's days. So each sets one bit in a bitmap of
+    its enrollment, where its copies set the same bit, and only bitmaps are shuffled. A roll call that
+    is written in any other way is a different event, and gets a bitmap of its own.
+    """
+    tidy = "attendancestatus = value AND octet_length(eventdate) = 10 AND NOT contains(eventdate, '/')"
+    spelling = {name: F.expr(f"CASE WHEN NOT ({tidy}) THEN {name} END") for name in ROLL_CALLS.texts}
+    days = valid_rows.withColumns({"day": F.expr(f"dayofyear(event_date) % {_TERM_WORDS * 64}"), **spelling})
+    counts = aggregate(
+        days, [*ENROLLMENT_KEY, *spelling], present=_count_days(IS_PRESENT), absent=_count_days(f"NOT {IS_PRESENT}")
     )
+    return _attendance_measures(counts, present="sum(present)", classes="sum(present + absent)")
 
 
 def keep_enrolled(rolled_up: DataFrame, enrollments: DataFrame) -> DataFrame:
     """The rolled-up rows that belong to an enrollment, with the semester number added."""
-    measures = [name for name in rolled_up.columns if name not in ENROLLMENT_KEY]
-    enrolled = join_peers(rolled_up, enrollments.select(ENROLLMENT_KEY), ENROLLMENT_KEY, "left_semi")
-    return enrolled.withColumn("semester", semester_of("term_name")).select(*SUMMARY_KEY, *measures)
+    enrolled = join_peers(rolled_up, enrollments, ENROLLMENT_KEY, "left_semi")
+    return pick(enrolled, *SUMMARY_KEY, *rolled_up.columns, semester=semester_of("term_name"))
 
 
-def enrollment_results(enrollments: DataFrame, grade_summary: DataFrame, attendance_summary: DataFrame) -> DataFrame:
-    """Every enrollment with the measures of both summaries, which are null where it has no events."""
-    scored = join_peers(enrollments, grade_summary.select(*ENROLLMENT_KEY, *GRADE_MEASURES), ENROLLMENT_KEY, "left")
-    return join_peers(scored, attendance_summary.select(*ENROLLMENT_KEY, *ATTENDANCE_MEASURES), ENROLLMENT_KEY, "left")
+def enrollment_results(enrollments: DataFrame, marks: DataFrame, roll_calls: DataFrame) -> DataFrame:
+    """Every enrollment with the measures of both roll-ups, which are null where it has no events."""
+    return join_peers(join_peers(enrollments, marks, ENROLLMENT_KEY, "left"), roll_calls, ENROLLMENT_KEY, "left")
 
 
 def master_table(results: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
@@ -63,14 +73,25 @@ def master_table(results: DataFrame, students: DataFrame, courses: DataFrame) ->
     texts become null, so reports are the same whether or not the table went through CSV.
     """
     with_course = join_dimension(results, courses, ["course_id"])
-    return empty_as_null(join_dimension(with_course, students, ["student_id"]).select(MASTER_COLUMNS))
+    return empty_as_null(pick(join_dimension(with_course, students, ["student_id"]), *MASTER_COLUMNS))
 
 
 def scored(master: DataFrame) -> DataFrame:
     """The enrollments that have at least one valid mark."""
-    return master.where(F.col("average_score").isNotNull())
+    return master.where("average_score IS NOT NULL")
 
 
 def is_failed(thresholds: Thresholds, score: str = "average_score") -> Column:
     """Whether an enrollment is failed; null if it has no score."""
     return F.col(score) < thresholds.fail
+
+
+def _count_days(condition: str) -> Column:
+    """Aggregate: the number of different values of ``day`` among the rows that meet a condition."""
+    words = (f"bit_or(if({condition} AND day >> 6 = {word}, 1L << day % 64, 0L))" for word in range(_TERM_WORDS))
+    return F.expr(" + ".join(f"bit_count({word})" for word in words))
+
+
+def _attendance_measures(rows: DataFrame, present: str, classes: str) -> DataFrame:
+    percentage = rounded_percentage(present, classes)
+    return aggregate(rows, ENROLLMENT_KEY, attendance_percentage=percentage, class_count=F.expr(classes))

@@ -28,8 +28,10 @@ class RawTables:
 
     def __getitem__(self, table: str) -> DataFrame:
         frame = self.as_delivered(table)
-        spelled_out = [name for name, kind in frame.dtypes if name in RUNNING_NUMBERS and kind == "string"]
-        return empty_as_null(frame).withColumns({name: whole_number(name) for name in spelled_out})
+        for name, kind in frame.dtypes:
+            if name in RUNNING_NUMBERS and kind == "string":
+                frame = frame.withColumn(name, whole_number(name))
+        return empty_as_null(frame)
 
     def as_delivered(self, table: str) -> DataFrame:
         """A table exactly as its source holds it, for jobs that pass rows on unchanged."""

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.rows import constant_rows
 from rollbook.sources import files
 
 # A changed row in which this column is true takes its key out of the table.
@@ -95,7 +96,7 @@ class StoredTable:
 
     def _scan(self, names: Sequence[str], schema: str) -> DataFrame:
         if not names:
-            return self.spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
+            return constant_rows(self.spark, [], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(files.join(self.folder, name) for name in names))
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:

@@ -76,4 +76,4 @@ def _count(roll_calls: DataFrame, key: list) -> DataFrame:
 
 
 def _percentage() -> Column:
-    return rounded_percentage(F.col("present_count"), F.col("class_count"))
+    return rounded_percentage("present_count", "class_count")

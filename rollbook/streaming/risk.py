@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.functions.rounding import exact_score, rounded_percentage, rounded_quotient
+from rollbook.functions.rounding import exact_total, rounded_percentage, rounded_quotient
 from rollbook.operators.joins import join_dimension
 from rollbook.operators.rows import compute_once, empty_as_null
 from rollbook.plans import standing
@@ -73,7 +73,7 @@ def _add_up(events: DataFrame) -> DataFrame:
     """Totals per student, course and term. A mark has no status and a roll call has no score."""
     values = compute_once(place_in_terms(events), mark=MARKS.read_value(), status=ROLL_CALLS.read_value())
     return values.groupBy(ENROLLMENT_KEY).agg(
-        F.sum(exact_score("mark")).alias("score_total"),
+        exact_total("mark").alias("score_total"),
         F.count("mark").alias("assessment_count"),
         F.count_if(F.col("status") == PRESENT).alias("present_count"),
         F.count("status").alias("class_count"),
@@ -83,7 +83,7 @@ def _add_up(events: DataFrame) -> DataFrame:
 def _results(enrollments: DataFrame, totals: DataFrame) -> DataFrame:
     """Enrollments with their score and attendance, as the master table has them."""
     measures = {
-        "average_score": rounded_quotient(F.col("score_total") * 100, F.col("assessment_count")),
-        "attendance_percentage": rounded_percentage(F.col("present_count"), F.col("class_count")),
+        "average_score": rounded_quotient("score_total * 100", "assessment_count"),
+        "attendance_percentage": rounded_percentage("present_count", "class_count"),
     }
     return empty_as_null(enrollments.join(totals, ENROLLMENT_KEY, "left").withColumns(measures))
