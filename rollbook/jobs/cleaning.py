@@ -1,11 +1,12 @@
 """The cleaning job: five raw CSV datasets in, eight cleaned CSV folders out."""
 
+from collections import ChainMap
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs.stages import check_inputs, count_report, csv_folder, run_together, writing
-from rollbook.operators.rows import row_counts
+from rollbook.operators.rows import pick, row_counts
 from rollbook.plans import enrollments, events, registers, summaries
 from rollbook.sources.csv_folders import write_folder
 from rollbook.sources.raw import RawTables, csv_path
@@ -58,18 +59,30 @@ def run(spark: SparkSession, raw_dir: str, cleaned_dir: str, multiline: bool = T
 
 def _clean_and_write(spark: SparkSession, raw: dict[str, DataFrame], folder: str, scratch: str) -> dict[str, int]:
     """Parse and clean each raw table once; everything that follows reads the typed copies in ``scratch``."""
-    steps = {table: partial(materialize, clean(raw[table]), scratch) for table, clean in _CLEANERS.items()}
-    tables = run_together(spark, steps)
+
+    def clean(table: str) -> DataFrame:
+        return materialize(_CLEANERS[table](raw[table]), scratch)
+
+    def write(tables: dict[str, DataFrame]) -> dict[str, int]:
+        writers = {name: partial(write_folder, rows, csv_folder(folder, name)) for name, rows in tables.items()}
+        return run_together(spark, writers)
+
+    tidy = run_together(spark, {table: partial(clean, table) for table in CORE_TABLES})
+    finished = {table: rows for table, rows in tidy.items() if table != "enrollments"}
+    steps = {"finished": lambda: write(finished), "joined": lambda: write(_joined_tables(tidy, scratch))}
+    counts = ChainMap(*run_together(spark, steps).values())
+    return {dataset: counts[dataset] for dataset in DATASETS}
+
+
+def _joined_tables(tidy: dict[str, DataFrame], scratch: str) -> dict[str, DataFrame]:
+    """The four tables that need more than one input. They share one join of enrollments and events."""
     results = summaries.enrollment_results(
-        registers.keep_known(tables["enrollments"], tables["students"], tables["courses"]),
-        summaries.roll_up_grades(tables["grades"]),
-        summaries.roll_up_attendance(tables["attendance"]),
+        tidy["enrollments"], summaries.roll_up_grades(tidy["grades"]), summaries.roll_up_attendance(tidy["attendance"])
     )
-    results = materialize(results, scratch)
-    tables |= {
-        "enrollments": results.select(tables["enrollments"].columns),
-        "grade_summary": results.select(*summaries.SUMMARY_KEY, *summaries.GRADE_MEASURES).dropna(),
-        "attendance_summary": results.select(*summaries.SUMMARY_KEY, *summaries.ATTENDANCE_MEASURES).dropna(),
-        MASTER: summaries.master_table(results, tables["students"], tables["courses"]),
+    known = materialize(registers.keep_known(results, tidy["students"], tidy["courses"]), scratch)
+    return {
+        "enrollments": pick(known, *tidy["enrollments"].columns),
+        "grade_summary": pick(known, *summaries.SUMMARY_KEY, *summaries.GRADE_MEASURES).dropna(),
+        "attendance_summary": pick(known, *summaries.SUMMARY_KEY, *summaries.ATTENDANCE_MEASURES).dropna(),
+        MASTER: summaries.master_table(known, tidy["students"], tidy["courses"]),
     }
-    return run_together(spark, {name: partial(write_folder, tables[name], csv_folder(folder, name)) for name in DATASETS})

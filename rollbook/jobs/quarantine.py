@@ -17,7 +17,7 @@ def run(spark: SparkSession, raw: RawTables, quarantine_dir: str) -> DataFrame:
     """Write the faulty rows, unchanged and with their reasons, and return a list of them.
 
     Args:
-        quarantine_dir: Receives the Parquet folders ``grades`` and ``attendance``, replacing earlier ones.
+        quarantine_dir: Receives one Parquet folder ``faulty_<table>`` per table, replacing earlier ones.
     """
     with writing(spark, quarantine_dir):
         steps = {kind.table: partial(_set_aside, spark, kind, raw, quarantine_dir) for kind in EVENT_KINDS}
@@ -25,7 +25,7 @@ def run(spark: SparkSession, raw: RawTables, quarantine_dir: str) -> DataFrame:
 
 
 def _set_aside(spark: SparkSession, kind: EventKind, raw: RawTables, folder: str) -> DataFrame:
-    path = files.join(folder, kind.table)
+    path = files.join(folder, f"faulty_{kind.table}")
     faulty = faulty_events(kind, raw.as_delivered(kind.table))
     faulty.write.parquet(path, mode="overwrite")
     written = spark.read.schema(faulty.schema).parquet(path)

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.jobs.cleaning import MASTER
-from rollbook.jobs.stages import check_inputs, count_report, csv_folder, run_together, writing
+from rollbook.jobs.stages import check_inputs, count_report, csv_folder, open_folders, run_together, writing
 from rollbook.operators.rows import row_counts
 from rollbook.plans import reports, standing
 from rollbook.rules import DEFAULT_THRESHOLDS, Thresholds
 from rollbook.sources import csv_folders, files
-from rollbook.sources.scratch import materialize, temporary_folder
+from rollbook.sources.scratch import materialize, materialize_measured, temporary_folder
 
 OVERVIEW = "analytics_overview"
 STUDENT_LISTS = ("high_performing_students", "low_performing_students", "at_risk_students")
@@ -76,14 +76,10 @@ def run(
         reports_dir: Receives one ``<report>_csv`` folder per report and ``analytics_overview.csv``.
     """
     check_inputs(spark, cleaned_dir, input_paths(cleaned_dir))
-    readers = {
-        name: partial(csv_folders.read_typed, spark, csv_folder(cleaned_dir, name)) for name in (*_COUNTED_TABLES, MASTER)
-    }
-    tables = run_together(spark, readers)
-    loaded = dict(row_counts("dataset", tables).collect())
+    tables = open_folders(spark, cleaned_dir, [*_COUNTED_TABLES, MASTER])
 
     with writing(spark, reports_dir), temporary_folder(spark) as scratch:
-        master = materialize(tables[MASTER], scratch)
+        master, loaded = _load(spark, tables, scratch)
         summary = materialize(standing.student_summary(master, thresholds), scratch)
         planned = _plan_reports(master, summary, thresholds, loaded)
         writers = {
@@ -95,13 +91,22 @@ def run(
         overview += [(name, written[name]) for name in STUDENT_LISTS]
         csv_folders.write_plain_file(spark, overview_path(reports_dir), ["metric", "value"], overview)
 
-    for name, count in _PREVIEW_ROWS.items():
+    for name, report in open_folders(spark, reports_dir, _PREVIEW_ROWS).items():
         print(name)
-        report = csv_folders.read_typed(spark, csv_folder(reports_dir, name))
-        report.orderBy(planned[name].order).show(count, truncate=False)
+        report.orderBy(planned[name].order).show(_PREVIEW_ROWS[name], truncate=False)
     return count_report(spark, loaded=loaded, written=written | {OVERVIEW: len(overview)})
 
 
+def _load(spark: SparkSession, tables: dict[str, DataFrame], scratch: str) -> tuple[DataFrame, dict[str, int]]:
+    """Parse every folder once: count its records, and keep a typed copy of the master table for the reports."""
+    steps = {
+        "sizes": row_counts("dataset", {name: tables[name] for name in _COUNTED_TABLES}).collect,
+        "master": partial(materialize_measured, tables[MASTER], scratch, rows=F.count("*")),
+    }
+    sizes, (master, measured) = run_together(spark, steps).values()
+    return master, dict(sizes) | {MASTER: measured["rows"]}
+
+
 def _plan_reports(
     master: DataFrame, summary: DataFrame, thresholds: Thresholds, sizes: dict[str, int]
 ) -> dict[str, _Report]:

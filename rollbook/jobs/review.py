@@ -1,12 +1,11 @@
 """The review job: written reports in, the tables behind the result charts out."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.jobs.reporting import OVERVIEW, STUDENT_LISTS, overview_path
-from rollbook.jobs.stages import check_inputs, csv_folder, run_together
+from rollbook.jobs.reporting import STUDENT_LISTS, overview_path
+from rollbook.jobs.stages import check_inputs, csv_folder, open_folders
 from rollbook.plans import review
 from rollbook.sources.csv_folders import read_typed
 
@@ -36,14 +35,14 @@ def run(spark: SparkSession, reports_dir: str) -> Review:
     Raises:
         FileNotFoundError: Names every missing report, or a report folder without a CSV file.
     """
-    paths = {name: csv_folder(reports_dir, name) for name in _REVIEWED_REPORTS} | {OVERVIEW: overview_path(reports_dir)}
-    check_inputs(spark, reports_dir, paths.values())
-    reports = run_together(spark, {name: partial(read_typed, spark, path) for name, path in paths.items()})
+    overview = overview_path(reports_dir)
+    check_inputs(spark, reports_dir, [*(csv_folder(reports_dir, name) for name in _REVIEWED_REPORTS), overview])
+    reports = open_folders(spark, reports_dir, _REVIEWED_REPORTS)
     high, low, at_risk = (reports[name] for name in STUDENT_LISTS)
     charts = review.chart_points(
         review.top_subjects(reports["average_marks_by_subject"]),
         review.semester_table(reports["average_marks_by_semester"]),
-        review.classification_counts(reports[OVERVIEW], reports),
+        review.classification_counts(read_typed(spark, overview), reports),
         review.risk_factor_counts(at_risk),
     )
     return Review(charts, review.student_profiles(high, low), review.at_risk_preview(at_risk), review.findings(reports))

@@ -7,12 +7,14 @@ file next to them, which says 'unfinished' from before the first write until aft
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.rows import constant_rows
 from rollbook.sources import files
+from rollbook.sources.csv_folders import read_typed
 
 _STATUS_FILE = "_status"
 _FINISHED, _UNFINISHED = "finished", "unfinished"
@@ -58,6 +60,11 @@ def run_together(spark: SparkSession, steps: Mapping[str, Callable]) -> dict:
     return {name: step.result() for name, step in running.items()}
 
 
+def open_folders(spark: SparkSession, folder: str, datasets: Iterable[str]) -> dict[str, DataFrame]:
+    """Open cleaned tables or reports that a job wrote, with their column types restored."""
+    return run_together(spark, {name: partial(read_typed, spark, csv_folder(folder, name)) for name in datasets})
+
+
 def count_report(spark: SparkSession, **stages: Mapping[str, int]) -> DataFrame:
     """A job's record counts by stage and dataset."""
     rows = [(stage, dataset, count) for stage, counts in stages.items() for dataset, count in counts.items()]

@@ -4,8 +4,8 @@ A logistic regression learns from earlier years how the final outcome follows fr
 the halfway point: the student's GPA, and the marks and roll calls of the enrollment up to that day.
 """
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,5 +92,6 @@ def _fit(past: DataFrame) -> Column:
     failure_rate = examples.agg(F.zeroifnull(F.avg("label"))).first()[0]
     if failure_rate in (0, 1):
         return F.lit(failure_rate)
-    model = LogisticRegression(regParam=1e-5, tol=1e-5).fit(examples)
+    # With so few features, Newton steps need far fewer passes over the data than gradient steps.
+    model = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-3).fit(examples)
     return 1 / (1 + F.exp(-linear_prediction(model, _features())))

@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ def feature_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*features)).alias("features")
 
 
-def linear_prediction(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]) -> Column:
+def linear_prediction(model: GeneralizedLinearRegressionModel, features: Sequence[Column]) -> Column:
     """The model's intercept plus its weighted features, as a plain expression."""
     intercept, *weights = (round(float(weight), _WEIGHT_DECIMALS) for weight in (model.intercept, *model.coefficients))
     return sum((feature * weight for feature, weight in zip(features, weights, strict=True)), F.lit(intercept))

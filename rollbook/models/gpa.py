@@ -1,6 +1,6 @@
 """GPAs estimated from marks and attendance: a better filler for invalid values than the overall mean."""
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +61,6 @@ def _fit(evidence: DataFrame) -> Column:
     least, greatest = examples.agg(F.min("label"), F.max("label")).first()
     if least == greatest:
         return F.lit(rules.DEFAULT_GPA if least is None else least)
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
+    model = GeneralizedLinearRegression(family="gaussian", regParam=1e-4).fit(examples)
     lowest, highest = map(F.lit, rules.GPA_RANGE)
     return F.least(F.greatest(linear_prediction(model, _features()), lowest), highest)

@@ -2,8 +2,8 @@
 
 This is k-means, started from the four quadrants around the two medians. MLlib's k-means starts at
 random points that depend on the partitioning, and may leave a cluster empty. Here all sums are taken
-in whole hundredths, so the same students always give the same segments. Each pass is one aggregation
-over the distinct points, and only its four result rows are collected.
+in whole hundredths, so the same students always give the same segments. Each pass is one aggregation,
+and only its four result rows are collected.
 """
 
 import math
@@ -92,8 +92,8 @@ def _fill_up(students: DataFrame, centres: list[Point], scales: Point) -> list[P
 
 def _squared_distances(centres: Sequence[Point], scales: Point) -> list[Column]:
     def squared(centre: Point) -> Column:
-        gaps = [(F.col(name) - value) * scale for name, value, scale in zip(_MEASURES, centre, scales)]
-        return sum(gap * gap for gap in gaps)
+        gaps = (f"({name} - {value!r}D) * {scale!r}D" for name, value, scale in zip(_MEASURES, centre, scales))
+        return F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps))
 
     return [squared(centre) for centre in centres]
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.terms import term_start
 from rollbook.operators.joins import join_dimension
+from rollbook.operators.rows import aggregate, pick
 from rollbook.rules import TERMS
 from rollbook.sources.scratch import materialize
 
@@ -39,14 +40,14 @@ def shortlist(history: DataFrame, count: int = 3) -> DataFrame:
     places = depths.select("student_id", _rankings(), F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
     looked_up = join_dimension(places, _popularity(history), ["ranking", "place"])
     entries = looked_up.drop("ranking").unionByName(history.select(_PAIR), allowMissingColumns=True)
-    courses = entries.groupBy(_PAIR).agg(
-        F.every(F.isnotnull("place")).alias("new"), F.max("in_major").alias("in_major"), F.max("overall").alias("overall")
+    courses = aggregate(
+        entries, _PAIR, taken=F.bool_or(F.isnull("place")), in_major=F.max("in_major"), overall=F.max("overall")
     )
     positions = {
         "position": _position([F.desc("in_major"), F.desc("overall")], count),
         "popular_position": _position([F.desc("overall")], count),
     }
-    return courses.where("new").withColumns(positions).select(*_PAIR, *positions).dropna(how="all", subset=list(positions))
+    return pick(courses.where("NOT taken"), *_PAIR, **positions).dropna(how="all", subset=list(positions))
 
 
 def suggestions(shortlisted: DataFrame) -> DataFrame:

@@ -7,15 +7,15 @@ which a student takes one course, or the days of one term.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.rounding import hundredths, rounded_quotient
+from rollbook.functions.rounding import hundredths, rounded_percentage, rounded_quotient
 from rollbook.functions.terms import term_start
 from rollbook.functions.text import first_label
 from rollbook.operators.joins import join_peers
 from rollbook.operators.rows import aggregate, pick
 from rollbook.plans.enrollments import ENROLLMENT_KEY
-from rollbook.plans.events import ROLL_CALLS
+from rollbook.plans.events import IS_PRESENT, ROLL_CALLS
 from rollbook.plans.summaries import is_failed, scored
-from rollbook.rules import DEFAULT_THRESHOLDS, PRESENT, Thresholds
+from rollbook.rules import DEFAULT_THRESHOLDS, Thresholds
 
 
 def semester_trend(master: DataFrame) -> DataFrame:
@@ -40,6 +40,24 @@ def semester_trend(master: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(enrollments: DataFrame) -> DataFrame:
+    """Of the students who first enrolled in a semester, how many are enrolled so many semesters later.
+
+    A student who pauses and returns counts again. Semesters in which nobody is left have no row.
+    """
+    active = pick(enrollments, "student_id", period=F.expr("year * 2 + semester - 1")).distinct()
+    started = active.withColumn("start", F.min("period").over(Window.partitionBy("student_id")))
+    counts = aggregate(started, ["start", "period"], student_count=F.count("*"))
+    return pick(
+        counts.withColumn("cohort_size", F.max("student_count").over(Window.partitionBy("start"))),
+        *["cohort_year", "cohort_semester", "semesters_later", "cohort_size", "student_count"],
+        cohort_year=F.expr("int(start div 2)"),
+        cohort_semester=F.expr("start % 2 + 1"),
+        semesters_later=F.expr("period - start"),
+        retained_percentage=rounded_percentage("student_count", "cohort_size"),
+    )
+
+
 def retakes(master: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Every failed enrollment with the student's next attempt at the course, and how that went."""
     attempts = Window.partitionBy("student_id", "course_id").orderBy(term_start("year", "term_name"))
@@ -70,19 +88,18 @@ def absence_streaks(raw_attendance: DataFrame, enrollments: DataFrame, minimum:
     so they are not dropped first. A streak is ``still_open`` if no class day follows it.
     """
     roll_calls = ROLL_CALLS.valid_rows(raw_attendance)
-    days = roll_calls.groupBy(*ENROLLMENT_KEY, "event_date").agg(F.bool_or(F.col("value") == PRESENT).alias("attended"))
+    days = aggregate(roll_calls, [*ENROLLMENT_KEY, "event_date"], attended=F.bool_or(F.expr(IS_PRESENT)))
     term = Window.partitionBy(ENROLLMENT_KEY).orderBy("event_date")
     # The missed days of one streak all have the same number of attended days before them.
     placed = days.withColumns(
         {"streak": F.count_if("attended").over(term), "is_last": F.lead("event_date").over(term).isNull()}
     )
-    missed = placed.where(~F.col("attended")).groupBy(*ENROLLMENT_KEY, "streak")
     measures = {
         "first_date": F.min("event_date"),
         "last_date": F.max("event_date"),
         "missed_days": F.count("*"),
         "still_open": F.bool_or("is_last"),
     }
-    streaks = missed.agg(*(measure.alias(name) for name, measure in measures.items()))
+    streaks = aggregate(placed.where("NOT attended"), [*ENROLLMENT_KEY, "streak"], **measures)
     enrolled = join_peers(streaks.where(F.col("missed_days") >= minimum), enrollments, ENROLLMENT_KEY)
     return enrolled.select("enrollment_id", "student_id", "course_id", *measures)

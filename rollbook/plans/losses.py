@@ -1,6 +1,8 @@
 """What gets lost between the raw tables and the summaries, and why."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from rollbook.functions.parsing import embedded_date
 from rollbook.functions.terms import term_end, term_start
 from rollbook.functions.text import first_label, true_labels
 from rollbook.operators.joins import join_dimension, join_peers
-from rollbook.operators.rows import compute_once, empty_as_null, least_row, tally, union_labelled
+from rollbook.operators.rows import aggregate, compute_once, empty_as_null, least_row, tally, union_labelled
 from rollbook.plans.enrollments import ENROLLMENT_KEY, SURVIVOR_ORDER, enrollment_fields
 from rollbook.plans.events import EVENT_KINDS, MARKS, ROLL_CALLS, EventKind, student_and_course
 from rollbook.plans.quality import copy_groups
@@ -38,7 +40,7 @@ def faulty_events(kind: EventKind, delivered: DataFrame) -> DataFrame:
         **_content_faults(kind),
     }
     rows = empty_as_null(delivered.withColumn("delivered", F.struct("*")))
-    return compute_once(rows, reasons=true_labels(faults)).where(F.col("reasons") != "").select("delivered.*", "reasons")
+    return compute_once(rows, reasons=true_labels(faults)).where("reasons != ''").select("delivered.*", "reasons")
 
 
 def enrollments_without_events(raw: RawTables, enrollments: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def enrollments_without_events(raw: RawTables, enrollments: DataFrame) -> DataFr
     terms = union_labelled("table_name", events).groupBy(ENROLLMENT_KEY)
     seen = terms.agg(*(F.every(F.col("table_name") != kind.table).alias(flag) for flag, kind in flags.items()))
     matched = join_peers(enrollments, seen, ENROLLMENT_KEY, "left").fillna(True, list(flags))
-    return matched.where(F.greatest(*flags)).select("enrollment_id", *ENROLLMENT_KEY, *flags)
+    return matched.where(" OR ".join(flags)).select("enrollment_id", *ENROLLMENT_KEY, *flags)
 
 
 def events_outside_enrolled_term(raw: RawTables, enrollments: DataFrame) -> DataFrame:
@@ -109,22 +111,22 @@ def _register_outcomes(table: DataFrame, key: Column) -> DataFrame:
 
 def _event_outcomes(kind: EventKind, raw_events: DataFrame) -> DataFrame:
     faults = {"missing_key": F.isnull("student_id") | F.isnull("course_id"), **_content_faults(kind)}
-    events = copy_groups(kind, raw_events).select("copies", first_label(faults, otherwise="kept").alias("fate"))
+    events = copy_groups(kind, raw_events).select("copy_count", first_label(faults, otherwise="kept").alias("fate"))
     fates = {fate: F.count_if(F.col("fate") == fate) for fate in [*faults, "kept"]}
-    return _outcomes(events, {"repeated": F.sum(F.col("copies") - 1), **fates})
+    return _outcomes(events, {"repeated": F.sum(F.col("copy_count") - 1), **fates})
 
 
 def _enrollment_outcomes(raw_enrollments: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
     """Follow the cleaning of enrollments in one scan, carrying along how many rows each survivor stands for."""
     fields = enrollment_fields()
-    faults = {"missing_key": F.greatest(*map(F.isnull, fields)), "year_range": ~F.col("year").between(*rules.YEAR_RANGE)}
+    faults = {
+        "missing_key": reduce(or_, map(F.isnull, fields)),
+        "year_range": ~F.col("year").between(*rules.YEAR_RANGE),
+    }
     judged = compute_once(raw_enrollments, **fields).withColumn("fault", first_label(faults))
-    by_id = judged.groupBy("fault", "enrollment_id").agg(
-        least_row(SURVIVOR_ORDER).alias("key"), F.count("*").alias("rows")
-    )
-    by_key = by_id.groupBy("fault", *(F.col(f"key.{name}").alias(name) for name in ENROLLMENT_KEY)).agg(
-        F.sum("rows").alias("rows"), F.count("*").alias("ids")
-    )
+    by_id = aggregate(judged, ["fault", "enrollment_id"], key=least_row(SURVIVOR_ORDER), rows=F.count("*"))
+    survivors = by_id.select("fault", "key.*", "rows")
+    by_key = aggregate(survivors, ["fault", *ENROLLMENT_KEY], rows=F.sum("rows"), ids=F.count("*"))
     listed = courses.select("course_id", F.lit(True).alias("listed"))
     registered = students.select("student_id", F.lit(True).alias("registered"))
     checked = join_dimension(join_dimension(by_key, listed, ["course_id"], "left"), registered, ["student_id"], "left")

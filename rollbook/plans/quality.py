@@ -11,8 +11,8 @@ from rollbook.functions.parsing import decimal_number, embedded_date, iso_date,
 from rollbook.functions.rounding import rounded_percentage
 from rollbook.functions.text import code_case, title_case
 from rollbook.operators.joins import join_dimension
-from rollbook.operators.rows import compute_once, fan_out, require, union_all, union_labelled, value_counts
-from rollbook.plans.events import EVENT_KINDS, EventKind, student_and_course
+from rollbook.operators.rows import aggregate, compute_once, pick, require, union_all, union_labelled, value_counts
+from rollbook.plans.events import EVENT_KINDS, IS_PRESENT, ROLL_CALLS, EventKind, student_and_course
 from rollbook.sources.raw import RawTables
 from rollbook.sources.schemas import CORE_TABLES
 
@@ -69,7 +69,8 @@ def spelling_variants(raw: RawTables) -> DataFrame:
     counts = value_counts(union_labelled("table_name", texts), "table_name", "column_name", "spelling")
     spellings = compute_once(counts, normal_form=title_case("spelling"))
     form = ["table_name", "column_name", "normal_form"]
-    forms = spellings.groupBy(form).agg(F.count_if(F.col("row_count") > 0).alias("spelling_count"))
+    # Using row_count on both sides of the join keeps their plans alike, so the tables are scanned once.
+    forms = aggregate(spellings, form, spelling_count=F.count_if(F.col("row_count") > 0))
     variants = join_dimension(spellings, forms.where(F.col("spelling_count") > 1), form)
     return variants.select("table_name", "column_name", "spelling", "normal_form", "row_count", "spelling_count")
 
@@ -85,19 +86,39 @@ def unreadable_dates(raw: RawTables) -> DataFrame:
 
 def duplicate_events(raw: RawTables) -> DataFrame:
     """One row per mark or roll call that was sent more than once, valid or not."""
-    groups = {
-        kind.table: copy_groups(kind, raw[kind.table]).select("first_id", "last_id", "student_id", "course_id", "copies")
-        for kind in EVENT_KINDS
-    }
-    return union_labelled("table_name", groups).where(F.col("copies") > 1).withColumnRenamed("copies", "copy_count")
+    columns = ["first_id", "last_id", "student_id", "course_id", "copy_count"]
+    groups = {kind.table: pick(copy_groups(kind, raw[kind.table]), *columns) for kind in EVENT_KINDS}
+    return union_labelled("table_name", groups).where("copy_count > 1")
 
 
 def copy_groups(kind: EventKind, raw_events: DataFrame) -> DataFrame:
-    """Every distinct raw event with its number of ``copies`` and their first and last running numbers."""
-    events = raw_events.withColumns(student_and_course()).groupBy(kind.identity)
-    return events.agg(
-        F.min(kind.number).alias("first_id"), F.max(kind.number).alias("last_id"), F.count("*").alias("copies")
+    """Every distinct raw event with its number of copies and their first and last running numbers."""
+    events = raw_events.withColumns(student_and_course())
+    return aggregate(
+        events, kind.identity, first_id=F.min(kind.number), last_id=F.max(kind.number), copy_count=F.count("*")
+    )
+
+
+def respelled_marks(grades: DataFrame) -> DataFrame:
+    """The marks that count more than once because they were sent again in another spelling.
+
+    Cleaning compares raw texts, so 'quiz, 88' and 'Quiz, 88.0' both survive it, as equal cleaned rows.
+    """
+    mark = ["student_id", "course_id", "assignment_type", "score", "event_date"]
+    return aggregate(grades, mark, times_counted=F.count("*")).where("times_counted > 1")
+
+
+def contradictory_roll_calls(raw_attendance: DataFrame) -> DataFrame:
+    """The days on which a student is recorded as both Present and Absent in a course, and which came last."""
+    roll_calls = ROLL_CALLS.interpret(require(raw_attendance, **student_and_course()))
+    days = aggregate(
+        roll_calls,
+        ["student_id", "course_id", "event_date"],
+        last_present_id=F.max(F.when(F.expr(IS_PRESENT), F.col(ROLL_CALLS.number))),
+        last_absent_id=F.max(F.when(~F.expr(IS_PRESENT), F.col(ROLL_CALLS.number))),
     )
+    present_last = F.col("last_present_id") > F.col("last_absent_id")
+    return days.dropna().withColumn("latest_status", F.when(present_last, rules.PRESENT).otherwise(rules.ABSENT))
 
 
 def conflicting_keys(raw: RawTables) -> DataFrame:
@@ -126,21 +147,9 @@ def orphan_references(raw: RawTables, students: DataFrame, courses: DataFrame) -
 
 
 def _missing_by_column(table: DataFrame) -> DataFrame:
-    counts = table.agg(
-        F.count("*").alias("row_count"),
-        *(F.count_if(F.isnull(name)).alias(f"missing_{name}") for name in table.columns),
-        *(F.count_if(F.trim(name) == "").alias(f"blank_{name}") for name in table.columns),
-    )
-    rows = (
-        {
-            "column_name": name,
-            "row_count": F.col("row_count"),
-            "missing_count": F.col(f"missing_{name}"),
-            "blank_count": F.col(f"blank_{name}"),
-        }
-        for name in table.columns
-    )
-    return counts.select(fan_out(rows))
+    profile = "struct('{0}', count(*), count(*) - count({0}), count_if(trim({0}) = ''))"
+    rows = table.selectExpr(f"inline(array({', '.join(map(profile.format, table.columns))}))")
+    return rows.toDF("column_name", "row_count", "missing_count", "blank_count")
 
 
 def _count_by_range(table: DataFrame, column: str, number: Column, bounds: tuple[float, float]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reports on courses, semesters, departments and majors, all read from the master table.
+"""Reports on courses, semesters, departments, instructors and majors, all read from the master table.
 
 Means are taken over the rounded averages of enrollments, so every enrollment weighs the same however
 many marks it has. Each report is a plain aggregation, which Spark combines before it shuffles, and
@@ -55,6 +55,20 @@ def department_performance(master: DataFrame) -> DataFrame:
     )
 
 
+def instructor_performance(master: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Each instructor's courses, students, marks, attendance and failure rate, over scored enrollments."""
+    return aggregate(
+        scored(master).withColumn("failed", is_failed(thresholds)),
+        ["instructor"],
+        course_count=F.count_distinct("course_id"),
+        student_count=F.count_distinct("student_id"),
+        record_count=F.count("*"),
+        average_mark=rounded_mean("average_score"),
+        average_attendance=rounded_mean("attendance_percentage"),
+        fail_rate_percentage=rounded_percentage("count_if(failed)", "count(*)"),
+    )
+
+
 def performance_rollup(master: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Results by department and semester, with subtotals. ``level`` tells a subtotal from a null department."""
     merged_at = {"all": "department", "department": "year", "year": "semester"}

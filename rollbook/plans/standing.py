@@ -12,7 +12,7 @@ from rollbook.functions.rounding import hundredths, rounded_mean, rounded_quotie
 from rollbook.functions.text import true_labels
 from rollbook.operators.joins import join_dimension
 from rollbook.operators.ordering import rank_values
-from rollbook.operators.rows import aggregate, constant_rows, tally, union_all
+from rollbook.operators.rows import aggregate, constant_rows, fan_out, tally, union_all
 from rollbook.plans.summaries import is_failed
 from rollbook.rules import DEFAULT_THRESHOLDS, Thresholds
 from rollbook.sources.scratch import materialize
@@ -145,8 +145,9 @@ def threshold_sweep(
     choices = {"high_threshold": highs, "low_threshold": lows, "attendance_threshold": attendances}
     for name, values in choices.items():
         trials = trials.withColumn(name, F.explode(F.lit(list(values))))
-    by_fail = F.map_from_arrays(F.lit(list(fails)), "failures")
-    trials = trials.select("*", F.explode(by_fail).alias("fail_threshold", "failed_courses"))
+    by_fail = ({"fail_threshold": fail, "failed_courses": F.get("failures", index)} for index, fail in enumerate(fails))
+    trials = trials.select("*", fan_out(by_fail))
+    # With columns in place of numbers, each row is judged by its own thresholds.
     tried = Thresholds(*map(F.col, choices))
     lists = {"high_count": _is_high(tried), "low_count": _is_low(tried), "at_risk_count": _is_at_risk(tried)}
     sizes = {name: F.sum(F.when(member, F.col("count")).otherwise(0)) for name, member in lists.items()}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans import histories, reports, sketches, standing
 from rollbook.plans.records import Records
-from rollbook.queries.cleaning import clean_grades, student_performance_master
+from rollbook.queries.cleaning import clean_enrollments, clean_grades, student_performance_master
 from rollbook.queries.reports import student_performance_summary
 
 
@@ -33,6 +33,16 @@ def major_versus_elective_results(spark: SparkSession, data_dir: str) -> DataFra
     return reports.major_versus_electives(student_performance_master(spark, data_dir))
 
 
+def instructor_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instructor's courses, students, average mark, attendance and failure rate."""
+    return reports.instructor_performance(student_performance_master(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the students who started in each semester are still enrolled in each later one."""
+    return histories.cohort_retention(clean_enrollments(spark, data_dir))
+
+
 def student_semester_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's score from semester to semester, with the change and the running average."""
     return histories.semester_trend(student_performance_master(spark, data_dir))

@@ -35,7 +35,8 @@ def student_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_failure_warning(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """For each scored enrollment of a year, the risk of failing as it looked halfway through the term."""
-    predictions = early_warning.predict_failures(early_warning.halfway_results(Records.from_parquet(spark, data_dir)), year)
+    halfway = early_warning.halfway_results(Records.from_parquet(spark, data_dir))
+    predictions = early_warning.predict_failures(halfway, year)
     _LOG.info("Early warnings for %s: %s", year, early_warning.prediction_quality(predictions))
     judged = predictions.dropna(subset="failed")
     return judged.select("enrollment_id", "student_id", "course_id", "failed", "fail_probability")

@@ -35,6 +35,16 @@ def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_events(RawTables.from_parquet(spark, data_dir))
 
 
+def respelled_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marks that count more than once because they were sent again in another spelling."""
+    return quality.respelled_marks(Records.from_parquet(spark, data_dir).grades)
+
+
+def contradictory_roll_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a student is recorded as both Present and Absent in one course."""
+    return quality.contradictory_roll_calls(RawTables.from_parquet(spark, data_dir)["attendance"])
+
+
 def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student, course and enrollment ids that repeat, and whether their rows disagree."""
     return quality.conflicting_keys(RawTables.from_parquet(spark, data_dir))

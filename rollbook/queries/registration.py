@@ -40,7 +40,8 @@ def derived_letter_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def letter_grade_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How recorded letters compare with derived ones in each department."""
     records = Records.from_parquet(spark, data_dir)
-    return letters.letter_agreement(records.enrollments, letters.derived_letters(records.raw["grades"]), records.courses)
+    derived = letters.derived_letters(records.raw["grades"])
+    return letters.letter_agreement(records.enrollments, derived, records.courses)
 
 
 def term_course_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,9 @@ _SHORTHANDS = {
     "decimal_number": (
         r"try_cast(regexp_extract({0}, '^[\s\v]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\s\v]*$', 1) AS DOUBLE)"
     ),
-    "iso_date": r"CASE WHEN regexp_full_match({0}, '\d\d\d\d-\d\d-\d\d') AND {0} >= '0001' THEN try_cast({0} AS DATE) END",
+    "iso_date": (
+        r"CASE WHEN regexp_full_match({0}, '\d\d\d\d-\d\d-\d\d') AND {0} >= '0001' THEN try_cast({0} AS DATE) END"
+    ),
     "date_stretch": r"regexp_extract(replace({0}, '/', '-'), '\d\d\d\d-\d\d-\d\d')",
     "trimmed": "trim({0}, ' ')",
     "code_case": "upper(trim({0}, ' '))",
@@ -42,8 +44,9 @@ def names() -> set[str]:
 def statement(name: str) -> str:
     """One self-contained statement for a file, with the files it selects from as common table expressions."""
     steps = ",\n".join(f"{step} AS (\n{_selects()[step]}\n)" for step in _in_order_of_use(name))
-    shorthand = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(([\w.]+)\)")
-    return shorthand.sub(lambda call: f"({_SHORTHANDS[call[1]].format(call[2])})", f"WITH {steps}\nSELECT * FROM {name}")
+    shorthand = rf"\b({'|'.join(_SHORTHANDS)})\(([\w.]+)\)"
+    spelled_out = re.sub(shorthand, lambda call: f"({_SHORTHANDS[call[1]].format(call[2])})", steps)
+    return f"WITH {spelled_out}\nSELECT * FROM {name}"
 
 
 def _in_order_of_use(name: str) -> list[str]:

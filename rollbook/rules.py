@@ -16,8 +16,7 @@ UNKNOWN_STUDENT_GPA = 2.8
 
 # Closed sets of values, in their tidy spelling.
 GENDERS = ("Male", "Female")
-PRESENT = "Present"
-ATTENDANCE_STATUSES = (PRESENT, "Absent")
+PRESENT, ABSENT = ATTENDANCE_STATUSES = ("Present", "Absent")
 
 # Each letter grade with the least mean score that earns it.
 LETTER_FLOORS = {"A": 85, "B": 70, "C": 55, "D": 40, "F": 0}

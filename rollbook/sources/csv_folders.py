@@ -12,6 +12,9 @@ from rollbook.functions.parsing import decimal_number, iso_date, whole_number
 from rollbook.sources import files
 from rollbook.sources.schemas import COLUMN_TYPES
 
+# Files with quoted line breaks cannot be split, so their size bounds the size of a reading task.
+ROWS_PER_FILE = 1_000_000
+
 # A sorted report is one file up to this many rows, which is about half a gigabyte.
 ROWS_PER_REPORT_FILE = 5_000_000
 
@@ -49,12 +52,12 @@ def read_typed(spark: SparkSession, path: str, types: Mapping[str, str] = COLUMN
     return restore_types(read_text_columns(spark, path), types)
 
 
-def write_folder(frame: DataFrame, path: str) -> int:
+def write_folder(frame: DataFrame, path: str, rows_per_file: int | None = ROWS_PER_FILE) -> int:
     """Overwrite a CSV folder and return the number of records, which are counted as they are written."""
     written = Observation()
-    counted = frame.observe(written, F.count("*").alias("rows"))
-    counted.write.mode("overwrite").options(**_DIALECT).csv(str(path))
-    return written.get["rows"]
+    counted = frame.observe(written, F.expr("count(*) AS records"))
+    counted.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file or 0).csv(str(path), mode="overwrite")
+    return written.get["records"]
 
 
 def write_sorted(
@@ -66,7 +69,8 @@ def write_sorted(
     through one task: it is cut into ranges, and its files hold the sorted rows in order of their names.
     """
     file_count = max(1, math.ceil(row_bound / rows_per_file))
-    return write_folder(frame.repartitionByRange(file_count, *order).sortWithinPartitions(*order), path)
+    ranges = frame.repartitionByRange(file_count, *order).sortWithinPartitions(*order)
+    return write_folder(ranges, path, rows_per_file=None)
 
 
 def write_plain_file(spark: SparkSession, path: str, header: Sequence[str], rows: Iterable[Sequence]) -> None:

@@ -34,7 +34,8 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def same_location(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths name the same place, however they are spelled."""
-    one, other = (system.makeQualified(location) for system, location in (resolve(spark, first), resolve(spark, second)))
+    resolved = (resolve(spark, path) for path in (first, second))
+    one, other = (file_system.makeQualified(location) for file_system, location in resolved)
     return one.equals(other)
 
 

@@ -5,10 +5,9 @@ from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollbook.functions.parsing import whole_number
-from rollbook.operators.rows import empty_as_null
+from rollbook.operators.rows import empty_as_null, pick
 from rollbook.sources import csv_folders, files
 from rollbook.sources.schemas import CORE_TABLES, RUNNING_NUMBERS, raw_columns, raw_schema
 
@@ -96,8 +95,8 @@ def csv_path(folder: str, table: str) -> str:
 
 def write_csv(frame: DataFrame, folder: str, table: str) -> int:
     """Overwrite one raw CSV dataset under its headers and return the number of records."""
-    headed = frame.select(*(F.col(name).alias(header) for name, header in raw_columns(table).items()))
-    return csv_folders.write_folder(headed, csv_path(folder, table))
+    headers = raw_columns(table)
+    return csv_folders.write_folder(pick(frame, *headers).toDF(*headers.values()), csv_path(folder, table))
 
 
 def _read_csv(spark: SparkSession, path: str, table: str, optional: set[str], multiline: bool) -> DataFrame:
@@ -108,5 +107,4 @@ def _read_csv(spark: SparkSession, path: str, table: str, optional: set[str], mu
     missing = [headers[name] for name, source in sources.items() if source is None and name not in optional]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    absent = F.lit(None).cast("string")
-    return frame.select(*((F.col(source) if source else absent).alias(name) for name, source in sources.items()))
+    return frame.selectExpr(*(f"{source or 'string(NULL)'} AS {name}" for name, source in sources.items()))

@@ -60,11 +60,11 @@ def materialize(frame: DataFrame, folder: str | None = None, spark: SparkSession
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(frame: DataFrame, folder: str | None = None, **measures: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and also return aggregates that are taken while the rows are written."""
     observation = Observation()
-    table = materialize(frame.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return table, observation.get
+    observed = frame.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    return materialize(observed, folder), observation.get
 
 
 def _make_folder(spark: SparkSession) -> str:

@@ -5,7 +5,7 @@ on the size of the table. A folder counts once Spark has marked it as finished:
 halfway is invisible, and the next write takes its place. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +39,11 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._live_names())
+        return any(self._live_names())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written."""
-        names = self._live_names(before)
+        names = list(self._live_names(before))
         change_sets = [name for name in names if name.endswith(_CHANGES)]
         if not self.key or not change_sets:
             return self._scan(names, self.schema)
@@ -68,7 +68,7 @@ class StoredTable:
         if version < latest:
             raise ValueError(f"{self.folder} is at version {latest}, so version {version} can no longer be written")
         path = self._write(changes, version, _CHANGES)
-        if self.key and len(self._live_names()) > self.max_change_sets:
+        if self.key and len(list(self._live_names())) > self.max_change_sets:
             self._write(self.read(), version, _SNAPSHOT)
         return self.spark.read.schema(changes.schema).parquet(path)
 
@@ -80,19 +80,17 @@ class StoredTable:
         latest = F.max_by(F.struct(*changes.columns), "_metadata.file_path")
         return changes.groupBy(*self.key).agg(latest.alias("latest")).select("latest.*")
 
-    def _live_names(self, before: int | None = None) -> list[str]:
+    def _live_names(self, before: int | None = None) -> Iterator[str]:
         """The finished folders from the newest back to the latest snapshot."""
-        live = []
         for name in reversed(files.list_names(self.spark, self.folder)):
             wanted = name.endswith((_CHANGES, _SNAPSHOT)) and (before is None or _version(name) < before)
             if wanted and files.exists(self.spark, files.join(self.folder, name, "_SUCCESS")):
-                live.append(name)
+                yield name
                 if name.endswith(_SNAPSHOT):
-                    break
-        return live
+                    return
 
     def _latest_version(self) -> int:
-        return max(map(_version, self._live_names()), default=-1)
+        return next(map(_version, self._live_names()), -1)
 
     def _scan(self, names: Sequence[str], schema: str) -> DataFrame:
         if not names:

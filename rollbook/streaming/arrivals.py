@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.operators.rows import aggregate, pick
 from rollbook.sources import files
 from rollbook.sources.stored import StoredTable
 
@@ -40,9 +41,9 @@ def on_new_events(
 
 def running_totals(table: StoredTable, increments: DataFrame, batch: int) -> DataFrame:
     """For the keys of ``increments``, its other columns added to what the table held before the batch."""
-    measures = [name for name in increments.columns if name not in table.key]
-    earlier = table.read(before=batch).join(increments, list(table.key), "left_semi").select(increments.columns)
-    return increments.unionByName(earlier).groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in measures))
+    sums = {name: F.sum(name).cast(kind) for name, kind in increments.dtypes if name not in table.key}
+    earlier = table.read(before=batch).join(increments, list(table.key), "left_semi")
+    return aggregate(increments.unionByName(pick(earlier, *increments.columns)), table.key, **sums)
 
 
 def _first_sightings(events: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def start_weekly(raw_attendance: DataFrame, folder: str, interval: str | None =
     def update(roll_calls: DataFrame, batch: int) -> None:
         with temporary_folder(spark) as scratch:
             increments = materialize(_count(roll_calls, week), scratch, spark)
-            table.merge(running_totals(table, increments, batch).withColumn("attendance_percentage", _percentage()), batch)
+            totals = running_totals(table, increments, batch)
+            table.merge(totals.withColumn("attendance_percentage", _percentage()), batch)
 
     return on_new_events(ROLL_CALLS.identify(raw_attendance), update, folder, interval)
 

@@ -64,7 +64,7 @@ def start_at_risk(
 def _totals_table(spark: SparkSession, folder: str) -> StoredTable:
     schema = (
         "student_id bigint, course_id string, year int, term_name string, "
-        "score_total decimal(38,15), assessment_count bigint, present_count bigint, class_count bigint"
+        "score_total decimal(31,15), assessment_count bigint, present_count bigint, class_count bigint"
     )
     return StoredTable(spark, files.join(folder, "enrollment_totals"), schema, ENROLLMENT_KEY)
 
