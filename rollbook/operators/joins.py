@@ -15,6 +15,8 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str],
     threshold. Beyond that both sides are shuffled and adaptive execution splits the hot partitions.
     It does so only if both sides come straight out of a shuffle, and a dimension that was just grouped
     by the key would skip its shuffle. Recomputing the key makes Spark forget that grouping.
+
+    Spark also declines to split if the result is next grouped by the same keys. Group first in that case.
     """
     return facts.join(compute_once(dimension, **{key: F.expr(key) for key in keys}), list(keys), how)
 

@@ -52,6 +52,11 @@ class EventKind:
         """The columns in which copies of an event agree."""
         return ["student_id", "course_id", *self.texts]
 
+    def spelling(self) -> Column:
+        """The raw texts as one, in which copies agree and other events differ. Lengths keep the parts apart."""
+        parts = ", ".join(f"string(zeroifnull(octet_length({text}))), {text}" for text in self.texts)
+        return F.expr(f"concat_ws(':', {parts})")
+
     def identify(self, raw: DataFrame) -> DataFrame:
         """The identity of every raw row that names a student and a course."""
         return pick(require(raw, **student_and_course()), *self.identity)

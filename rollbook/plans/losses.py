@@ -12,11 +12,12 @@ from rollbook.functions.parsing import embedded_date
 from rollbook.functions.terms import term_end, term_start
 from rollbook.functions.text import first_label, true_labels
 from rollbook.operators.joins import join_dimension, join_peers
-from rollbook.operators.rows import aggregate, compute_once, empty_as_null, least_row, tally, union_labelled
+from rollbook.operators.rows import aggregate, compute_once, empty_as_null, least_row, pick, tally, union_labelled
 from rollbook.plans.enrollments import ENROLLMENT_KEY, SURVIVOR_ORDER, enrollment_fields
 from rollbook.plans.events import EVENT_KINDS, MARKS, ROLL_CALLS, EventKind, student_and_course
 from rollbook.plans.quality import copy_groups
 from rollbook.sources.raw import RawTables
+from rollbook.sources.scratch import materialize
 
 
 def reject_counts(raw: RawTables, students: DataFrame, courses: DataFrame) -> DataFrame:
@@ -45,45 +46,45 @@ def faulty_events(kind: EventKind, delivered: DataFrame) -> DataFrame:
 
 def enrollments_without_events(raw: RawTables, enrollments: DataFrame) -> DataFrame:
     """The enrollments that have no valid mark, or no valid roll call, in their term."""
-    events = {kind.table: kind.valid_rows(raw[kind.table]).select(ENROLLMENT_KEY) for kind in EVENT_KINDS}
-    flags = {"lacks_marks": MARKS, "lacks_attendance": ROLL_CALLS}
-    terms = union_labelled("table_name", events).groupBy(ENROLLMENT_KEY)
-    seen = terms.agg(*(F.every(F.col("table_name") != kind.table).alias(flag) for flag, kind in flags.items()))
+    tables = {"lacks_marks": MARKS.table, "lacks_attendance": ROLL_CALLS.table}
+    flags = {flag: F.every(F.col("table_name") != table) for flag, table in tables.items()}
+    seen = aggregate(_valid_events(raw), ENROLLMENT_KEY, **flags)
     matched = join_peers(enrollments, seen, ENROLLMENT_KEY, "left").fillna(True, list(flags))
-    return matched.where(" OR ".join(flags)).select("enrollment_id", *ENROLLMENT_KEY, *flags)
+    return pick(matched.where(" OR ".join(flags)), "enrollment_id", *ENROLLMENT_KEY, *flags)
 
 
 def events_outside_enrolled_term(raw: RawTables, enrollments: DataFrame) -> DataFrame:
     """Events in a course that the student takes, but in no enrolled term, with the nearest enrollment.
 
-    A student's terms in a course travel as one list, which the calendar bounds at three a year. Only
-    the few events that miss all of them go on to have their copies dropped.
+    A first pass shuffles only the terms in which events occur, and finds those that are not enrolled.
+    Each gets the list of the student's attempts at the course, which the calendar bounds at three a
+    year. A second pass picks out the few events of those terms.
     """
-    pair = ["student_id", "course_id"]
-    term = F.struct(
-        term_start("year", "term_name").alias("term_start"),
-        term_end("year", "term_name").alias("term_end"),
-        "enrollment_id",
+    pair, events = ["student_id", "course_id"], _valid_events(raw)
+    bounds = {"term_start": term_start("year", "term_name"), "term_end": term_end("year", "term_name")}
+    attempt = F.struct(*bounds, "enrollment_id")
+    attempts = aggregate(enrollments.withColumns(bounds), pair, attempts=F.collect_list(attempt))
+    terms = join_dimension(pick(events, *ENROLLMENT_KEY).distinct(), attempts, pair)
+    unenrolled = materialize(terms.where(~F.array_contains("attempts.term_start", bounds["term_start"])))
+
+    by_distance = F.transform("attempts", lambda term: F.struct(F.abs(_days_outside(term)), term.alias("term")))
+    strays = events.join(unenrolled, ENROLLMENT_KEY).withColumn("nearest", F.array_min(by_distance)["term"])
+    day = ["table_name", *pair, "event_date"]
+    return aggregate(strays, [*day, "nearest"], event_count=F.count_distinct("spelling")).select(
+        *day,
+        "event_count",
+        *(f"nearest.{name}" for name in ("enrollment_id", *bounds)),
+        _days_outside(F.col("nearest")).alias("days_outside"),
     )
-    attempts = enrollments.groupBy(pair).agg(F.collect_list(term).alias("terms"))
+
+
+def _valid_events(raw: RawTables) -> DataFrame:
+    """The valid marks and roll calls in one table, copies included. Copies agree in ``spelling``."""
     events = {
-        kind.table: kind.valid_rows(raw[kind.table]).select(*pair, "event_date", F.array(*kind.texts).alias("texts"))
+        kind.table: pick(kind.valid_rows(raw[kind.table]), *ENROLLMENT_KEY, "event_date", spelling=kind.spelling())
         for kind in EVENT_KINDS
     }
-    matched = join_dimension(union_labelled("table_name", events), attempts, pair)
-    strays = matched.where(F.forall("terms", lambda term: _days_outside(term) != 0))
-    by_distance = F.transform("terms", lambda term: F.struct(F.abs(_days_outside(term)), term.alias("term")))
-    days = strays.groupBy("table_name", *pair, "event_date", F.array_min(by_distance)["term"].alias("nearest"))
-    return days.agg(F.count_distinct("texts").alias("event_count")).select(
-        "table_name",
-        *pair,
-        "event_date",
-        "event_count",
-        "nearest.enrollment_id",
-        "nearest.term_start",
-        "nearest.term_end",
-        _days_outside(F.col("nearest")).alias("days_outside"),
-    )
+    return union_labelled("table_name", events)
 
 
 def _days_outside(term: Column) -> Column:

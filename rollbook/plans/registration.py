@@ -14,7 +14,7 @@ from rollbook.functions.parsing import whole_number
 from rollbook.functions.terms import semester_of
 from rollbook.operators.joins import join_peers
 from rollbook.operators.ordering import number_rows
-from rollbook.operators.rows import fan_out, require
+from rollbook.operators.rows import aggregate, fan_out, require
 from rollbook.plans.enrollments import ENROLLMENT_KEY, drop_repeats, in_years, key_fields, recorded_letter
 from rollbook.plans.registers import identified_students, keep_known
 from rollbook.sources.raw import RawTables
@@ -24,7 +24,8 @@ BASE_COLUMNS = ["enrollment_id", "student_id", "course_id", "term_name", "year",
 
 def base_enrollments(raw: RawTables) -> DataFrame:
     """Enrollments of known students in known courses in the published years, unique by id and by key."""
-    vetted = _vet(raw["enrollments"], raw, enrollment_id=whole_number("enrollmentid"))
+    readable = _in_published_years(raw["enrollments"], enrollment_id=whole_number("enrollmentid"))
+    vetted = _on_record(readable, raw)
     source = F.coalesce(F.trim("entrysource"), F.lit(rules.BASE_SOURCE))
     tidy = vetted.withColumns({"enrollment_grade": recorded_letter(), "source": source})
     return drop_repeats(tidy).select(BASE_COLUMNS)
@@ -36,9 +37,8 @@ def granted_requests(raw: RawTables, enrollments: DataFrame, source: str = rules
     They are numbered in order of their first request, after the greatest id in ``enrollments``. That
     frame is read twice, so it should be a stored table.
     """
-    requests = _vet(raw["enrollment_requests"], raw)
-    first_requests = requests.groupBy(ENROLLMENT_KEY).agg(F.min("requestid").alias("requestid"))
-    new = join_peers(first_requests, enrollments.select(ENROLLMENT_KEY), ENROLLMENT_KEY, "left_anti")
+    requests = aggregate(_in_published_years(raw["enrollment_requests"]), ENROLLMENT_KEY, requestid=F.min("requestid"))
+    new = _on_record(join_peers(requests, enrollments, ENROLLMENT_KEY, "left_anti"), raw)
     greatest_id = enrollments.agg(F.max("enrollment_id")).first()[0]
     numbered = number_rows(new, ["requestid", *ENROLLMENT_KEY], "enrollment_id", after=greatest_id or 0)
     details = {"enrollment_grade": F.lit(None).cast("string"), "source": F.lit(source)}
@@ -68,10 +68,14 @@ def load_shortfalls(enrollments: DataFrame, students: DataFrame, minimum: int =
     return short.withColumn("missing_courses", minimum - F.col("course_count"))
 
 
-def _vet(rows: DataFrame, raw: RawTables, **further_fields: Column) -> DataFrame:
-    """The rows with a readable key in the published years whose student and course are on record."""
+def _in_published_years(rows: DataFrame, **further_fields: Column) -> DataFrame:
+    """The raw enrollments or requests with a readable key in the published years."""
     fields = key_fields() | {"course_id": F.trim("courseid")} | further_fields
-    published = in_years(require(rows, **fields), rules.PUBLISHED_YEARS[0], rules.PUBLISHED_YEARS[-1])
+    return in_years(require(rows, **fields), rules.PUBLISHED_YEARS[0], rules.PUBLISHED_YEARS[-1])
+
+
+def _on_record(rows: DataFrame, raw: RawTables) -> DataFrame:
+    """The rows whose student is in the raw register and whose course is spelled as in the raw catalogue."""
     students = identified_students(raw["students"]).select("student_id").distinct()
     courses = raw["courses"].select(F.col("courseid").alias("course_id")).distinct()
-    return keep_known(published, students, courses)
+    return keep_known(rows, students, courses)

@@ -1,17 +1,16 @@
 """Events rolled up to one row per enrollment, and the master table that joins everything."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.days import count_days, day_slot
 from rollbook.functions.rounding import rounded_percentage, rounded_score
 from rollbook.functions.terms import semester_of
 from rollbook.operators.joins import join_dimension, join_peers
 from rollbook.operators.rows import aggregate, empty_as_null, pick
 from rollbook.plans.enrollments import ENROLLMENT_KEY
 from rollbook.plans.events import IS_PRESENT, ROLL_CALLS
-from rollbook.rules import TERMS, Thresholds
+from rollbook.rules import Thresholds
 
 SUMMARY_KEY = ["student_id", "course_id", "year", "semester", "term_name"]
 GRADE_MEASURES = ["average_score", "assessment_count"]
@@ -24,9 +23,6 @@ MASTER_COLUMNS = [
     *["course_name", "department", "credits", "instructor"],
 ]
 
-# This many 64-bit words hold one bit for each day of the longest term.
-_TERM_WORDS = math.ceil(max(term.last_month - term.first_month + 1 for term in TERMS) * 31 / 64)
-
 
 def roll_up_grades(grades: DataFrame) -> DataFrame:
     """The mean and number of cleaned marks per student, course and term, enrolled or not."""
@@ -46,15 +42,22 @@ def roll_up_roll_calls(valid_rows: DataFrame) -> DataFrame:
     its enrollment, where its copies set the same bit, and only bitmaps are shuffled. A roll call that
     is written in any other way is a different event, and gets a bitmap of its own.
     """
-    tidy = "attendancestatus = value AND octet_length(eventdate) = 10 AND NOT contains(eventdate, '/')"
-    spelling = {name: F.expr(f"CASE WHEN NOT ({tidy}) THEN {name} END") for name in ROLL_CALLS.texts}
-    days = valid_rows.withColumns({"day": F.expr(f"dayofyear(event_date) % {_TERM_WORDS * 64}"), **spelling})
-    counts = aggregate(
-        days, [*ENROLLMENT_KEY, *spelling], present=_count_days(IS_PRESENT), absent=_count_days(f"NOT {IS_PRESENT}")
-    )
+    counts = aggregate(slotted_roll_calls(valid_rows), [*ENROLLMENT_KEY, "spelling"], **day_counts())
     return _attendance_measures(counts, present="sum(present)", classes="sum(present + absent)")
 
 
+def slotted_roll_calls(valid_rows: DataFrame) -> DataFrame:
+    """Valid roll calls with the ``slot`` of their day, and their ``spelling`` unless that is the tidy one."""
+    untidy = F.expr("attendancestatus != value OR octet_length(eventdate) > 10 OR contains(eventdate, '/')")
+    spelling = F.when(untidy, ROLL_CALLS.spelling())
+    return pick(valid_rows, *ENROLLMENT_KEY, spelling=spelling, slot=day_slot("event_date"), came=F.expr(IS_PRESENT))
+
+
+def day_counts() -> dict[str, Column]:
+    """Aggregates over slotted roll calls of one term and spelling: the days ``present`` and ``absent``."""
+    return {"present": count_days("slot", where="came"), "absent": count_days("slot", where="NOT came")}
+
+
 def keep_enrolled(rolled_up: DataFrame, enrollments: DataFrame) -> DataFrame:
     """The rolled-up rows that belong to an enrollment, with the semester number added."""
     enrolled = join_peers(rolled_up, enrollments, ENROLLMENT_KEY, "left_semi")
@@ -86,12 +89,6 @@ def is_failed(thresholds: Thresholds, score: str = "average_score") -> Column:
     return F.col(score) < thresholds.fail
 
 
-def _count_days(condition: str) -> Column:
-    """Aggregate: the number of different values of ``day`` among the rows that meet a condition."""
-    words = (f"bit_or(if({condition} AND day >> 6 = {word}, 1L << day % 64, 0L))" for word in range(_TERM_WORDS))
-    return F.expr(" + ".join(f"bit_count({word})" for word in words))
-
-
 def _attendance_measures(rows: DataFrame, present: str, classes: str) -> DataFrame:
     percentage = rounded_percentage(present, classes)
     return aggregate(rows, ENROLLMENT_KEY, attendance_percentage=percentage, class_count=F.expr(classes))

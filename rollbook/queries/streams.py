@@ -20,7 +20,7 @@ def stream_attendance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     streams, folder = RawTables.from_parquet_stream(spark, data_dir), scratch.new_folder(spark)
     enrollments = Records.from_parquet(spark, data_dir).enrollments
     attendance.start_summary(streams["attendance"], enrollments, folder).awaitTermination()
-    return attendance.summary_table(spark, folder).read().drop("present_count")
+    return attendance.summary_table(spark, folder).read()
 
 
 def stream_weekly_attendance(spark: SparkSession, data_dir: str) -> DataFrame:

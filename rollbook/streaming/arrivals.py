@@ -1,9 +1,9 @@
 """What all event streams share: telling new events from copies, and running a stream into a table."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,10 +21,27 @@ _STATE_SETTINGS = {
 }
 
 
-def on_new_events(
-    events: DataFrame, handle: Callable[[DataFrame, int], object], folder: str, interval: str | None = None
+def sightings(events: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
+    """Group a stream over all time, and say of each group whether it ``is_new`` in the current batch.
+
+    There is no watermark, since a copy may come months after its original. An aggregation stands in
+    for ``dropDuplicates`` because it combines copies before the shuffle, so an event that is sent a
+    billion times does not swamp one task. In a stream, ``current_timestamp`` is the time of the batch,
+    also when the batch is replayed.
+    """
+    timed = events.withColumn("arrival", F.current_timestamp())
+    return aggregate(timed, keys, is_new=F.expr("min(arrival) = max(arrival)"), **measures)
+
+
+def new_rows(events: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives."""
+    return sightings(events, events.columns).where("is_new").drop("is_new")
+
+
+def start_stream(
+    changes: DataFrame, handle: Callable[[DataFrame, int], object], folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Start a stream that hands each distinct row to ``handle`` once, along with the number of its batch.
+    """Start a stream that hands the changed rows of each batch to ``handle``, with the batch's number.
 
     After a stop the last batch may be handed over again, with the same rows and the same number.
 
@@ -34,28 +51,23 @@ def on_new_events(
             when it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = _first_sightings(events).writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with _default_settings(events.sparkSession, _STATE_SETTINGS):
+    writer = changes.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    with _default_settings(changes.sparkSession, _STATE_SETTINGS):
         return writer.option("checkpointLocation", files.join(folder, "checkpoint")).start()
 
 
-def running_totals(table: StoredTable, increments: DataFrame, batch: int) -> DataFrame:
-    """For the keys of ``increments``, its other columns added to what the table held before the batch."""
-    sums = {name: F.sum(name).cast(kind) for name, kind in increments.dtypes if name not in table.key}
-    earlier = table.read(before=batch).join(increments, list(table.key), "left_semi")
-    return aggregate(increments.unionByName(pick(earlier, *increments.columns)), table.key, **sums)
-
+def running_totals(table: StoredTable, increments: DataFrame, batch: int, cumulative: Sequence[str] = ()) -> DataFrame:
+    """For the keys of ``increments``, its other columns added to what the table held before the batch.
 
-def _first_sightings(events: DataFrame) -> DataFrame:
-    """The rows that no earlier batch has held.
-
-    There is no watermark, since a copy may come months after its original. An aggregation stands in
-    for ``dropDuplicates`` because it combines copies before the shuffle, so an event that is sent a
-    billion times does not swamp one task. In a stream, ``current_timestamp`` is the time of the batch.
+    Args:
+        cumulative: Columns that count from the very start already. Their greater value is kept.
     """
-    arrival = F.col("arrival")
-    sightings = events.withColumn("arrival", F.current_timestamp()).groupBy(events.columns)
-    return sightings.agg((F.min(arrival) == F.max(arrival)).alias("is_new")).where("is_new").drop("is_new")
+    if batch == 0:
+        return increments
+    measures = [(name, kind) for name, kind in increments.dtypes if name not in table.key]
+    totals = {name: (F.max(name) if name in cumulative else F.sum(name)).cast(kind) for name, kind in measures}
+    earlier = table.read(before=batch).join(increments, list(table.key), "left_semi")
+    return aggregate(increments.unionByName(pick(earlier, *increments.columns)), table.key, **totals)
 
 
 @contextmanager

@@ -1,25 +1,26 @@
 """Attendance per enrollment and per course and week, kept current as roll calls arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.rounding import rounded_percentage
-from rollbook.functions.terms import semester_of
+from rollbook.operators.rows import aggregate, pick
 from rollbook.plans.enrollments import ENROLLMENT_KEY
 from rollbook.plans.events import ROLL_CALLS, as_clean_attendance
 from rollbook.rules import DEFAULT_THRESHOLDS, Thresholds
 from rollbook.sources import files
 from rollbook.sources.scratch import materialize, temporary_folder
 from rollbook.sources.stored import StoredTable
-from rollbook.streaming.arrivals import on_new_events, running_totals
+from rollbook.streaming.arrivals import new_rows, running_totals, start_stream
+from rollbook.streaming.totals import measures, on_new_totals
 
 
 def summary_table(spark: SparkSession, folder: str) -> StoredTable:
     """The table that ``start_summary`` keeps in a folder."""
     schema = (
         "student_id bigint, course_id string, year int, semester int, term_name string, "
-        "attendance_percentage double, class_count bigint, present_count bigint, low_attendance boolean"
+        "attendance_percentage double, class_count bigint, low_attendance boolean"
     )
     return StoredTable(spark, files.join(folder, "attendance_summary"), schema, ENROLLMENT_KEY)
 
@@ -38,43 +39,27 @@ def start_summary(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the attendance of every enrollment current, and flag it where it is low."""
-    spark = raw_attendance.sparkSession
-    table = summary_table(spark, folder)
-    enrolled = materialize(enrollments.select(ENROLLMENT_KEY))
-    derived = {
-        "semester": semester_of("term_name"),
-        "attendance_percentage": _percentage(),
-        "low_attendance": _percentage() < thresholds.attendance,
-    }
+    table = summary_table(raw_attendance.sparkSession, folder)
+    enrolled = materialize(pick(enrollments, *ENROLLMENT_KEY, "semester"))
 
-    def update(roll_calls: DataFrame, batch: int) -> None:
-        with temporary_folder(spark) as scratch:
-            counts = materialize(_count(roll_calls, ENROLLMENT_KEY), scratch, spark)
-            increments = counts.join(enrolled, ENROLLMENT_KEY)
-            table.merge(running_totals(table, increments, batch).withColumns(derived), batch)
+    def update(totals: DataFrame, batch: int) -> None:
+        rows = measures(totals).drop("average_score").join(enrolled, ENROLLMENT_KEY)
+        table.merge(rows.withColumn("low_attendance", F.col("attendance_percentage") < thresholds.attendance), batch)
 
-    return on_new_events(ROLL_CALLS.identify(raw_attendance), update, folder, interval)
+    return on_new_totals(raw_attendance, None, update, folder, interval)
 
 
 def start_weekly(raw_attendance: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the attendance of every course current, by calendar week from Monday to Sunday."""
     spark = raw_attendance.sparkSession
     table = weekly_table(spark, folder)
-    week = ["course_id", F.trunc("event_date", "week").alias("week_start")]
+    percentage = rounded_percentage("present_count", "class_count")
 
     def update(roll_calls: DataFrame, batch: int) -> None:
+        dated = as_clean_attendance(roll_calls).withColumn("week_start", F.trunc("event_date", "week"))
+        counts = aggregate(dated, table.key, class_count=F.count("*"), present_count=F.sum("attended_flag"))
         with temporary_folder(spark) as scratch:
-            increments = materialize(_count(roll_calls, week), scratch, spark)
-            totals = running_totals(table, increments, batch)
-            table.merge(totals.withColumn("attendance_percentage", _percentage()), batch)
-
-    return on_new_events(ROLL_CALLS.identify(raw_attendance), update, folder, interval)
-
-
-def _count(roll_calls: DataFrame, key: list) -> DataFrame:
-    groups = as_clean_attendance(roll_calls).groupBy(key)
-    return groups.agg(F.count("*").alias("class_count"), F.sum("attended_flag").alias("present_count"))
-
+            totals = running_totals(table, materialize(counts, scratch, spark), batch)
+            table.merge(totals.withColumn("attendance_percentage", percentage), batch)
 
-def _percentage() -> Column:
-    return rounded_percentage("present_count", "class_count")
+    return start_stream(new_rows(ROLL_CALLS.identify(raw_attendance)), update, folder, interval)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.plans.events import MARKS, as_clean_grades
 from rollbook.sources import files
 from rollbook.sources.stored import StoredTable
-from rollbook.streaming.arrivals import on_new_events
+from rollbook.streaming.arrivals import new_rows, start_stream
 
 
 def clean_grades_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -25,4 +25,4 @@ def start_clean_grades(raw_grades: DataFrame, folder: str, interval: str | None
     def append(marks: DataFrame, batch: int) -> None:
         table.merge(as_clean_grades(marks), batch)
 
-    return on_new_events(MARKS.identify(raw_grades), append, folder, interval)
+    return start_stream(new_rows(MARKS.identify(raw_grades)), append, folder, interval)

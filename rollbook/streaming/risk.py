@@ -8,17 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.functions.rounding import exact_total, rounded_percentage, rounded_quotient
 from rollbook.operators.joins import join_dimension
-from rollbook.operators.rows import compute_once, empty_as_null
+from rollbook.operators.rows import empty_as_null, pick
 from rollbook.plans import standing
 from rollbook.plans.enrollments import ENROLLMENT_KEY
-from rollbook.plans.events import MARKS, ROLL_CALLS, place_in_terms
-from rollbook.rules import DEFAULT_THRESHOLDS, PRESENT, Thresholds
+from rollbook.rules import DEFAULT_THRESHOLDS, Thresholds
 from rollbook.sources import files
-from rollbook.sources.scratch import materialize, temporary_folder
+from rollbook.sources.scratch import materialize
 from rollbook.sources.stored import DELETED, StoredTable
-from rollbook.streaming.arrivals import on_new_events, running_totals
+from rollbook.streaming.totals import measures, on_new_totals, totals_table
 
 
 def at_risk_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -43,47 +41,17 @@ def start_at_risk(
 ) -> StreamingQuery:
     """Keep the at-risk list current from two raw streams, against fixed cleaned enrollments and students."""
     spark = raw_grades.sparkSession
-    totals, listed = _totals_table(spark, folder), at_risk_table(spark, folder)
-    people = students.select("student_id", "first_name", "last_name", "gender", "major")
-    roster = materialize(join_dimension(enrollments.select(ENROLLMENT_KEY), people, ["student_id"]))
+    totals, listed = totals_table(spark, folder), at_risk_table(spark, folder)
+    people = pick(students, "student_id", "first_name", "last_name", "gender", "major")
+    roster = materialize(join_dimension(pick(enrollments, *ENROLLMENT_KEY), people, ["student_id"]))
 
-    def update(events: DataFrame, batch: int) -> None:
-        with temporary_folder(spark) as scratch:
-            increments = materialize(_add_up(events), scratch, spark)
-            touched = totals.merge(running_totals(totals, increments, batch), batch).select("student_id").distinct()
+    def update(changed: DataFrame, batch: int) -> None:
+        touched = changed.select("student_id").distinct()
         own_enrollments, own_totals = (
             join_dimension(rows, touched, ["student_id"], "left_semi") for rows in (roster, totals.read())
         )
-        summary = standing.student_summary(_results(own_enrollments, own_totals), thresholds)
-        listed.merge(standing.with_risks(summary, thresholds).withColumn(DELETED, F.col("risk_reasons") == ""), batch)
+        results = empty_as_null(own_enrollments.join(measures(own_totals), ENROLLMENT_KEY, "left"))
+        judged = standing.with_risks(standing.student_summary(results, thresholds), thresholds)
+        listed.merge(judged.withColumn(DELETED, F.col("risk_reasons") == ""), batch)
 
-    both = MARKS.identify(raw_grades).unionByName(ROLL_CALLS.identify(raw_attendance), allowMissingColumns=True)
-    return on_new_events(both, update, folder, interval)
-
-
-def _totals_table(spark: SparkSession, folder: str) -> StoredTable:
-    schema = (
-        "student_id bigint, course_id string, year int, term_name string, "
-        "score_total decimal(31,15), assessment_count bigint, present_count bigint, class_count bigint"
-    )
-    return StoredTable(spark, files.join(folder, "enrollment_totals"), schema, ENROLLMENT_KEY)
-
-
-def _add_up(events: DataFrame) -> DataFrame:
-    """Totals per student, course and term. A mark has no status and a roll call has no score."""
-    values = compute_once(place_in_terms(events), mark=MARKS.read_value(), status=ROLL_CALLS.read_value())
-    return values.groupBy(ENROLLMENT_KEY).agg(
-        exact_total("mark").alias("score_total"),
-        F.count("mark").alias("assessment_count"),
-        F.count_if(F.col("status") == PRESENT).alias("present_count"),
-        F.count("status").alias("class_count"),
-    )
-
-
-def _results(enrollments: DataFrame, totals: DataFrame) -> DataFrame:
-    """Enrollments with their score and attendance, as the master table has them."""
-    measures = {
-        "average_score": rounded_quotient("score_total * 100", "assessment_count"),
-        "attendance_percentage": rounded_percentage("present_count", "class_count"),
-    }
-    return empty_as_null(enrollments.join(totals, ENROLLMENT_KEY, "left").withColumns(measures))
+    return on_new_totals(raw_attendance, raw_grades, update, folder, interval)

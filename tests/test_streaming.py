@@ -63,8 +63,7 @@ def test_shuffled_batches_and_a_crash_do_not_change_the_table(spark, tmp_path, m
     write_tables(data_dir, **{kind: rows[:300] for kind, rows in events.items()})
     catch_up(spark, start, data_dir, folder)
 
-    stored = table(spark, folder).read()
-    assert_rows(stored.drop("present_count") if table is attendance.summary_table else stored, sql_rows(name, data_dir))
+    assert_rows(table(spark, folder).read(), sql_rows(name, data_dir))
 
 
 def test_a_student_who_recovers_leaves_the_at_risk_list(spark, tmp_path):
