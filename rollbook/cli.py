@@ -61,7 +61,7 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 def _review(spark: SparkSession, options: Namespace) -> None:
     """Show the chart data, profiles and findings for written reports."""
-    for name, table in vars(review.run(spark, options.input_dir)).items():
+    for name, table in vars(review.run(spark, options.input_dir, options.save)).items():
         print(name)
         _show(table)
 
@@ -72,29 +72,29 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 
 
 def _quarantine(spark: SparkSession, options: Namespace) -> None:
-    """Set aside the invalid events of raw Parquet tables."""
-    listed = quarantine.run(spark, RawTables.from_parquet(spark, options.input_dir), options.output_dir)
+    """Set aside the invalid events of raw tables."""
+    listed = quarantine.run(spark, RawTables.from_folder(spark, options.input_dir), options.output_dir)
     _show(listed.groupBy("table_name", "reasons").count())
 
 
 def _update_enrollments(spark: SparkSession, options: Namespace) -> None:
-    """Add requests and letters from raw Parquet tables to the stored enrollments."""
-    raw = RawTables.from_parquet(spark, options.input_dir)
+    """Add requests and letters from raw tables to the stored enrollments."""
+    raw = RawTables.from_folder(spark, options.input_dir)
     table = enrollment_updates.open_enrollments(spark, options.output_dir, raw)
     print(f"{enrollment_updates.append_requests(table, raw).count()} enrollments added")
     print(f"{enrollment_updates.backfill_letters(table, raw).count()} letters changed")
 
 
 def _merge_grades(spark: SparkSession, options: Namespace) -> None:
-    """Merge delivered CSV files of marks into the stored grade summary of raw Parquet tables."""
-    records, lines = Records.from_parquet(spark, options.input_dir), deliveries.read_lines(spark, options.delivery)
+    """Merge delivered CSV files of marks into the stored grade summary of raw tables."""
+    records, lines = Records.from_folder(spark, options.input_dir), deliveries.read_lines(spark, options.delivery)
     _show(late_grades.run(spark, records, lines, options.output_dir).groupBy("action").count())
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
-    """Keep a table current from the files that arrive in raw Parquet tables."""
-    streams = RawTables.from_parquet_stream(spark, options.input_dir)
-    records = Records.from_parquet(spark, options.input_dir)
+    """Keep a table current from the files that arrive in raw tables."""
+    streams = RawTables.follow_folder(spark, options.input_dir)
+    records = Records.from_folder(spark, options.input_dir)
     folder, thresholds, interval = options.output_dir, _thresholds(options), options.interval
     match options.table:
         case "grades":
@@ -110,7 +110,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a named query on raw Parquet tables."""
+    """Run a named query on raw tables."""
     result = catalog()[options.name](spark, options.input_dir)
     if options.save:
         result.write.parquet(options.save)
@@ -134,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     add("publish", _publish, _add_output, _add_csv_options)
     add("clean", _clean, _add_output, _add_csv_options)
     add("report", _report, _add_output, _add_thresholds)
-    add("review", _review)
+    add("review", _review).add_argument("--save", metavar="FOLDER", help="also write the tables as CSV")
     add("run", _run, _add_output, _add_csv_options, _add_thresholds)
     add("quarantine", _quarantine, _add_output)
     add("update-enrollments", _update_enrollments, _add_output)

@@ -26,16 +26,16 @@ def run(
 ) -> DataFrame:
     """Take a raw CSV dataset through all three stages and return the findings.
 
-    A stage is skipped if it finished before and its inputs, settings and outputs are unchanged. So a
-    restart repeats only the stage that stopped, and new thresholds do not repeat the cleaning.
+    Cleaning or reporting is skipped if it finished before and its inputs, settings and outputs are
+    unchanged. So a restart begins with the stage that stopped, and new thresholds need no new cleaning.
 
     Args:
-        output_dir: Receives the folders ``cleaned`` and ``reports``.
+        output_dir: Receives the folders ``cleaned``, ``reports`` and ``review``.
     """
     cleaned_dir, reports_dir = files.join(output_dir, "cleaned"), files.join(output_dir, "reports")
     _run_stage(spark, cleaning, raw_dir, cleaned_dir, multiline=multiline)
     _run_stage(spark, reporting, cleaned_dir, reports_dir, thresholds=thresholds)
-    return review.run(spark, reports_dir).findings
+    return review.run(spark, reports_dir, files.join(output_dir, "review")).findings
 
 
 def _run_stage(spark: SparkSession, job: ModuleType, input_dir: str, output_dir: str, **settings) -> None:

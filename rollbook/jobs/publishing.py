@@ -1,15 +1,15 @@
 """The publishing job: base data and enrollment requests in, a complete raw CSV dataset out."""
 
 import logging
-from collections import defaultdict
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.parsing import embedded_date
 from rollbook.jobs.stages import check_inputs, run_together, writing
-from rollbook.operators.rows import constant_rows
-from rollbook.plans.baselines import year_coverage
+from rollbook.operators.rows import constant_rows, observed, pick
 from rollbook.plans.letters import derived_letters, with_derived_letters
 from rollbook.plans.registration import BASE_COLUMNS, base_enrollments, granted_requests
 from rollbook.sources import files
@@ -19,22 +19,15 @@ from rollbook.sources.scratch import materialize, temporary_folder
 
 _LOG = logging.getLogger(__name__)
 
-# What is counted while the datasets are written: the table, the metric, and the rows it counts.
-_TALLIES = (
-    ("enrollments", "lettered_enrollments", "grade IS NOT NULL"),
-    ("grades", "missing_scores", "score IS NULL"),
-    ("attendance", "missing_statuses", "attendancestatus IS NULL"),
-)
 
-
-def export(spark: SparkSession, raw: RawTables, folder: str, tables: tuple[str, ...] = CORE_TABLES) -> dict[str, int]:
-    """Write raw tables unchanged as CSV datasets with their headers, and return their sizes."""
+def export(spark: SparkSession, raw: RawTables, folder: str, tables: Iterable[str] = CORE_TABLES) -> None:
+    """Write raw tables unchanged as CSV datasets with their headers."""
     with writing(spark, folder):
-        return run_together(spark, {name: partial(write_csv, raw.as_delivered(name), folder, name) for name in tables})
+        run_together(spark, {table: partial(write_csv, raw.as_delivered(table), folder, table) for table in tables})
 
 
 def run(spark: SparkSession, base_dir: str, raw_dir: str, multiline: bool = True) -> DataFrame:
-    """Publish a raw dataset and return its headline counts.
+    """Publish a raw dataset, log the years that it covers, and return its headline counts.
 
     Enrollments are vetted, extended by the granted requests and given the letters that their marks
     earn. The other four tables are published as they are, with all their faults.
@@ -46,31 +39,43 @@ def run(spark: SparkSession, base_dir: str, raw_dir: str, multiline: bool = True
     if files.same_location(spark, base_dir, raw_dir):
         raise ValueError(f"Publishing to {raw_dir} would overwrite the base data")
     check_inputs(spark, base_dir, [csv_path(base_dir, table) for table in CORE_TABLES])
-    base = RawTables.from_csv(spark, base_dir, optional_columns=["entrysource"], multiline=multiline)
-    tables = run_together(spark, {table: partial(base.as_delivered, table) for table in CORE_TABLES})
-
-    with temporary_folder(spark) as scratch:
-        vetted = materialize(base_enrollments(base), scratch)
-        has_requests = files.exists(spark, csv_path(base_dir, "enrollment_requests"))
-        granted = granted_requests(base, vetted) if has_requests else vetted.limit(0)
-        graded = with_derived_letters(vetted.unionByName(granted), derived_letters(base["grades"]))
-        texts = graded.select(*(F.col(name).cast("string") for name in BASE_COLUMNS))
-        tables["enrollments"] = texts.toDF(*raw_columns("enrollments"))
-
-        tallies = {metric: Observation() for _, metric, _ in _TALLIES}
-        for table, metric, condition in _TALLIES:
-            tables[table] = tables[table].observe(tallies[metric], F.count_if(F.expr(condition)).alias("rows"))
-        sizes = export(spark, RawTables.from_frames(tables), raw_dir)
-        metrics = {f"{table}_rows": size for table, size in sizes.items()} | {"added_enrollments": granted.count()}
-        metrics |= {metric: tally.get["rows"] for metric, tally in tallies.items()}
-
-    _LOG.info("Years covered: %s", years_covered(RawTables.from_csv(spark, raw_dir)))
-    return constant_rows(spark, metrics.items(), "metric string, value bigint")
-
-
-def years_covered(raw: RawTables) -> dict[str, list[int]]:
-    """The years of the calendar that enrollments, grades and attendance name."""
-    years = defaultdict(list)
-    for table, year, _ in sorted(year_coverage(raw).where(F.col("year").between(1, 9999)).collect()):
-        years[table].append(year)
-    return dict(years)
+    base = RawTables.from_csv(spark, base_dir, optional=["entrysource"], multiline=multiline)
+    has_requests = files.exists(spark, csv_path(base_dir, "enrollment_requests"))
+
+    def publish(table: str, scratch: str) -> dict[str, int]:
+        rows = _final_enrollments(base, has_requests, scratch) if table == "enrollments" else base.as_delivered(table)
+        rows, observation = observed(rows, **{f"{table}_rows": F.count("*")}, **_measures().get(table, {}))
+        write_csv(rows, raw_dir, table)
+        figures = observation.get
+        if "years" in figures:
+            _LOG.info("Years covered by %s: %s", table, sorted(figures.pop("years")))
+        return figures
+
+    with writing(spark, raw_dir), temporary_folder(spark) as folder:
+        published = run_together(spark, {table: partial(publish, table, folder) for table in CORE_TABLES})
+    metrics = [metric for figures in published.values() for metric in figures.items()]
+    return constant_rows(spark, metrics, "metric string, value bigint")
+
+
+def _final_enrollments(base: RawTables, has_requests: bool, scratch: str) -> DataFrame:
+    """The enrollments to publish, under their raw column names, and whether each was ``added``."""
+    vetted = materialize(base_enrollments(base), scratch)
+    rows = vetted.withColumn("added", F.lit(False))
+    if has_requests:
+        rows = rows.unionByName(granted_requests(base, vetted).withColumn("added", F.lit(True)))
+    graded = with_derived_letters(rows, derived_letters(base["grades"]))
+    return pick(graded, *BASE_COLUMNS, "added").toDF(*raw_columns("enrollments"), "added")
+
+
+def _measures() -> dict[str, dict[str, Column]]:
+    """What is measured of each table while it is written. Years have four digits, so their sets are small."""
+    event_years = F.collect_set(F.year(embedded_date("eventdate")))
+    return {
+        "enrollments": {
+            "added_enrollments": F.count_if("added"),
+            "lettered_enrollments": F.count("grade"),
+            "years": F.collect_set("termyear"),
+        },
+        "grades": {"missing_scores": F.count_if(F.isnull("score")), "years": event_years},
+        "attendance": {"missing_statuses": F.count_if(F.isnull("attendancestatus")), "years": event_years},
+    }

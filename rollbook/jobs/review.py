@@ -1,13 +1,15 @@
 """The review job: written reports in, the tables behind the result charts out."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.jobs.reporting import STUDENT_LISTS, overview_path
-from rollbook.jobs.stages import check_inputs, csv_folder, open_folders
-from rollbook.plans import review
-from rollbook.sources.csv_folders import read_typed
+from rollbook.jobs.stages import check_inputs, csv_folder, open_folders, run_together, writing
+from rollbook.plans import review, standing
+from rollbook.sources.csv_folders import read_typed, write_sorted
 
 _REVIEWED_REPORTS = ("average_marks_by_subject", "average_marks_by_semester", *STUDENT_LISTS)
 
@@ -29,9 +31,12 @@ class Review:
     findings: DataFrame
 
 
-def run(spark: SparkSession, reports_dir: str) -> Review:
+def run(spark: SparkSession, reports_dir: str, review_dir: str | None = None) -> Review:
     """Check and load the output of the reporting job, and draw the review from it.
 
+    Args:
+        review_dir: If given, it receives each of the four tables as a ``<table>_csv`` folder.
+
     Raises:
         FileNotFoundError: Names every missing report, or a report folder without a CSV file.
     """
@@ -39,10 +44,32 @@ def run(spark: SparkSession, reports_dir: str) -> Review:
     check_inputs(spark, reports_dir, [*(csv_folder(reports_dir, name) for name in _REVIEWED_REPORTS), overview])
     reports = open_folders(spark, reports_dir, _REVIEWED_REPORTS)
     high, low, at_risk = (reports[name] for name in STUDENT_LISTS)
-    charts = review.chart_points(
-        review.top_subjects(reports["average_marks_by_subject"]),
-        review.semester_table(reports["average_marks_by_semester"]),
-        review.classification_counts(read_typed(spark, overview), reports),
-        review.risk_factor_counts(at_risk),
+    tables = Review(
+        charts=review.chart_points(
+            review.top_subjects(reports["average_marks_by_subject"]),
+            review.semester_table(reports["average_marks_by_semester"]),
+            review.classification_counts(read_typed(spark, overview), reports),
+            review.risk_factor_counts(at_risk),
+        ),
+        profiles=review.student_profiles(high, low),
+        at_risk_preview=review.at_risk_preview(at_risk),
+        findings=review.findings(reports),
     )
-    return Review(charts, review.student_profiles(high, low), review.at_risk_preview(at_risk), review.findings(reports))
+    return tables if review_dir is None else _save(spark, tables, review_dir)
+
+
+def _save(spark: SparkSession, tables: Review, folder: str) -> Review:
+    """Write the tables, and return them as read back so that they are not computed again."""
+    orders = {
+        "charts": [F.asc("chart"), F.asc("position")],
+        "profiles": standing.best_first(),
+        "at_risk_preview": standing.most_pressing_first(),
+        "findings": [F.asc("subject_summaries")],
+    }
+
+    def save(name: str, table: DataFrame) -> DataFrame:
+        write_sorted(table, orders[name], csv_folder(folder, name))
+        return read_typed(spark, csv_folder(folder, name), dict(table.dtypes))
+
+    with writing(spark, folder):
+        return Review(**run_together(spark, {name: partial(save, name, table) for name, table in vars(tables).items()}))

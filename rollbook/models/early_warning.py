@@ -13,7 +13,7 @@ from rollbook.functions.rounding import rounded_score
 from rollbook.functions.terms import term_halfway
 from rollbook.models.features import feature_vector, linear_prediction
 from rollbook.operators.joins import join_dimension
-from rollbook.operators.rows import aggregate
+from rollbook.operators.rows import aggregate, empty_as_null
 from rollbook.plans.enrollments import ENROLLMENT_KEY
 from rollbook.plans.events import ROLL_CALLS
 from rollbook.plans.records import Records
@@ -36,7 +36,7 @@ def halfway_results(records: Records, thresholds: Thresholds = DEFAULT_THRESHOLD
         early_marks=F.count_if("early"),
     )
     roll_calls = roll_up_roll_calls(ROLL_CALLS.valid_rows(records.raw["attendance"]).where(early))
-    results = enrollment_results(records.enrollments, marks, roll_calls)
+    results = empty_as_null(enrollment_results(records.enrollments, marks, roll_calls))
     return join_dimension(results, records.students.select("student_id", "gpa"), ["student_id"]).select(
         "enrollment_id",
         *ENROLLMENT_KEY,

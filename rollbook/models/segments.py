@@ -48,29 +48,12 @@ def student_segments(summary: DataFrame, tolerance: float = 0.02) -> DataFrame:
 def _medians_and_scales(students: DataFrame) -> tuple[Point, Point]:
     """Each measure's median, and one over its standard deviation; 0 for a constant measure.
 
-    Both come from the measure's histogram, which has at most 10,001 values.
+    The exact median is cheap, since Spark counts rows per value and there are at most 10,001 values.
+    The last digits of the deviation depend on the order of the rows, so they are dropped.
     """
-    values = students.unpivot([], list(_MEASURES), "measure", "value").groupBy("measure", "value").count().collect()
-    medians, scales = [], []
-    for measure in _MEASURES:
-        histogram = sorted((value, count) for name, value, count in values if name == measure)
-        size = sum(count for _, count in histogram)
-        medians.append(_median(histogram, size))
-        if len(histogram) < 2:
-            scales.append(0.0)
-            continue
-        mean = math.fsum(value * count for value, count in histogram) / size
-        scales.append(math.sqrt(size / math.fsum((value - mean) ** 2 * count for value, count in histogram)))
-    return tuple(medians), tuple(scales)
-
-
-def _median(histogram: Sequence[tuple[float, int]], size: int) -> float:
-    seen = 0
-    for value, count in histogram:
-        seen += count
-        if 2 * seen >= size:
-            return value
-    return 0.0
+    figures = students.agg(*(F.struct(F.median(name), F.round(F.stddev_pop(name), 9)) for name in _MEASURES)).first()
+    medians, deviations = zip(*figures)
+    return medians, tuple(1 / deviation if deviation else 0.0 for deviation in deviations)
 
 
 def _means(students: DataFrame, group: Column) -> dict[int, Point]:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,16 @@ def aggregate(frame: DataFrame, keys: Sequence[str], **measures: Column) -> Data
     return frame.groupBy(*keys).agg(*measures.values()).toDF(*keys, *measures)
 
 
+def observed(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """Have named aggregates taken while the frame is written.
+
+    They must be observed right before the write. Ahead of a shuffle, rows would count twice whenever a
+    lost executor's work is repeated.
+    """
+    observation = Observation()
+    return frame.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
+
+
 def empty_as_null(frame: DataFrame) -> DataFrame:
     """Turn the empty string into null in every text column, as a trip through CSV would."""
     return frame.selectExpr(

@@ -29,6 +29,7 @@ def value_distributions(raw: RawTables, enrollments: DataFrame) -> DataFrame:
     counts = value_counts(values, "attribute", "value")
     totals = counts.groupBy("attribute").agg(F.sum("row_count").alias("total"))
     share = (F.col("row_count") / F.col("total")).alias("share")
+    # There are four totals, one per attribute.
     shares = counts.join(F.broadcast(totals), "attribute").select(*counts.columns, share)
     return shares.unionByName(_first_semester_shares(enrollments))
 

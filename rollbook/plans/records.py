@@ -20,9 +20,9 @@ class Records:
         self.raw = raw
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> Self:
-        """The records behind a folder of raw Parquet tables."""
-        return cls(RawTables.from_parquet(spark, folder))
+    def from_folder(cls, spark: SparkSession, folder: str) -> Self:
+        """The records behind a folder of raw Parquet or CSV tables."""
+        return cls(RawTables.from_folder(spark, folder))
 
     @cached_property
     def students(self) -> DataFrame:

@@ -157,7 +157,8 @@ def threshold_sweep(
 def ranks(summary: DataFrame) -> DataFrame:
     """The rank of every scored student among all students and within their major.
 
-    A score is one of 10,001 values, so the scores are ranked and students look theirs up.
+    Scores are ranked, and students look theirs up. A score is one of 10,001 values, which bounds both
+    the windows and the broadcast.
     """
     students = materialize(summary.dropna(subset=SCORE).select("student_id", "major", SCORE))
     # Wrapped in a struct, a null major matches itself in the join.

@@ -1,4 +1,4 @@
-"""Every result of the library as a function of a session and a folder of raw Parquet tables.
+"""Every result of the library as a function of a session and a folder of raw tables.
 
 These functions only wire the plans, models, jobs and streams to that folder, with default settings.
 Those that write do so in scratch space. To choose thresholds or output folders, call the parts directly.

@@ -7,39 +7,39 @@ from rollbook.plans.records import Records
 
 def clean_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student register with one tidy row per id, and the mean in place of invalid GPAs."""
-    return Records.from_parquet(spark, data_dir).students
+    return Records.from_folder(spark, data_dir).students
 
 
 def clean_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The course catalogue with one tidy row per code, and defaults for credits and instructor."""
-    return Records.from_parquet(spark, data_dir).courses
+    return Records.from_folder(spark, data_dir).courses
 
 
 def clean_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrollments of known students in known courses, unique by id and by student, course and term."""
-    return Records.from_parquet(spark, data_dir).enrollments
+    return Records.from_folder(spark, data_dir).enrollments
 
 
 def clean_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mark with a valid score and date, once, placed in its term."""
-    return Records.from_parquet(spark, data_dir).grades
+    return Records.from_folder(spark, data_dir).grades
 
 
 def clean_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every roll call with a valid status and date, once, placed in its term."""
-    return Records.from_parquet(spark, data_dir).attendance
+    return Records.from_folder(spark, data_dir).attendance
 
 
 def grade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average score and number of marks of each enrollment that has marks."""
-    return Records.from_parquet(spark, data_dir).grade_summary
+    return Records.from_folder(spark, data_dir).grade_summary
 
 
 def attendance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attendance percentage and number of classes of each enrollment that has roll calls."""
-    return Records.from_parquet(spark, data_dir).attendance_summary
+    return Records.from_folder(spark, data_dir).attendance_summary
 
 
 def student_performance_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enrollment with its score, its attendance, its student and its course."""
-    return Records.from_parquet(spark, data_dir).master
+    return Records.from_folder(spark, data_dir).master

@@ -55,13 +55,13 @@ def failed_course_retakes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absence_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of three or more missed class days in a row within an enrollment."""
-    records = Records.from_parquet(spark, data_dir)
+    records = Records.from_folder(spark, data_dir)
     return histories.absence_streaks(records.raw["attendance"], records.enrollments)
 
 
 def approx_active_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many different students attend each department per month, per year and in all."""
-    records = Records.from_parquet(spark, data_dir)
+    records = Records.from_folder(spark, data_dir)
     return sketches.active_students(records.attendance, records.courses)
 
 

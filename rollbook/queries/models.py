@@ -35,7 +35,7 @@ def student_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_failure_warning(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """For each scored enrollment of a year, the risk of failing as it looked halfway through the term."""
-    halfway = early_warning.halfway_results(Records.from_parquet(spark, data_dir))
+    halfway = early_warning.halfway_results(Records.from_folder(spark, data_dir))
     predictions = early_warning.predict_failures(halfway, year)
     _LOG.info("Early warnings for %s: %s", year, early_warning.prediction_quality(predictions))
     judged = predictions.dropna(subset="failed")
@@ -44,14 +44,14 @@ def early_failure_warning(spark: SparkSession, data_dir: str, year: int = 2025)
 
 def gpa_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student's GPA as estimated from marks and attendance, to fill in invalid ones."""
-    evidence = materialize(gpa.student_evidence(Records.from_parquet(spark, data_dir)))
+    evidence = materialize(gpa.student_evidence(Records.from_folder(spark, data_dir)))
     _LOG.info("GPA estimates for held-out students: %s", gpa.held_out_error(evidence))
     return gpa.estimate_gpas(evidence)
 
 
 def course_suggestions(spark: SparkSession, data_dir: str, year: int = 2025, term_name: str = "Fall") -> DataFrame:
     """Three courses for each student to take in a term, learned from the terms before it."""
-    records = Records.from_parquet(spark, data_dir)
+    records = Records.from_folder(spark, data_dir)
     history = suggestions.course_history(records.enrollments, records.students, year, term_name)
     shortlisted = materialize(suggestions.shortlist(history))
     rates = suggestions.hit_rates(shortlisted, records.enrollments, year, term_name)

@@ -12,83 +12,83 @@ from rollbook.sources.raw import RawTables
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and blank values in every column of the five raw tables."""
-    return quality.missing_values(RawTables.from_parquet(spark, data_dir))
+    return quality.missing_values(RawTables.from_folder(spark, data_dir))
 
 
 def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many GPAs, scores, credits and years are missing, unreadable, too low, too high or valid."""
-    return quality.range_violations(RawTables.from_parquet(spark, data_dir))
+    return quality.range_violations(RawTables.from_folder(spark, data_dir))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw spellings that cleaning folds into one value."""
-    return quality.spelling_variants(RawTables.from_parquet(spark, data_dir))
+    return quality.spelling_variants(RawTables.from_folder(spark, data_dir))
 
 
 def unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date texts that are there but cannot be read."""
-    return quality.unreadable_dates(RawTables.from_parquet(spark, data_dir))
+    return quality.unreadable_dates(RawTables.from_folder(spark, data_dir))
 
 
 def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marks and roll calls that were sent more than once."""
-    return quality.duplicate_events(RawTables.from_parquet(spark, data_dir))
+    return quality.duplicate_events(RawTables.from_folder(spark, data_dir))
 
 
 def respelled_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marks that count more than once because they were sent again in another spelling."""
-    return quality.respelled_marks(Records.from_parquet(spark, data_dir).grades)
+    return quality.respelled_marks(Records.from_folder(spark, data_dir).grades)
 
 
 def contradictory_roll_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a student is recorded as both Present and Absent in one course."""
-    return quality.contradictory_roll_calls(RawTables.from_parquet(spark, data_dir)["attendance"])
+    return quality.contradictory_roll_calls(RawTables.from_folder(spark, data_dir)["attendance"])
 
 
 def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student, course and enrollment ids that repeat, and whether their rows disagree."""
-    return quality.conflicting_keys(RawTables.from_parquet(spark, data_dir))
+    return quality.conflicting_keys(RawTables.from_folder(spark, data_dir))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unknown students and courses that enrollments and events refer to."""
-    records = Records.from_parquet(spark, data_dir)
+    records = Records.from_folder(spark, data_dir)
     return quality.orphan_references(records.raw, records.students, records.courses)
 
 
 def duplicate_student_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people who are registered under several ids, found through chains of names and birth dates."""
-    return identities.duplicate_students(RawTables.from_parquet(spark, data_dir)["students"])
+    return identities.duplicate_students(RawTables.from_folder(spark, data_dir)["students"])
 
 
 def cleaning_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows each cleaning rule removes, and how many are kept."""
-    records = Records.from_parquet(spark, data_dir)
+    records = Records.from_folder(spark, data_dir)
     return losses.reject_counts(records.raw, records.students, records.courses)
 
 
 def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the marks and roll calls that cleaning drops as invalid, and list them with every reason."""
-    return quarantine.run(spark, RawTables.from_parquet(spark, data_dir), scratch.new_folder(spark))
+    return quarantine.run(spark, RawTables.from_folder(spark, data_dir), scratch.new_folder(spark))
 
 
 def enrollments_without_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrollments that have no valid mark or no valid roll call in their term."""
-    records = Records.from_parquet(spark, data_dir)
+    records = Records.from_folder(spark, data_dir)
     return losses.enrollments_without_events(records.raw, records.enrollments)
 
 
 def events_outside_enrolled_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that count nowhere because of their date, with the nearest enrollment."""
-    records = Records.from_parquet(spark, data_dir)
+    records = Records.from_folder(spark, data_dir)
     return losses.events_outside_enrolled_term(records.raw, records.enrollments)
 
 
 def grade_audit_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A repeatable random sample of exactly one raw mark in a hundred, to be checked by hand."""
-    return exact_sample(RawTables.from_parquet(spark, data_dir).as_delivered("grades"), "gradeid", fraction, seed)
+    return exact_sample(RawTables.from_folder(spark, data_dir).as_delivered("grades"), "gradeid", fraction, seed)
 
 
 def read_grade_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines of marks split into their fields, with sound lines told from damaged ones."""
-    return deliveries.split_lines(RawTables.from_parquet(spark, data_dir)["grade_file_lines"])
+    return deliveries.split_lines(RawTables.from_folder(spark, data_dir)["grade_file_lines"])

@@ -12,12 +12,12 @@ from rollbook.sources.raw import RawTables
 
 def prepare_base_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrollments that are fit to publish: known students and courses, published years, no repeats."""
-    return registration.base_enrollments(RawTables.from_parquet(spark, data_dir))
+    return registration.base_enrollments(RawTables.from_folder(spark, data_dir))
 
 
 def append_enrollment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the vetted enrollments, add the requested ones, and return the table with the new rows flagged."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = RawTables.from_folder(spark, data_dir)
     table = enrollment_updates.open_enrollments(spark, scratch.new_folder(spark), raw)
     first_new_id = enrollment_updates.append_requests(table, raw).agg(F.min("enrollment_id")).scalar()
     return table.read().withColumn("added", (F.col("enrollment_id") >= first_new_id).eqNullSafe(True))
@@ -25,7 +25,7 @@ def append_enrollment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_enrollment_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the vetted enrollments, set the letters their marks earn, and return the table with the old letters."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = RawTables.from_folder(spark, data_dir)
     table = enrollment_updates.open_enrollments(spark, scratch.new_folder(spark), raw)
     recorded = table.read().select("enrollment_id", F.col("enrollment_grade").alias("previous_grade"))
     enrollment_updates.backfill_letters(table, raw)
@@ -34,12 +34,12 @@ def backfill_enrollment_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derived_letter_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The letter that the raw marks of each student, course and term earn."""
-    return letters.derived_letters(RawTables.from_parquet(spark, data_dir)["grades"])
+    return letters.derived_letters(RawTables.from_folder(spark, data_dir)["grades"])
 
 
 def letter_grade_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How recorded letters compare with derived ones in each department."""
-    records = Records.from_parquet(spark, data_dir)
+    records = Records.from_folder(spark, data_dir)
     derived = letters.derived_letters(records.raw["grades"])
     return letters.letter_agreement(records.enrollments, derived, records.courses)
 
@@ -51,43 +51,43 @@ def term_course_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def semester_load_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student and semester below the minimum course load."""
-    records = Records.from_parquet(spark, data_dir)
+    records = Records.from_folder(spark, data_dir)
     return registration.load_shortfalls(registration.base_enrollments(records.raw), records.students)
 
 
 def major_course_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many courses each student's major offers, and how many of them careless spelling hides."""
-    return baselines.major_course_options(RawTables.from_parquet(spark, data_dir))
+    return baselines.major_course_options(RawTables.from_folder(spark, data_dir))
 
 
 def grade_events_with_gpa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned mark with its student's GPA."""
-    records = Records.from_parquet(spark, data_dir)
+    records = Records.from_folder(spark, data_dir)
     return baselines.marks_with_gpa(records.grades, records.students)
 
 
 def value_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of majors, genders, departments, credits and first-semester terms."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = RawTables.from_folder(spark, data_dir)
     return baselines.value_distributions(raw, registration.base_enrollments(raw))
 
 
 def baseline_present_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall share of Present, as measured and within plausible bounds."""
-    return baselines.present_rate(RawTables.from_parquet(spark, data_dir)["attendance"])
+    return baselines.present_rate(RawTables.from_folder(spark, data_dir)["attendance"])
 
 
 def assignment_type_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of assessment in use."""
-    return baselines.assignment_types(RawTables.from_parquet(spark, data_dir)["grades"])
+    return baselines.assignment_types(RawTables.from_folder(spark, data_dir)["grades"])
 
 
 def next_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next free student id, enrollment id and course code."""
-    raw = RawTables.from_parquet(spark, data_dir)
+    raw = RawTables.from_folder(spark, data_dir)
     return baselines.next_identifiers(raw, registration.base_enrollments(raw))
 
 
 def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years that raw enrollments, grades and attendance cover."""
-    return baselines.year_coverage(RawTables.from_parquet(spark, data_dir))
+    return baselines.year_coverage(RawTables.from_folder(spark, data_dir))

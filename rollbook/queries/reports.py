@@ -59,5 +59,5 @@ def bottom_10_students(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analytics_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the cleaned tables and of the three student lists."""
-    records = Records.from_parquet(spark, data_dir)
+    records = Records.from_folder(spark, data_dir)
     return standing.overview(records.students, records.courses, records.master)

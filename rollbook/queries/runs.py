@@ -33,7 +33,7 @@ def results_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the review job on freshly written reports, and return the points of its four charts."""
     reports_dir = scratch.new_folder(spark)
     reporting.run(spark, _clean(spark, data_dir), reports_dir)
-    return review.run(spark, reports_dir).charts
+    return review.run(spark, reports_dir, scratch.new_folder(spark)).charts
 
 
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,19 +44,19 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_master_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master table as the reporting job sees it: written to CSV and loaded with its types restored."""
     path = csv_folder(scratch.new_folder(spark), cleaning.MASTER)
-    csv_folders.write_folder(Records.from_parquet(spark, data_dir).master, path)
+    csv_folders.write_folder(Records.from_folder(spark, data_dir).master, path)
     return csv_folders.read_typed(spark, path)
 
 
 def merge_late_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the grade summary, merge the late delivery of marks into it, and return the rows that changed."""
-    records = Records.from_parquet(spark, data_dir)
+    records = Records.from_folder(spark, data_dir)
     return late_grades.run(spark, records, records.raw["grade_file_lines"], scratch.new_folder(spark))
 
 
 def _export(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = CORE_TABLES) -> str:
     raw_dir = scratch.new_folder(spark)
-    publishing.export(spark, RawTables.from_parquet(spark, data_dir), raw_dir, tables)
+    publishing.export(spark, RawTables.from_folder(spark, data_dir), raw_dir, tables)
     return raw_dir
 
 

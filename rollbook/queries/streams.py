@@ -10,30 +10,30 @@ from rollbook.streaming import attendance, marks, risk
 
 def stream_clean_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned marks, appended from the stream of raw ones."""
-    streams, folder = RawTables.from_parquet_stream(spark, data_dir), scratch.new_folder(spark)
+    streams, folder = RawTables.follow_folder(spark, data_dir), scratch.new_folder(spark)
     marks.start_clean_grades(streams["grades"], folder).awaitTermination()
     return marks.clean_grades_table(spark, folder).read()
 
 
 def stream_attendance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enrollment's attendance, kept current from the stream of roll calls and flagged if low."""
-    streams, folder = RawTables.from_parquet_stream(spark, data_dir), scratch.new_folder(spark)
-    enrollments = Records.from_parquet(spark, data_dir).enrollments
+    streams, folder = RawTables.follow_folder(spark, data_dir), scratch.new_folder(spark)
+    enrollments = Records.from_folder(spark, data_dir).enrollments
     attendance.start_summary(streams["attendance"], enrollments, folder).awaitTermination()
     return attendance.summary_table(spark, folder).read()
 
 
 def stream_weekly_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attendance per course and calendar week, kept current from the stream of roll calls."""
-    streams, folder = RawTables.from_parquet_stream(spark, data_dir), scratch.new_folder(spark)
+    streams, folder = RawTables.follow_folder(spark, data_dir), scratch.new_folder(spark)
     attendance.start_weekly(streams["attendance"], folder).awaitTermination()
     return attendance.weekly_table(spark, folder).read()
 
 
 def stream_at_risk_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """The at-risk list, kept current from the streams of marks and roll calls."""
-    streams, folder = RawTables.from_parquet_stream(spark, data_dir), scratch.new_folder(spark)
-    records = Records.from_parquet(spark, data_dir)
+    streams, folder = RawTables.follow_folder(spark, data_dir), scratch.new_folder(spark)
+    records = Records.from_folder(spark, data_dir)
     stream = risk.start_at_risk(streams["grades"], streams["attendance"], records.enrollments, records.students, folder)
     stream.awaitTermination()
     return risk.at_risk_table(spark, folder).read()

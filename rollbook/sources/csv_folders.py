@@ -5,10 +5,11 @@ import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.parsing import decimal_number, iso_date, whole_number
+from rollbook.operators.rows import observed
 from rollbook.sources import files
 from rollbook.sources.schemas import COLUMN_TYPES
 
@@ -24,19 +25,22 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+READ_OPTIONS = _DIALECT | {"multiLine": True, "enforceSchema": False}
+
 _READERS = {"bigint": whole_number, "int": whole_number, "double": decimal_number, "date": iso_date}
 
 
-def read_text_columns(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_text_columns(spark: SparkSession, path: str, multiline: bool = True, pattern: str = "*") -> DataFrame:
     """Read a CSV file, or every file of a folder, with all columns as text and empty fields as null.
 
     Args:
         multiline: Whether quoted fields may hold line breaks. Such files cannot be split, so each is
             read by one task. Turn it off for very large single files with one record per line.
+        pattern: Which files of a folder count. Names that start with '_' or '.' never do.
     """
-    if all(name.startswith(("_", ".")) for name in files.list_names(spark, path)):
+    if not files.any_file(spark, path, pattern):
         raise FileNotFoundError(f"No CSV file in {path}")
-    return spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(str(path))
+    return spark.read.options(**READ_OPTIONS).csv(str(path), multiLine=multiline, pathGlobFilter=pattern)
 
 
 def restore_types(frame: DataFrame, types: Mapping[str, str] = COLUMN_TYPES) -> DataFrame:
@@ -49,19 +53,18 @@ def restore_types(frame: DataFrame, types: Mapping[str, str] = COLUMN_TYPES) ->
 
 def read_typed(spark: SparkSession, path: str, types: Mapping[str, str] = COLUMN_TYPES) -> DataFrame:
     """Read a cleaned table or a report back with its column types."""
-    return restore_types(read_text_columns(spark, path), types)
+    return restore_types(read_text_columns(spark, path, pattern="*.csv*"), types)
 
 
 def write_folder(frame: DataFrame, path: str, rows_per_file: int | None = ROWS_PER_FILE) -> int:
     """Overwrite a CSV folder and return the number of records, which are counted as they are written."""
-    written = Observation()
-    counted = frame.observe(written, F.expr("count(*) AS records"))
+    counted, written = observed(frame, records=F.count("*"))
     counted.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file or 0).csv(str(path), mode="overwrite")
     return written.get["records"]
 
 
 def write_sorted(
-    frame: DataFrame, order: Sequence[Column], path: str, row_bound: int, rows_per_file: int = ROWS_PER_REPORT_FILE
+    frame: DataFrame, order: Sequence[Column], path: str, row_bound: int = 0, rows_per_file: int = ROWS_PER_REPORT_FILE
 ) -> int:
     """Overwrite a folder with a sorted report of at most ``row_bound`` rows and return its size.
 

@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,16 @@ def require_paths(spark: SparkSession, paths: Iterable[str]) -> None:
         raise FileNotFoundError(f"Missing inputs: {', '.join(missing)}")
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder, the name of a plain file, or nothing if the path is absent."""
+def list_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder, the name of a plain file, or nothing if the path is absent."""
     file_system, location = resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    if file_system.exists(location):
+        yield from (status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def any_file(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether the path is, or holds, a file whose name matches the pattern and is not hidden from Spark."""
+    return any(fnmatchcase(name, pattern) and not name.startswith(("_", ".")) for name in list_names(spark, path))
 
 
 def same_location(spark: SparkSession, first: str, second: str) -> bool:

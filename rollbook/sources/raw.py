@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.functions.parsing import whole_number
 from rollbook.operators.rows import empty_as_null, pick
 from rollbook.sources import csv_folders, files
-from rollbook.sources.schemas import CORE_TABLES, RUNNING_NUMBERS, raw_columns, raw_schema
+from rollbook.sources.schemas import RUNNING_NUMBERS, raw_columns, raw_schema
 
 # Cleaning never reads the running numbers of events, so a CSV file may come without them.
 _EVENT_NUMBERS = ("gradeid", "attendanceid")
@@ -42,51 +42,52 @@ class RawTables:
         return cls(frames.__getitem__)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> Self:
-        """Read ``<table>.parquet`` in a folder; each may be a file or a folder of files."""
-        return cls(lambda table: spark.read.schema(raw_schema(table)).parquet(files.join(folder, f"{table}.parquet")))
+    def from_folder(cls, spark: SparkSession, folder: str) -> Self:
+        """Read ``<table>.parquet`` in a folder, or else ``<table>.csv``; each may be a file or a folder of files."""
+        as_csv = cls.from_csv(spark, folder)
+
+        def open_table(table: str) -> DataFrame:
+            if _is_csv(spark, folder, table):
+                return as_csv.as_delivered(table)
+            return spark.read.schema(raw_schema(table)).parquet(_parquet_path(folder, table))
+
+        return cls(open_table)
+
+    @classmethod
+    def from_csv(cls, spark: SparkSession, folder: str, optional: Iterable[str] = (), multiline: bool = True) -> Self:
+        """Read ``<table>.csv`` in a folder. Columns are found by their header, in any order and case.
+
+        Opening a table raises ``ValueError`` if it lacks a needed column. Other columns are ignored.
+
+        Args:
+            optional: Columns that are null throughout if a table lacks them.
+            multiline: See ``csv_folders.read_text_columns``.
+        """
+        optional = {*_EVENT_NUMBERS, *optional}
+        return cls(lambda table: _read_csv(spark, csv_path(folder, table), table, optional, multiline))
 
     @classmethod
-    def from_parquet_stream(cls, spark: SparkSession, folder: str, bytes_per_batch: int = 64 * 2**30) -> Self:
-        """Follow ``<table>.parquet`` in a folder as streams that take in each new file once.
+    def follow_folder(cls, spark: SparkSession, folder: str, bytes_per_batch: int = 64 * 2**30) -> Self:
+        """The tables of a folder as streams, which take in each new file once.
+
+        CSV files must have exactly the usual header.
 
         Args:
             bytes_per_batch: Bounds a micro-batch, so that a backlog is worked off in steps.
         """
 
         def open_stream(table: str) -> DataFrame:
-            reader = spark.readStream.schema(raw_schema(table)).option("maxBytesPerTrigger", bytes_per_batch)
+            reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
             # A file stream wants a folder or a pattern. This pattern matches a single file as well.
-            return reader.parquet(files.join(folder, f"{{{table}}}.parquet"))
+            pattern = f"{{{table}}}"
+            if not _is_csv(spark, folder, table):
+                return reader.schema(raw_schema(table)).parquet(_parquet_path(folder, pattern))
+            headers = raw_columns(table)
+            reader = reader.schema(", ".join(f"`{header}` string" for header in headers.values()))
+            return reader.options(**csv_folders.READ_OPTIONS).csv(csv_path(folder, pattern)).toDF(*headers)
 
         return cls(open_stream)
 
-    @classmethod
-    def from_csv(
-        cls,
-        spark: SparkSession,
-        folder: str,
-        tables: Iterable[str] = CORE_TABLES,
-        optional_columns: Iterable[str] = (),
-        multiline: bool = True,
-    ) -> Self:
-        """Read ``<table>.csv`` in a folder; each may be a file or a folder of files with a header.
-
-        Columns are found by their header, in any order and case. Other columns are ignored.
-
-        Args:
-            tables: The tables that must be there.
-            optional_columns: Columns that are null throughout if a file lacks them.
-            multiline: See ``csv_folders.read_text_columns``.
-
-        Raises:
-            FileNotFoundError: Names every missing table.
-            ValueError: On opening a table, names every needed column that it lacks.
-        """
-        files.require_paths(spark, [csv_path(folder, table) for table in tables])
-        optional = {*_EVENT_NUMBERS, *optional_columns}
-        return cls(lambda table: _read_csv(spark, csv_path(folder, table), table, optional, multiline))
-
 
 def csv_path(folder: str, table: str) -> str:
     """Where a raw table lies in a folder of CSV datasets."""
@@ -99,6 +100,14 @@ def write_csv(frame: DataFrame, folder: str, table: str) -> int:
     return csv_folders.write_folder(pick(frame, *headers).toDF(*headers.values()), csv_path(folder, table))
 
 
+def _parquet_path(folder: str, table: str) -> str:
+    return files.join(folder, f"{table}.parquet")
+
+
+def _is_csv(spark: SparkSession, folder: str, table: str) -> bool:
+    return not files.exists(spark, _parquet_path(folder, table)) and files.exists(spark, csv_path(folder, table))
+
+
 def _read_csv(spark: SparkSession, path: str, table: str, optional: set[str], multiline: bool) -> DataFrame:
     frame = csv_folders.read_text_columns(spark, path, multiline)
     found = {column.lower(): column for column in frame.columns}

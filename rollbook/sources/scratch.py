@@ -9,8 +9,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from rollbook.operators.rows import observed
 from rollbook.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
     return context.getCheckpointDir()
@@ -62,9 +63,8 @@ def materialize(frame: DataFrame, folder: str | None = None, spark: SparkSession
 
 def materialize_measured(frame: DataFrame, folder: str | None = None, **measures: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and also return aggregates that are taken while the rows are written."""
-    observation = Observation()
-    observed = frame.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(observed, folder), observation.get
+    rows, observation = observed(frame, **measures)
+    return materialize(rows, folder), observation.get
 
 
 def _make_folder(spark: SparkSession) -> str:

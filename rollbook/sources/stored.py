@@ -1,23 +1,25 @@
 """Tables that are kept up to date in place, on plain Parquet.
 
-Each write adds one numbered folder that holds only the rows it changes, so its cost does not depend
-on the size of the table. A folder counts once Spark has marked it as finished: a write that stops
-halfway is invisible, and the next write takes its place. A table has one writer at a time.
+Each write adds one folder ``changes/version=<n>`` with only the rows it changes, so its cost does not
+depend on the size of the table. A folder counts once Spark has marked it as finished: a write that
+stops halfway is invisible, and the next write takes its place. A table has one writer at a time.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.rows import constant_rows
+from rollbook.operators.rows import aggregate, constant_rows, pick
 from rollbook.sources import files
 
 # A changed row in which this column is true takes its key out of the table.
 DELETED = "deleted"
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_CHANGES, _SNAPSHOTS = "changes", "snapshots"
+_VERSION_PREFIX = "version="
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ class StoredTable:
         schema: Its columns, as DDL. Further columns of written rows stay in the files as an audit trail.
         key: The columns that identify a row. Without any, rows can only be added.
         max_change_sets: After this many writes a keyed table is rewritten as one snapshot, which keeps
-            reading cheap. Folders before the latest snapshot are never read again and may be archived.
+            reading cheap. Versions before the latest snapshot may then be archived.
     """
 
     spark: SparkSession
@@ -39,22 +41,23 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return any(self._live_names())
+        return self._latest_version() >= 0
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written."""
-        names = list(self._live_names(before))
-        change_sets = [name for name in names if name.endswith(_CHANGES)]
-        if not self.key or not change_sets:
-            return self._scan(names, self.schema)
-        snapshot = self._scan([name for name in names if name.endswith(_SNAPSHOT)], self.schema)
-        changed = self._latest_changes(change_sets)
-        present = changed.where(~F.col(DELETED).eqNullSafe(True)).select(snapshot.columns)
-        return present.unionByName(snapshot.join(changed, list(self.key), "left_anti"))
+        nothing = constant_rows(self.spark, [], self.schema)
+        snapshot = next(self._finished(_SNAPSHOTS, before), -1)
+        later = sorted(takewhile(lambda version: version > snapshot, self._finished(_CHANGES, before)))
+        if snapshot < 0 and not later:
+            return nothing
+        rows = self._scan(_SNAPSHOTS, [snapshot]) if snapshot >= 0 else self._scan(_CHANGES, [later.pop(0)])
+        if later:
+            rows = self._apply(rows, self._scan(_CHANGES, later))
+        return pick(rows.where(f"{DELETED} IS NOT TRUE"), *nothing.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._write(rows, self._latest_version() + 1, _SNAPSHOT)
+        self._write(rows, _SNAPSHOTS, self._latest_version() + 1)
 
     def merge(self, changes: DataFrame, version: int | None = None) -> DataFrame:
         """Insert, update or delete rows, at most one per key, and return the changes as written.
@@ -67,41 +70,39 @@ class StoredTable:
             version = latest + 1
         if version < latest:
             raise ValueError(f"{self.folder} is at version {latest}, so version {version} can no longer be written")
-        path = self._write(changes, version, _CHANGES)
-        if self.key and len(list(self._live_names())) > self.max_change_sets:
-            self._write(self.read(), version, _SNAPSHOT)
-        return self.spark.read.schema(changes.schema).parquet(path)
-
-    def _latest_changes(self, names: Sequence[str]) -> DataFrame:
-        changes = self._scan(names, f"{self.schema}, {DELETED} boolean")
-        if len(names) == 1:
-            return changes
-        # Versions are padded with zeros, so the greatest path is the latest write.
-        latest = F.max_by(F.struct(*changes.columns), "_metadata.file_path")
-        return changes.groupBy(*self.key).agg(latest.alias("latest")).select("latest.*")
-
-    def _live_names(self, before: int | None = None) -> Iterator[str]:
-        """The finished folders from the newest back to the latest snapshot."""
-        for name in reversed(files.list_names(self.spark, self.folder)):
-            wanted = name.endswith((_CHANGES, _SNAPSHOT)) and (before is None or _version(name) < before)
-            if wanted and files.exists(self.spark, files.join(self.folder, name, "_SUCCESS")):
-                yield name
-                if name.endswith(_SNAPSHOT):
-                    return
+        self._write(changes, _CHANGES, version)
+        if self.key and version - next(self._finished(_SNAPSHOTS), -1) >= self.max_change_sets:
+            self._write(self.read(), _SNAPSHOTS, version)
+        return self.spark.read.schema(changes.schema).parquet(self._path(_CHANGES, version))
+
+    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """Only the changes are grouped. The base, which is the bulk of the table, is merely filtered by them."""
+        if not self.key:
+            return base.unionByName(changes)
+        values = F.struct(*(name for name in changes.columns if name not in self.key))
+        latest = aggregate(changes, self.key, latest=F.max_by(values, "version")).select(*self.key, "latest.*")
+        return base.join(changes, list(self.key), "left_anti").unionByName(latest)
+
+    def _finished(self, kind: str, before: int | None = None) -> Iterator[int]:
+        """The finished versions of snapshots or of changes, newest first."""
+        names = files.list_names(self.spark, files.join(self.folder, kind))
+        versions = [int(name.removeprefix(_VERSION_PREFIX)) for name in names if name.startswith(_VERSION_PREFIX)]
+        for version in sorted(versions, reverse=True):
+            marker = files.join(self._path(kind, version), "_SUCCESS")
+            if (before is None or version < before) and files.exists(self.spark, marker):
+                yield version
 
     def _latest_version(self) -> int:
-        return next(map(_version, self._live_names()), -1)
+        return max(next(self._finished(kind), -1) for kind in (_SNAPSHOTS, _CHANGES))
 
-    def _scan(self, names: Sequence[str], schema: str) -> DataFrame:
-        if not names:
-            return constant_rows(self.spark, [], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(files.join(self.folder, name) for name in names))
+    def _path(self, kind: str, version: int) -> str:
+        return files.join(self.folder, kind, f"{_VERSION_PREFIX}{version}")
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
-        path = files.join(self.folder, f"{version:012d}-{kind}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="overwrite")
-        return path
+    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, {DELETED} boolean, version bigint")
+        paths = [self._path(kind, version) for version in versions]
+        return reader.option("basePath", files.join(self.folder, kind)).parquet(*paths)
 
-
-def _version(name: str) -> int:
-    return int(name.partition("-")[0])
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._path(kind, version), mode="overwrite")

@@ -25,7 +25,7 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
 
 def raw_tables(spark: SparkSession, **tables: Iterable[Sequence]) -> RawTables:
     """Raw tables of the given rows; the others are empty."""
-    return RawTables(lambda name: frame(spark, tables.get(name, []), raw_schema(name)))
+    return RawTables.from_frames({name: frame(spark, tables.get(name, []), raw_schema(name)) for name in CSV_HEADERS})
 
 
 def records(spark: SparkSession, **tables: Iterable[Sequence]) -> Records:

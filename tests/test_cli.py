@@ -1,5 +1,7 @@
 """The command line, on a college of one made-up student."""
 
+from datetime import date
+
 import pytest
 
 from rollbook.cli import main
@@ -50,6 +52,14 @@ def test_a_query_is_saved(spark, data_dir, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "load")), [(1, 2024, "Fall", 1)])
 
 
+def test_queries_and_streams_read_csv_too(spark, tmp_path, capsys):
+    (tmp_path / "attendance.csv").write_text(BASE_FILES["attendance"])
+    run("query", tmp_path, "baseline_present_rate")
+    assert "|0.85" in capsys.readouterr().out
+    run("stream", tmp_path, tmp_path / "live", "--table", "weekly")
+    assert_rows(attendance.weekly_table(spark, tmp_path / "live").read(), [("C1", date(2024, 8, 26), 1, 1, 100.0)])
+
+
 def test_a_stream_catches_up_and_ends(spark, data_dir, tmp_path):
     run("stream", data_dir, tmp_path / "live", "--table", "attendance", "--attendance", 101)
     assert attendance.summary_table(spark, tmp_path / "live").read().first().low_attendance

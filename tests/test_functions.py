@@ -14,7 +14,7 @@ CASES = {
     parsing.whole_number: (
         {"12": 12, " 012\t": 12, "+12": 12, "12.7": 12, "12.": 12, "-3.9": -3, ".5": 0, "-.5": 0}
         | {"9223372036854775807": 2**63 - 1, "-9223372036854775808": -(2**63), "0" * 30 + "7": 7},
-        ["", " ", ".", "-", "1e2", "S12", "1 2", "1.2.3", "9223372036854775808", "١٢", "12 "],
+        ["", " ", ".", "-", "1e2", "S12", "1 2", "1.2.3", "9223372036854775808", "١٢", "12\u00a0"],
     ),
     parsing.decimal_number: (
         {"88": 88.0, " 88.50 ": 88.5, ".5": 0.5, "5.": 5.0, "1e2": 100.0, "-2.5E-1": -0.25},

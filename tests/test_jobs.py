@@ -26,7 +26,7 @@ from tests.support import assert_rows, csv_rows, frame, numbered, raw_tables, re
 @pytest.fixture(scope="module")
 def raw_dir(spark, messy_dir, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("raw")
-    publishing.export(spark, RawTables.from_parquet(spark, messy_dir), folder, (*CORE_TABLES, "enrollment_requests"))
+    publishing.export(spark, RawTables.from_folder(spark, messy_dir), folder, (*CORE_TABLES, "enrollment_requests"))
     return folder
 
 
@@ -106,6 +106,7 @@ def test_the_review_names_every_missing_report_and_refuses_empty_folders(spark,
         review.run(spark, tmp_path)
     for name in ("high", "low"):
         (tmp_path / f"{name}_performing_students_csv").mkdir()
+        (tmp_path / f"{name}_performing_students_csv" / "notes.txt").write_text("not a report")
     with pytest.raises(FileNotFoundError, match="No CSV file"):
         review.run(spark, tmp_path)
 

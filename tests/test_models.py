@@ -103,7 +103,7 @@ def test_early_warnings_beat_the_gpa_on_a_later_year(spark, samples):
     data_dir = samples / "sf0.01"
     scored = sql_rows("scored_enrollments", data_dir, "enrollment_id", "year", "gpa", "average_score")
     later = sorted((key, gpa, score < 40) for key, year, gpa, score in scored if year == 2025)
-    halfway = early_warning.halfway_results(Records.from_parquet(spark, data_dir))
+    halfway = early_warning.halfway_results(Records.from_folder(spark, data_dir))
     predictions = early_warning.predict_failures(halfway, 2025)
     rows = sorted(predictions.dropna(subset="failed").select("enrollment_id", "failed", "fail_probability").collect())
     assert [row[:2] for row in rows] == [(key, failed) for key, _, failed in later]
@@ -198,7 +198,7 @@ def test_suggestions_hit_more_often_than_popular_courses(spark, samples):
     suggested, popular, taken = suggest_by_hand(samples / "sf0.01")
     judged = suggested.keys() & taken.keys()
     ours, theirs = (np.mean([bool(taken[key] & set(advice[key])) for key in judged]) for advice in (suggested, popular))
-    college = Records.from_parquet(spark, samples / "sf0.01")
+    college = Records.from_folder(spark, samples / "sf0.01")
     shortlisted = suggestions.shortlist(suggestions.course_history(college.enrollments, college.students, 2025, "Fall"))
     rates = suggestions.hit_rates(shortlisted, college.enrollments, 2025, "Fall")
     assert rates == pytest.approx({"students": len(judged), "hit_rate": ours, "popular_hit_rate": theirs})

@@ -18,7 +18,7 @@ from tests.support import assert_rows, csv_rows, frame, numbered
 
 def test_texts_and_types_survive_a_csv_folder(spark, tmp_path):
     texts = ["a,b", 'say "hi"', '"', '""', "two\nlines", "a\r\nb", "a\rb", "\n", " pad ", "\t", "b\\", '\\"', "#", "澪é"]
-    texts += ["major", "x" * 100_000, None]
+    texts += ["major", "\0", "a\0b", "\ufeffa", "a\x85\u2028b", "null", "x" * 100_000, None]
     rows = [(text, 2**63 - 1 - index, 1e-5 / 3, date(1500, 3, 1)) for index, text in enumerate(texts)] + [(None,) * 4]
     table = frame(spark, rows, "major string, student_id bigint, gpa double, date_of_birth date")
     csv_folders.write_folder(table.limit(2), tmp_path / "out")
@@ -42,9 +42,9 @@ def test_a_sorted_report_is_one_file_unless_it_is_too_long(spark, tmp_path, rows
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_raw_columns_are_found_by_their_header(spark, tmp_path, multiline):
-    content = "﻿Date,extra,STUDENTID,CourseID,AttendanceStatus\r\n2024-01-05,x, 7 ,,Present\r\n"
+    content = "\ufeffDate,extra,STUDENTID,CourseID,AttendanceStatus\r\n2024-01-05,x, 7 ,,Present\r\n"
     (tmp_path / "attendance.csv").write_bytes(content.encode())
-    raw = RawTables.from_csv(spark, tmp_path, ["attendance"], multiline=multiline)
+    raw = RawTables.from_csv(spark, tmp_path, multiline=multiline)
     assert_rows(raw["attendance"], [(None, " 7 ", None, "2024-01-05", "Present")])
 
 
@@ -101,7 +101,7 @@ def test_a_stored_table_applies_changes_in_order(table, max_change_sets):
 def test_an_unfinished_write_is_invisible_and_then_replaced(table):
     table.replace(changes(table, (1, "a")))
     table.merge(changes(table, (2, "half written")))
-    next(Path(table.folder).glob("*-changes/_SUCCESS")).unlink()
+    next(Path(table.folder).glob("changes/*/_SUCCESS")).unlink()
     assert_rows(table.read(), [(1, "a")])
     table.merge(changes(table, (3, "c")))
     assert_rows(table.read(), [(1, "a"), (3, "c")])

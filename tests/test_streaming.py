@@ -35,7 +35,7 @@ STREAMS = {
 
 
 def catch_up(spark, start, data_dir, folder):
-    streams, fixed = RawTables.from_parquet_stream(spark, data_dir), Records.from_parquet(spark, data_dir)
+    streams, fixed = RawTables.follow_folder(spark, data_dir), Records.from_folder(spark, data_dir)
     start(streams, fixed, folder).awaitTermination()
 
 
