@@ -1,7 +1,7 @@
-"""Counting the different days within a term, with a bitmap in place of a set.
+"""Sets of days within a term, held as bitmaps.
 
-``count_distinct`` shuffles every distinct value. A term has so few days that three 64-bit words can
-hold one bit for each, and those combine before the shuffle like any sum.
+Grouping by day shuffles a row for every day. A term has so few days that three 64-bit words can hold
+one bit for each, and those combine before the shuffle like any sum.
 """
 
 import math
@@ -14,12 +14,30 @@ from rollbook.rules import TERMS
 _WORDS = math.ceil(max(term.last_month - term.first_month + 1 for term in TERMS) * 31 / 64)
 
 
-def day_slot(date: str) -> Column:
-    """The bit that stands for a date. No two days of one term share it."""
-    return F.expr(f"dayofyear({date}) % {_WORDS * 64}")
+def day_set(day: str, where: str = "true") -> Column:
+    """Aggregate: the bitmap of the days of the rows that meet ``where``.
 
+    Args:
+        day: The number of a day in its year. All days of a group must lie in one term.
+    """
+    return F.expr(f"array({', '.join(_words(day, where))})")
 
-def count_days(slot: str, where: str) -> Column:
-    """Aggregate: the number of different slots among the rows that meet ``where``."""
-    words = (f"bit_or(if(({where}) AND {slot} >> 6 = {word}, 1L << ({slot} % 64), 0L))" for word in range(_WORDS))
-    return F.expr(" + ".join(f"bit_count({word})" for word in words))
+
+def count_days(day: str, where: str = "true") -> Column:
+    """Aggregate: the number of days in ``day_set``."""
+    return F.expr(" + ".join(f"bit_count({word})" for word in _words(day, where)))
+
+
+def has_day(bitmap: str, day: str) -> Column:
+    """Whether a bitmap holds a day of its term."""
+    return F.expr(f"bit_get({bitmap}[{_word_of(day)}], {day} % 64) = 1")
+
+
+def _word_of(day: str) -> str:
+    # The words are used in a ring. A term is shorter than the ring, so no two of its days share a bit.
+    return f"shiftright({day}, 6) % {_WORDS}"
+
+
+def _words(day: str, where: str) -> list[str]:
+    bit = f"CASE WHEN {where} THEN shiftleft(1L, {day} % 64) ELSE 0L END"
+    return [f"bit_or(CASE {_word_of(day)} WHEN {word} THEN {bit} ELSE 0L END)" for word in range(_WORDS)]

@@ -27,6 +27,7 @@ def run(spark: SparkSession, raw: RawTables, quarantine_dir: str) -> DataFrame:
 def _set_aside(spark: SparkSession, kind: EventKind, raw: RawTables, folder: str) -> DataFrame:
     path = files.join(folder, f"faulty_{kind.table}")
     faulty = faulty_events(kind, raw.as_delivered(kind.table))
+    files.require_replaceable(spark, path)
     faulty.write.parquet(path, mode="overwrite")
     written = spark.read.schema(faulty.schema).parquet(path)
     return written.select(F.col(kind.number).try_cast("bigint").alias("event_id"), "reasons")

@@ -7,14 +7,15 @@ which a student takes one course, or the days of one term.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.days import day_set, has_day
 from rollbook.functions.rounding import hundredths, rounded_percentage, rounded_quotient
-from rollbook.functions.terms import term_start
+from rollbook.functions.terms import term_end, term_start
 from rollbook.functions.text import first_label
 from rollbook.operators.joins import join_peers
 from rollbook.operators.rows import aggregate, pick
 from rollbook.plans.enrollments import ENROLLMENT_KEY
-from rollbook.plans.events import IS_PRESENT, ROLL_CALLS
-from rollbook.plans.summaries import is_failed, scored
+from rollbook.plans.events import ROLL_CALLS
+from rollbook.plans.summaries import is_failed, roll_call_days, scored
 from rollbook.rules import DEFAULT_THRESHOLDS, Thresholds
 
 
@@ -87,8 +88,7 @@ def absence_streaks(raw_attendance: DataFrame, enrollments: DataFrame, minimum:
     A day is missed if none of its roll calls says Present. Copies of a roll call cannot change that,
     so they are not dropped first. A streak is ``still_open`` if no class day follows it.
     """
-    roll_calls = ROLL_CALLS.valid_rows(raw_attendance)
-    days = aggregate(roll_calls, [*ENROLLMENT_KEY, "event_date"], attended=F.bool_or(F.expr(IS_PRESENT)))
+    days = _class_days(raw_attendance, least_absences=minimum)
     term = Window.partitionBy(ENROLLMENT_KEY).orderBy("event_date")
     # The missed days of one streak all have the same number of attended days before them.
     placed = days.withColumns(
@@ -103,3 +103,25 @@ def absence_streaks(raw_attendance: DataFrame, enrollments: DataFrame, minimum:
     streaks = aggregate(placed.where("NOT attended"), [*ENROLLMENT_KEY, "streak"], **measures)
     enrolled = join_peers(streaks.where(F.col("missed_days") >= minimum), enrollments, ENROLLMENT_KEY)
     return enrolled.select("enrollment_id", "student_id", "course_id", *measures)
+
+
+def _class_days(raw_attendance: DataFrame, least_absences: int) -> DataFrame:
+    """Each class day of the terms with enough absences, and whether it was ``attended``.
+
+    The days of a term cross the shuffle as two bitmaps, and are spelled out again only afterwards.
+    """
+    terms = aggregate(
+        roll_call_days(ROLL_CALLS.valid_rows(raw_attendance)),
+        ENROLLMENT_KEY,
+        held=day_set("day"),
+        present=day_set("day", where="came"),
+        absences=F.count_if(~F.col("came")),
+    )
+    calendar = F.sequence(*(F.dayofyear(bound("year", "term_name")) for bound in (term_start, term_end)))
+    days = terms.where(F.col("absences") >= least_absences).withColumn("day", F.explode(calendar))
+    return pick(
+        days.where(has_day("held", "day")),
+        *ENROLLMENT_KEY,
+        event_date=F.expr("date_add(make_date(year, 1, 1), day - 1)"),
+        attended=has_day("present", "day"),
+    )

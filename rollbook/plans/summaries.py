@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.days import count_days, day_slot
+from rollbook.functions.days import count_days
 from rollbook.functions.rounding import rounded_percentage, rounded_score
 from rollbook.functions.terms import semester_of
 from rollbook.operators.joins import join_dimension, join_peers
@@ -42,20 +42,20 @@ def roll_up_roll_calls(valid_rows: DataFrame) -> DataFrame:
     its enrollment, where its copies set the same bit, and only bitmaps are shuffled. A roll call that
     is written in any other way is a different event, and gets a bitmap of its own.
     """
-    counts = aggregate(slotted_roll_calls(valid_rows), [*ENROLLMENT_KEY, "spelling"], **day_counts())
+    counts = aggregate(roll_call_days(valid_rows), [*ENROLLMENT_KEY, "spelling"], **day_counts())
     return _attendance_measures(counts, present="sum(present)", classes="sum(present + absent)")
 
 
-def slotted_roll_calls(valid_rows: DataFrame) -> DataFrame:
-    """Valid roll calls with the ``slot`` of their day, and their ``spelling`` unless that is the tidy one."""
+def roll_call_days(valid_rows: DataFrame) -> DataFrame:
+    """Valid roll calls with their ``day`` of the year, and their ``spelling`` unless that is the tidy one."""
     untidy = F.expr("attendancestatus != value OR octet_length(eventdate) > 10 OR contains(eventdate, '/')")
     spelling = F.when(untidy, ROLL_CALLS.spelling())
-    return pick(valid_rows, *ENROLLMENT_KEY, spelling=spelling, slot=day_slot("event_date"), came=F.expr(IS_PRESENT))
+    return pick(valid_rows, *ENROLLMENT_KEY, spelling=spelling, day=F.dayofyear("event_date"), came=F.expr(IS_PRESENT))
 
 
 def day_counts() -> dict[str, Column]:
-    """Aggregates over slotted roll calls of one term and spelling: the days ``present`` and ``absent``."""
-    return {"present": count_days("slot", where="came"), "absent": count_days("slot", where="NOT came")}
+    """Aggregates over ``roll_call_days`` of one term and spelling: the days ``present`` and ``absent``."""
+    return {"present": count_days("day", where="came"), "absent": count_days("day", where="NOT came")}
 
 
 def keep_enrolled(rolled_up: DataFrame, enrollments: DataFrame) -> DataFrame:

@@ -58,6 +58,7 @@ def read_typed(spark: SparkSession, path: str, types: Mapping[str, str] = COLUMN
 
 def write_folder(frame: DataFrame, path: str, rows_per_file: int | None = ROWS_PER_FILE) -> int:
     """Overwrite a CSV folder and return the number of records, which are counted as they are written."""
+    files.require_replaceable(frame.sparkSession, path)
     counted, written = observed(frame, records=F.count("*"))
     counted.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file or 0).csv(str(path), mode="overwrite")
     return written.get["records"]

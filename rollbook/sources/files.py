@@ -6,6 +6,9 @@ from fnmatch import fnmatchcase
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+# Spark reads no file whose name starts like this.
+_HIDDEN = ("_", ".")
+
 
 def join(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -32,9 +35,16 @@ def list_names(spark: SparkSession, path: str) -> Iterator[str]:
         yield from (status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if overwriting the path would destroy anything but an earlier write of Spark."""
+    for name in list_names(spark, path):
+        if not name.startswith(("part-", *_HIDDEN)):
+            raise FileExistsError(f"Not overwriting {path}: {name} was not written by Spark")
+
+
 def any_file(spark: SparkSession, path: str, pattern: str) -> bool:
     """Whether the path is, or holds, a file whose name matches the pattern and is not hidden from Spark."""
-    return any(fnmatchcase(name, pattern) and not name.startswith(("_", ".")) for name in list_names(spark, path))
+    return any(fnmatchcase(name, pattern) and not name.startswith(_HIDDEN) for name in list_names(spark, path))
 
 
 def same_location(spark: SparkSession, first: str, second: str) -> bool:

@@ -77,7 +77,8 @@ class RawTables:
         """
 
         def open_stream(table: str) -> DataFrame:
-            reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+            # By default, a file that is a week older than the newest one would be passed over.
+            reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
             # A file stream wants a folder or a pattern. This pattern matches a single file as well.
             pattern = f"{{{table}}}"
             if not _is_csv(spark, folder, table):

@@ -15,7 +15,7 @@ from rollbook.functions.rounding import exact_total, rounded_percentage, rounded
 from rollbook.operators.rows import aggregate, pick
 from rollbook.plans.enrollments import ENROLLMENT_KEY
 from rollbook.plans.events import MARKS, ROLL_CALLS
-from rollbook.plans.summaries import day_counts, slotted_roll_calls
+from rollbook.plans.summaries import day_counts, roll_call_days
 from rollbook.sources import files
 from rollbook.sources.scratch import materialize, temporary_folder
 from rollbook.sources.stored import StoredTable
@@ -42,7 +42,7 @@ def on_new_totals(
     """Start a stream that keeps the totals current, and hands those that a batch touched to ``handle``."""
     spark = raw_attendance.sparkSession
     table = totals_table(spark, folder)
-    events = slotted_roll_calls(ROLL_CALLS.valid_rows(raw_attendance)).withColumn("mark", F.expr("double(NULL)"))
+    events = roll_call_days(ROLL_CALLS.valid_rows(raw_attendance)).withColumn("mark", F.expr("double(NULL)"))
     if raw_grades is not None:
         marks = pick(MARKS.valid_rows(raw_grades), *ENROLLMENT_KEY, spelling=MARKS.spelling(), mark=F.col("value"))
         events = events.unionByName(marks, allowMissingColumns=True)

@@ -28,6 +28,15 @@ def test_texts_and_types_survive_a_csv_folder(spark, tmp_path):
     assert_rows(loaded, rows)
 
 
+def test_files_that_spark_did_not_write_are_never_overwritten(spark, tmp_path):
+    original = tmp_path / "students.csv"
+    original.write_text("StudentID\n1\n")
+    for path in (tmp_path, original):
+        with pytest.raises(FileExistsError, match="students.csv"):
+            csv_folders.write_folder(spark.range(1), path)
+    assert original.exists()
+
+
 def test_unfit_text_is_loaded_as_null(spark, tmp_path):
     (tmp_path / "part.csv").write_text("year,gpa,event_date,risk_low_score\n99999999999,high,2023-02-30,maybe\n")
     assert_rows(csv_folders.read_typed(spark, tmp_path), [(None,) * 4])

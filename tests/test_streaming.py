@@ -1,5 +1,6 @@
 """Streams end with the same tables as the batch queries, whatever the batches, stops and restarts."""
 
+import os
 import random
 
 import pytest
@@ -66,6 +67,24 @@ def test_shuffled_batches_and_a_crash_do_not_change_the_table(spark, tmp_path, m
     assert_rows(table(spark, folder).read(), sql_rows(name, data_dir))
 
 
+def test_a_running_stream_takes_in_a_file_however_old_it_is(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "raw", grades=[(1, "1", "C1", "Quiz", "50", "2024-12-01")])
+    write_tables(tmp_path / "archive", grades=[(2, "1", "C1", "Quiz", "60", "2001-01-01")])
+    archived = next((tmp_path / "archive" / "grades.parquet").iterdir())
+    os.utime(archived, (10**9, 10**9))
+
+    stream = marks.start_clean_grades(RawTables.follow_folder(spark, data_dir)["grades"], tmp_path / "live", "1 second")
+    try:
+        stream.processAllAvailable()
+        os.link(archived, tmp_path / "raw" / "grades.parquet" / "archived.parquet")
+        # The first call may return on a listing that was made just before the file appeared.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(marks.clean_grades_table(spark, tmp_path / "live").read().select("score"), [(50.0,), (60.0,)])
+
+
 def test_a_student_who_recovers_leaves_the_at_risk_list(spark, tmp_path):
     data_dir, folder = tmp_path / "raw", str(tmp_path / "stream")
 
