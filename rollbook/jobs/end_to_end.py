@@ -2,6 +2,7 @@
 
 import json
 import logging
+from dataclasses import asdict
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ def _run_stage(spark: SparkSession, job: ModuleType, input_dir: str, output_dir:
 
     def receipt() -> str:
         outputs = files.fingerprint(spark, job.output_paths(output_dir))
-        return json.dumps({"inputs": inputs, "settings": repr(settings), "outputs": outputs})
+        return json.dumps({"inputs": inputs, "settings": settings, "outputs": outputs}, default=_as_numbers)
 
     path = files.join(output_dir, _RECEIPT_FILE)
     if files.read_text(spark, path) == receipt() and not is_unfinished(spark, output_dir):
@@ -52,3 +53,8 @@ def _run_stage(spark: SparkSession, job: ModuleType, input_dir: str, output_dir:
         return
     job.run(spark, input_dir, output_dir, **settings)
     files.write_text(spark, path, receipt())
+
+
+def _as_numbers(thresholds: Thresholds) -> dict[str, float]:
+    """Thresholds as a receipt holds them, in which 85 and 85.0 are the same."""
+    return {name: float(limit) for name, limit in asdict(thresholds).items()}

@@ -7,11 +7,12 @@ gradients. Each step is one pass over the student-course pairs, so the matrix of
 is never formed, and the vectors stay in DataFrames.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.rounding import hundredths
 from rollbook.operators.joins import join_dimension
+from rollbook.operators.rows import aggregate, pick
 from rollbook.plans.summaries import scored
 from rollbook.sources.scratch import materialize, materialize_measured
 
@@ -42,16 +43,15 @@ def _initial_state(pairs: DataFrame, mean: float, penalty: float) -> DataFrame:
     """Per course: the system's right-hand side as ``residual``, its diagonal, and its row sum as ``margin``."""
     attempts = F.col("attempts")
     surplus = F.col("points") / 100 - attempts * mean
-    students = pairs.groupBy("student_id").agg(
-        (F.sum(attempts) + penalty).alias("weight"), F.sum(surplus).alias("student_surplus")
-    )
-    share = attempts / F.col("weight")
-    courses = join_dimension(pairs, students, ["student_id"]).groupBy("course_id")
-    state = courses.agg(
-        F.sum(attempts).alias("record_count"),
-        (F.sum(attempts * (1 - share)) + penalty).alias("diagonal"),
-        ((F.sum(share) + 1) * penalty).alias("margin"),
-        F.sum(surplus - share * F.col("student_surplus")).alias("residual"),
+    shared = pairs.withColumns({"share": _share(penalty), "student_surplus": _student_total(surplus)})
+    share = F.col("share")
+    state = aggregate(
+        shared,
+        ["course_id"],
+        record_count=F.sum(attempts),
+        diagonal=F.sum(attempts * (1 - share)) + penalty,
+        margin=(F.sum(share) + 1) * penalty,
+        residual=F.sum(surplus - share * F.col("student_surplus")),
     )
     return state.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
 
@@ -83,12 +83,20 @@ def _solve(
 
 def _with_product(pairs: DataFrame, courses: DataFrame, penalty: float) -> DataFrame:
     """Add the ``product`` of the system's matrix and the ``direction``."""
-    attempts = F.col("attempts")
     directed = join_dimension(pairs, courses.select("course_id", "direction"), ["course_id"])
-    students = directed.groupBy("student_id").agg(
-        (F.sum(attempts * F.col("direction")) / (F.sum(attempts) + penalty)).alias("response")
-    )
-    responses = join_dimension(pairs, students, ["student_id"]).groupBy("course_id")
-    absorbed = responses.agg(F.sum(attempts * F.col("response")).alias("absorbed"))
+    # How much of a change in the course effects the student effects would take back.
+    response = _share(penalty) * _student_total(F.col("attempts") * F.col("direction"))
+    absorbed = aggregate(directed.withColumn("response", response), ["course_id"], absorbed=F.sum("response"))
     product = (F.col("record_count") + penalty) * F.col("direction") - F.col("absorbed")
-    return courses.join(absorbed, "course_id").select(*_COURSE_STATE, product.alias("product"))
+    return pick(courses.join(absorbed, "course_id"), *_COURSE_STATE, product=product)
+
+
+def _student_total(value: Column) -> Column:
+    """The sum over a student's pairs, of which there is at most one per course."""
+    return F.sum(value).over(Window.partitionBy("student_id"))
+
+
+def _share(penalty: float) -> Column:
+    """The weight of a pair in its student's effect."""
+    attempts = F.col("attempts")
+    return attempts / (_student_total(attempts) + penalty)

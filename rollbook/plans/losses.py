@@ -17,7 +17,7 @@ from rollbook.plans.enrollments import ENROLLMENT_KEY, SURVIVOR_ORDER, enrollmen
 from rollbook.plans.events import EVENT_KINDS, MARKS, ROLL_CALLS, EventKind, student_and_course
 from rollbook.plans.quality import copy_groups
 from rollbook.sources.raw import RawTables
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize_measured
 
 
 def reject_counts(raw: RawTables, students: DataFrame, courses: DataFrame) -> DataFrame:
@@ -53,24 +53,35 @@ def enrollments_without_events(raw: RawTables, enrollments: DataFrame) -> DataFr
     return pick(matched.where(" OR ".join(flags)), "enrollment_id", *ENROLLMENT_KEY, *flags)
 
 
-def events_outside_enrolled_term(raw: RawTables, enrollments: DataFrame) -> DataFrame:
+def events_outside_enrolled_term(raw: RawTables, enrollments: DataFrame, broadcast_limit: int = 2**26) -> DataFrame:
     """Events in a course that the student takes, but in no enrolled term, with the nearest enrollment.
 
     A first pass shuffles only the terms in which events occur, and finds those that are not enrolled.
     Each gets the list of the student's attempts at the course, which the calendar bounds at three a
     year. A second pass picks out the few events of those terms.
+
+    Args:
+        broadcast_limit: Those terms are broadcast if they measure at most this many bytes. Otherwise
+            events are shuffled to meet them, and lose their copies first so that none piles up in a task.
     """
     pair, events = ["student_id", "course_id"], _valid_events(raw)
     bounds = {"term_start": term_start("year", "term_name"), "term_end": term_end("year", "term_name")}
     attempt = F.struct(*bounds, "enrollment_id")
     attempts = aggregate(enrollments.withColumns(bounds), pair, attempts=F.collect_list(attempt))
     terms = join_dimension(pick(events, *ENROLLMENT_KEY).distinct(), attempts, pair)
-    unenrolled = materialize(terms.where(~F.array_contains("attempts.term_start", bounds["term_start"])))
+    unenrolled, size = materialize_measured(
+        terms.where(~F.array_contains("attempts.term_start", bounds["term_start"])),
+        bytes=F.expr("zeroifnull(sum(80 + octet_length(course_id) + 40 * size(attempts)))"),
+    )
+    if size["bytes"] <= broadcast_limit:
+        strays = events.join(F.broadcast(unenrolled), ENROLLMENT_KEY)
+    else:
+        strays = join_dimension(events.distinct(), unenrolled, ENROLLMENT_KEY)
 
     by_distance = F.transform("attempts", lambda term: F.struct(F.abs(_days_outside(term)), term.alias("term")))
-    strays = events.join(unenrolled, ENROLLMENT_KEY).withColumn("nearest", F.array_min(by_distance)["term"])
+    placed = strays.withColumn("nearest", F.array_min(by_distance)["term"])
     day = ["table_name", *pair, "event_date"]
-    return aggregate(strays, [*day, "nearest"], event_count=F.count_distinct("spelling")).select(
+    return aggregate(placed, [*day, "nearest"], event_count=F.count_distinct("spelling")).select(
         *day,
         "event_count",
         *(f"nearest.{name}" for name in ("enrollment_id", *bounds)),

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.models import difficulty, early_warning, gpa, regression, segments, suggestions
+from rollbook.plans.enrollments import ENROLLMENT_KEY
 from rollbook.plans.records import Records
 from rollbook.queries.cleaning import student_performance_master
 from rollbook.queries.reports import student_performance_summary
@@ -52,8 +53,9 @@ def gpa_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def course_suggestions(spark: SparkSession, data_dir: str, year: int = 2025, term_name: str = "Fall") -> DataFrame:
     """Three courses for each student to take in a term, learned from the terms before it."""
     records = Records.from_folder(spark, data_dir)
-    history = suggestions.course_history(records.enrollments, records.students, year, term_name)
+    enrollments = materialize(records.enrollments.select(ENROLLMENT_KEY))
+    history = suggestions.course_history(enrollments, records.students, year, term_name)
     shortlisted = materialize(suggestions.shortlist(history))
-    rates = suggestions.hit_rates(shortlisted, records.enrollments, year, term_name)
+    rates = suggestions.hit_rates(shortlisted, enrollments, year, term_name)
     _LOG.info("Course suggestions for %s %s: %s", term_name, year, rates)
     return suggestions.suggestions(shortlisted)

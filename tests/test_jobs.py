@@ -138,10 +138,19 @@ def test_a_stopped_run_resumes_and_never_reads_half_written_output(spark, messy_
 
     assert_rows(end_to_end.run(spark, raw_dir, tmp_path), sql_rows("end_to_end_job", messy_dir))
     reports = written_files(tmp_path / "reports")
-    end_to_end.run(spark, raw_dir, tmp_path)
+    end_to_end.run(spark, raw_dir, tmp_path, Thresholds(high=85.0))
     assert (written_files(tmp_path / "cleaned"), written_files(tmp_path / "reports")) == (cleaned, reports)
 
 
+def test_a_changed_input_is_cleaned_again(spark, tmp_path, monkeypatch):
+    publishing.export(spark, raw_tables(spark, students=[("1",)]), tmp_path / "raw")
+    end_to_end.run(spark, tmp_path / "raw", tmp_path / "out")
+    publishing.export(spark, raw_tables(spark, students=[("1",), ("2",)]), tmp_path / "raw", ["students"])
+    monkeypatch.setattr(cleaning, "run", crash)
+    with pytest.raises(OSError, match="made-up crash"):
+        end_to_end.run(spark, tmp_path / "raw", tmp_path / "out")
+
+
 def test_a_published_dataset_keeps_its_dirt_and_has_sound_enrollments(spark, messy_dir, raw_dir, tmp_path):
     publishing.run(spark, raw_dir, tmp_path)
     for table in ("students", "courses", "grades", "attendance"):

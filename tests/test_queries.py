@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from rollbook import Records
+from rollbook.plans.losses import events_outside_enrolled_term
 from rollbook.queries import catalog, sql
 from tests.support import assert_rows, settings, sql_result
 
@@ -90,6 +92,12 @@ def test_results_do_not_depend_on_the_session(spark, messy_dir):
             check_against_sql(spark, name, messy_dir)
 
 
+def test_stray_events_are_the_same_without_a_broadcast(spark, messy_dir):
+    college = Records.from_folder(spark, messy_dir)
+    strays = events_outside_enrolled_term(college.raw, college.enrollments, broadcast_limit=0)
+    assert_rows(strays, sql_result("events_outside_enrolled_term", messy_dir).fetchall())
+
+
 def test_at_risk_list_of_a_larger_sample(spark, samples):
     check_against_sql(spark, "at_risk_students", samples / "sf0.01")
 
