@@ -30,7 +30,7 @@ class StoredTable:
         schema: Its columns, as DDL. Further columns of written rows stay in the files as an audit trail.
         key: The columns that identify a row. Without any, rows can only be added.
         max_change_sets: After this many writes a keyed table is rewritten as one snapshot, which keeps
-            reading cheap. Versions before the latest snapshot may then be archived.
+            reading cheap. Once a newer version follows a snapshot, those before it may be archived.
     """
 
     spark: SparkSession

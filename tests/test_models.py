@@ -117,6 +117,19 @@ def test_early_warnings_beat_the_gpa_on_a_later_year(spark, samples):
     assert quality["mean_squared_error"] < np.mean((earlier_rate - outcomes) ** 2)
 
 
+def test_early_warnings_learn_from_marks_and_cope_with_their_absence(spark):
+    draw = random.Random(10)
+    rows = []
+    for _ in range(3000):
+        ability, marks = draw.uniform(10, 100), draw.choice([0, 1, 3])
+        early_score = min(100.0, max(0.0, draw.gauss(ability, 5))) if marks else None
+        rows.append((draw.randint(2023, 2025), 2.75, early_score, marks, draw.choice([None, 80.0]), ability < 40))
+    predictions = early_warning.predict_failures(frame(spark, rows, HALFWAY), 2025)
+    assert early_warning.prediction_quality(predictions.where("early_marks > 0"))["area_under_roc"] > 0.97
+    unmarked = [row.fail_probability for row in predictions.where("early_marks = 0").collect()]
+    assert unmarked == pytest.approx([1 / 3] * len(unmarked), abs=0.08)
+
+
 def test_events_after_the_halfway_day_are_not_known_to_a_warning(spark):
     college = records(
         spark,
