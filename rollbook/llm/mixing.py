@@ -71,13 +71,14 @@ def source_rates(
     size: Column | None = None,
 ) -> DataFrame:
     """The ``size``, ``target_weight`` and repetition ``rate`` of each ``source`` that ``mix_sources`` draws from."""
-    if epochs <= 0 or any(weight < 0 for weight in (weights or {}).values()):
-        raise ValueError("The epochs must be positive and no weight may be negative")
+    if epochs <= 0 or not 0 <= exponent <= 1 or any(weight < 0 for weight in (weights or {}).values()):
+        raise ValueError("The epochs must be positive, the exponent from 0 to 1, and no weight may be negative")
     weight = F.pow("size", exponent) if weights is None else _named_weight(weights)
     sizes = documents.groupBy("source").agg(F.sum(F.length("text") if size is None else size).alias("size"))
-    weighted = sizes.where(F.col("size") > 0).withColumn("weight", weight)
+    # Decimals add up the same in any order, so the rates do not depend on the partitioning.
+    weighted = sizes.where(F.col("size") > 0).withColumn("weight", weight.cast("decimal(36,18)"))
     sources, totals = materialize_measured(weighted, size=F.sum("size"), weight=F.sum("weight"))
-    target = F.col("weight") / F.lit(totals["weight"])
+    target = F.col("weight").cast("double") / F.lit(totals["weight"]).cast("double")
     rate = target * F.lit(totals["size"]) * epochs / F.col("size")
     drawn = sources.where(F.col("weight") > 0)
     return drawn.select("source", "size", target.alias("target_weight"), rate.alias("rate"))
