@@ -21,7 +21,7 @@ _WORDS = [f"bloom_word_{index}" for index in range(8)]
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The blocks that have any bit set, out of ``n_blocks``. Null is a key like any other."""
+    """The blocks that have any bit set, out of ``n_blocks``. A null key is a certain miss."""
 
     blocks: DataFrame
     n_blocks: int
@@ -46,7 +46,8 @@ class BloomFilter:
         block, masks = _address(F.col(f"probed.{key}"), self.n_blocks)
         tests = (F.col(f"bloom.{word}").bitwiseAND(mask) != 0 for word, mask in zip(_WORDS, masks))
         all_set = reduce(operator.and_, tests, F.col("bloom.bloom_block") == block)
-        return rows.alias("probed").join(F.broadcast(self.blocks.alias("bloom")), all_set, how)
+        hit = all_set & F.isnotnull(f"probed.{key}")
+        return rows.alias("probed").join(F.broadcast(self.blocks.alias("bloom")), hit, how)
 
 
 def _address(key: Column, n_blocks: int) -> tuple[Column, list[Column]]:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.bloom import BloomFilter
+from rollbook.llm.carried import Carried
 from rollbook.llm.postings import shared_postings
 from rollbook.llm.shingles import DEEP_SUBSET, DELETION, GUEST, PARITY_WORDS, Signer, Similarity, parity_bitmap
 from rollbook.operators.components import connected_components
@@ -32,6 +33,7 @@ from rollbook.sources.scratch import materialize, materialize_measured
 _PARITY = [f"parity_{index}" for index in range(PARITY_WORDS)]
 _SKETCH = ["n_shingles", *_PARITY]
 _POSTINGS_PER_SLICE = 1000
+_WORD = r"[^\x20\x09-\x0D]"
 
 
 def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -60,13 +62,15 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """One row of each class, the one with the least id, with all its columns. Rows without words all stay."""
     classes, counted = materialize_measured(_Index(documents, similarity).classes(), texts=F.count("*"))
     grouped = BloomFilter.of(classes, "digest", counted["texts"])
-    rows = compute_once(documents.select(F.struct("*").alias("row")), digest=_digest(F.col("row.text")))
-    by_id = F.struct(F.isnull("row.doc_id"), "row.doc_id")
-    firsts = grouped.possible_hits(rows, "digest").groupBy("digest").agg(F.min_by("row", by_id).alias("row"))
-    wordless = ~F.coalesce(F.col("row.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    chosen = firsts.where(~wordless).join(classes.where(~F.col("leads")), "digest", "left_anti")
-    alone = grouped.certain_misses(rows, "digest").where(~wordless)
-    return reduce(DataFrame.union, (part.select("row.*") for part in (alone, chosen, rows.where(wordless))))
+    carried = Carried(documents)
+    texts = documents.select(*carried.hidden, "doc_id", "text")
+    rows = compute_once(texts, digest=F.when(F.col("text").rlike(_WORD), _digest(F.col("text"))))
+    by_id = F.struct(F.isnull("doc_id"), "doc_id")
+    firsts = grouped.possible_hits(rows, "digest").groupBy("digest")
+    firsts = firsts.agg(F.min_by(F.struct(carried.names), by_id).alias("row"))
+    chosen = firsts.join(classes.where(~F.col("leads")), "digest", "left_anti").select("row.*")
+    alone = grouped.certain_misses(rows, "digest").select(carried.names)
+    return alone.union(chosen).select(carried.restored)
 
 
 class _Index:

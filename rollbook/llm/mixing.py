@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.llm.carried import Carried
 from rollbook.llm.sampling import uniform
 from rollbook.operators.rows import compute_once
 from rollbook.sources.scratch import materialize, materialize_measured
@@ -47,9 +48,11 @@ def mix_sources(
             and the ``shuffle_key`` that orders the result.
     """
     rates = materialize(_with_poisson_tables(source_rates(documents, weights, exponent, epochs, size)))
-    identity = F.xxhash64(F.lit(seed), "row.doc_id", "row.source", "row.text")
-    rows = compute_once(documents.select(F.struct("*").alias("row")), identity=identity)
-    rows = rows.join(rates, F.col("row.source").eqNullSafe(F.col("source")))
+    added = ["target_weight", "rate", "copy", "shuffle_key"] if annotate else []
+    carried = Carried(documents, added)
+    identity = F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("identity")
+    rows = documents.select(*carried.hidden, identity, F.col("source").alias("origin"))
+    rows = rows.join(rates, F.col("origin").eqNullSafe(F.col("source")))
     count = F.col("least") + F.size(F.filter("cumulative", lambda share: share <= uniform(F.col("identity"))))
     counted = compute_once(rows, count=count).where(F.col("count") > 0)
 
@@ -58,9 +61,7 @@ def mix_sources(
     stretches = counted.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_ARRAY))))
     copy = F.explode(F.sequence("start", F.least(last, F.col("start") + _COPIES_PER_ARRAY - 1)))
     copies = stretches.withColumn("copy", copy).withColumn("shuffle_key", F.xxhash64("identity", "copy"))
-    added = ["target_weight", "rate", "copy", "shuffle_key"] if annotate else []
-    kept = [F.col("row")[name].alias(name) for name in documents.columns if name.lower() not in added]
-    return copies.orderBy("shuffle_key").select(*kept, *added)
+    return copies.orderBy("shuffle_key").select(*carried.restored, *added)
 
 
 def source_rates(

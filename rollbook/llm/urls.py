@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.bloom import MAX_BLOCKS, BloomFilter
+from rollbook.llm.carried import Carried
 from rollbook.operators.rows import compute_once
 from rollbook.sources.scratch import materialize_measured
 
@@ -58,8 +59,9 @@ def filter_urls(
     listed, counted = materialize_measured(entries.select("canonical").dropna().distinct(), urls=F.count("*"))
     bloom = BloomFilter.of(listed, "canonical", counted["urls"], max_blocks)
 
-    url = F.col("page.url")
-    rows = compute_once(pages.select(F.struct("*").alias("page")), canonical=canonical_url(url))
+    url, added = F.col("url"), ["host", "path", "listed", "rule", "verdict"]
+    carried = Carried(pages, added)
+    rows = compute_once(pages.select(*carried.hidden, url), canonical=canonical_url(url))
     exact = listed.withColumn("listed", F.lit(True)).hint("shuffle_hash")
     checked = bloom.possible_hits(rows, "canonical").join(exact, "canonical", "left").fillna({"listed": False})
     cleared = bloom.certain_misses(rows, "canonical").withColumn("listed", F.lit(False))
@@ -68,9 +70,7 @@ def filter_urls(
     ruling = _ruling(F.col("host"), F.col("path"), rules)
     verdict = F.coalesce("ruling.verdict", F.when(F.col("listed"), BLOCK).otherwise(ALLOW))
     judged = located.withColumn("ruling", ruling).withColumns({"rule": F.col("ruling.rule"), "verdict": verdict})
-    added = ["host", "path", "listed", "rule", "verdict"]
-    kept = (F.col("page")[name].alias(name) for name in pages.columns if name.lower() not in added)
-    return judged.select(*kept, *added)
+    return judged.select(*carried.restored, *added)
 
 
 def host_of(url: Column) -> Column:
