@@ -5,10 +5,13 @@ the last return their input's columns. Null and empty texts, having no language,
 other columns, repeated rows and further columns are handled as each operator describes. No input gives no output.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm import jaccard, mixing, tokenization
+from rollbook.llm.carried import Carried
 from rollbook.llm.language import LanguageIdentifier
 from rollbook.llm.quality import CompressionClassifier
 from rollbook.llm.queries import load_vocabulary, read_table
@@ -18,13 +21,13 @@ from rollbook.sources.scratch import materialize
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the compression classifier, fitted on the corpus's labels, takes for bad."""
     model = CompressionClassifier.fit(docs, read_table(spark, sf_dir, "labels"))
-    return model.classify(_wrapped(docs)).where(F.col("predicted") == 1).select("document.*")
+    return _accepted(docs, model.classify, F.col("predicted") == 1)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or whose language cannot be told among those that ``lang`` names."""
     model = LanguageIdentifier.fit(docs)
-    return model.identify(_wrapped(docs)).where(~F.col("ambiguous")).select("document.*")
+    return _accepted(docs, model.identify, ~F.col("ambiguous"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """The text beside the whole ``document``, whose columns a classifier's outputs then cannot replace."""
-    return docs.select(F.struct("*").alias("document"), "text")
+def _accepted(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column) -> DataFrame:
+    """The documents for which a classifier's columns give a true verdict, with exactly their own columns."""
+    carried = Carried(docs)
+    return judge(docs.select(*carried.hidden, "text")).where(verdict).select(carried.restored)
