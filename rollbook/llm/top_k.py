@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.vectors import Tiling, found_rows, matrices, one_per_id, ranked, search_tiles, usable
+from rollbook.operators.rows import compute_once
 
 _BLOCK_DIMENSIONS = 16
 # Widens the bounds, which are computed in floating point, by far more than their rounding error.
@@ -35,7 +36,8 @@ def top_inner_products(
         query_ids = asking["vec_id"].to_numpy()
         return found_rows(query_ids, [store.top(*query, k) for query in zip(query_ids, query_matrix.astype(np.int64))])
 
-    points, asking = (rows.withColumn("cell", F.lit(0)) for rows in (usable(vectors), one_per_id(usable(queries))))
+    # There is one cell. Hiding that it is a constant keeps the lookup of its grid a hash join.
+    points, asking = (compute_once(rows, cell=F.lit(0)) for rows in (usable(vectors), one_per_id(usable(queries))))
     return ranked(search_tiles(points, asking, search, "long", tiling), k, F.desc("score"))
 
 
