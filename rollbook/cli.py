@@ -11,12 +11,15 @@ from rollbook.jobs import (
     cleaning,
     end_to_end,
     enrollment_updates,
+    ingestion,
     late_grades,
     publishing,
     quarantine,
     reporting,
     review,
+    transcripts,
 )
+from rollbook.operators.figures import figures_of
 from rollbook.plans.records import Records
 from rollbook.queries import catalog
 from rollbook.rules import DEFAULT_THRESHOLDS, Thresholds
@@ -44,6 +47,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(build_session(f"rollbook {options.command}", overrides), options)
 
 
+def _ingest(spark: SparkSession, options: Namespace) -> None:
+    """Load exports with one record per line as a raw dataset, setting broken lines aside."""
+    _show(ingestion.run(spark, options.input_dir, options.output_dir))
+
+
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish a raw CSV dataset from base CSV data and enrollment requests."""
     _show(publishing.run(spark, options.input_dir, options.output_dir, options.multiline))
@@ -66,6 +74,11 @@ def _review(spark: SparkSession, options: Namespace) -> None:
         _show(table)
 
 
+def _transcripts(spark: SparkSession, options: Namespace) -> None:
+    """Write a JSON transcript per student from cleaned CSV folders."""
+    _show(transcripts.run(spark, options.input_dir, options.output_dir))
+
+
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Clean, report and review a raw CSV dataset, resuming an earlier run."""
     _show(end_to_end.run(spark, options.input_dir, options.output_dir, _thresholds(options), options.multiline))
@@ -93,7 +106,7 @@ def _merge_grades(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from the files that arrive in raw tables."""
-    streams = RawTables.follow_folder(spark, options.input_dir)
+    streams = RawTables.follow_folder(spark, options.input_dir, multiline=options.multiline)
     records = Records.from_folder(spark, options.input_dir)
     folder, thresholds, interval = options.output_dir, _thresholds(options), options.interval
     match options.table:
@@ -114,6 +127,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     result = catalog()[options.name](spark, options.input_dir)
     if options.save:
         result.write.parquet(options.save)
+        _show_figures(result)
     else:
         _show(result)
 
@@ -131,10 +145,12 @@ def _parser() -> argparse.ArgumentParser:
             add_options(command)
         return command
 
+    add("ingest", _ingest, _add_output)
     add("publish", _publish, _add_output, _add_csv_options)
     add("clean", _clean, _add_output, _add_csv_options)
     add("report", _report, _add_output, _add_thresholds)
     add("review", _review).add_argument("--save", metavar="FOLDER", help="also write the tables as CSV")
+    add("transcripts", _transcripts, _add_output)
     add("run", _run, _add_output, _add_csv_options, _add_thresholds)
     add("quarantine", _quarantine, _add_output)
     add("update-enrollments", _update_enrollments, _add_output)
@@ -142,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     merge = add("merge-grades", _merge_grades, _add_output)
     merge.add_argument("--delivery", required=True, help="a delivered CSV file, or a folder of them")
 
-    stream = add("stream", _stream, _add_output, _add_thresholds)
+    stream = add("stream", _stream, _add_output, _add_csv_options, _add_thresholds)
     stream.add_argument("--table", required=True, choices=["grades", "attendance", "weekly", "at-risk"])
     stream.add_argument("--interval", help="keep running and look for new files this often, such as '5 minutes'")
 
@@ -157,7 +173,7 @@ def _add_output(command: argparse.ArgumentParser) -> None:
 
 
 def _add_csv_options(command: argparse.ArgumentParser) -> None:
-    help_text = "promise that no field holds a line break, which lets Spark split very large files"
+    help_text = "promise that no field holds a line break, which saves the search for them"
     command.add_argument("--single-line", dest="multiline", action="store_false", help=help_text)
 
 
@@ -173,3 +189,9 @@ def _thresholds(options: Namespace) -> Thresholds:
 
 def _show(table: DataFrame) -> None:
     table.show(_SHOWN_ROWS, truncate=False)
+    _show_figures(table)
+
+
+def _show_figures(result: DataFrame) -> None:
+    for name, figure in figures_of(result).items():
+        print(f"{name}: {figure}")

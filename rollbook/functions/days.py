@@ -9,6 +9,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollbook.functions.terms import term_end, term_start
 from rollbook.rules import TERMS
 
 _WORDS = math.ceil(max(term.last_month - term.first_month + 1 for term in TERMS) * 31 / 64)
@@ -28,11 +29,27 @@ def count_days(day: str, where: str = "true") -> Column:
     return F.expr(" + ".join(f"bit_count({word})" for word in _words(day, where)))
 
 
+def days_beyond(bitmap: str, known: str) -> Column:
+    """The bitmap of the days that a second one lacks. Null lacks them all."""
+    words = (f"{bitmap}[{word}] & ~zeroifnull({known}[{word}])" for word in range(_WORDS))
+    return F.expr(f"array({', '.join(words)})")
+
+
 def has_day(bitmap: str, day: str) -> Column:
     """Whether a bitmap holds a day of its term."""
     return F.expr(f"bit_get({bitmap}[{_word_of(day)}], {day} % 64) = 1")
 
 
+def term_days(year: str, term_name: str) -> Column:
+    """Generator: the number in its year of each day of a term."""
+    return F.explode(F.sequence(*(F.dayofyear(bound(year, term_name)) for bound in (term_start, term_end))))
+
+
+def date_of(year: str, day: str) -> Column:
+    """The date that has this number in this year."""
+    return F.expr(f"date_add(make_date({year}, 1, 1), {day} - 1)")
+
+
 def _word_of(day: str) -> str:
     # The words are used in a ring. A term is shorter than the ring, so no two of its days share a bit.
     return f"shiftright({day}, 6) % {_WORDS}"

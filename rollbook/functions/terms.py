@@ -25,6 +25,11 @@ def semester_of(term_name: str) -> Column:
     return lookup(term_name, {term.name: term.semester for term in TERMS})
 
 
+def period_label(year: str, semester: str) -> Column:
+    """A semester written like '2023-S1', which sorts in order of time."""
+    return F.concat(year, F.lit("-S"), semester)
+
+
 def term_start(year: str, term_name: str) -> Column:
     """The first day of a term. It also serves to put terms in order of time."""
     return _month_start(year, term_name, {term.name: term.first_month for term in TERMS})

@@ -4,24 +4,28 @@ from collections import ChainMap
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.jobs.stages import check_inputs, count_report, csv_folder, run_together, writing
-from rollbook.operators.rows import pick, row_counts
+from rollbook.operators.rows import observed, pick
 from rollbook.plans import enrollments, events, registers, summaries
+from rollbook.plans.quality import copy_groups
 from rollbook.sources.csv_folders import write_folder
 from rollbook.sources.raw import RawTables, csv_path
 from rollbook.sources.schemas import CORE_TABLES
-from rollbook.sources.scratch import materialize, temporary_folder
+from rollbook.sources.scratch import materialize, materialize_measured, temporary_folder
 
 MASTER = "student_performance_master"
 DATASETS = (*CORE_TABLES, "grade_summary", "attendance_summary", MASTER)
 
-_CLEANERS = {
+_REGISTER_CLEANERS = {
     "students": registers.clean_students,
     "courses": registers.clean_courses,
     "enrollments": enrollments.unique_enrollments,
-    "grades": events.clean_grades,
-    "attendance": events.clean_attendance,
+}
+_EVENT_CLEANERS = {
+    "grades": (events.MARKS, events.as_clean_grades),
+    "attendance": (events.ROLL_CALLS, events.as_clean_attendance),
 }
 
 
@@ -46,28 +50,28 @@ def run(spark: SparkSession, raw_dir: str, cleaned_dir: str, multiline: bool = T
     check_inputs(spark, raw_dir, input_paths(raw_dir))
     source = RawTables.from_csv(spark, raw_dir, multiline=multiline)
     raw = run_together(spark, {table: partial(source.__getitem__, table) for table in CORE_TABLES})
-    with writing(spark, cleaned_dir), temporary_folder(spark) as scratch:
-        counts = run_together(
-            spark,
-            {
-                "raw": lambda: dict(row_counts("dataset", raw).collect()),
-                "cleaned": partial(_clean_and_write, spark, raw, cleaned_dir, scratch),
-            },
-        )
-    return count_report(spark, **counts)
+    with writing(spark, cleaned_dir, output_paths(cleaned_dir)), temporary_folder(spark) as scratch:
+        stored = run_together(spark, {table: partial(_clean, table, raw[table], scratch) for table in CORE_TABLES})
+        written = _write_all(spark, {table: rows for table, (rows, _) in stored.items()}, cleaned_dir, scratch)
+    return count_report(spark, raw={table: records for table, (_, records) in stored.items()}, cleaned=written)
 
 
-def _clean_and_write(spark: SparkSession, raw: dict[str, DataFrame], folder: str, scratch: str) -> dict[str, int]:
-    """Parse and clean each raw table once; everything that follows reads the typed copies in ``scratch``."""
+def _clean(table: str, raw: DataFrame, scratch: str) -> tuple[DataFrame, int]:
+    """Parse a raw table once, for both its cleaned and typed copy in ``scratch`` and its number of records."""
+    if table in _REGISTER_CLEANERS:
+        parsed, counted = materialize_measured(raw, scratch, records=F.count("*"))
+        return materialize(_REGISTER_CLEANERS[table](parsed), scratch), counted["records"]
+    kind, as_clean = _EVENT_CLEANERS[table]
+    groups = pick(copy_groups(kind, raw), *kind.identity, "copy_count")
+    distinct, counted = observed(groups, records=F.zeroifnull(F.sum("copy_count")))
+    return materialize(as_clean(distinct.dropna(subset=["student_id", "course_id"])), scratch), counted.get["records"]
 
-    def clean(table: str) -> DataFrame:
-        return materialize(_CLEANERS[table](raw[table]), scratch)
 
+def _write_all(spark: SparkSession, tidy: dict[str, DataFrame], folder: str, scratch: str) -> dict[str, int]:
     def write(tables: dict[str, DataFrame]) -> dict[str, int]:
         writers = {name: partial(write_folder, rows, csv_folder(folder, name)) for name, rows in tables.items()}
         return run_together(spark, writers)
 
-    tidy = run_together(spark, {table: partial(clean, table) for table in CORE_TABLES})
     finished = {table: rows for table, rows in tidy.items() if table != "enrollments"}
     steps = {"finished": lambda: write(finished), "joined": lambda: write(_joined_tables(tidy, scratch))}
     counts = ChainMap(*run_together(spark, steps).values())

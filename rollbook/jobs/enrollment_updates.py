@@ -4,6 +4,8 @@ Each update is one write of only the rows that change. It happens completely or
 it is repeated it finds nothing left to do.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,4 +37,12 @@ def append_requests(table: StoredTable, raw: RawTables, source: str = rules.REQU
 def backfill_letters(table: StoredTable, raw: RawTables) -> DataFrame:
     """Set the letters that the marks earn, and return the changed rows with their ``previous_grade``."""
     graded = with_derived_letters(table.read(), derived_letters(raw["grades"]))
-    return table.merge(graded.where(~F.equal_null("enrollment_grade", "previous_grade")))
+    changed = graded.withColumn("regraded", ~F.equal_null("enrollment_grade", "previous_grade"))
+    return table.merge(changed.where("regraded")).drop("regraded")
+
+
+def with_previous_letters(table: StoredTable) -> DataFrame:
+    """The table with each row's ``previous_grade``: its letter before it was last regraded, or else the same one."""
+    audited = replace(table, schema=f"{table.schema}, previous_grade string, regraded boolean").read()
+    previous = F.when(F.col("regraded"), F.col("previous_grade")).otherwise(F.col("enrollment_grade"))
+    return audited.withColumn("previous_grade", previous).drop("regraded")

@@ -1,58 +1,81 @@
 """Merging late deliveries of marks into a stored grade summary.
 
 A rounded mean cannot be updated from itself, and a delivered mark may repeat one that is counted
-already. So the enrollments that a delivery touches are summed up again from their marks, and all
-others are left alone. Delivered marks are kept, for the next delivery to be checked against.
+already. So the distinct marks and the enrollments are stored beside the summary, all three by term. A
+delivery reads only the terms that it touches, adds the marks that are new, and sums up its enrollments again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.jobs.stages import run_together
 from rollbook.operators.joins import join_dimension
+from rollbook.operators.rows import pick
 from rollbook.plans import summaries
-from rollbook.plans.enrollments import ENROLLMENT_KEY
-from rollbook.plans.events import MARKS, as_clean_grades
+from rollbook.plans.enrollments import ENROLLMENT_KEY, KEY_SCHEMA, TERM_KEY
+from rollbook.plans.events import MARKS
 from rollbook.plans.records import Records
 from rollbook.sources import files
 from rollbook.sources.deliveries import delivered_grades
-from rollbook.sources.scratch import materialize, temporary_folder
-from rollbook.sources.stored import StoredTable
+from rollbook.sources.scratch import materialize, materialize_measured, temporary_folder
+from rollbook.sources.stored import StoredTable, in_partitions_of
 
-_SUMMARY_SCHEMA = (
-    "student_id bigint, course_id string, year int, semester int, term_name string, "
-    "average_score double, assessment_count bigint"
-)
-_DELIVERED_SCHEMA = "student_id bigint, course_id string, assignmenttype string, score string, eventdate string"
+_MARKS_SCHEMA = f"{KEY_SCHEMA}, spelling string, score double"
 
 
 def summary_table(spark: SparkSession, folder: str) -> StoredTable:
     """The grade summary that ``run`` keeps in a folder."""
-    return StoredTable(spark, files.join(folder, "grade_summary"), _SUMMARY_SCHEMA, ENROLLMENT_KEY)
+    schema = (
+        "student_id bigint, course_id string, year int, semester int, term_name string, "
+        "average_score double, assessment_count bigint"
+    )
+    return StoredTable(spark, files.join(folder, "grade_summary"), schema, ENROLLMENT_KEY, TERM_KEY)
 
 
 def run(spark: SparkSession, records: Records, lines: DataFrame, folder: str) -> DataFrame:
     """Merge a delivery and return the summary rows that were inserted or updated, with their old values.
 
-    Running it again, after a stop or with the same delivery, counts no mark twice.
+    Running it again after a stop counts no mark twice, and a delivery that was merged before stores nothing.
 
     Args:
-        records: The dataset that the delivery adds to. Its grade summary is stored on first use.
+        records: The dataset that the deliveries add to. It is read only on first use.
         lines: The delivered lines, as in the raw table ``grade_file_lines``.
-        folder: Holds the summary and the marks of all deliveries so far.
+        folder: Holds the summary, the enrollments, and all marks so far.
     """
     summary = summary_table(spark, folder)
+    marks = StoredTable(spark, files.join(folder, "marks"), _MARKS_SCHEMA, (), TERM_KEY)
+    enrollments = StoredTable(spark, files.join(folder, "enrollments"), KEY_SCHEMA, (), TERM_KEY)
     if not summary.exists():
-        summary.replace(records.grade_summary)
-    delivered = StoredTable(spark, files.join(folder, "delivered_marks"), _DELIVERED_SCHEMA)
-    delivery = delivered.merge(MARKS.identify(delivered_grades(lines)))
+        steps = {
+            "marks": partial(marks.replace, _distinct_marks(records.raw["grades"])),
+            "enrollments": partial(enrollments.replace, records.enrollments.select(ENROLLMENT_KEY)),
+        }
+        run_together(spark, steps)
+        summary.replace(summaries.keep_enrolled(summaries.roll_up_grades(marks.read()), enrollments.read()))
 
     with temporary_folder(spark) as scratch:
-        touched = materialize(MARKS.interpret(delivery).select(ENROLLMENT_KEY).distinct(), scratch)
-        all_marks = MARKS.interpret(MARKS.identify(records.raw["grades"]).unionByName(delivered.read()))
-        marks = join_dimension(all_marks, touched, ENROLLMENT_KEY, "left_semi").select(MARKS.identity).distinct()
-        fresh = summaries.keep_enrolled(summaries.roll_up_grades(as_clean_grades(marks)), records.enrollments)
-        stored = summary.read().join(touched, ENROLLMENT_KEY, "left_semi")
-        return summary.merge(_changes(fresh, stored))
+        delivery = materialize(_distinct_marks(delivered_grades(lines)), scratch)
+        terms, keys = in_partitions_of(delivery, TERM_KEY), delivery.select(ENROLLMENT_KEY).distinct()
+
+        def touched(table: StoredTable) -> DataFrame:
+            return join_dimension(table.read(within=terms), keys, ENROLLMENT_KEY, "left_semi")
+
+        known = materialize(touched(marks), scratch)
+        added = _merge_if_any(marks, delivery.join(known, [*ENROLLMENT_KEY, "spelling"], "left_anti"), scratch)
+        fresh = summaries.keep_enrolled(summaries.roll_up_grades(known.unionByName(added)), touched(enrollments))
+        return _merge_if_any(summary, _changes(fresh, touched(summary)), scratch)
+
+
+def _distinct_marks(raw_grades: DataFrame) -> DataFrame:
+    valid = MARKS.valid_rows(raw_grades)
+    return pick(valid, *ENROLLMENT_KEY, spelling=MARKS.spelling(), score=F.col("value")).distinct()
+
+
+def _merge_if_any(table: StoredTable, rows: DataFrame, scratch: str) -> DataFrame:
+    stored, measured = materialize_measured(rows, scratch, rows=F.count("*"))
+    return table.merge(stored) if measured["rows"] else stored.limit(0)
 
 
 def _changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """The publishing job: base data and enrollment requests in, a complete raw CSV dataset out."""
 
-import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,52 +8,58 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.parsing import embedded_date
 from rollbook.jobs.stages import check_inputs, run_together, writing
+from rollbook.operators.figures import with_figures
 from rollbook.operators.rows import constant_rows, observed, pick
 from rollbook.plans.letters import derived_letters, with_derived_letters
 from rollbook.plans.registration import BASE_COLUMNS, base_enrollments, granted_requests
 from rollbook.sources import files
+from rollbook.sources.csv_folders import write_plain_file
 from rollbook.sources.raw import RawTables, csv_path, write_csv
 from rollbook.sources.schemas import CORE_TABLES, raw_columns
 from rollbook.sources.scratch import materialize, temporary_folder
 
-_LOG = logging.getLogger(__name__)
+YEARS_FILE = "years_covered.csv"
 
 
-def export(spark: SparkSession, raw: RawTables, folder: str, tables: Iterable[str] = CORE_TABLES) -> None:
+def export(spark: SparkSession, raw: RawTables, folder: str, tables: Sequence[str] = CORE_TABLES) -> None:
     """Write raw tables unchanged as CSV datasets with their headers."""
-    with writing(spark, folder):
+    with writing(spark, folder, [csv_path(folder, table) for table in tables]):
         run_together(spark, {table: partial(write_csv, raw.as_delivered(table), folder, table) for table in tables})
 
 
 def run(spark: SparkSession, base_dir: str, raw_dir: str, multiline: bool = True) -> DataFrame:
-    """Publish a raw dataset, log the years that it covers, and return its headline counts.
+    """Publish a raw dataset and return its headline counts, with the years that each table covers as their figures.
 
     Enrollments are vetted, extended by the granted requests and given the letters that their marks
     earn. The other four tables are published as they are, with all their faults.
 
     Args:
         base_dir: Holds the five CSV datasets and, if there are requests, ``enrollment_requests.csv``.
-        raw_dir: Receives the five CSV datasets, ready for the cleaning job.
+        raw_dir: Receives the five CSV datasets, ready for the cleaning job, and ``years_covered.csv``.
     """
     if files.same_location(spark, base_dir, raw_dir):
         raise ValueError(f"Publishing to {raw_dir} would overwrite the base data")
     check_inputs(spark, base_dir, [csv_path(base_dir, table) for table in CORE_TABLES])
     base = RawTables.from_csv(spark, base_dir, optional=["entrysource"], multiline=multiline)
     has_requests = files.exists(spark, csv_path(base_dir, "enrollment_requests"))
+    # Opening the tables finds missing columns before anything is written.
+    needed = [*CORE_TABLES, "enrollment_requests"] if has_requests else CORE_TABLES
+    run_together(spark, {table: partial(base.as_delivered, table) for table in needed})
 
-    def publish(table: str, scratch: str) -> dict[str, int]:
+    def publish(table: str, scratch: str) -> dict:
         rows = _final_enrollments(base, has_requests, scratch) if table == "enrollments" else base.as_delivered(table)
         rows, observation = observed(rows, **{f"{table}_rows": F.count("*")}, **_measures().get(table, {}))
         write_csv(rows, raw_dir, table)
-        figures = observation.get
-        if "years" in figures:
-            _LOG.info("Years covered by %s: %s", table, sorted(figures.pop("years")))
-        return figures
+        return observation.get
 
-    with writing(spark, raw_dir), temporary_folder(spark) as folder:
+    targets = [csv_path(raw_dir, table) for table in CORE_TABLES]
+    with writing(spark, raw_dir, targets), temporary_folder(spark) as folder:
         published = run_together(spark, {table: partial(publish, table, folder) for table in CORE_TABLES})
-    metrics = [metric for figures in published.values() for metric in figures.items()]
-    return constant_rows(spark, metrics, "metric string, value bigint")
+        years = {table: sorted(published[table].pop("years")) for table in _measures()}
+        covered = [(table, year) for table in years for year in years[table]]
+        write_plain_file(spark, files.join(raw_dir, YEARS_FILE), ["table", "year"], covered)
+    metrics = [metric for counts in published.values() for metric in counts.items()]
+    return with_figures(constant_rows(spark, metrics, "metric string, value bigint"), {"years": years})
 
 
 def _final_enrollments(base: RawTables, has_requests: bool, scratch: str) -> DataFrame:

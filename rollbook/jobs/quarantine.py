@@ -19,15 +19,14 @@ def run(spark: SparkSession, raw: RawTables, quarantine_dir: str) -> DataFrame:
     Args:
         quarantine_dir: Receives one Parquet folder ``faulty_<table>`` per table, replacing earlier ones.
     """
-    with writing(spark, quarantine_dir):
-        steps = {kind.table: partial(_set_aside, spark, kind, raw, quarantine_dir) for kind in EVENT_KINDS}
+    paths = {kind: files.join(quarantine_dir, f"faulty_{kind.table}") for kind in EVENT_KINDS}
+    with writing(spark, quarantine_dir, paths.values()):
+        steps = {kind.table: partial(_set_aside, spark, kind, raw, path) for kind, path in paths.items()}
         return union_labelled("table_name", run_together(spark, steps))
 
 
-def _set_aside(spark: SparkSession, kind: EventKind, raw: RawTables, folder: str) -> DataFrame:
-    path = files.join(folder, f"faulty_{kind.table}")
+def _set_aside(spark: SparkSession, kind: EventKind, raw: RawTables, path: str) -> DataFrame:
     faulty = faulty_events(kind, raw.as_delivered(kind.table))
-    files.require_replaceable(spark, path)
     faulty.write.parquet(path, mode="overwrite")
     written = spark.read.schema(faulty.schema).parquet(path)
     return written.select(F.col(kind.number).try_cast("bigint").alias("event_id"), "reasons")

@@ -35,6 +35,12 @@ _COUNTED_TABLES = {
     "attendance_summary": "total_attendance_summary_records",
 }
 
+# The columns of the master table that the reports use.
+_REPORTED_COLUMNS = [
+    *["student_id", "first_name", "last_name", "gender", "major"],
+    *["course_id", "course_name", "department", "year", "semester", "average_score", "attendance_percentage"],
+]
+
 # How many rows of which reports are shown at the end of a run.
 _PREVIEW_ROWS = {
     "average_marks_by_subject": 5,
@@ -48,7 +54,6 @@ _PREVIEW_ROWS = {
 class _Report(NamedTuple):
     rows: DataFrame
     order: list[Column]
-    row_bound: int = 0
 
 
 def overview_path(reports_dir: str) -> str:
@@ -78,14 +83,12 @@ def run(
     check_inputs(spark, cleaned_dir, input_paths(cleaned_dir))
     tables = open_folders(spark, cleaned_dir, [*_COUNTED_TABLES, MASTER])
 
-    with writing(spark, reports_dir), temporary_folder(spark) as scratch:
+    folders = {name: csv_folder(reports_dir, name) for name in REPORTS}
+    with writing(spark, reports_dir, folders.values()), temporary_folder(spark) as scratch:
         master, loaded = _load(spark, tables, scratch)
         summary = materialize(standing.student_summary(master, thresholds), scratch)
-        planned = _plan_reports(master, summary, thresholds, loaded)
-        writers = {
-            name: partial(csv_folders.write_sorted, rows, order, csv_folder(reports_dir, name), row_bound)
-            for name, (rows, order, row_bound) in planned.items()
-        }
+        planned = _plan_reports(master, summary, thresholds)
+        writers = {name: partial(csv_folders.write_sorted, *report, folders[name]) for name, report in planned.items()}
         written = run_together(spark, writers)
         overview = [(metric, loaded[table]) for table, metric in _COUNTED_TABLES.items()]
         overview += [(name, written[name]) for name in STUDENT_LISTS]
@@ -101,36 +104,25 @@ def _load(spark: SparkSession, tables: dict[str, DataFrame], scratch: str) -> tu
     """Parse every folder once: count its records, and keep a typed copy of the master table for the reports."""
     steps = {
         "sizes": row_counts("dataset", {name: tables[name] for name in _COUNTED_TABLES}).collect,
-        "master": partial(materialize_measured, tables[MASTER], scratch, rows=F.count("*")),
+        "master": partial(materialize_measured, tables[MASTER].select(_REPORTED_COLUMNS), scratch, rows=F.count("*")),
     }
     sizes, (master, measured) = run_together(spark, steps).values()
     return master, dict(sizes) | {MASTER: measured["rows"]}
 
 
-def _plan_reports(
-    master: DataFrame, summary: DataFrame, thresholds: Thresholds, sizes: dict[str, int]
-) -> dict[str, _Report]:
-    students, courses = sizes["students"], sizes["courses"]
+def _plan_reports(master: DataFrame, summary: DataFrame, thresholds: Thresholds) -> dict[str, _Report]:
     by_course = F.asc_nulls_last("course_id")
     return {
-        "average_marks_by_subject": _Report(
-            reports.marks_by_subject(master), [F.desc("average_mark"), by_course], courses
-        ),
+        "average_marks_by_subject": _Report(reports.marks_by_subject(master), [F.desc("average_mark"), by_course]),
         "average_marks_by_semester": _Report(reports.marks_by_semester(master), [F.asc("year"), F.asc("semester")]),
-        "high_performing_students": _Report(
-            standing.high_performers(summary, thresholds), standing.best_first(), students
-        ),
-        "low_performing_students": _Report(
-            standing.low_performers(summary, thresholds), standing.worst_first(), students
-        ),
-        "at_risk_students": _Report(standing.at_risk(summary, thresholds), standing.most_pressing_first(), students),
+        "high_performing_students": _Report(standing.high_performers(summary, thresholds), standing.best_first()),
+        "low_performing_students": _Report(standing.low_performers(summary, thresholds), standing.worst_first()),
+        "at_risk_students": _Report(standing.at_risk(summary, thresholds), standing.most_pressing_first()),
         "subject_pass_fail_summary": _Report(
-            reports.subject_pass_fail(master, thresholds), [F.desc("fail_rate_percentage"), by_course], courses
+            reports.subject_pass_fail(master, thresholds), [F.desc("fail_rate_percentage"), by_course]
         ),
         "department_performance_summary": _Report(
-            reports.department_performance(master),
-            [F.desc("department_average_score"), F.asc_nulls_last("department")],
-            courses,
+            reports.department_performance(master), [F.desc("department_average_score"), F.asc_nulls_last("department")]
         ),
         "top_10_students": _Report(standing.top_students(summary), standing.best_first()),
         "bottom_10_students": _Report(standing.bottom_students(summary), standing.worst_first()),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.jobs.reporting import STUDENT_LISTS, overview_path
 from rollbook.jobs.stages import check_inputs, csv_folder, open_folders, run_together, writing
 from rollbook.plans import review, standing
+from rollbook.sources import files
 from rollbook.sources.csv_folders import read_typed, write_sorted
 
 _REVIEWED_REPORTS = ("average_marks_by_subject", "average_marks_by_semester", *STUDENT_LISTS)
@@ -41,7 +42,10 @@ def run(spark: SparkSession, reports_dir: str, review_dir: str | None = None) ->
         FileNotFoundError: Names every missing report, or a report folder without a CSV file.
     """
     overview = overview_path(reports_dir)
-    check_inputs(spark, reports_dir, [*(csv_folder(reports_dir, name) for name in _REVIEWED_REPORTS), overview])
+    folders = [csv_folder(reports_dir, name) for name in _REVIEWED_REPORTS]
+    check_inputs(spark, reports_dir, [*folders, overview])
+    if empty := [folder for folder in folders if not files.any_file(spark, folder, "*.csv*")]:
+        raise FileNotFoundError(f"No CSV file in {', '.join(empty)}")
     reports = open_folders(spark, reports_dir, _REVIEWED_REPORTS)
     high, low, at_risk = (reports[name] for name in STUDENT_LISTS)
     tables = Review(
@@ -71,5 +75,5 @@ def _save(spark: SparkSession, tables: Review, folder: str) -> Review:
         write_sorted(table, orders[name], csv_folder(folder, name))
         return read_typed(spark, csv_folder(folder, name), dict(table.dtypes))
 
-    with writing(spark, folder):
+    with writing(spark, folder, [csv_folder(folder, name) for name in orders]):
         return Review(**run_together(spark, {name: partial(save, name, table) for name, table in vars(tables).items()}))

@@ -30,8 +30,13 @@ def csv_folder(folder: str, dataset: str) -> str:
 
 
 @contextmanager
-def writing(spark: SparkSession, folder: str) -> Iterator[None]:
-    """Mark an output folder as unfinished until the ``with`` block has ended without an error."""
+def writing(spark: SparkSession, folder: str, targets: Iterable[str]) -> Iterator[None]:
+    """Mark an output folder as unfinished until the ``with`` block has ended without an error.
+
+    If any of the ``targets`` that the block will overwrite must not be, the folder is left exactly as it was.
+    """
+    for target in targets:
+        files.require_replaceable(spark, target)
     status = files.join(folder, _STATUS_FILE)
     files.write_text(spark, status, _UNFINISHED)
     yield

@@ -8,18 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import join_dimension
-from rollbook.sources.scratch import materialize, materialize_measured
+from rollbook.sources.scratch import LatestPass
 
 
 def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame:
     """Every ``node`` that is linked to another one, with the least node it can reach as ``component``."""
     downward = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("anchor"))
-    links = materialize(downward.where(F.col("node") != F.col("anchor")).distinct())
-    while True:
-        rewired, changes = materialize_measured(_join_anchors(_skip_anchors(links)), moved=F.count_if("moved"))
-        links = rewired.drop("moved")
-        if not changes["moved"]:
-            break
+    passes = LatestPass()
+    links, changes = passes.store(downward.where(F.col("node") != F.col("anchor")).distinct(), moved=F.count("*"))
+    while changes["moved"]:
+        links, changes = passes.store(_join_anchors(_skip_anchors(links.drop("moved"))), moved=F.count_if("moved"))
     members = links.select("node", F.col("anchor").alias("component"))
     return members.unionByName(members.select(F.col("component").alias("node"), "component").distinct())
 

@@ -21,7 +21,7 @@ def aggregate(frame: DataFrame, keys: Sequence[str], **measures: Column) -> Data
 def observed(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """Have named aggregates taken while the frame is written.
 
-    They must be observed right before the write. Ahead of a shuffle, rows would count twice whenever a
+    They must be observed after the last shuffle. Ahead of one, rows would count twice whenever a
     lost executor's work is repeated.
     """
     observation = Observation()

@@ -12,6 +12,10 @@ from rollbook.plans.events import student_and_course
 
 # What makes an enrollment unique, and how events find the enrollment they belong to.
 ENROLLMENT_KEY = ["student_id", "course_id", "year", "term_name"]
+KEY_SCHEMA = "student_id bigint, course_id string, year int, term_name string"
+
+# What stored tables are partitioned by, since new events fall in few terms.
+TERM_KEY = ["year", "term_name"]
 
 # The order in which rows that share an enrollment id are compared.
 SURVIVOR_ORDER = ["student_id", "course_id", "term_name", "year"]

@@ -7,14 +7,15 @@ which a student takes one course, or the days of one term.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.days import day_set, has_day
+from rollbook.functions.days import date_of, day_set, has_day, term_days
 from rollbook.functions.rounding import hundredths, rounded_percentage, rounded_quotient
-from rollbook.functions.terms import term_end, term_start
+from rollbook.functions.terms import period_label, term_start
 from rollbook.functions.text import first_label
 from rollbook.operators.joins import join_peers
 from rollbook.operators.rows import aggregate, pick
 from rollbook.plans.enrollments import ENROLLMENT_KEY
 from rollbook.plans.events import ROLL_CALLS
+from rollbook.plans.standing import result_sums, risks_from_sums
 from rollbook.plans.summaries import is_failed, roll_call_days, scored
 from rollbook.rules import DEFAULT_THRESHOLDS, Thresholds
 
@@ -41,6 +42,29 @@ def semester_trend(master: DataFrame) -> DataFrame:
     )
 
 
+def risk_history(master: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """The spells in which a student, judged on all enrollments so far, was at risk for the same reasons.
+
+    A spell lasts ``from_period`` until before ``to_period``, and ends with the ``outcome`` 'changed' or 'recovered'
+    unless it is still 'open'. A standing can change only in a semester in which the student is enrolled.
+    """
+    sums = result_sums(thresholds)
+    dated = master.withColumn("period", period_label("year", "semester"))
+    semesters = aggregate(dated, ["student_id", "period"], **sums)
+    so_far = Window.partitionBy("student_id").orderBy("period")
+    judged = risks_from_sums(semesters.withColumns({name: F.sum(name).over(so_far) for name in sums}), thresholds)
+    turns = judged.withColumn("before", F.lag("risk_reasons", default="").over(so_far)).where("risk_reasons != before")
+    following = F.lead("risk_reasons").over(so_far)
+    spells = pick(
+        turns,
+        *["student_id", "from_period", "to_period", "risk_reasons"],
+        from_period=F.col("period"),
+        to_period=F.lead("period").over(so_far),
+        outcome=first_label({"open": F.isnull(following), "recovered": following == ""}, otherwise="changed"),
+    )
+    return spells.where("risk_reasons != ''")
+
+
 def cohort_retention(enrollments: DataFrame) -> DataFrame:
     """Of the students who first enrolled in a semester, how many are enrolled so many semesters later.
 
@@ -117,11 +141,10 @@ def _class_days(raw_attendance: DataFrame, least_absences: int) -> DataFrame:
         present=day_set("day", where="came"),
         absences=F.count_if(~F.col("came")),
     )
-    calendar = F.sequence(*(F.dayofyear(bound("year", "term_name")) for bound in (term_start, term_end)))
-    days = terms.where(F.col("absences") >= least_absences).withColumn("day", F.explode(calendar))
+    days = terms.where(F.col("absences") >= least_absences).withColumn("day", term_days("year", "term_name"))
     return pick(
         days.where(has_day("held", "day")),
         *ENROLLMENT_KEY,
-        event_date=F.expr("date_add(make_date(year, 1, 1), day - 1)"),
+        event_date=date_of("year", "day"),
         attended=has_day("present", "day"),
     )

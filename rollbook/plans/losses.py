@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import rules
+from rollbook.functions.days import date_of, has_day, term_days
 from rollbook.functions.parsing import embedded_date
 from rollbook.functions.terms import term_end, term_start
 from rollbook.functions.text import first_label, true_labels
@@ -16,8 +17,8 @@ from rollbook.operators.rows import aggregate, compute_once, empty_as_null, leas
 from rollbook.plans.enrollments import ENROLLMENT_KEY, SURVIVOR_ORDER, enrollment_fields
 from rollbook.plans.events import EVENT_KINDS, MARKS, ROLL_CALLS, EventKind, student_and_course
 from rollbook.plans.quality import copy_groups
+from rollbook.plans.summaries import day_sets, roll_call_days
 from rollbook.sources.raw import RawTables
-from rollbook.sources.scratch import materialize_measured
 
 
 def reject_counts(raw: RawTables, students: DataFrame, courses: DataFrame) -> DataFrame:
@@ -53,35 +54,29 @@ def enrollments_without_events(raw: RawTables, enrollments: DataFrame) -> DataFr
     return pick(matched.where(" OR ".join(flags)), "enrollment_id", *ENROLLMENT_KEY, *flags)
 
 
-def events_outside_enrolled_term(raw: RawTables, enrollments: DataFrame, broadcast_limit: int = 2**26) -> DataFrame:
+def events_outside_enrolled_term(raw: RawTables, enrollments: DataFrame) -> DataFrame:
     """Events in a course that the student takes, but in no enrolled term, with the nearest enrollment.
 
-    A first pass shuffles only the terms in which events occur, and finds those that are not enrolled.
-    Each gets the list of the student's attempts at the course, which the calendar bounds at three a
-    year. A second pass picks out the few events of those terms.
-
-    Args:
-        broadcast_limit: Those terms are broadcast if they measure at most this many bytes. Otherwise
-            events are shuffled to meet them, and lose their copies first so that none piles up in a task.
+    Events lose their copies in day bitmaps, and spellings that fall on the same days are counted together. That
+    leaves a term at most two rows per day, however many events it has. Those rows meet the student's attempts at the
+    course, which the calendar bounds at three a year, and only the days of the strays are spelled out again.
     """
-    pair, events = ["student_id", "course_id"], _valid_events(raw)
+    pair, term = ["student_id", "course_id"], ["table_name", *ENROLLMENT_KEY]
+    spellings = aggregate(_valid_events(raw), [*term, "spelling"], **day_sets())
+    events = aggregate(spellings, [*term, "present", "absent"], spellings=F.count("*"))
+
     bounds = {"term_start": term_start("year", "term_name"), "term_end": term_end("year", "term_name")}
     attempt = F.struct(*bounds, "enrollment_id")
     attempts = aggregate(enrollments.withColumns(bounds), pair, attempts=F.collect_list(attempt))
-    terms = join_dimension(pick(events, *ENROLLMENT_KEY).distinct(), attempts, pair)
-    unenrolled, size = materialize_measured(
-        terms.where(~F.array_contains("attempts.term_start", bounds["term_start"])),
-        bytes=F.expr("zeroifnull(sum(80 + octet_length(course_id) + 40 * size(attempts)))"),
-    )
-    if size["bytes"] <= broadcast_limit:
-        strays = events.join(F.broadcast(unenrolled), ENROLLMENT_KEY)
-    else:
-        strays = join_dimension(events.distinct(), unenrolled, ENROLLMENT_KEY)
+    enrolled = F.array_contains("attempts.term_start", bounds["term_start"])
+    days = join_dimension(events, attempts, pair).where(~enrolled).withColumn("day", term_days("year", "term_name"))
+    statuses = has_day("present", "day").cast("int") + has_day("absent", "day").cast("int")
+    strays = days.where(statuses > 0).withColumn("event_date", date_of("year", "day"))
 
-    by_distance = F.transform("attempts", lambda term: F.struct(F.abs(_days_outside(term)), term.alias("term")))
+    by_distance = F.transform("attempts", lambda each: F.struct(F.abs(_days_outside(each)), each.alias("term")))
     placed = strays.withColumn("nearest", F.array_min(by_distance)["term"])
     day = ["table_name", *pair, "event_date"]
-    return aggregate(placed, [*day, "nearest"], event_count=F.count_distinct("spelling")).select(
+    return aggregate(placed, [*day, "nearest"], event_count=F.sum(statuses * F.col("spellings"))).select(
         *day,
         "event_count",
         *(f"nearest.{name}" for name in ("enrollment_id", *bounds)),
@@ -90,10 +85,11 @@ def events_outside_enrolled_term(raw: RawTables, enrollments: DataFrame, broadca
 
 
 def _valid_events(raw: RawTables) -> DataFrame:
-    """The valid marks and roll calls in one table, copies included. Copies agree in ``spelling``."""
+    """The valid marks and roll calls, copies included, in the form of ``roll_call_days``. A mark counts as ``came``."""
+    details = {"spelling": MARKS.spelling(), "day": F.dayofyear("event_date"), "came": F.lit(True)}
     events = {
-        kind.table: pick(kind.valid_rows(raw[kind.table]), *ENROLLMENT_KEY, "event_date", spelling=kind.spelling())
-        for kind in EVENT_KINDS
+        MARKS.table: pick(MARKS.valid_rows(raw[MARKS.table]), *ENROLLMENT_KEY, **details),
+        ROLL_CALLS.table: roll_call_days(ROLL_CALLS.valid_rows(raw[ROLL_CALLS.table])),
     }
     return union_labelled("table_name", events)
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.terms import period_label
 from rollbook.functions.text import lookup
 from rollbook.operators.rows import row_counts, union_labelled
 from rollbook.plans.reports import SUBJECT_COLUMNS
@@ -29,7 +30,7 @@ def top_subjects(by_subject: DataFrame, count: int = 10) -> DataFrame:
 
 def semester_table(by_semester: DataFrame) -> DataFrame:
     """The semester report with a ``period`` such as '2023-S1', which sorts in order of time."""
-    return by_semester.withColumn("period", F.concat("year", F.lit("-S"), "semester"))
+    return by_semester.withColumn("period", period_label("year", "semester"))
 
 
 def classification_counts(overview: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:

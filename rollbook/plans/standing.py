@@ -31,7 +31,7 @@ RISK_LABELS = {
 def student_summary(master: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """One row per enrolled student: overall score and attendance, courses taken, enrollments failed."""
     return aggregate(
-        master.withColumn("full_name", F.concat_ws(" ", "first_name", "last_name")),
+        master.withColumn("full_name", full_name()),
         ["student_id", "full_name", "gender", "major"],
         **_overall_means(),
         course_count=F.count_distinct("course_id"),
@@ -39,6 +39,36 @@ def student_summary(master: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
     )
 
 
+def full_name() -> Column:
+    """A student's first and last name, or whichever of them there is."""
+    return F.concat_ws(" ", "first_name", "last_name")
+
+
+def result_sums(thresholds: Thresholds = DEFAULT_THRESHOLDS, weight: Column | int = 1) -> dict[str, Column]:
+    """Aggregates over enrollments that can be added up further, and from which ``risks_from_sums`` judges a student.
+
+    Args:
+        weight: How often an enrollment counts. With -1 it takes back what it contributed before.
+    """
+    shares = {
+        "score_sum": hundredths("average_score"),
+        "score_count": F.isnotnull("average_score"),
+        "attendance_sum": hundredths("attendance_percentage"),
+        "attendance_count": F.isnotnull("attendance_percentage"),
+        "failed_courses": is_failed(thresholds),
+    }
+    return {name: F.zeroifnull(F.sum(share.cast("bigint") * weight)) for name, share in shares.items()}
+
+
+def risks_from_sums(sums: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Add the overall score and attendance that ``result_sums`` amount to, and the risks."""
+    means = {
+        SCORE: rounded_quotient("score_sum", "score_count"),
+        ATTENDANCE: rounded_quotient("attendance_sum", "attendance_count"),
+    }
+    return with_risks(sums.withColumns(means), thresholds)
+
+
 def best_first() -> list[Column]:
     """The order of the lists of strong students."""
     return [F.desc(SCORE), F.desc_nulls_last(ATTENDANCE), F.asc("student_id")]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.days import count_days
+from rollbook.functions.days import count_days, day_set
 from rollbook.functions.rounding import rounded_percentage, rounded_score
 from rollbook.functions.terms import semester_of
 from rollbook.operators.joins import join_dimension, join_peers
@@ -58,6 +58,11 @@ def day_counts() -> dict[str, Column]:
     return {"present": count_days("day", where="came"), "absent": count_days("day", where="NOT came")}
 
 
+def day_sets() -> dict[str, Column]:
+    """Like ``day_counts``, but the bitmaps of those days."""
+    return {"present": day_set("day", where="came"), "absent": day_set("day", where="NOT came")}
+
+
 def keep_enrolled(rolled_up: DataFrame, enrollments: DataFrame) -> DataFrame:
     """The rolled-up rows that belong to an enrollment, with the semester number added."""
     enrolled = join_peers(rolled_up, enrollments, ENROLLMENT_KEY, "left_semi")

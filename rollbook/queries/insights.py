@@ -48,6 +48,11 @@ def student_semester_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.semester_trend(student_performance_master(spark, data_dir))
 
 
+def at_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each student became at risk and why, and when the reasons changed or the student recovered."""
+    return histories.risk_history(student_performance_master(spark, data_dir))
+
+
 def failed_course_retakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed enrollment with the student's next attempt at the same course."""
     return histories.retakes(student_performance_master(spark, data_dir))

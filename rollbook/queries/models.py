@@ -1,18 +1,18 @@
-"""Fitted models and their predictions. Those that predict log how well they do on data they have not seen."""
+"""Fitted models and their predictions.
 
-import logging
+Those that predict also say how well they do on data they have not seen: ``figures_of(result)`` gives the figures.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.models import difficulty, early_warning, gpa, regression, segments, suggestions
+from rollbook.operators.figures import with_figures
 from rollbook.plans.enrollments import ENROLLMENT_KEY
 from rollbook.plans.records import Records
 from rollbook.queries.cleaning import student_performance_master
 from rollbook.queries.reports import student_performance_summary
 from rollbook.sources.scratch import materialize
 
-_LOG = logging.getLogger(__name__)
-
 
 def attendance_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely attendance and marks go together in each course."""
@@ -38,16 +38,15 @@ def early_failure_warning(spark: SparkSession, data_dir: str, year: int = 2025)
     """For each scored enrollment of a year, the risk of failing as it looked halfway through the term."""
     halfway = early_warning.halfway_results(Records.from_folder(spark, data_dir))
     predictions = early_warning.predict_failures(halfway, year)
-    _LOG.info("Early warnings for %s: %s", year, early_warning.prediction_quality(predictions))
-    judged = predictions.dropna(subset="failed")
-    return judged.select("enrollment_id", "student_id", "course_id", "failed", "fail_probability")
+    columns = ["enrollment_id", "student_id", "course_id", "failed", "fail_probability"]
+    judged = predictions.dropna(subset="failed").select(columns)
+    return with_figures(judged, early_warning.prediction_quality(predictions))
 
 
 def gpa_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student's GPA as estimated from marks and attendance, to fill in invalid ones."""
     evidence = materialize(gpa.student_evidence(Records.from_folder(spark, data_dir)))
-    _LOG.info("GPA estimates for held-out students: %s", gpa.held_out_error(evidence))
-    return gpa.estimate_gpas(evidence)
+    return with_figures(gpa.estimate_gpas(evidence), gpa.held_out_error(evidence))
 
 
 def course_suggestions(spark: SparkSession, data_dir: str, year: int = 2025, term_name: str = "Fall") -> DataFrame:
@@ -57,5 +56,4 @@ def course_suggestions(spark: SparkSession, data_dir: str, year: int = 2025, ter
     history = suggestions.course_history(enrollments, records.students, year, term_name)
     shortlisted = materialize(suggestions.shortlist(history))
     rates = suggestions.hit_rates(shortlisted, enrollments, year, term_name)
-    _LOG.info("Course suggestions for %s %s: %s", term_name, year, rates)
-    return suggestions.suggestions(shortlisted)
+    return with_figures(suggestions.suggestions(shortlisted), rates)

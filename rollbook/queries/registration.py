@@ -27,9 +27,8 @@ def backfill_enrollment_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the vetted enrollments, set the letters their marks earn, and return the table with the old letters."""
     raw = RawTables.from_folder(spark, data_dir)
     table = enrollment_updates.open_enrollments(spark, scratch.new_folder(spark), raw)
-    recorded = table.read().select("enrollment_id", F.col("enrollment_grade").alias("previous_grade"))
     enrollment_updates.backfill_letters(table, raw)
-    return table.read().join(recorded, "enrollment_id")
+    return enrollment_updates.with_previous_letters(table)
 
 
 def derived_letter_grades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ The jobs exchange CSV, so the tables are first exported, unchanged, to scratch s
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.jobs import cleaning, end_to_end, late_grades, publishing, reporting, review
+from rollbook.jobs import cleaning, end_to_end, late_grades, publishing, reporting, review, transcripts
 from rollbook.jobs.stages import csv_folder
 from rollbook.plans.records import Records
 from rollbook.sources import csv_folders, scratch
@@ -41,6 +41,11 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.run(spark, _export(spark, data_dir), scratch.new_folder(spark))
 
 
+def student_transcripts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export a transcript per student from freshly cleaned tables, and return the results of each term."""
+    return transcripts.run(spark, _clean(spark, data_dir), scratch.new_folder(spark))
+
+
 def reload_master_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master table as the reporting job sees it: written to CSV and loaded with its types restored."""
     path = csv_folder(scratch.new_folder(spark), cleaning.MASTER)

@@ -2,45 +2,61 @@
 
 import csv
 import io
-import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rollbook.functions.parsing import decimal_number, iso_date, whole_number
-from rollbook.operators.rows import observed
-from rollbook.sources import files
+from rollbook.operators.rows import compute_once, observed
+from rollbook.sources import csv_records, files
 from rollbook.sources.schemas import COLUMN_TYPES
+from rollbook.sources.scratch import temporary_folder
 
-# Files with quoted line breaks cannot be split, so their size bounds the size of a reading task.
+# Streams read each file whole, so the size of a file bounds the size of a reading task.
 ROWS_PER_FILE = 1_000_000
 
-# A sorted report is one file up to this many rows, which is about half a gigabyte.
-ROWS_PER_REPORT_FILE = 5_000_000
-
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-READ_OPTIONS = _DIALECT | {"multiLine": True, "enforceSchema": False}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 _READERS = {"bigint": whole_number, "int": whole_number, "double": decimal_number, "date": iso_date}
 
 
-def read_text_columns(spark: SparkSession, path: str, multiline: bool = True, pattern: str = "*") -> DataFrame:
+def read_text_columns(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read a CSV file, or every file of a folder, with all columns as text and empty fields as null.
 
+    Large files are split among tasks, line ends may be mixed, and a quote that never closes spoils only its own line.
+    Files whose names start with '_' or '.' do not count.
+
     Args:
-        multiline: Whether quoted fields may hold line breaks. Such files cannot be split, so each is
-            read by one task. Turn it off for very large single files with one record per line.
-        pattern: Which files of a folder count. Names that start with '_' or '.' never do.
+        multiline: Whether quoted fields may hold line breaks. If so, the files are first searched for them.
     """
-    if not files.any_file(spark, path, pattern):
+    if not files.any_file(spark, path, "*"):
         raise FileNotFoundError(f"No CSV file in {path}")
-    return spark.read.options(**READ_OPTIONS).csv(str(path), multiLine=multiline, pathGlobFilter=pattern)
+    by_line = spark.read.options(**_DIALECT).csv(str(path), header=True, enforceSchema=False)
+    lines = spark.read.text(str(path), lineSep="\n")
+    with_breaks = csv_records.files_with_line_breaks(lines) if multiline else []
+    if not with_breaks:
+        return by_line
+    has_breaks = F.col("_metadata.file_path").isin(with_breaks)
+    records = csv_records.join_lines(lines.where(has_breaks), len(by_line.columns))
+    return by_line.where(~has_breaks).union(_parse(records, by_line.columns))
+
+
+def follow_text_columns(
+    reader: DataStreamReader, path: str, header: Sequence[str], multiline: bool = True
+) -> DataFrame:
+    """Like ``read_text_columns`` for a stream of files that have exactly this header.
+
+    Args:
+        multiline: A stream cannot search its files beforehand, so each is then read whole and must fit in a task's
+            memory. Turn it off to split very large files that have one record per line.
+    """
+    if not multiline:
+        return reader.options(**_DIALECT).csv(path, _text_schema(header), header=True, enforceSchema=False)
+    records = F.posexplode(csv_records.split_records(F.col("value"), len(header))).alias("place", "record")
+    split = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), records)
+    return _parse(split.withColumn("is_header", F.col("place") == 0), header)
 
 
 def restore_types(frame: DataFrame, types: Mapping[str, str] = COLUMN_TYPES) -> DataFrame:
@@ -53,28 +69,33 @@ def restore_types(frame: DataFrame, types: Mapping[str, str] = COLUMN_TYPES) ->
 
 def read_typed(spark: SparkSession, path: str, types: Mapping[str, str] = COLUMN_TYPES) -> DataFrame:
     """Read a cleaned table or a report back with its column types."""
-    return restore_types(read_text_columns(spark, path, pattern="*.csv*"), types)
+    return restore_types(read_text_columns(spark, path), types)
 
 
-def write_folder(frame: DataFrame, path: str, rows_per_file: int | None = ROWS_PER_FILE) -> int:
+def write_folder(frame: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Overwrite a CSV folder and return the number of records, which are counted as they are written."""
     files.require_replaceable(frame.sparkSession, path)
     counted, written = observed(frame, records=F.count("*"))
-    counted.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file or 0).csv(str(path), mode="overwrite")
+    counted.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(str(path), mode="overwrite", header=True)
     return written.get["records"]
 
 
-def write_sorted(
-    frame: DataFrame, order: Sequence[Column], path: str, row_bound: int = 0, rows_per_file: int = ROWS_PER_REPORT_FILE
-) -> int:
-    """Overwrite a folder with a sorted report of at most ``row_bound`` rows and return its size.
+def write_sorted(frame: DataFrame, order: Sequence[Column], path: str) -> int:
+    """Overwrite a folder with one sorted CSV file, however long, and return the number of records.
 
-    The report is a single file unless it may exceed ``rows_per_file``. A longer one is not forced
-    through one task: it is cut into ranges, and its files hold the sorted rows in order of their names.
+    Rows are sorted and formatted in parallel ranges. Only the copying of their bytes into the one file is serial.
     """
-    file_count = max(1, math.ceil(row_bound / rows_per_file))
-    ranges = frame.repartitionByRange(file_count, *order).sortWithinPartitions(*order)
-    return write_folder(ranges, path, rows_per_file=None)
+    spark = frame.sparkSession
+    files.require_replaceable(spark, path)
+    options = _DIALECT | {"compression": "none", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    with temporary_folder(spark) as ranges:
+        counted, written = observed(frame.orderBy(*order), records=F.count("*"))
+        counted.write.options(**options).csv(ranges, mode="append")
+        frame.limit(0).write.options(**options).csv(str(path), mode="overwrite", header=True)
+        report = files.join(path, *files.part_names(spark, path))
+        files.join_parts(spark, files.read_text(spark, report), ranges, report)
+    files.write_text(spark, files.join(path, "_SUCCESS"), "")
+    return written.get["records"]
 
 
 def write_plain_file(spark: SparkSession, path: str, header: Sequence[str], rows: Iterable[Sequence]) -> None:
@@ -82,3 +103,19 @@ def write_plain_file(spark: SparkSession, path: str, header: Sequence[str], rows
     text = io.StringIO()
     csv.writer(text, lineterminator="\n").writerows([header, *rows])
     files.write_text(spark, path, text.getvalue())
+
+
+def _parse(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Split each ``record`` into text columns. A file whose header is another one raises an error."""
+    numbered = [f"field_{place}" for place in range(len(header))]
+    record = F.when(F.col("is_header"), F.ltrim("record", F.lit("\ufeff"))).otherwise(F.col("record"))
+    parsed = compute_once(records, fields=F.from_csv(record, _text_schema(numbered), _DIALECT))
+    # Spark makes up the names of columns whose header is empty, and numbers those that repeat.
+    known = (F.lit(name.lower()).startswith(F.lower(f"fields.{field}")) for name, field in zip(header, numbered))
+    complaint = F.raise_error(F.concat("file", F.lit(f" does not start with the header {','.join(header)}")))
+    is_data = F.when(~F.col("is_header"), F.trim("record") != "").when(F.array_min(F.array(*known)), False)
+    return parsed.where(is_data.otherwise(complaint)).select("fields.*").toDF(*header)
+
+
+def _text_schema(names: Iterable[str]) -> str:
+    return ", ".join(f"`{name}` string" for name in names)

@@ -4,20 +4,17 @@ Spark's CSV reader silently repairs stray quotes, and cannot tell a short line f
 empty fields. The lines are therefore matched against the CSV grammar itself.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import first_label
 from rollbook.operators.rows import compute_once
+from rollbook.sources.csv_records import split_fields, unquoted
 from rollbook.sources.schemas import CSV_HEADERS, raw_columns
 
 _COLUMNS = list(raw_columns("grades"))
 _HEADER = ",".join(CSV_HEADERS["grades"])
 
-# All quantifiers are possessive, so matching takes linear time and no stack however long a line is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_SOUND_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a delivered file, or of a folder of them, as a ``grade_file_lines`` table."""
@@ -36,13 +33,12 @@ def split_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("linetext")
     records = lines.where((F.trim(text) != "") & (text != _HEADER))
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
     field_count = F.array_size("fields")
     shapes = {"broken": field_count.isNull(), "short": field_count < len(_COLUMNS), "long": field_count > len(_COLUMNS)}
-    return compute_once(records, fields=F.when(text.rlike(_SOUND_LINE), fields)).select(
+    return compute_once(records, fields=split_fields(text)).select(
         F.col("lineid").alias("line_id"),
         F.col("filename").alias("file_name"),
-        *(_unquoted(F.get("fields", position)).alias(name) for position, name in enumerate(_COLUMNS)),
+        *(unquoted(F.get("fields", position)).alias(name) for position, name in enumerate(_COLUMNS)),
         first_label(shapes, otherwise="ok").alias("shape"),
     )
 
@@ -50,8 +46,3 @@ def split_lines(lines: DataFrame) -> DataFrame:
 def delivered_grades(lines: DataFrame) -> DataFrame:
     """The sound lines as raw grades rows."""
     return split_lines(lines).where(F.col("shape") == "ok").select(_COLUMNS)
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))

@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
@@ -43,8 +44,8 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
 
 
 def any_file(spark: SparkSession, path: str, pattern: str) -> bool:
-    """Whether the path is, or holds, a file whose name matches the pattern and is not hidden from Spark."""
-    return any(fnmatchcase(name, pattern) and not name.startswith(_HIDDEN) for name in list_names(spark, path))
+    """Whether the path is, or holds, a file that Spark sees and whose name in lower case matches the pattern."""
+    return any(fnmatchcase(name.lower(), pattern) for name in list_names(spark, path) if not name.startswith(_HIDDEN))
 
 
 def same_location(spark: SparkSession, first: str, second: str) -> bool:
@@ -68,21 +69,54 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return None
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, replacing its earlier content."""
     file_system, location = resolve(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+
+
+def part_names(spark: SparkSession, folder: str) -> list[str]:
+    """The files that one write of Spark left in a folder, in order of their partitions."""
+    names = (name for name in list_names(spark, folder) if name.startswith("part-"))
+    return sorted(names, key=lambda name: (int(name.split("-")[1]), len(name), name))
+
+
+def join_parts(spark: SparkSession, header: str, folder: str, path: str) -> None:
+    """Write one file that holds a header and then the bytes of a folder's parts, copied through a small buffer."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location, True)) as joined:
+        joined.write(header.encode())
+        for name in part_names(spark, folder):
+            part_system, part = resolve(spark, join(folder, name))
+            with closing(part_system.open(part)) as stream:
+                stream.transferTo(joined)
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """The columns of the first Parquet file at or below a path, with those that its folders name; None without a file.
+
+    Spark infers a schema from one file too, but starts a job for it.
+    """
+    file_system, location = resolve(spark, path)
+    listing = file_system.listStatusIterator(location)
+    while listing.hasNext():
+        status = listing.next()
+        name = status.getPath().getName()
+        if name.startswith(_HIDDEN):
+            continue
+        if status.isFile():
+            parquet = spark._jvm.org.apache.parquet.hadoop
+            file = parquet.util.HadoopInputFile.fromStatus(status, spark._jsc.hadoopConfiguration())
+            with closing(parquet.ParquetFileReader.open(file)) as reader:
+                return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+        if columns := parquet_columns(spark, join(path, name)):
+            return [*columns, name.partition("=")[0]]
+    return None
 
 
 def resolve(spark: SparkSession, path: str):

@@ -1,6 +1,6 @@
 """The raw tables, from Parquet, from CSV, from DataFrames or as streams."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache
 from typing import Self
 
@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.functions.parsing import whole_number
 from rollbook.operators.rows import empty_as_null, pick
 from rollbook.sources import csv_folders, files
-from rollbook.sources.schemas import RUNNING_NUMBERS, raw_columns, raw_schema
+from rollbook.sources.schemas import CSV_HEADERS, RUNNING_NUMBERS, raw_columns, raw_schema
 
-# Cleaning never reads the running numbers of events, so a CSV file may come without them.
+# Cleaning never reads the running numbers of events, so a table may come without them.
 _EVENT_NUMBERS = ("gradeid", "attendanceid")
 
 
@@ -43,12 +43,16 @@ class RawTables:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """Read ``<table>.parquet`` in a folder, or else ``<table>.csv``; each may be a file or a folder of files."""
+        """Read ``<table>.parquet`` in a folder, or else ``<table>.csv``; each may be a file or a folder of files.
+
+        Opening a table raises ``ValueError`` if it lacks a needed column.
+        """
         as_csv = cls.from_csv(spark, folder)
 
         def open_table(table: str) -> DataFrame:
             if _is_csv(spark, folder, table):
                 return as_csv.as_delivered(table)
+            _require_parquet_columns(spark, folder, table)
             return spark.read.schema(raw_schema(table)).parquet(_parquet_path(folder, table))
 
         return cls(open_table)
@@ -63,17 +67,20 @@ class RawTables:
             optional: Columns that are null throughout if a table lacks them.
             multiline: See ``csv_folders.read_text_columns``.
         """
-        optional = {*_EVENT_NUMBERS, *optional}
+        optional = tuple(optional)
         return cls(lambda table: _read_csv(spark, csv_path(folder, table), table, optional, multiline))
 
     @classmethod
-    def follow_folder(cls, spark: SparkSession, folder: str, bytes_per_batch: int = 64 * 2**30) -> Self:
+    def follow_folder(
+        cls, spark: SparkSession, folder: str, bytes_per_batch: int = 64 * 2**30, multiline: bool = True
+    ) -> Self:
         """The tables of a folder as streams, which take in each new file once.
 
         CSV files must have exactly the usual header.
 
         Args:
             bytes_per_batch: Bounds a micro-batch, so that a backlog is worked off in steps.
+            multiline: See ``csv_folders.follow_text_columns``.
         """
 
         def open_stream(table: str) -> DataFrame:
@@ -82,10 +89,10 @@ class RawTables:
             # A file stream wants a folder or a pattern. This pattern matches a single file as well.
             pattern = f"{{{table}}}"
             if not _is_csv(spark, folder, table):
+                _require_parquet_columns(spark, folder, table)
                 return reader.schema(raw_schema(table)).parquet(_parquet_path(folder, pattern))
-            headers = raw_columns(table)
-            reader = reader.schema(", ".join(f"`{header}` string" for header in headers.values()))
-            return reader.options(**csv_folders.READ_OPTIONS).csv(csv_path(folder, pattern)).toDF(*headers)
+            rows = csv_folders.follow_text_columns(reader, csv_path(folder, pattern), CSV_HEADERS[table], multiline)
+            return rows.toDF(*raw_columns(table))
 
         return cls(open_stream)
 
@@ -101,6 +108,29 @@ def write_csv(frame: DataFrame, folder: str, table: str) -> int:
     return csv_folders.write_folder(pick(frame, *headers).toDF(*headers.values()), csv_path(folder, table))
 
 
+def locate_columns(found: Sequence[str], table: str, path: str, optional: Iterable[str] = ()) -> dict[str, int | None]:
+    """The place of each raw column in a CSV header. Raises ``ValueError`` naming the needed ones that are not there."""
+    places = {column.lower(): place for place, column in enumerate(found)}
+    headers = raw_columns(table)
+    located = {name: places.get(header.lower(), places.get(name)) for name, header in headers.items()}
+    _reject_missing(path, {name: headers[name] for name, place in located.items() if place is None}, optional)
+    return located
+
+
+def _require_parquet_columns(spark: SparkSession, folder: str, table: str) -> None:
+    """Under a declared schema Spark would read a missing column as null, and cleaning would drop every row."""
+    path = _parquet_path(folder, table)
+    files.require_paths(spark, [path])
+    if stored := files.parquet_columns(spark, path):
+        _reject_missing(path, {name: name for name in raw_columns(table) if name not in map(str.lower, stored)})
+
+
+def _reject_missing(path: str, absent: Mapping[str, str], optional: Iterable[str] = ()) -> None:
+    missing = [label for name, label in absent.items() if name not in (*_EVENT_NUMBERS, *optional)]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+
+
 def _parquet_path(folder: str, table: str) -> str:
     return files.join(folder, f"{table}.parquet")
 
@@ -109,12 +139,8 @@ def _is_csv(spark: SparkSession, folder: str, table: str) -> bool:
     return not files.exists(spark, _parquet_path(folder, table)) and files.exists(spark, csv_path(folder, table))
 
 
-def _read_csv(spark: SparkSession, path: str, table: str, optional: set[str], multiline: bool) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, table: str, optional: Sequence[str], multiline: bool) -> DataFrame:
     frame = csv_folders.read_text_columns(spark, path, multiline)
-    found = {column.lower(): column for column in frame.columns}
-    headers = raw_columns(table)
-    sources = {name: found.get(header.lower(), found.get(name)) for name, header in headers.items()}
-    missing = [headers[name] for name, source in sources.items() if source is None and name not in optional]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return frame.selectExpr(*(f"{source or 'string(NULL)'} AS {name}" for name, source in sources.items()))
+    places = locate_columns(frame.columns, table, path, optional)
+    sources = {name: "string(NULL)" if place is None else frame.columns[place] for name, place in places.items()}
+    return frame.selectExpr(*(f"{source} AS {name}" for name, source in sources.items()))

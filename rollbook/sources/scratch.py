@@ -67,6 +67,22 @@ def materialize_measured(frame: DataFrame, folder: str | None = None, **measures
     return materialize(rows, folder), observation.get
 
 
+class LatestPass:
+    """Stores the passes of an iteration, each of which replaces the one before."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def store(self, frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Like ``materialize_measured``. The table that the last call returned is removed once this one is written."""
+        superseded, self._folder = self._folder, new_folder(frame.sparkSession)
+        stored = materialize_measured(frame, self._folder, **measures)
+        if superseded:
+            file_system, location = files.resolve(frame.sparkSession, superseded)
+            file_system.delete(location, True)
+        return stored
+
+
 def _make_folder(spark: SparkSession) -> str:
     folder = files.join(shared_folder(spark), f"rollbook-{uuid.uuid4().hex}")
     file_system, location = files.resolve(spark, folder)

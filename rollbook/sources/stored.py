@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.rows import aggregate, constant_rows, pick
@@ -29,7 +29,8 @@ class StoredTable:
     Attributes:
         schema: Its columns, as DDL. Further columns of written rows stay in the files as an audit trail.
         key: The columns that identify a row. Without any, rows can only be added.
-        max_change_sets: After this many writes a keyed table is rewritten as one snapshot, which keeps
+        partitions: Columns of few values, and part of the key if there is one, by which rows are put in folders.
+        max_change_sets: After this many writes the table is rewritten as one snapshot, which keeps
             reading cheap. Once a newer version follows a snapshot, those before it may be archived.
     """
 
@@ -37,22 +38,28 @@ class StoredTable:
     folder: str
     schema: str
     key: Sequence[str] = ()
+    partitions: Sequence[str] = ()
     max_change_sets: int = 50
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self._latest_version() >= 0
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version was written."""
+    def read(self, before: int | None = None, within: Column | str = "true") -> DataFrame:
+        """The current rows, or the rows as they were before a version was written.
+
+        Args:
+            within: A filter on the partition columns, such as ``in_partitions_of``. Other partitions stay unread.
+        """
         nothing = constant_rows(self.spark, [], self.schema)
         snapshot = next(self._finished(_SNAPSHOTS, before), -1)
         later = sorted(takewhile(lambda version: version > snapshot, self._finished(_CHANGES, before)))
         if snapshot < 0 and not later:
             return nothing
         rows = self._scan(_SNAPSHOTS, [snapshot]) if snapshot >= 0 else self._scan(_CHANGES, [later.pop(0)])
+        rows = rows.where(within)
         if later:
-            rows = self._apply(rows, self._scan(_CHANGES, later))
+            rows = self._apply(rows, self._scan(_CHANGES, later).where(within))
         return pick(rows.where(f"{DELETED} IS NOT TRUE"), *nothing.columns)
 
     def replace(self, rows: DataFrame) -> None:
@@ -71,9 +78,12 @@ class StoredTable:
         if version < latest:
             raise ValueError(f"{self.folder} is at version {latest}, so version {version} can no longer be written")
         self._write(changes, _CHANGES, version)
-        if self.key and version - next(self._finished(_SNAPSHOTS), -1) >= self.max_change_sets:
+        if self._needs_snapshot(version):
             self._write(self.read(), _SNAPSHOTS, version)
-        return self.spark.read.schema(changes.schema).parquet(self._path(_CHANGES, version))
+        return self.spark.read.schema(changes.schema).parquet(self._path(_CHANGES, version)).select(changes.columns)
+
+    def _needs_snapshot(self, version: int) -> bool:
+        return version - next(self._finished(_SNAPSHOTS), -1) >= self.max_change_sets
 
     def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         """Only the changes are grouped. The base, which is the bulk of the table, is merely filtered by them."""
@@ -104,5 +114,13 @@ class StoredTable:
         return reader.option("basePath", files.join(self.folder, kind)).parquet(*paths)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        gathered = rows.hint("rebalance", *self.partitions) if self.partitions else rows
+        writer = gathered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*self.partitions)
         writer.parquet(self._path(kind, version), mode="overwrite")
+
+
+def in_partitions_of(rows: DataFrame, partitions: Sequence[str]) -> Column:
+    """A filter for the partitions in which some stored rows lie."""
+    partition = F.concat_ws("/", *partitions)
+    return partition.isin([name for (name,) in rows.select(partition).distinct().collect()])

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators.rows import aggregate, pick
 from rollbook.sources import files
-from rollbook.sources.stored import StoredTable
+from rollbook.sources.stored import StoredTable, in_partitions_of
 
-# Every event ever seen is remembered, so the state belongs on disk and is checkpointed incrementally.
+# Copies must be recognized for ever, so the state belongs on disk and is checkpointed incrementally.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,18 +56,30 @@ def start_stream(
         return writer.option("checkpointLocation", files.join(folder, "checkpoint")).start()
 
 
+def with_previous(table: StoredTable, rows: DataFrame, batch: int) -> DataFrame:
+    """Add what the table held for each row's key before the batch, as the struct ``previous``; null if nothing.
+
+    Only the partitions in which the rows lie are read.
+    """
+    touched_partitions = in_partitions_of(rows, table.partitions) if table.partitions and batch else "true"
+    earlier = table.read(before=batch, within=touched_partitions)
+    values = F.struct(*(name for name in earlier.columns if name not in table.key))
+    touched = earlier.join(rows, list(table.key), "left_semi")
+    return rows.join(pick(touched, *table.key, previous=values), list(table.key), "left")
+
+
 def running_totals(table: StoredTable, increments: DataFrame, batch: int, cumulative: Sequence[str] = ()) -> DataFrame:
-    """For the keys of ``increments``, its other columns added to what the table held before the batch.
+    """For the keys of ``increments``, its other columns added to the ``previous`` ones, which come along.
 
     Args:
         cumulative: Columns that count from the very start already. Their greater value is kept.
     """
-    if batch == 0:
-        return increments
-    measures = [(name, kind) for name, kind in increments.dtypes if name not in table.key]
-    totals = {name: (F.max(name) if name in cumulative else F.sum(name)).cast(kind) for name, kind in measures}
-    earlier = table.read(before=batch).join(increments, list(table.key), "left_semi")
-    return aggregate(increments.unionByName(pick(earlier, *increments.columns)), table.key, **totals)
+    totals = {}
+    for name, kind in increments.dtypes:
+        if name not in table.key:
+            now, before = F.zeroifnull(name), F.zeroifnull(f"previous.{name}")
+            totals[name] = (F.greatest(now, before) if name in cumulative else now + before).cast(kind)
+    return with_previous(table, increments, batch).withColumns(totals)
 
 
 @contextmanager

@@ -1,18 +1,24 @@
 """Attendance per enrollment and per course and week, kept current as roll calls arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.functions.days import date_of, days_beyond, has_day, term_days
 from rollbook.functions.rounding import rounded_percentage
+from rollbook.functions.terms import semester_of
+from rollbook.jobs.stages import run_together
 from rollbook.operators.rows import aggregate, pick
-from rollbook.plans.enrollments import ENROLLMENT_KEY
-from rollbook.plans.events import ROLL_CALLS, as_clean_attendance
+from rollbook.plans.enrollments import ENROLLMENT_KEY, KEY_SCHEMA, TERM_KEY
+from rollbook.plans.events import ROLL_CALLS
+from rollbook.plans.summaries import ATTENDANCE_MEASURES, day_sets, roll_call_days
 from rollbook.rules import DEFAULT_THRESHOLDS, Thresholds
 from rollbook.sources import files
 from rollbook.sources.scratch import materialize, temporary_folder
 from rollbook.sources.stored import StoredTable
-from rollbook.streaming.arrivals import new_rows, running_totals, start_stream
+from rollbook.streaming.arrivals import running_totals, sightings, start_stream, with_previous
 from rollbook.streaming.totals import measures, on_new_totals
 
 
@@ -40,26 +46,49 @@ def start_summary(
 ) -> StreamingQuery:
     """Keep the attendance of every enrollment current, and flag it where it is low."""
     table = summary_table(raw_attendance.sparkSession, folder)
-    enrolled = materialize(pick(enrollments, *ENROLLMENT_KEY, "semester"))
 
     def update(totals: DataFrame, batch: int) -> None:
-        rows = measures(totals).drop("average_score").join(enrolled, ENROLLMENT_KEY)
-        table.merge(rows.withColumn("low_attendance", F.col("attendance_percentage") < thresholds.attendance), batch)
+        low = F.col("attendance_percentage") < thresholds.attendance
+        rows = pick(measures(totals), *ENROLLMENT_KEY, *ATTENDANCE_MEASURES, semester=semester_of("term_name"))
+        table.merge(rows.withColumn("low_attendance", low), batch)
 
-    return on_new_totals(raw_attendance, None, update, folder, interval)
+    return on_new_totals(raw_attendance, None, enrollments, update, folder, interval)
 
 
 def start_weekly(raw_attendance: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the attendance of every course current, by calendar week from Monday to Sunday."""
+    """Keep the attendance of every course current, by calendar week from Monday to Sunday.
+
+    As in ``totals``, the tidily written roll calls of an enrollment share one row of state, which holds bitmaps of
+    days. The days that they have gained since they were last counted are added to their weeks.
+    """
     spark = raw_attendance.sparkSession
     table = weekly_table(spark, folder)
+    schema = f"{KEY_SCHEMA}, present array<bigint>, absent array<bigint>"
+    counted = StoredTable(spark, files.join(folder, "counted_days"), schema, ENROLLMENT_KEY, TERM_KEY)
     percentage = rounded_percentage("present_count", "class_count")
 
-    def update(roll_calls: DataFrame, batch: int) -> None:
-        dated = as_clean_attendance(roll_calls).withColumn("week_start", F.trunc("event_date", "week"))
-        counts = aggregate(dated, table.key, class_count=F.count("*"), present_count=F.sum("attended_flag"))
-        with temporary_folder(spark) as scratch:
-            totals = running_totals(table, materialize(counts, scratch, spark), batch)
+    def update(touched: DataFrame, batch: int) -> None:
+        def add_to_weeks() -> None:
+            gained = with_previous(counted, tidy, batch).withColumns(
+                {status: days_beyond(status, f"previous.{status}") for status in ("present", "absent")}
+            )
+            new_days = gained.drop("previous").unionByName(reported.where("spelling IS NOT NULL").drop("spelling"))
+            totals = running_totals(table, _weekly_counts(new_days), batch).drop("previous")
             table.merge(totals.withColumn("attendance_percentage", percentage), batch)
 
-    return start_stream(new_rows(ROLL_CALLS.identify(raw_attendance)), update, folder, interval)
+        with temporary_folder(spark) as scratch:
+            reported = materialize(touched.drop("is_new"), scratch, spark)
+            tidy = reported.where("spelling IS NULL").drop("spelling")
+            run_together(spark, {"days": partial(counted.merge, tidy, batch), "weeks": add_to_weeks})
+
+    days = roll_call_days(ROLL_CALLS.valid_rows(raw_attendance))
+    groups = sightings(days, [*ENROLLMENT_KEY, "spelling"], **day_sets())
+    return start_stream(groups.where("is_new OR spelling IS NULL"), update, folder, interval)
+
+
+def _weekly_counts(day_bitmaps: DataFrame) -> DataFrame:
+    present, absent = (has_day(status, "day").cast("int") for status in ("present", "absent"))
+    held = day_bitmaps.withColumn("day", term_days("year", "term_name")).where(present + absent > 0)
+    dated = held.withColumn("week_start", F.trunc(date_of("year", "day"), "week"))
+    counts = {"class_count": F.sum(present + absent), "present_count": F.sum(present)}
+    return aggregate(dated, ["course_id", "week_start"], **counts)

@@ -19,10 +19,10 @@ def clean_grades_table(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def start_clean_grades(raw_grades: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append every valid mark of a stream of raw grades to the cleaned table, once."""
+    """Append every valid mark of a stream of raw grades to the cleaned table, once. Only those are remembered."""
     table = clean_grades_table(raw_grades.sparkSession, folder)
 
     def append(marks: DataFrame, batch: int) -> None:
         table.merge(as_clean_grades(marks), batch)
 
-    return start_stream(new_rows(MARKS.identify(raw_grades)), append, folder, interval)
+    return start_stream(new_rows(MARKS.valid_rows(raw_grades).select(MARKS.identity)), append, folder, interval)

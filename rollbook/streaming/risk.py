@@ -1,22 +1,24 @@
 """The at-risk list, kept current from the streams of marks and roll calls.
 
-Each batch adds its events to running totals per enrollment. Only the students it touches are judged
-anew, and each of them is then put on the list, updated, or taken off it.
+Each batch adds its events to running totals per enrollment. What the touched enrollments contributed before is
+taken out of their students' sums, and what they contribute now is put in. Those students are then put on the
+list, updated, or taken off it. Their other enrollments are not read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.operators.joins import join_dimension
-from rollbook.operators.rows import empty_as_null, pick
+from rollbook.operators.joins import join_peers
+from rollbook.operators.rows import aggregate, empty_as_null, pick
 from rollbook.plans import standing
 from rollbook.plans.enrollments import ENROLLMENT_KEY
 from rollbook.rules import DEFAULT_THRESHOLDS, Thresholds
 from rollbook.sources import files
 from rollbook.sources.scratch import materialize
 from rollbook.sources.stored import DELETED, StoredTable
-from rollbook.streaming.totals import measures, on_new_totals, totals_table
+from rollbook.streaming.arrivals import running_totals
+from rollbook.streaming.totals import measures, on_new_totals
 
 
 def at_risk_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -39,19 +41,32 @@ def start_at_risk(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the at-risk list current from two raw streams, against fixed cleaned enrollments and students."""
+    """Keep the at-risk list current from two raw streams, against fixed cleaned enrollments and students.
+
+    The stored sums rest on the thresholds, so other thresholds need a new folder.
+    """
     spark = raw_grades.sparkSession
-    totals, listed = totals_table(spark, folder), at_risk_table(spark, folder)
-    people = pick(students, "student_id", "first_name", "last_name", "gender", "major")
-    roster = materialize(join_dimension(pick(enrollments, *ENROLLMENT_KEY), people, ["student_id"]))
-
-    def update(changed: DataFrame, batch: int) -> None:
-        touched = changed.select("student_id").distinct()
-        own_enrollments, own_totals = (
-            join_dimension(rows, touched, ["student_id"], "left_semi") for rows in (roster, totals.read())
-        )
-        results = empty_as_null(own_enrollments.join(measures(own_totals), ENROLLMENT_KEY, "left"))
-        judged = standing.with_risks(standing.student_summary(results, thresholds), thresholds)
-        listed.merge(judged.withColumn(DELETED, F.col("risk_reasons") == ""), batch)
-
-    return on_new_totals(raw_attendance, raw_grades, update, folder, interval)
+    listed = at_risk_table(spark, folder)
+    changes = standing.result_sums(thresholds, weight=F.col("sign"))
+    schema = ", ".join(f"{name} bigint" for name in ("student_id", *changes))
+    sums = StoredTable(spark, files.join(folder, "student_sums"), schema, ["student_id"])
+    enrolled = materialize(enrollments.select(ENROLLMENT_KEY))
+    profiles = materialize(_profiles(enrolled, students))
+
+    def update(totals: DataFrame, batch: int) -> None:
+        before = totals.selectExpr("student_id", "previous.*", "-1 AS sign")
+        signed = totals.withColumn("sign", F.lit(1)).select(before.columns).union(before)
+        summed = sums.merge(running_totals(sums, aggregate(measures(signed), sums.key, **changes), batch), batch)
+        earlier = standing.risks_from_sums(summed.select(F.struct("*").alias("now"), "previous.*"), thresholds)
+        judged = standing.risks_from_sums(earlier.selectExpr("now.*", "risk_reasons != '' AS was_listed"), thresholds)
+        concerned = judged.where("was_listed OR risk_reasons != ''").join(profiles, "student_id")
+        listed.merge(concerned.withColumn(DELETED, F.col("risk_reasons") == "").drop("previous"), batch)
+
+    return on_new_totals(raw_attendance, raw_grades, enrolled, update, folder, interval)
+
+
+def _profiles(enrollments: DataFrame, students: DataFrame) -> DataFrame:
+    """What the list says of each enrolled student whatever their results."""
+    counts = aggregate(empty_as_null(enrollments), ["student_id"], course_count=F.count_distinct("course_id"))
+    people = pick(empty_as_null(students), "student_id", "gender", "major", full_name=standing.full_name())
+    return join_peers(people, counts, ["student_id"])

@@ -13,35 +13,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.rounding import exact_total, rounded_percentage, rounded_quotient
 from rollbook.operators.rows import aggregate, pick
-from rollbook.plans.enrollments import ENROLLMENT_KEY
+from rollbook.plans.enrollments import ENROLLMENT_KEY, KEY_SCHEMA, TERM_KEY
 from rollbook.plans.events import MARKS, ROLL_CALLS
 from rollbook.plans.summaries import day_counts, roll_call_days
 from rollbook.sources import files
-from rollbook.sources.scratch import materialize, temporary_folder
-from rollbook.sources.stored import StoredTable
+from rollbook.sources.scratch import materialize, new_folder, temporary_folder
+from rollbook.sources.stored import StoredTable, in_partitions_of
 from rollbook.streaming.arrivals import running_totals, sightings, start_stream
 
 _SCHEMA = (
-    "student_id bigint, course_id string, year int, term_name string, score_total decimal(31,15), marks bigint, "
+    f"{KEY_SCHEMA}, score_total decimal(31,15), marks bigint, "
     "tidy_present bigint, tidy_absent bigint, other_present bigint, other_absent bigint"
 )
 
 
 def totals_table(spark: SparkSession, folder: str) -> StoredTable:
     """The table that ``on_new_totals`` keeps in a folder."""
-    return StoredTable(spark, files.join(folder, "enrollment_totals"), _SCHEMA, ENROLLMENT_KEY)
+    return StoredTable(spark, files.join(folder, "enrollment_totals"), _SCHEMA, ENROLLMENT_KEY, TERM_KEY)
 
 
 def on_new_totals(
     raw_attendance: DataFrame,
     raw_grades: DataFrame | None,
+    enrollments: DataFrame,
     handle: Callable[[DataFrame, int], object],
     folder: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start a stream that keeps the totals current, and hands those that a batch touched to ``handle``."""
+    """Start a stream that keeps the totals current, and hands those of the touched enrollments to ``handle``.
+
+    They come with their ``previous`` values. Totals and enrollments are stored by term, and a batch reads only the
+    terms in which its events fall.
+    """
     spark = raw_attendance.sparkSession
     table = totals_table(spark, folder)
+    enrolled = StoredTable(spark, new_folder(spark), KEY_SCHEMA, partitions=TERM_KEY)
+    enrolled.replace(enrollments.select(ENROLLMENT_KEY))
     events = roll_call_days(ROLL_CALLS.valid_rows(raw_attendance)).withColumn("mark", F.expr("double(NULL)"))
     if raw_grades is not None:
         marks = pick(MARKS.valid_rows(raw_grades), *ENROLLMENT_KEY, spelling=MARKS.spelling(), mark=F.col("value"))
@@ -52,18 +59,19 @@ def on_new_totals(
         with temporary_folder(spark) as scratch:
             reported = materialize(_add_up(touched), scratch, spark)
             totals = running_totals(table, reported, batch, cumulative=["tidy_present", "tidy_absent"])
-            handle(table.merge(totals, batch), batch)
+            candidates = enrolled.read(within=in_partitions_of(reported, TERM_KEY))
+            handle(table.merge(totals, batch).join(candidates, ENROLLMENT_KEY), batch)
 
     return start_stream(groups.where("is_new OR spelling IS NULL"), update, folder, interval)
 
 
 def measures(totals: DataFrame) -> DataFrame:
-    """The score and the attendance that totals amount to; each is null without events of its kind."""
+    """Add the score and the attendance that totals amount to; each is null without events of its kind."""
     present = "tidy_present + other_present"
     classes = f"{present} + tidy_absent + other_absent"
     return pick(
         totals,
-        *ENROLLMENT_KEY,
+        *totals.columns,
         average_score=rounded_quotient("score_total * 100", "marks"),
         attendance_percentage=rounded_percentage(present, classes),
         class_count=F.expr(classes),

@@ -10,6 +10,8 @@ from rollbook.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+SAMPLES_VARIABLE = "TEST_DATA_DIR"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -31,15 +33,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample datasets."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    if SAMPLES_VARIABLE not in os.environ:
+        pytest.fail(f"Set {SAMPLES_VARIABLE} to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ[SAMPLES_VARIABLE])
 
 
 @pytest.fixture(scope="session")
-def messy_dir(samples, tmp_path_factory) -> str:
-    """The smallest sample dataset, together with every kind of awkward row."""
+def messy_dir(tmp_path_factory) -> str:
+    """Every kind of awkward row, together with the smallest sample dataset if there are samples."""
     tables = awkward_tables()
-    for name, rows in tables.items():
-        rows += [tuple(row.values()) for row in pq.read_table(samples / "sf0.001" / f"{name}.parquet").to_pylist()]
+    if SAMPLES_VARIABLE in os.environ:
+        for name, rows in tables.items():
+            sample = pq.read_table(Path(os.environ[SAMPLES_VARIABLE], "sf0.001", f"{name}.parquet"))
+            rows += [tuple(row.values()) for row in sample.to_pylist()]
     return write_tables(tmp_path_factory.mktemp("messy"), **tables)
 
 

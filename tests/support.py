@@ -83,6 +83,15 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def spoil_other_terms(folder: Path, year: int, term_name: str) -> int:
+    """Make the stored files of all other terms unreadable, so that reading one fails. Returns their number."""
+    stored = set(folder.rglob("year=*/term_name=*/*.parquet"))
+    others = stored - set(folder.rglob(f"year={year}/term_name={term_name}/*.parquet"))
+    for path in others:
+        path.write_bytes(b"made-up damage")
+    return len(others)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for a ``with`` block."""

@@ -1,26 +1,29 @@
 """What the jobs write, how they fail, and how they recover."""
 
+import json
 import shutil
 from pathlib import Path
 
 import pytest
 
-from rollbook import RawTables, Thresholds
+from rollbook import RawTables, Thresholds, figures_of
 from rollbook.jobs import (
     cleaning,
     end_to_end,
     enrollment_updates,
+    ingestion,
     late_grades,
     publishing,
     quarantine,
     reporting,
     review,
+    transcripts,
 )
 from rollbook.jobs.stages import UnfinishedInputError
 from rollbook.sources import csv_folders
-from rollbook.sources.schemas import CORE_TABLES, raw_schema
+from rollbook.sources.schemas import CORE_TABLES, CSV_HEADERS, raw_schema
 from rollbook.sources.stored import StoredTable
-from tests.support import assert_rows, csv_rows, frame, numbered, raw_tables, records, sql_rows
+from tests.support import assert_rows, csv_rows, frame, numbered, raw_tables, records, spoil_other_terms, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -152,7 +155,13 @@ def test_a_changed_input_is_cleaned_again(spark, tmp_path, monkeypatch):
 
 
 def test_a_published_dataset_keeps_its_dirt_and_has_sound_enrollments(spark, messy_dir, raw_dir, tmp_path):
-    publishing.run(spark, raw_dir, tmp_path)
+    years = figures_of(publishing.run(spark, raw_dir, tmp_path))["years"]
+    covered = sql_rows("year_coverage", messy_dir)
+    assert years == {
+        "enrollments": sorted({year for (year,) in sql_rows("append_enrollment_requests", messy_dir, "year")}),
+        **{name: sorted(year for table, year, _ in covered if table == name) for name in ("grades", "attendance")},
+    }
+    assert "grades,2024" in (tmp_path / publishing.YEARS_FILE).read_text().splitlines()
     for table in ("students", "courses", "grades", "attendance"):
         found, wanted = (csv_rows(folder / f"{table}.csv") for folder in (tmp_path, raw_dir))
         assert sorted(found) == sorted(wanted)
@@ -165,6 +174,46 @@ def test_publishing_refuses_to_overwrite_its_base_data(spark, raw_dir):
         publishing.run(spark, raw_dir, f"file:{raw_dir}/")
 
 
+def test_a_refused_overwrite_leaves_the_folder_exactly_as_it_was(spark, raw_dir, tmp_path):
+    (tmp_path / "grades.csv").write_text("someone's own file")
+    with pytest.raises(FileExistsError, match="grades.csv"):
+        publishing.run(spark, raw_dir, tmp_path)
+    assert [(path.name, path.read_text()) for path in tmp_path.iterdir()] == [("grades.csv", "someone's own file")]
+
+
+def test_ingestion_sets_broken_lines_aside_and_its_output_can_be_cleaned(spark, tmp_path):
+    for table in CORE_TABLES:
+        (tmp_path / f"{table}.csv").write_text(",".join(CSV_HEADERS[table]))
+    header = "\ufeffdate,Note,SCORE,AssignmentType,CourseID,StudentID"
+    lines = [header, '2024-01-05,x,50,"Quiz, ""é""",C1,1\r', '2024-01-06,x,50,"Quiz,C1,1']
+    lines += ["  ", header[1:], ",", "d,,,,,,e"]
+    (tmp_path / "grades.csv").write_bytes("\n".join(lines).encode())
+    for _ in range(2):
+        profile = ingestion.run(spark, tmp_path, tmp_path / "raw")
+    figures = {"gradeid": (0, 0), "studentid": (1, 1), "courseid": (1, 2), "assignmenttype": (1, 9), "score": (1, 2)}
+    expected = [("grades", name, 3, 1, *counts) for name, counts in (figures | {"eventdate": (2, 11)}).items()]
+    assert_rows(profile.where("record_count + broken_count > 0"), expected)
+    assert_rows(spark.read.parquet(ingestion.quarantine_path(tmp_path / "raw", "grades")), [("grades.csv", lines[2])])
+    counts = cleaning.run(spark, tmp_path / "raw", tmp_path / "cleaned")
+    assert_rows(counts.where("row_count > 0"), [("raw", "grades", 3), ("cleaned", "grades", 1)])
+
+    (tmp_path / "courses.csv").write_text("CourseID,CourseName,Department,Instructor")
+    with pytest.raises(ValueError, match="courses.csv lacks the columns Credits"):
+        ingestion.run(spark, tmp_path, tmp_path / "refused")
+    assert not (tmp_path / "refused").exists()
+
+
+def test_every_student_has_one_transcript_after_a_rerun(spark, messy_dir, finished, tmp_path):
+    for _ in range(2):
+        transcripts.run(spark, finished / "cleaned", tmp_path)
+    documents = [json.loads(line) for path in tmp_path.glob("*/*.json") for line in path.read_bytes().splitlines()]
+    people = ["student_id", "first_name", "last_name", "major"]
+    written = [[document[name] for name in people] for document in documents]
+    assert_rows(written, through_csv(sql_rows("clean_students", messy_dir, *people)))
+    entries = [course for document in documents for term in document["terms"] for course in term["courses"]]
+    assert_rows([entry.values() for entry in entries], sql_rows("student_performance_master", messy_dir, *entries[0]))
+
+
 def test_repeating_an_enrollment_update_changes_nothing(spark, tmp_path):
     raw = raw_tables(
         spark,
@@ -208,11 +257,17 @@ def test_deliveries_add_up_and_no_mark_counts_twice(spark, tmp_path, monkeypatch
         patch.setattr(StoredTable, "merge", lambda table, rows: (crash if table.key else merge)(table, rows))
         deliver(*first)
     assert_rows(deliver(*first), [("Fall", "update", 50.5, 2, 50.0, 1), ("Spring", "insert", 80.0, 1, None, None)])
-    assert deliver(*first) == []
+    stored_files = set(tmp_path.rglob("*"))
+    assert deliver(*first) == [] and set(tmp_path.rglob("*")) == stored_files
     assert deliver(first[1], "9,1,C1,Final,0,2024-12-01") == [("Fall", "update", 33.67, 3, 50.5, 2)]
     stored = late_grades.summary_table(spark, str(tmp_path)).read()
     assert_rows(stored, [(1, "C1", 2024, 2, "Fall", 33.67, 3), (1, "C1", 2024, 1, "Spring", 80.0, 1)])
 
+    # A later delivery needs neither the raw tables nor the other terms.
+    college = None
+    assert spoil_other_terms(tmp_path, 2024, "Spring") >= 3
+    assert deliver("10,1,C1,Final,90,2024-04-30") == [("Spring", "update", 85.0, 2, 80.0, 1)]
+
 
 def test_quarantined_rows_are_unchanged_and_listed_once(spark, tmp_path):
     grades = numbered([("S1", "", " quiz", "105", "tbd"), ("1", "C1", None, "50", "2024-01-01")])

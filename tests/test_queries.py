@@ -4,8 +4,7 @@ import re
 
 import pytest
 
-from rollbook import Records
-from rollbook.plans.losses import events_outside_enrolled_term
+from rollbook import figures_of
 from rollbook.queries import catalog, sql
 from tests.support import assert_rows, settings, sql_result
 
@@ -92,10 +91,24 @@ def test_results_do_not_depend_on_the_session(spark, messy_dir):
             check_against_sql(spark, name, messy_dir)
 
 
-def test_stray_events_are_the_same_without_a_broadcast(spark, messy_dir):
-    college = Records.from_folder(spark, messy_dir)
-    strays = events_outside_enrolled_term(college.raw, college.enrollments, broadcast_limit=0)
-    assert_rows(strays, sql_result("events_outside_enrolled_term", messy_dir).fetchall())
+def test_stray_events_are_the_same_without_a_broadcast(spark, messy_dir, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "Broadcast" not in plan_of(check_against_sql(spark, "events_outside_enrolled_term", messy_dir), capsys)
+
+
+@pytest.mark.parametrize(
+    ("name", "figures"),
+    [
+        ("early_failure_warning", {"enrollments", "failed", "mean_squared_error", "area_under_roc"}),
+        ("gpa_estimates", {"students", "root_mean_squared_error", "standard_deviation"}),
+        ("course_suggestions", {"students", "hit_rate", "popular_hit_rate"}),
+    ],
+)
+def test_predictions_come_with_their_quality_and_keep_it_when_saved(spark, messy_dir, tmp_path, name, figures):
+    result = QUERIES[name](spark, messy_dir)
+    assert set(figures_of(result)) == figures and None not in figures_of(result).values()
+    result.write.parquet(str(tmp_path / "saved"))
+    assert figures_of(spark.read.parquet(str(tmp_path / "saved"))) == figures_of(result)
 
 
 def test_at_risk_list_of_a_larger_sample(spark, samples):

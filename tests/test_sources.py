@@ -1,6 +1,8 @@
 """CSV folders, delivered lines, stored tables and scratch space. All texts are made up for the tests."""
 
+import csv
 import itertools
+import random
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -10,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook import RawTables
-from rollbook.sources import csv_folders, deliveries, scratch
-from rollbook.sources.schemas import raw_schema
+from rollbook.sources import csv_folders, deliveries, files, scratch
+from rollbook.sources.schemas import CSV_HEADERS, raw_schema
 from rollbook.sources.stored import StoredTable
-from tests.support import assert_rows, csv_rows, frame, numbered
+from tests.support import assert_rows, frame, numbered, settings
 
 
 def test_texts_and_types_survive_a_csv_folder(spark, tmp_path):
@@ -42,11 +44,71 @@ def test_unfit_text_is_loaded_as_null(spark, tmp_path):
     assert_rows(csv_folders.read_typed(spark, tmp_path), [(None,) * 4])
 
 
-@pytest.mark.parametrize(("rows_per_file", "file_count"), [(1000, 1), (100, 3)])
-def test_a_sorted_report_is_one_file_unless_it_is_too_long(spark, tmp_path, rows_per_file, file_count):
-    assert csv_folders.write_sorted(spark.range(300), [F.desc("id")], tmp_path, 300, rows_per_file) == 300
-    assert len(list(tmp_path.glob("*.csv"))) == file_count
-    assert csv_rows(tmp_path) == [[str(number)] for number in reversed(range(300))]
+@pytest.mark.parametrize("size", [0, 3000])
+def test_a_report_is_sorted_in_several_tasks_and_is_one_file(spark, tmp_path, monkeypatch, size):
+    join_parts, ranges = files.join_parts, []
+
+    def counting(spark, header, folder, path):
+        ranges.extend(files.part_names(spark, folder))
+        join_parts(spark, header, folder, path)
+
+    monkeypatch.setattr(files, "join_parts", counting)
+    csv_folders.write_folder(spark.range(9), tmp_path)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 12}):
+        assert csv_folders.write_sorted(spark.range(size).repartition(5), [F.desc("id")], tmp_path) == size
+    (report,) = tmp_path.glob("*.csv")
+    assert report.read_text().split() == ["id", *map(str, reversed(range(size)))]
+    assert len(ranges) == 12 or not size
+
+
+def test_every_visible_file_of_a_folder_is_loaded(spark, tmp_path):
+    for year, name in enumerate(["a.csv", "B.CSV", "part-00002", "_notes", ".backup"]):
+        (tmp_path / name).write_text(f"year\n{year}\n")
+    assert_rows(csv_folders.read_typed(spark, tmp_path), [(0,), (1,), (2,)])
+
+
+def damaged_marks(folder: Path, kinds: list[str]) -> list[tuple]:
+    """Write 1,000 marks with mixed line ends and an unclosed quote in the eleventh, and return the sound ones."""
+    chance = random.Random(5)
+    rows = [(number, "1", "C1", chance.choice(kinds), "50", "2024-01-05") for number in range(1000)]
+    with (folder / "grades.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        file.write(",".join(CSV_HEADERS["grades"]) + "\n")
+        for row in rows:
+            if row[0] == 10:
+                file.write('10,1,C1,"Quiz,50,2024-01-05\n\n')
+            else:
+                csv.writer(file, lineterminator="\n" if row[0] < 500 else "\r\n").writerow(row)
+    return rows[:10] + rows[11:]
+
+
+PLAIN_KINDS = ["Quiz", 'Quiz, "oral"']
+BROKEN_UP_KINDS = [*PLAIN_KINDS, "two\nlines", "a\r\n\nb,c\r", "\n", '"\n"', ",\n,"]
+
+
+@pytest.mark.parametrize("kinds", [["Quiz"], PLAIN_KINDS, BROKEN_UP_KINDS])
+def test_one_file_is_read_by_several_tasks_and_damage_costs_one_line(spark, tmp_path, kinds):
+    sound = damaged_marks(tmp_path, kinds)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        marks = RawTables.from_folder(spark, tmp_path)["grades"]
+        assert marks.select(F.spark_partition_id()).distinct().count() > 4 and marks.count() == 1000
+        assert_rows(marks.dropna(), sound)
+
+
+@pytest.mark.parametrize(("multiline", "kinds"), [(True, BROKEN_UP_KINDS), (False, PLAIN_KINDS)])
+def test_a_csv_stream_loses_no_sound_row(spark, tmp_path, multiline, kinds):
+    sound, arrived = damaged_marks(tmp_path, kinds), []
+    marks = RawTables.follow_folder(spark, tmp_path, multiline=multiline)["grades"].dropna()
+    writer = marks.writeStream.foreachBatch(lambda rows, _: arrived.extend(rows.collect()))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert_rows(arrived, sound)
+
+
+@pytest.mark.parametrize("open_folder", [RawTables.from_folder, RawTables.follow_folder])
+def test_a_missing_parquet_column_is_named(spark, tmp_path, open_folder):
+    columns = "StudentID string, courseid string, assignmenttype string, score string, Date string"
+    frame(spark, [("1", "C1")], columns).write.partitionBy("courseid").parquet(str(tmp_path / "grades.parquet"))
+    with pytest.raises(ValueError, match="grades.parquet lacks the columns eventdate$"):
+        open_folder(spark, tmp_path)["grades"]
 
 
 @pytest.mark.parametrize("multiline", [True, False])
@@ -125,6 +187,23 @@ def test_only_the_latest_version_can_be_replayed(table):
         table.merge(changes(table, (0, "x")), 0)
 
 
+def test_a_table_without_a_key_is_compacted_too(table, monkeypatch):
+    table, exists, checked = replace(table, key=(), max_change_sets=3), files.exists, set()
+    for version in range(7):
+        table.merge(changes(table, (version, "x")))
+    monkeypatch.setattr(files, "exists", lambda spark, path: checked.add(Path(path).parent.name) or exists(spark, path))
+    assert_rows(table.read(), [(version, "x") for version in range(7)])
+    assert checked == {"version=5", "version=6"}
+
+
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    passes = scratch.LatestPass()
+    first, _ = passes.store(spark.range(3), rows=F.count("*"))
+    stored_file = first.inputFiles()[0]
+    second, _ = passes.store(first.where("id > 0"), rows=F.count("*"))
+    assert second.count() == 2 and not files.exists(spark, stored_file)
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_is_given_back(spark):
     with scratch.temporary_folder(spark) as folder:
         assert Path(folder).parent == Path(spark.conf.get("spark.checkpoint.dir"))

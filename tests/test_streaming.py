@@ -2,15 +2,19 @@
 
 import os
 import random
+from dataclasses import replace
+from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollbook import RawTables, Records
 from rollbook.sources.stored import StoredTable
-from rollbook.streaming import attendance, marks, risk
+from rollbook.streaming import attendance, marks, risk, totals
+from rollbook.streaming.arrivals import start_stream
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, numbered, sql_rows, write_tables
+from tests.support import assert_rows, numbered, spoil_other_terms, sql_rows, write_tables
 
 
 def start_at_risk(streams, fixed, folder):
@@ -40,33 +44,89 @@ def catch_up(spark, start, data_dir, folder):
     start(streams, fixed, folder).awaitTermination()
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_and_a_crash_do_not_change_the_table(spark, tmp_path, monkeypatch, name):
+@pytest.mark.parametrize(
+    ("name", "merges_before_crash"),
+    [
+        ("stream_clean_grades", [1]),
+        ("stream_attendance_summary", [1, 2]),
+        ("stream_weekly_attendance", [1, 2]),
+        ("stream_at_risk_students", [1, 2, 3]),
+    ],
+)
+def test_shuffled_batches_and_crashes_do_not_change_the_table(spark, tmp_path, monkeypatch, name, merges_before_crash):
     start, table = STREAMS[name]
     data_dir, folder = tmp_path / "raw", str(tmp_path / "stream")
     tables = awkward_tables()
     events = {kind: tables.pop(kind) for kind in ("grades", "attendance")}
     for rows in events.values():
         random.Random(9).shuffle(rows)
-    merge = StoredTable.merge
+    merge, merged = StoredTable.merge, []
 
     def crash_after_writing(*arguments):
-        merge(*arguments)
-        raise OSError("made-up crash before the batch is committed")
-
+        merged.append(merge(*arguments))
+        if len(merged) >= allowed:
+            raise OSError("made-up crash before the batch is committed")
+        return merged[-1]
+
+    # The batch that crashes is also the one after which the tables are compacted.
+    is_due = StoredTable._needs_snapshot
+    monkeypatch.setattr(StoredTable, "_needs_snapshot", lambda own, at: is_due(replace(own, max_change_sets=2), at))
     write_tables(data_dir, **tables, **{kind: rows[::2] for kind, rows in events.items()})
     catch_up(spark, start, data_dir, folder)
     write_tables(data_dir, **{kind: rows[1::2] for kind, rows in events.items()})
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(StoredTable, "merge", crash_after_writing)
-        catch_up(spark, start, data_dir, folder)
+    for allowed in merges_before_crash:
+        merged.clear()
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+            patch.setattr(StoredTable, "merge", crash_after_writing)
+            catch_up(spark, start, data_dir, folder)
     # After the replay comes one more batch, which holds nothing but copies.
     write_tables(data_dir, **{kind: rows[:300] for kind, rows in events.items()})
     catch_up(spark, start, data_dir, folder)
 
+    assert Path(table(spark, folder).folder, "snapshots", "version=1").exists()
     assert_rows(table(spark, folder).read(), sql_rows(name, data_dir))
 
 
+@pytest.mark.parametrize(("name", "state_rows"), [("stream_clean_grades", 1), ("stream_weekly_attendance", 2)])
+def test_state_holds_no_invalid_row_and_one_row_for_an_enrollments_roll_calls(spark, tmp_path, name, state_rows):
+    days = [f"2024-09-{day:02}" for day in range(1, 31)]
+    data_dir = write_tables(
+        tmp_path / "raw",
+        grades=numbered([("1", "C1", "Quiz", "50", days[0]), *(("1", "C1", "Quiz", "101", day) for day in days)]),
+        attendance=numbered(product(["1", "2"], ["C1"], [*days, "tbd"], ["Present", "Absent", "Late"])),
+    )
+    stream = STREAMS[name][0](RawTables.follow_folder(spark, data_dir), None, str(tmp_path / "stream"))
+    stream.awaitTermination()
+    assert stream.recentProgress[0].stateOperators[0].numRowsUpdated == state_rows
+
+
+@pytest.mark.parametrize("name", ["stream_attendance_summary", "stream_weekly_attendance", "stream_at_risk_students"])
+def test_a_small_batch_reads_only_the_terms_that_it_touches(spark, tmp_path, monkeypatch, name):
+    start, table = STREAMS[name]
+    terms = [("Spring", "2023", "2023-02-01"), ("Fall", "2023", "2023-09-01"), ("Fall", "2024", "2024-09-02")]
+    data_dir = write_tables(
+        tmp_path / "raw",
+        students=[("1",)],
+        courses=[("C1",)],
+        enrollments=[(str(number), "1", "C1", term, year) for number, (term, year, _) in enumerate(terms)],
+        attendance=numbered(("1", "C1", day, "Absent") for _, _, day in terms),
+    )
+    folder = tmp_path / "stream"
+    monkeypatch.setattr(totals, "new_folder", lambda _: str(folder / "enrolled"))
+    catch_up(spark, start, data_dir, str(folder))
+    write_tables(tmp_path / "raw", attendance=[(9, "1", "C1", "2024-09-03", "Present")])
+
+    def start_with_other_terms_spoiled(*arguments):
+        inputs = ("enrolled", "enrollment_totals", "counted_days")
+        assert sum(spoil_other_terms(folder / stored, 2024, "Fall") for stored in inputs) >= 2
+        return start_stream(*arguments)
+
+    for module in (totals, attendance):
+        monkeypatch.setattr(module, "start_stream", start_with_other_terms_spoiled)
+    catch_up(spark, start, data_dir, str(folder))
+    assert_rows(table(spark, str(folder)).read(), sql_rows(name, data_dir))
+
+
 def test_a_running_stream_takes_in_a_file_however_old_it_is(spark, tmp_path):
     data_dir = write_tables(tmp_path / "raw", grades=[(1, "1", "C1", "Quiz", "50", "2024-12-01")])
     write_tables(tmp_path / "archive", grades=[(2, "1", "C1", "Quiz", "60", "2001-01-01")])
@@ -101,4 +161,7 @@ def test_a_student_who_recovers_leaves_the_at_risk_list(spark, tmp_path):
     )
     assert_rows(first, [(1, "Low average score"), (2, "Low attendance")])
     assert_rows(listed_after(grades=[(2, "1", "C1", "Quiz", "70", "2024-07-01")]), [(2, "Low attendance")])
+    # A student who is not on the list needs no row to be taken off it.
+    assert_rows(listed_after(grades=[(3, "1", "C1", "Quiz", "90", "2024-07-02")]), [(2, "Low attendance")])
+    assert spark.read.parquet(f"{folder}/at_risk_students/changes/version=2").count() == 0
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
