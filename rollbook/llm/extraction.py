@@ -24,6 +24,13 @@ from rollbook.llm.tree_model import Forest, TreeModel
 _NAMING = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"\shidden(\s|=|$)|display\s*:\s*none|aria-hidden=.?true", re.IGNORECASE)
+# Words by which sites name the parts around an article. Such elements count as one kind, whatever their tag.
+_FURNITURE = frozenset(
+    """ad advert advertisement aside banner breadcrumb comment complementary consent contentinfo cookie copyright
+    disclaimer discussion footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    recommended related reply response share sidebar signup social sponsor sponsored subscribe widget""".split()
+)
+_LIKE_FURNITURE = "furniture"
 _LANDMARKS = {"article": 1, "main": 2, "h1": 4}
 _ELEMENT, _PARAGRAPH, _RUN = range(3)
 _LEAST_FEATURE_COUNT = 2
@@ -123,26 +130,28 @@ def _describe(nodes: list[dom.Node]) -> Iterator[list[str]]:
         if node.text and node.chars == parent.chars and node.parent:
             yield ["only run"]
             continue
-        names = [node.tag, f"{parent.tag}>{node.tag}", f"{node.tag} length {length}", f"{node.tag} links {links}"]
+        named = _attribute_features(node.attributes) if node.attributes else [f"bare {node.tag}"]
+        if holds[index] & _LANDMARKS["h1"]:
+            # Around a headline, a name such as 'has-sidebar' describes the page and not the element.
+            named = [f"{name} around h1" for name in named]
+        kind = _LIKE_FURNITURE if _LIKE_FURNITURE in named else node.tag
+        names = [*named, kind, f"{parent.tag}>{kind}", f"{kind} length {length}", f"{kind} links {links}"]
         names += [f"links {links}", f"share {8 * (node.chars - node.link_chars) // page_prose}"]
         for landmark, bit in _LANDMARKS.items():
             if within[node.parent] & bit:
-                names.append(f"{node.tag} within {landmark}")
+                names.append(f"{kind} within {landmark}")
             elif holds[index] & bit:
                 names.append(f"holds {landmark}")
             elif holds[node.parent] & bit:
-                names += [f"beside {landmark}", f"{node.tag} beside {landmark}"]
+                names += [f"beside {landmark}", f"{kind} beside {landmark}"]
         if index < headline and not holds[index] & _LANDMARKS["h1"]:
             names.append("before the headline")
         if densest in (index, node.parent):
-            names.append("densest" if index == densest else f"{node.tag} in densest")
-        if node.attributes:
-            names += _attribute_features(node.attributes)
-        else:
-            names.append(f"bare {node.tag}")
+            names.append("densest" if index == densest else f"{kind} in densest")
         yield names
 
 
 def _attribute_features(attributes: str) -> list[str]:
     words = {word.lower().removesuffix("s") for word in _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))}
-    return [f"named {word}" for word in sorted(words)] + (["hidden"] if _HIDDEN.search(attributes) else [])
+    hints = {_LIKE_FURNITURE: words & _FURNITURE, "hidden": _HIDDEN.search(attributes)}
+    return [*(f"named {word}" for word in sorted(words)), *(hint for hint, given in hints.items() if given)]

@@ -98,7 +98,8 @@ class Lattice:
         recent_best, recent_second = np.zeros((1, len(starts))), np.full((1, len(starts)), -np.inf)
         for position, count in enumerate(still_going.tolist()):
             at, each = starts[:count] + position, np.arange(count)
-            recent_best, recent_second = (recent[: len(self._pieces), :count] for recent in (recent_best, recent_second))
+            within_reach = np.s_[: len(self._pieces), :count]
+            recent_best, recent_second = recent_best[within_reach], recent_second[within_reach]
             gains = self._scores[self._pieces[: len(recent_best), at]]
             totals = recent_best + gains
             winner = totals.argmax(axis=0)

@@ -85,7 +85,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality of every document, learned from the labels of four fifths of them. The rest are marked as held out."""
+    """The quality of every document, learned from the labels of four fifths of them. The rest are held out."""
     documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     unseen = held_out(F.col("doc_id"), 5, 0)
     model = CompressionClassifier.fit(documents, labels.where(~unseen))

@@ -32,7 +32,7 @@ class Forest:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """The ``weights`` of the features, and the log-potentials of the ``edges`` by kind, parent state and child state."""
+    """The features' ``weights``, and the log-potentials of the ``edges`` by kind, parent state and child state."""
 
     weights: np.ndarray
     edges: np.ndarray

@@ -75,7 +75,8 @@ def test_odd_and_long_conversations_are_read_back_unchanged(spark):
 def test_missing_and_unknown_parts_are_text(spark):
     rows = [(1, 0, "user", None), (1, 1, "assistant", [None, {"type": "poll", "text": "yes"}])]
     formatted = chat.format_conversations(messages(spark, rows)).first()
-    assert (formatted.text, formatted.attachments) == ("<|turn|>user<|say|><|end|><|turn|>assistant<|say|>\nyes<|end|>", [])
+    assert formatted.text == "<|turn|>user<|say|><|end|><|turn|>assistant<|say|>\nyes<|end|>"
+    assert formatted.attachments == []
 
 
 def test_no_messages_give_no_conversations(spark):

@@ -111,7 +111,8 @@ def test_quality_without_both_kinds_of_label(spark, quality, predicted):
 
 def test_the_queries_are_accurate_on_held_out_documents(spark, samples):
     data_dir = str(samples / "sf0.1")
-    languages = queries.document_languages(spark, data_dir).join(queries.read_table(spark, data_dir, "documents"), "doc_id")
-    qualities = queries.document_quality(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id")
+    texts, marks = (queries.read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    languages = queries.document_languages(spark, data_dir).join(texts, "doc_id")
+    qualities = queries.document_quality(spark, data_dir).join(marks, "doc_id")
     for judged, right, least in [(languages, "lang_pred = lang", 0.98), (qualities, "predicted = quality", 0.96)]:
         assert judged.where("held_out").agg(F.avg(F.expr(right).cast("int"))).first()[0] >= least
