@@ -5,28 +5,36 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-SLICE_BYTES = 1 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
 
 
-def map_texts(
-    text: Column, function: Callable[[pa.Array], pa.Array], result: pa.DataType, slice_bytes: int = SLICE_BYTES
-) -> Column:
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python two megabytes at a time, unless the session has chosen a size.
+
+    Every task holds several copies of a batch outside the heap. At Spark's default size, which texts do reach, that
+    is hundreds of megabytes per executor.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], result: pa.DataType) -> Column:
     """Apply a function to runs of whole texts, given as UTF-8 bytes.
 
-    A run holds about ``slice_bytes``, or one longer text, so the memory of a task does not depend on the
-    session's batch size.
+    A run holds a few megabytes or one longer text, so the function's memory does not depend on the session's settings.
     """
+    use_small_batches(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-            cuts = [0, *(np.flatnonzero(np.diff(ends // slice_bytes)) + 1), len(texts)]
-            for start, stop in zip(cuts, cuts[1:]):
-                yield function(texts[start:stop])
+            starts = offsets(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+            for start, length in zip(*runs(starts // _BATCH_BYTES)):
+                yield function(texts.slice(start, length))
 
     # Without the mark, Spark runs the function once for a filter and again for the columns that follow it.
     return F.arrow_udf(apply, from_arrow_type(result)).asNondeterministic()(text.cast("binary"))

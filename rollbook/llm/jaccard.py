@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.llm.batches import use_small_batches
 from rollbook.llm.bloom import BloomFilter
 from rollbook.llm.carried import Carried
 from rollbook.llm.postings import shared_postings
@@ -86,6 +87,7 @@ class _Index:
     def __init__(self, documents: DataFrame, similarity: Similarity):
         self.similarity = similarity
         signer = Signer(similarity)
+        use_small_batches(documents.sparkSession)
         texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary"))
         texts = texts.toDF("doc_id", "text")
         self._texts = compute_once(texts, digest=_digest(F.col("text")))

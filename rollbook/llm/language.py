@@ -30,15 +30,9 @@ _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte
 _EXHAUSTIVE_UP_TO = 6
 _STEPS, _BATCH, _LEARNING_RATE = 600, 128, 0.5
 _RESULT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())])
-_EXAMPLE = pa.struct(
-    {
-        "lang": pa.string(),
-        "place": pa.int32(),
-        "run": pa.int32(),
-        "at": pa.list_(pa.int16()),
-        "values": pa.list_(pa.float32()),
-    }
-)
+_EXAMPLE = pa.struct({"lang": pa.string(), "place": pa.int32(), "run": pa.int32(), "ngrams": pa.binary()})
+# A hashed n-gram and its value, as they are sent to be trained on.
+_NGRAM = np.dtype([("at", "i2"), ("value", "f2")])
 
 _Features = tuple[np.ndarray, np.ndarray]
 
@@ -66,9 +60,9 @@ class LanguageIdentifier:
         Rows without a language or without a letter teach nothing, and a repeated text counts once.
         """
         examples = _training_examples(documents, sample_size)
-        languages = tuple(sorted(examples["lang"].unique().to_pylist()))
-        labels = np.array([languages.index(lang) for lang in examples["lang"].to_pylist()], int)
-        features = [(at.values.to_numpy(), by.values.to_numpy()) for at, by in zip(examples["at"], examples["values"])]
+        languages = tuple(sorted({lang for lang, _ in examples}))
+        labels = np.array([languages.index(lang) for lang, _ in examples], int)
+        features = [(ngrams["at"], ngrams["value"]) for _, ngrams in examples]
         code = codewords(len(languages))
         weights = _train_bits(features, code[labels])
         right = np.sign(_margins(features, weights)) == code[labels]
@@ -132,7 +126,7 @@ def _ngrams(text: str) -> _Features:
     hashed = np.concatenate(grams) * np.uint32(0x9E3779B1) >> (32 - _FEATURE_BITS)
     counts = np.bincount(hashed)
     at = (counts > 0).nonzero()[0]
-    return at.astype(np.int16), np.sqrt(counts[at] / len(hashed)).astype(np.float32)
+    return at, np.sqrt(counts[at] / len(hashed)).astype(np.float32)
 
 
 def _margins(features: list[_Features], weights: np.ndarray) -> np.ndarray:
@@ -140,7 +134,7 @@ def _margins(features: list[_Features], weights: np.ndarray) -> np.ndarray:
     return np.array(margins, float).reshape(len(features), weights.shape[1])
 
 
-def _training_examples(documents: DataFrame, sample_size: int) -> pa.Table:
+def _training_examples(documents: DataFrame, sample_size: int) -> list[tuple[str, np.ndarray]]:
     """The features of a sample, whose texts are cut into runs of 1, 3, 9, ... words so that short texts are learned."""
     labelled = documents.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang"))
     sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
@@ -158,7 +152,7 @@ def _training_examples(documents: DataFrame, sample_size: int) -> pa.Table:
         for batch in batches:
             sampled = zip(batch["lang"].to_pylist(), batch["place"].to_pylist(), decoded(batch["text"]))
             rows = [
-                (lang, place, run, *_ngrams(words))
+                (lang, place, run, np.rec.fromarrays(_ngrams(words), dtype=_NGRAM).tobytes())
                 for lang, place, text in sampled
                 for run, words in enumerate(_growing_runs(text))
                 if any(map(str.isalpha, words))
@@ -167,7 +161,7 @@ def _training_examples(documents: DataFrame, sample_size: int) -> pa.Table:
 
     texts = sample.select("lang", "place", F.col("text").cast("binary"))
     featured = texts.mapInArrow(featurize, from_arrow_type(_EXAMPLE))
-    return featured.toArrow().sort_by([(name, "ascending") for name in ("lang", "place", "run")])
+    return [(row.lang, np.frombuffer(row.ngrams, _NGRAM)) for row in sorted(featured.toLocalIterator())]
 
 
 def _growing_runs(text: str) -> Iterator[str]:

@@ -153,7 +153,7 @@ def _cut(texts: Sequence[bytes | None], vocabulary: Vocabulary) -> tuple[pa.Arra
 
 def _pieces_by_end(content: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     """The piece of each length, less one, that ends with each byte. A byte that starts none gets its fallback."""
-    pieces = np.full((vocabulary.longest, len(content)), NO_PIECE, np.int32)
+    pieces = np.full((vocabulary.longest, len(content)), NO_PIECE, np.min_scalar_type(-len(vocabulary.scores)))
     goes_on, covered = np.ones(len(content), bool), np.zeros(len(content), bool)
     goes_on[bounds[1:] - 1] = False
     at, nodes = np.arange(len(content)), np.zeros(len(content), np.int32)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import map_texts, sigmoid
@@ -53,8 +53,7 @@ class CompressionClassifier:
         count once. Without any example every score is 0.5.
         """
         examples = _labelled_sample(documents, labels, sample_size, sample_bytes)
-        texts, quality = examples["text"].to_pylist(), examples["quality"].to_numpy()
-        bad, good = ([text for text, label in zip(texts, quality) if label == wanted] for wanted in (0, 1))
+        bad, good = ([row.text for row in examples if row.quality == label] for label in (0, 1))
         dictionaries = [_dictionary(texts[::2], dictionary_bytes) for texts in (bad, good)]
         unseen = np.repeat([0.0, 1.0], [len(bad[1::2]), len(good[1::2])])
         return cls(*dictionaries, _platt_scaling(_evidence(bad[1::2] + good[1::2], *dictionaries), unseen))
@@ -72,7 +71,7 @@ class CompressionClassifier:
         return pa.array(sigmoid(self.coefficients[0] + (evidence * self.coefficients[1:]).sum(axis=1)))
 
 
-def _labelled_sample(documents: DataFrame, labels: DataFrame, size: int, n_bytes: int) -> pa.Table:
+def _labelled_sample(documents: DataFrame, labels: DataFrame, size: int, n_bytes: int) -> list[Row]:
     """The ids are sampled first, so that only the texts of the sample are ever shuffled."""
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     agreed = verdicts.where(F.col("quality").isin(0, 1))
@@ -81,7 +80,7 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, size: int, n_bytes
     examples = examples.where(F.length("text") <= n_bytes).groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
     so_far = F.sum(F.length("text")).over(Window.orderBy(F.xxhash64("text"), "text", "quality"))
     running = examples.select("text", "quality").distinct().withColumn("bytes", so_far)
-    return running.where(F.col("bytes") <= n_bytes).toArrow().sort_by("bytes")
+    return sorted(running.where(F.col("bytes") <= n_bytes).collect(), key=lambda row: row.bytes)
 
 
 def _dictionary(texts: Sequence[bytes], size: int) -> bytes:

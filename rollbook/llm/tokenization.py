@@ -17,8 +17,6 @@ from rollbook.llm.lattice import SEGMENTATION, segment
 from rollbook.llm.pieces import Vocabulary
 
 N_BEST = 4
-# Larger runs of text share more of their words, and need about forty times their size in memory.
-_SLICE_BYTES = 3 << 20
 _ENCODING = pa.struct([*SEGMENTATION, ("round_trip", pa.bool_())])
 
 
@@ -41,7 +39,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, n_best: int = N_BEST) -
         restored = [text == again for text, again in zip(originals, vocabulary.decode(found.field("ids")).to_pylist())]
         return pa.StructArray.from_arrays([*found.flatten(), pa.array(restored, pa.bool_())], fields=_ENCODING)
 
-    encoded = documents.withColumn("ids", map_texts(F.col("text"), encode_and_decode, _ENCODING, _SLICE_BYTES))
+    encoded = documents.withColumn("ids", map_texts(F.col("text"), encode_and_decode, _ENCODING))
     return encoded.withColumns({name: F.col("ids")[name] for name in _ENCODING.names})
 
 
