@@ -3,6 +3,9 @@
 A node's features score its being content, and a table for its kind scores each pair of its parent's state and its own.
 On a tree, one upward and one downward pass of sum-product messages give exact marginals. Many trees are laid side by
 side, and each pass handles all their nodes of one depth at a time.
+
+Siblings are not independent witnesses: a thousand comments say no more about their container than a few do. So the
+potential of a node with many children takes back most of their messages, and together they count like ``WITNESSES``.
 """
 
 from collections.abc import Sequence
@@ -13,11 +16,18 @@ import numpy as np
 
 from rollbook.llm.batches import runs, sigmoid
 
-_STEPS, _LEARNING_RATE, _RIDGE = 150, 0.5, 0.3
+WITNESSES = 3
+
+_STEPS, _LEARNING_RATE, _RIDGE = 200, 0.5, 0.2
 
 
 class Forest:
-    """Nodes with the number of their parent, which comes before them or is -1, their kind and their features."""
+    """Nodes with the number of their parent, which comes before them or is -1, their kind and their features.
+
+    Attributes:
+        levels: The nodes of each depth from 1 on.
+        shares: How much of each node's message stays with its parent.
+    """
 
     def __init__(self, parents: Sequence[int], kinds: Sequence[int], features: Sequence[Sequence[int]]):
         depths = []
@@ -26,6 +36,7 @@ class Forest:
         by_depth = np.argsort(depths, kind="stable")
         self.levels = np.split(by_depth, runs(np.sort(depths))[0][1:])[1:]
         self.parents, self.kinds = np.array(parents, int), np.array(kinds, int)
+        self.shares = np.minimum(1, WITNESSES / np.bincount(self.parents + 1)[self.parents + 1])
         self.features = np.fromiter(chain.from_iterable(features), int)
         self.owners = np.arange(len(parents)).repeat([len(each) for each in features])
 
@@ -39,21 +50,11 @@ class TreeModel:
 
     @classmethod
     def fit(cls, forest: Forest, labels: np.ndarray, n_features: int, n_kinds: int) -> "TreeModel":
-        """Maximise the penalised likelihood of the labels by AdaGrad: observed counts less expected ones."""
+        """Maximise the penalised likelihood of the labels by AdaGrad."""
         model = cls(np.zeros(n_features), np.zeros((n_kinds, 2, 2)))
         squares = [np.full(part.shape, 1e-8) for part in (model.weights, model.edges)]
-        children = np.flatnonzero(forest.parents >= 0)
-        of_kind = np.eye(n_kinds)[forest.kinds[children]].T
-        observed = np.zeros(model.edges.shape)
-        np.add.at(observed, (forest.kinds[children], labels[forest.parents[children]], labels[children]), 1)
         for _ in range(_STEPS):
-            inside, outside, beliefs = model._pass_messages(forest)
-            pairs = model._pair_marginals(forest.kinds[children], inside[children], outside[children])
-            gradients = (
-                np.bincount(forest.features, (labels - sigmoid(beliefs))[forest.owners], n_features),
-                observed - (of_kind @ pairs).reshape(observed.shape),
-            )
-            for part, gradient, square in zip((model.weights, model.edges), gradients, squares):
+            for part, gradient, square in zip((model.weights, model.edges), model.gradients(forest, labels), squares):
                 penalised = gradient - _RIDGE * part
                 square += penalised**2
                 part += _LEARNING_RATE * penalised / np.sqrt(square)
@@ -61,25 +62,38 @@ class TreeModel:
 
     def marginals(self, forest: Forest) -> np.ndarray:
         """The probability that each node is content."""
-        return sigmoid(self._pass_messages(forest)[2])
+        edges, (beliefs, upward) = self.edges[forest.kinds], self._pass_upward(forest)
+        for level in forest.levels:
+            outside = beliefs[forest.parents[level]] - upward[level]
+            by_child = np.logaddexp(edges[level, 0], edges[level, 1] + outside[:, None])
+            beliefs[level] += by_child[:, 1] - by_child[:, 0]
+        return sigmoid(beliefs)
+
+    def gradients(self, forest: Forest, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How the log-likelihood of the labels changes with the weights and with the edges.
 
-    def _pass_messages(self, forest: Forest) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log-odds per node: its own from its subtree, its parent's from all the rest, and its own from everything."""
-        edges = self.edges[forest.kinds]
+        The likelihood is the product of each label's probability given its parent's. A node's log-odds act on its own
+        factor and, through its message, on those of its ancestors.
+        """
+        inside, _ = self._pass_upward(forest)
+        has_parent, each = forest.parents >= 0, np.arange(len(labels))
+        given_parent = sigmoid(np.diff(self.edges[forest.kinds])[:, :, 0] * has_parent[:, None] + inside[:, None])
+        errors = labels - given_parent[each, labels[forest.parents]]
+        by_node, by_message = errors.copy(), np.zeros(len(labels))
+        for level in forest.levels:
+            by_message[level] = by_node[forest.parents[level]] * forest.shares[level]
+            by_node[level] += by_message[level] * (given_parent[level, 1] - given_parent[level, 0])
+        by_edge = np.stack([1 - given_parent, given_parent], axis=2) * np.outer(by_message, [-1, 1])[:, :, None]
+        by_edge[each, labels[forest.parents]] += np.outer(errors * has_parent, [-1, 1])
+        by_kind = np.tensordot(np.eye(len(self.edges))[forest.kinds].T, by_edge, axes=1)
+        return np.bincount(forest.features, by_node[forest.owners], len(self.weights)), by_kind
+
+    def _pass_upward(self, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's log-odds from its subtree, and the message that it sends to its parent."""
+        edges, upward = self.edges[forest.kinds], np.zeros(len(forest.parents))
         inside = np.bincount(forest.owners, self.weights[forest.features], len(forest.parents)).astype(float)
         for level in reversed(forest.levels):
             by_parent = np.logaddexp(edges[level, :, 0], edges[level, :, 1] + inside[level, None])
-            np.add.at(inside, forest.parents[level], by_parent[:, 1] - by_parent[:, 0])
-        outside, beliefs = np.zeros(len(inside)), inside.copy()
-        upward = np.diff(np.logaddexp(edges[:, :, 0], edges[:, :, 1] + inside[:, None]))[:, 0]
-        for level in forest.levels:
-            outside[level] = beliefs[forest.parents[level]] - upward[level]
-            by_child = np.logaddexp(edges[level, 0], edges[level, 1] + outside[level, None])
-            beliefs[level] += by_child[:, 1] - by_child[:, 0]
-        return inside, outside, beliefs
-
-    def _pair_marginals(self, kinds: np.ndarray, inside: np.ndarray, outside: np.ndarray) -> np.ndarray:
-        """For each edge the probabilities of its four pairs of states."""
-        scores = self.edges[kinds].reshape(-1, 4) + np.outer(outside, [0, 0, 1, 1]) + np.outer(inside, [0, 1, 0, 1])
-        masses = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return masses / masses.sum(axis=1, keepdims=True)
+            upward[level] = by_parent[:, 1] - by_parent[:, 0]
+            np.add.at(inside, forest.parents[level], forest.shares[level] * upward[level])
+        return inside, upward

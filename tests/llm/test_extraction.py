@@ -63,7 +63,7 @@ def test_unclosed_elements_end_where_a_browser_ends_them():
     assert elements[3:] == [("ul", "#root", 2, 0), ("li", "ul", 1, 0), ("li", "ul", 1, 0)]
 
 
-def test_message_passing_gives_the_marginals_of_enumeration():
+def test_message_passing_gives_the_marginals_and_gradients_of_enumeration():
     generator = np.random.default_rng(0)
     parents, kinds = [-1, 0, 1, 1, 0, 4, 5, -1, 7, -1], generator.integers(2, size=10)
     model = TreeModel(2 * generator.normal(size=10), 2 * generator.normal(size=(2, 2, 2)))
@@ -73,6 +73,13 @@ def test_message_passing_gives_the_marginals_of_enumeration():
     forest = Forest(parents, kinds, [[node] for node in range(10)])
     assert model.marginals(forest) == pytest.approx(masses @ states / masses.sum())
 
+    counts = np.zeros((len(states), 2, 2, 2))
+    for node, parent in enumerate(parents):
+        counts[np.arange(len(states)), kinds[node], states[:, parent], states[:, node]] += parent >= 0
+    by_weight, by_edge = model.gradients(forest, states[757])
+    assert by_weight == pytest.approx(states[757] - masses @ states / masses.sum())
+    assert by_edge == pytest.approx(counts[757] - np.average(counts, axis=0, weights=masses))
+
 
 def test_unseen_pages_lose_their_boilerplate(spark, extractor, capsys):
     chance = random.Random(1)
@@ -86,6 +93,7 @@ def test_odd_pages(spark, extractor):
     long_page = story.format("<p>ka lo mi tu ra ne" * 20_000), "Head line" + "\nka lo mi tu ra ne" * 20_000
     repeated = story.format("<p>a &lt;b&gt; c"), "Head line\na <b> c"
     rows = [(None, ""), ("", ""), ("<script>x</script><p> </p>", ""), long_page, repeated, repeated]
+    rows.append((repeated[0] + '<div id="userComments"><div>' + f"<p>{'kalo ' * 80}" * 500, repeated[1]))
     rows += [("<aside>" * 5000 + "<a href=x>deep", ""), ("<" + "a='" * 100_000, "")]
     extracted = extractor.extract(with_columns(labelled(spark, rows), ["text", "confidence", "note"]))
     assert_rows(extracted.selectExpr("text = main_text", "note"), [(True, "kept")] * len(rows))
