@@ -24,9 +24,10 @@ _LEVEL = 1
 _FRAME_BYTES = 9
 # Added to the divisor of the difference: a few bytes gained on a short text say little.
 _DAMPING_BYTES = 600
-_TRAINING_PIECE = 1024
+# Texts are compressed piece by piece. Otherwise a long one would soon learn more from itself than from a dictionary.
+_PIECE_BYTES = 1024
 _LEAST_PIECES = 16
-_RIDGE = 0.1
+_RIDGE = 0.02
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class CompressionClassifier:
         labels: DataFrame,
         sample_size: int = 6000,
         sample_bytes: int = 24 << 20,
-        dictionary_bytes: int = 32 << 10,
+        dictionary_bytes: int = 8 << 10,
     ) -> "CompressionClassifier":
         """Learn from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
@@ -86,12 +87,16 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, size: int, n_bytes
 def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
     """A trained dictionary, or the texts themselves if they are too few to train on."""
     joined = b"\n".join(texts)
-    pieces = [joined[start : start + _TRAINING_PIECE] for start in range(0, len(joined), _TRAINING_PIECE)]
+    pieces = _pieces(joined)
     if len(pieces) < _LEAST_PIECES:
         return b"\n" + joined
     return zstandard.train_dictionary(size, pieces, k=32, d=6, level=_LEVEL).as_bytes()
 
 
+def _pieces(text: bytes) -> list[bytes]:
+    return [text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES)]
+
+
 def _evidence(texts: Sequence[bytes], bad: bytes, good: bytes) -> np.ndarray:
     """Per text, the normalised size difference and the logarithm of the better compression ratio."""
     with_bad, with_good = (_compressed_sizes(texts, dictionary) for dictionary in (bad, good))
@@ -104,27 +109,26 @@ def _compressed_sizes(texts: Sequence[bytes], dictionary: bytes) -> np.ndarray:
     compressor = zstandard.ZstdCompressor(
         _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_content_size=False, write_dict_id=False
     )
-    return np.array([len(compressor.compress(text)) for text in texts], float)
+    contents = [sum(len(compressor.compress(piece)) - _FRAME_BYTES for piece in _pieces(text)) for text in texts]
+    return np.array(contents, float) + _FRAME_BYTES
 
 
 def _platt_scaling(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method, on Platt's softened labels, which keep a separable fit finite."""
+    """Logistic regression by Newton's method. A slight penalty keeps the fit finite if the labels are separable."""
     if not len(labels):
         return np.zeros(1 + evidence.shape[1])
-    n_good = labels.sum()
-    targets = np.where(labels == 1, (n_good + 1) / (n_good + 2), 1 / (len(labels) - n_good + 2))
     centre, spread = evidence.mean(axis=0), np.maximum(evidence.std(axis=0), 1e-3)
     design = np.column_stack([np.ones(len(labels)), (evidence - centre) / spread])
 
     def loss(weights: np.ndarray) -> float:
         log_odds = design @ weights
-        return (np.logaddexp(0, log_odds) - targets * log_odds).sum() + _RIDGE / 2 * weights @ weights
+        return (np.logaddexp(0, log_odds) - labels * log_odds).sum() + _RIDGE / 2 * weights @ weights
 
     weights = np.zeros(design.shape[1])
     for _ in range(50):
         predicted = sigmoid(design @ weights)
         curvature = (design.T * (predicted * (1 - predicted))) @ design + _RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, design.T @ (predicted - targets) + _RIDGE * weights)
+        step = np.linalg.solve(curvature, design.T @ (predicted - labels) + _RIDGE * weights)
         weights = min((weights - step / 2**halvings for halvings in range(8)), key=loss)
     slopes = weights[1:] / spread
     return np.concatenate([[weights[0] - slopes @ centre], slopes])
