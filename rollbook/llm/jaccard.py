@@ -12,28 +12,24 @@ lower case. A text that is null or has no word has an empty set and no link. Eve
 id is null or repeated; repeated rows are copies. Texts of any length are used whole. Other columns are ignored.
 """
 
-import operator
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import use_small_batches
+from rollbook.llm import probing
+from rollbook.llm.batches import map_texts, use_small_batches
 from rollbook.llm.bloom import BloomFilter
 from rollbook.llm.carried import Carried
 from rollbook.llm.postings import shared_postings
-from rollbook.llm.shingles import DEEP_SUBSET, DELETION, GUEST, PARITY_WORDS, Signer, Similarity, parity_bitmap
+from rollbook.llm.shingles import Signer, Similarity, parity_bitmap
 from rollbook.operators.components import connected_components
 from rollbook.operators.joins import join_dimension
 from rollbook.operators.rows import compute_once
 from rollbook.sources.scratch import materialize, materialize_measured
 
-_PARITY = [f"parity_{index}" for index in range(PARITY_WORDS)]
-_SKETCH = ["n_shingles", *_PARITY]
-_POSTINGS_PER_SLICE = 1000
 _WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -54,7 +50,7 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     A group of near copies has quadratically many links. Use ``similarity_classes`` unless they are all needed.
     """
     index = _Index(documents, similarity)
-    unlinked = index.nodes.select("node", F.col("node").alias("component"), *_SKETCH)
+    unlinked = index.nodes.withColumn("component", F.col("node"))
     members = join_dimension(index.rows, index.nodes.select("digest", "node"), ["digest"], "left")
     return index.verified(index.candidates_between(unlinked)), members.select("doc_id", "node")
 
@@ -78,8 +74,8 @@ class _Index:
     """The stored tables of one join.
 
     Attributes:
-        rows: For each input row its ``doc_id``, the ``digest`` of its text and the sketch of its set.
-        nodes: For each distinct text with words its ``digest``, ``node``, ``first_id``, ``copies`` and sketch.
+        rows: For each input row its ``doc_id``, the ``digest`` of its text, ``n_shingles`` and ``spare_tests``.
+        nodes: For each distinct text with words its ``digest``, ``node``, ``first_id``, ``copies`` and sizes.
         postings: The signatures that may match.
         probes: The lists that each node has chosen to look at.
     """
@@ -91,7 +87,7 @@ class _Index:
         texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary"))
         texts = texts.toDF("doc_id", "text")
         self._texts = compute_once(texts, digest=_digest(F.col("text")))
-        self.rows = materialize(_sketched(self._texts, signer))
+        self.rows = materialize(_measured(self._texts, signer))
         irregular = (F.col("copies") > 1) | ~F.col("node").eqNullSafe(F.col("first_id"))
         self.nodes, totals = materialize_measured(
             _nodes(self.rows), irregular=F.count_if(irregular), shingles=F.coalesce(F.sum("n_shingles"), F.lit(0))
@@ -101,12 +97,13 @@ class _Index:
         plain = special.certain_misses(self._texts, "digest").select(F.col("doc_id").alias("node"), "text")
         bodies = plain.union(self._bodies(special))
         self.postings = materialize(shared_postings(bodies, signer, totals["shingles"]))
-        self.probes = materialize(_allocate(self.postings, self.nodes))
+        self.probes = materialize(probing.allocate(self.postings, self.nodes))
 
     def classes(self) -> DataFrame:
         """The ``digest`` and ``component_id`` of each text with copies or links, and whether it ``leads`` its class."""
-        guessed = materialize(connected_components(self.verified(self._likeliest_pairs()), "node", "other"))
-        labelled = _relabel(self.nodes.withColumn("component", F.col("node")), guessed)
+        likeliest = probing.likeliest_pairs(self.probes, self.nodes, self.similarity)
+        guessed = connected_components(self.verified(likeliest), "node", "other")
+        labelled = materialize(_relabel(self.nodes.withColumn("component", F.col("node")), guessed))
         bridges = self.verified(self.candidates_between(labelled))
         merged = _relabel(labelled, connected_components(bridges, "component", "other_component"))
         members = merged.select("digest", "component", "first_id", "copies")
@@ -119,38 +116,8 @@ class _Index:
         return grouped.select("digest", "component_id", (F.col("digest") == F.col("leader")).alias("leads"))
 
     def candidates_between(self, labelled: DataFrame) -> DataFrame:
-        """Every ``node`` and ``other`` that a probe brings together, that may be similar and differ in ``component``.
-
-        The postings of a list's most frequent component are *inside*. A probe from that component is shown only
-        the others, so a group that is connected already costs no pairs. Long lists are cut into slices.
-        """
-        sketches = labelled.select("node", "component", *_SKETCH)
-        entries = self.postings.select(_list_id(F.col("kind") == DELETION), "node")
-        entries = entries.join(self.probes.select("list").distinct(), "list", "left_semi")
-        entries = entries.join(sketches.select("node", "component"), "node")
-        shares = entries.groupBy("list", "component").count()
-        mixed = shares.groupBy("list").agg(
-            F.max_by("component", F.struct("count", "component")).alias("major"),
-            F.sum("count").alias("everyone"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
-        )
-        mixed = materialize(mixed.where(F.col("outsiders") > 0))
-
-        def on_mixed_lists(rows: DataFrame) -> DataFrame:
-            return rows.select("list", "node").join(mixed, "list").join(sketches, "node")
-
-        inside = F.col("component") == F.col("major")
-        slices = F.ceil(F.when(F.col("inside"), F.col("outsiders")).otherwise(F.col("everyone")) / _POSTINGS_PER_SLICE)
-        asking = on_mixed_lists(self.probes).withColumn("inside", inside)
-        asking = asking.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        shown_to = F.when(inside, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-        shown = on_mixed_lists(entries).withColumn("inside", F.explode(shown_to))
-        shown = shown.withColumn("slice", F.pmod(F.xxhash64("node"), slices))
-        meeting = ["list", "inside", "slice"]
-        pairs = asking.select(*meeting, *sketches.columns).join(shown.select(*meeting, *_as_other(sketches)), meeting)
-        smaller = F.array("other_n_shingles", "other") < F.array("n_shingles", "node")
-        wanted = smaller & (F.col("component") != F.col("other_component")) & self._may_link()
-        return pairs.where(wanted).select("node", "other", "component", "other_component").distinct()
+        """The pairs that may be linked although their nodes are labelled with different components."""
+        return probing.candidates_between(self.postings, self.probes, labelled, self._bitmaps, self.similarity)
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The rows of ``pairs`` whose ``node`` and ``other`` are linked, judged on their real words."""
@@ -158,8 +125,8 @@ class _Index:
         pairs, counted = materialize_measured(pairs, pairs=F.count("*"))
         if not counted["pairs"]:
             return pairs
-        ends = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-        bodies = self._bodies(BloomFilter.of(self.nodes.join(ends, "node"), "digest", 2 * counted["pairs"]))
+        ends = pairs.select(F.explode(F.array("node", "other")).alias("node"))
+        bodies = self._bodies(self._digests(ends, 2 * counted["pairs"]))
         with_texts = pairs.join(bodies, "node").join(bodies.toDF("other", "other_text"), "other")
         columns = pairs.columns
 
@@ -177,53 +144,38 @@ class _Index:
         texts = digests.possible_hits(self._texts, "digest").groupBy("digest").agg(F.first("text").alias("text"))
         return texts.join(self.nodes, "digest").select("node", "text")
 
-    def _likeliest_pairs(self) -> DataFrame:
-        """For each node, the partner that most of its probes suggest among those that may be similar."""
-        sketches = self.nodes.select("node", *_SKETCH)
-        votes = self.probes.groupBy("node", F.col("suggested").alias("other")).count()
-        possible = votes.join(sketches, "node").join(sketches.select(*_as_other(sketches)), "other")
-        choice = F.max_by("other", F.struct("count", "other")).alias("other")
-        best = possible.where(self._may_link()).groupBy("node").agg(choice)
-        ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-        return best.select(*ends).distinct()
-
-    def _may_link(self) -> Column:
-        """Whether the sizes and the parity bitmaps, which bound the distance from below, allow a link."""
-        size, other_size, percent = F.col("n_shingles"), F.col("other_n_shingles"), self.similarity.percent
-        flipped = (F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in _PARITY)
-        distance = F.greatest(F.abs(size - other_size), reduce(operator.add, flipped))
-        return distance * (100 + percent) <= (size + other_size) * (100 - percent)
-
+    def _bitmaps(self, wanted: DataFrame, at_most: int) -> DataFrame:
+        """The parity ``bitmap`` of every wanted ``node``. The texts are not shuffled for it."""
+        hashes = self.similarity.hashes
 
-def _digest(text: Column) -> Column:
-    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+        def bitmaps(texts: pa.Array) -> pa.Array:
+            return pa.array([parity_bitmap(hashes(text)) for text in texts.to_pylist()], pa.binary())
 
+        texts = self._digests(wanted, at_most).possible_hits(self._texts, "digest")
+        sketched = texts.select("digest", map_texts(F.col("text"), bitmaps, pa.binary()).alias("bitmap"))
+        return sketched.distinct().join(self.nodes, "digest").select("node", "bitmap")
 
-def _list_id(of_deletions: Column) -> Column:
-    """A key has two lists of postings: one of subsets and one of deletions."""
-    return (F.col("key") * 2 + of_deletions.cast("long")).alias("list")
+    def _digests(self, wanted: DataFrame, at_most: int) -> BloomFilter:
+        return BloomFilter.of(self.nodes.join(wanted.select("node").distinct(), "node"), "digest", at_most)
 
 
-def _as_other(nodes: DataFrame) -> list[Column]:
-    return [F.col(name).alias("other" if name == "node" else f"other_{name}") for name in nodes.columns]
+def _digest(text: Column) -> Column:
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
 
-def _sketched(texts: DataFrame, signer: Signer) -> DataFrame:
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measured(texts: DataFrame, signer: Signer) -> DataFrame:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            figures = np.empty((len(batch), 2 + PARITY_WORDS), np.int64)
-            for row, text in zip(figures, batch["text"]):
-                hashes = signer.similarity.hashes(text.as_py())
-                row[0], row[1], row[2:] = signer.spare_tests(hashes), len(hashes), parity_bitmap(hashes)
-            yield pa.record_batch([batch["doc_id"], batch["digest"], *figures.T], ["doc_id", "digest", *names])
+            sets = (signer.similarity.hashes(text.as_py()) for text in batch["text"])
+            sizes, spare = zip(*((len(hashes), signer.spare_tests(hashes)) for hashes in sets))
+            yield batch.drop_columns("text").append_column("n_shingles", sizes).append_column("spare_tests", spare)
 
-    names = ["spare_tests", *_SKETCH]
-    return texts.mapInArrow(sketch, ", ".join(["doc_id long, digest binary", *(f"{name} long" for name in names)]))
+    return texts.mapInArrow(measure, "doc_id long, digest binary, n_shingles long, spare_tests long")
 
 
 def _nodes(rows: DataFrame) -> DataFrame:
     """A text is named by its least id, since ids compress well, or by a hash if that id is null or not its own."""
-    same_in_all_copies = (F.max(name).alias(name) for name in ("spare_tests", *_SKETCH))
+    same_in_all_copies = (F.max(name).alias(name) for name in ("n_shingles", "spare_tests"))
     texts = rows.where(F.col("n_shingles") > 0).groupBy("digest")
     texts = texts.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *same_in_all_copies)
     repeated = rows.groupBy(F.col("doc_id").alias("first_id")).count().where(F.col("count") > 1)
@@ -231,43 +183,6 @@ def _nodes(rows: DataFrame) -> DataFrame:
     return join_dimension(texts, repeated, ["first_id"], "left").withColumn("node", node).drop("count")
 
 
-def _allocate(postings: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each node's probes, as ``node``, ``list`` and one ``suggested`` member of that list.
-
-    A segment's first test looks up its subset among subsets. Its second test looks up the subset among deletions
-    and its deletions among subsets. The second counts only on top of the first, so it is charged for both, and is
-    thus never kept without it. A node skips as many of its dearest tests as it can spare. Tests that would find
-    nobody have no rows: they are free, and are passed without a probe.
-    """
-    deletion = F.col("kind") == DELETION
-    lists = postings.groupBy("key").agg(
-        F.count_if(~deletion).alias("subsets"),
-        F.count_if(deletion).alias("deletions"),
-        F.min("node").alias("least"),
-        F.max("node").alias("greatest"),
-    )
-    own = join_dimension(postings.where(F.col("segment") != GUEST), lists.where(F.col("subsets") > 0), ["key"])
-    suggested = F.when(F.col("least") == F.col("node"), F.col("greatest")).otherwise(F.col("least"))
-    own = own.withColumn("suggested", suggested).join(nodes.select("node", "spare_tests"), "node")
-
-    first, second = F.lit(1), F.lit(2)
-    tests = F.when(deletion, F.array(second)).when(F.col("kind") == DEEP_SUBSET, F.array(first, second))
-    among_deletions = ~deletion & (F.col("test") == second)
-    other_subsets = F.col("subsets") - (~deletion).cast("long")
-    lookups = own.withColumn("test", F.explode(tests.otherwise(F.array(first)))).withColumns(
-        {
-            "found": F.when(among_deletions, F.col("deletions")).otherwise(other_subsets),
-            "charge": other_subsets + F.when(among_deletions, F.col("deletions")).otherwise(0),
-        }
-    )
-    cost = F.sum("charge").over(Window.partitionBy("node", "segment", "test"))
-    dearest_first = Window.partitionBy("node").orderBy(F.desc("cost"), F.desc("test"), "segment")
-    ranked = lookups.where(F.col("charge") > 0).withColumn("cost", cost)
-    ranked = ranked.withColumn("place", F.dense_rank().over(dearest_first))
-    chosen = ranked.where((F.col("place") > F.col("spare_tests")) & (F.col("found") > 0))
-    return chosen.select("node", _list_id(among_deletions), "suggested")
-
-
 def _relabel(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Replace each node's ``component`` with the one that it was merged into."""
     merges = components.select(F.col("node").alias("component"), F.col("component").alias("merged"))

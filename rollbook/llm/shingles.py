@@ -9,9 +9,11 @@ such tests cannot all fail, so a set may choose the cheapest ones and skip the r
 
 import math
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import xxhash
+from pyspark.sql import Column
 
 from rollbook.llm.batches import runs, scramble
 
@@ -19,7 +21,8 @@ from rollbook.llm.batches import runs, scramble
 SUBSET, DEEP_SUBSET, DELETION = range(3)
 # The segment number of signatures that are only there to be found by larger sets.
 GUEST = -1
-PARITY_WORDS = 8
+
+Counts = TypeVar("Counts", Column, np.ndarray)
 
 _ODD = 0x9E3779B97F4A7C15
 _LEAST_SEGMENTS = 32
@@ -67,6 +70,10 @@ class Similarity:
         ordered = np.sort(scramble(rolled))
         return ordered[runs(ordered)[0]]
 
+    def allows(self, distance: Counts, total_size: Counts) -> Counts:
+        """Whether two sets that differ in so many shingles, and whose sizes add up to this, are linked."""
+        return distance * (100 + self.percent) <= total_size * (100 - self.percent)
+
     def max_distance(self, size: int) -> int:
         """The most shingles by which a set can differ from a linked set that is no larger."""
         return 2 * size * (100 - self.percent) // (100 + self.percent)
@@ -129,7 +136,11 @@ class Signer:
         return (segments < self.similarity.deep_segments) & (lengths > 1)
 
 
-def parity_bitmap(hashes: np.ndarray) -> np.ndarray:
-    """One bit per class of hashes, set if the class has an odd count. Sets differ at least as much as their bitmaps."""
-    bits = 64 * PARITY_WORDS
-    return np.packbits(np.bincount((hashes % bits).view(np.int64), minlength=bits) & 1).view(np.int64)
+def parity_bitmap(hashes: np.ndarray) -> bytes:
+    """One bit per class of hashes, set if the class has an odd count. Sets differ at least as much as their bitmaps.
+
+    With 8 to 16 classes per shingle the bound is within a few percent. Their number is a power of two, so a bitmap
+    can be folded onto a shorter one.
+    """
+    classes = max(64, 8 << len(hashes).bit_length())
+    return np.packbits(np.bincount((hashes % classes).view(np.int64), minlength=classes) & 1).tobytes()

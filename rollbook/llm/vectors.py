@@ -15,12 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.llm.tiles import grid, tiles
+
 Search = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """About how many points and queries one task holds at a time. Results do not rely on either."""
+    """About how many points and queries one task holds at a time."""
 
     points: int = 8192
     queries: int = 4096
@@ -44,23 +46,13 @@ def search_tiles(points: DataFrame, queries: DataFrame, search: Search, score_ty
     The points of a cell are dealt into slices and its queries into blocks, by id and by their measured numbers. A
     tile is one slice and one block, so it stays small even if most vectors are equal.
     """
-
-    def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
-
-    grid = F.broadcast(parts(points, tiling.points, "slices").join(parts(queries, tiling.queries, "blocks"), "cell"))
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        placed = rows.join(grid, "cell").withColumn(own, F.pmod(F.xxhash64("vec_id", "vector"), F.col(f"{own}s")))
-        placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        return placed.select(*(F.col(name).alias(name) for name in (*rows.columns, "slice", "block")))
+    parts = F.broadcast(grid(points, queries, F.count("*") / tiling.points, F.count("*") / tiling.queries))
 
     def search_tile(some_points: pa.Table, some_queries: pa.Table) -> pa.Table:
         return search(some_points, some_queries) if len(some_points) and len(some_queries) else pa.table({})
 
-    tile = ["cell", "slice", "block"]
-    tiles = dealt(points, "slice", "block").groupBy(tile).cogroup(dealt(queries, "block", "slice").groupBy(tile))
-    return tiles.applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
+    meetings = tiles(points, queries, parts, F.xxhash64("vec_id", "vector"))
+    return meetings.applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
 
 
 def ranked(found: DataFrame, k: int, best_first: Column) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from rollbook.llm import jaccard, queries
+from rollbook.llm import jaccard, probing, queries
 from rollbook.llm.shingles import Signer, Similarity, parity_bitmap
 from tests.llm.corpus import documents, prose, sql_rows, with_columns
 from tests.support import assert_rows
@@ -43,7 +43,7 @@ def edited_families(seed: int) -> list[str]:
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(width=2, percent=55, deep_segments=4)])
 def test_the_join_finds_exactly_the_similar_pairs(spark, similarity, monkeypatch):
-    monkeypatch.setattr(jaccard, "_POSTINGS_PER_SLICE", 7)
+    monkeypatch.setattr(probing, "_NODES_PER_TILE", 7)
     texts = edited_families(1)
     links, members = jaccard.similar_pairs(documents(spark, enumerate(texts)), similarity)
     ids = {row.node: row.doc_id for row in members.collect()}
@@ -106,8 +106,9 @@ def test_no_documents_give_no_classes(spark):
 
 def test_a_large_group_of_near_copies_needs_only_linearly_many_verifications(spark, monkeypatch):
     chance, verify, verified = random.Random(3), jaccard._Index.verified, []
-    base = prose(chance, 150).split()
-    texts = [" ".join([*base[:place], f"own{i}", *base[place:]]) for i, place in enumerate(list(range(150)) * 6)]
+    base = prose(chance, 1000).split()
+    # The copies with the least ids are the most heavily edited, and most pairs of copies are not linked.
+    texts = [" ".join(f"own{i}" if chance.random() < (600 - i) / 12_000 else word for word in base) for i in range(600)]
 
     def counting(index, pairs):
         verified.append(pairs.count())
@@ -115,7 +116,7 @@ def test_a_large_group_of_near_copies_needs_only_linearly_many_verifications(spa
 
     monkeypatch.setattr(jaccard._Index, "verified", counting)
     classes = jaccard.similarity_classes(documents(spark, enumerate(texts)))
-    assert {row.component_id for row in classes.collect()} == {0}
+    assert 250 < classes.groupBy("component_id").count().agg({"count": "max"}).first()[0] < 450
     assert sum(verified) < 3 * len(texts)
 
 
@@ -131,8 +132,8 @@ def test_sets_that_fill_too_few_segments_meet_through_the_catch_all(spark):
 def test_parity_bitmaps_never_overstate_a_distance():
     sets = [Similarity().hashes(text.encode()) for text in edited_families(4)[::4]]
     for one, other in itertools.combinations(sets, 2):
-        flipped = np.bitwise_count((parity_bitmap(one) ^ parity_bitmap(other)).view(np.uint64)).sum()
-        assert flipped <= len(np.setxor1d(one, other))
+        smaller, larger = map(parity_bitmap, sorted([one, other], key=len))
+        assert probing._Bitmaps([smaller]).differences(larger, np.arange(1)) <= len(np.setxor1d(one, other))
 
 
 def test_the_query_matches_its_sql(spark, samples):
