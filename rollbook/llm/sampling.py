@@ -15,5 +15,9 @@ def uniform(*keys: Column) -> Column:
 
 
 def lowest_hashes(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows, the same ones however the input is partitioned. No task keeps more than that."""
-    return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(size)
+    """At most ``size`` distinct rows, the same ones however the input is partitioned.
+
+    The rows are first thinned by hash to about twice that number, so no more than those ever leave their tasks.
+    """
+    draw = uniform(*map(F.col, rows.columns))
+    return rows.where(draw * rows.count() < 2 * size).distinct().orderBy(draw, *rows.columns).limit(size)
