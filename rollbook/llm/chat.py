@@ -13,6 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.llm.bloom import BloomFilter
+from rollbook.sources.scratch import materialize_measured
+
 TURN, SAY, END = "<|turn|>", "<|say|>", "<|end|>"
 ASSISTANT = "assistant"
 PART_TYPE = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
@@ -155,30 +158,40 @@ def audit(formatted: DataFrame) -> DataFrame:
     ``turns_sha256`` covers role, line feed, text and line feed of every turn, and ``loss_sha256`` all text under the
     loss mask. Sections are read in parallel, but a digest cannot be split, so a conversation must fit one value here.
     """
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read_back = F.struct(
-        F.isnull("section"),
-        "section",
-        F.array_join(lines, "").alias("transcript"),
-        F.array_join(loss_texts(F.col("text"), F.col("loss_spans")), "").alias("loss"),
-    )
-    sections = formatted.withColumn("turns", parse_turns(F.col("text")))
-    whole = sections.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(read_back)).alias("sections"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    continued = formatted.where(~F.col("section").eqNullSafe(0)).select(F.xxhash64("conv_id").alias("key")).distinct()
+    continued, counted = materialize_measured(continued, conversations=F.count("*"))
+    maybe_continued = BloomFilter.of(continued, "key", counted["conversations"])
+    keyed = formatted.withColumn("key", F.xxhash64("conv_id"))
+
+    # Only the sections of long conversations have to meet in a second shuffle.
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("section"), "section", "transcript", "loss")))
+    sections = _read_back(maybe_continued.possible_hits(keyed, "key")).groupBy("conv_id")
+    joined = sections.agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+        *(F.array_join(in_order[name], "").alias(name) for name in ("transcript", "loss")),
     )
-    transcript, loss = (F.array_join(f"sections.{name}", "") for name in ("transcript", "loss"))
-    return whole.select(
+    return joined.unionByName(_read_back(maybe_continued.certain_misses(keyed, "key")).drop("section")).select(
         "conv_id",
         "n_turns",
-        F.sha2(transcript, 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )
 
 
+def _read_back(sections: DataFrame) -> DataFrame:
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return sections.withColumn("turns", parse_turns(F.col("text"))).select(
+        "conv_id",
+        "section",
+        F.size("turns").alias("n_turns"),
+        F.length("text").alias("formatted_chars"),
+        F.array_join(lines, "").alias("transcript"),
+        F.array_join(loss_texts(F.col("text"), F.col("loss_spans")), "").alias("loss"),
+    )
+
+
 def _attachment(part: Column, tokens: Column) -> Column:
     return _visited(F.concat(F.lit("<|"), part["type"], F.lit("|>")), part["type"], part["uri"], tokens)
 
