@@ -1,7 +1,7 @@
 """Operators that prepare text, web pages, conversations and embeddings for training language models.
 
 Nothing else in rollbook depends on this package. The Python code that its tasks run travels with them,
-so executors need NumPy, pandas, PyArrow, xxhash and zstandard, but no copy of rollbook.
+so executors need NumPy, pandas, PyArrow, SentencePiece, xxhash and zstandard, but no copy of rollbook.
 """
 
 import sys
