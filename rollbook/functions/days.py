@@ -40,6 +40,21 @@ def has_day(bitmap: str, day: str) -> Column:
     return F.expr(f"bit_get({bitmap}[{_word_of(day)}], {day} % 64) = 1")
 
 
+def count_in_week(bitmap: str, first_day: str) -> Column:
+    """How many of seven days in a row a bitmap holds. They may begin before its term or its year, or end after it."""
+    # The ring is over a week longer than any term, so the days outside fall on bits that are never set.
+    day = f"({first_day} + {64 * _WORDS})"
+    here = f"shiftrightunsigned({bitmap}[{_word_of(day)}], {day} % 64)"
+    onward = f"shiftleft(shiftleft({bitmap}[{_word_of(f'{day} + 64')}], 1), 63 - {day} % 64)"
+    return F.expr(f"bit_count(({here} | {onward}) & 127)")
+
+
+def term_mondays(year: str, term_name: str) -> Column:
+    """Generator: the number in the year of the Monday of each week that touches a term; below 1 in the year before."""
+    start, end = term_start(year, term_name), term_end(year, term_name)
+    return F.explode(F.sequence(F.dayofyear(start) - F.weekday(start), F.dayofyear(end), F.lit(7)))
+
+
 def term_days(year: str, term_name: str) -> Column:
     """Generator: the number in its year of each day of a term."""
     return F.explode(F.sequence(*(F.dayofyear(bound(year, term_name)) for bound in (term_start, term_end))))

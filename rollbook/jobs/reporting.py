@@ -94,9 +94,9 @@ def run(
         overview += [(name, written[name]) for name in STUDENT_LISTS]
         csv_folders.write_plain_file(spark, overview_path(reports_dir), ["metric", "value"], overview)
 
-    for name, report in open_folders(spark, reports_dir, _PREVIEW_ROWS).items():
+    for name, count in _PREVIEW_ROWS.items():
         print(name)
-        report.orderBy(planned[name].order).show(_PREVIEW_ROWS[name], truncate=False)
+        csv_folders.read_in_order(spark, folders[name], dict(planned[name].rows.dtypes)).show(count, truncate=False)
     return count_report(spark, loaded=loaded, written=written | {OVERVIEW: len(overview)})
 
 

@@ -10,7 +10,7 @@ from rollbook.jobs.reporting import STUDENT_LISTS, overview_path
 from rollbook.jobs.stages import check_inputs, csv_folder, open_folders, run_together, writing
 from rollbook.plans import review, standing
 from rollbook.sources import files
-from rollbook.sources.csv_folders import read_typed, write_sorted
+from rollbook.sources.csv_folders import read_in_order, read_typed, write_folder
 
 _REVIEWED_REPORTS = ("average_marks_by_subject", "average_marks_by_semester", *STUDENT_LISTS)
 
@@ -63,7 +63,7 @@ def run(spark: SparkSession, reports_dir: str, review_dir: str | None = None) ->
 
 
 def _save(spark: SparkSession, tables: Review, folder: str) -> Review:
-    """Write the tables, and return them as read back so that they are not computed again."""
+    """Write the small tables, and return them as read back so that they are not computed again."""
     orders = {
         "charts": [F.asc("chart"), F.asc("position")],
         "profiles": standing.best_first(),
@@ -72,8 +72,8 @@ def _save(spark: SparkSession, tables: Review, folder: str) -> Review:
     }
 
     def save(name: str, table: DataFrame) -> DataFrame:
-        write_sorted(table, orders[name], csv_folder(folder, name))
-        return read_typed(spark, csv_folder(folder, name), dict(table.dtypes))
+        write_folder(table.repartition(1).sortWithinPartitions(orders[name]), csv_folder(folder, name))
+        return read_in_order(spark, csv_folder(folder, name), dict(table.dtypes))
 
     with writing(spark, folder, [csv_folder(folder, name) for name in orders]):
         return Review(**run_together(spark, {name: partial(save, name, table) for name, table in vars(tables).items()}))

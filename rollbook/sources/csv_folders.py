@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from rollbook.functions.parsing import decimal_number, iso_date, whole_number
-from rollbook.operators.rows import compute_once, observed
+from rollbook.operators.rows import compute_once, constant_rows, observed
 from rollbook.sources import csv_records, files
 from rollbook.sources.schemas import COLUMN_TYPES
 from rollbook.sources.scratch import temporary_folder
@@ -72,6 +72,12 @@ def read_typed(spark: SparkSession, path: str, types: Mapping[str, str] = COLUMN
     return restore_types(read_text_columns(spark, path), types)
 
 
+def read_in_order(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """Read back one file that was just written with these columns, in one task: a small table, or its first rows."""
+    reader = spark.read.options(**_DIALECT).schema(_text_schema(types))
+    return restore_types(reader.csv(str(path), header=True, multiLine=True, lineSep="\n"), types)
+
+
 def write_folder(frame: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Overwrite a CSV folder and return the number of records, which are counted as they are written."""
     files.require_replaceable(frame.sparkSession, path)
@@ -91,7 +97,8 @@ def write_sorted(frame: DataFrame, order: Sequence[Column], path: str) -> int:
     with temporary_folder(spark) as ranges:
         counted, written = observed(frame.orderBy(*order), records=F.count("*"))
         counted.write.options(**options).csv(ranges, mode="append")
-        frame.limit(0).write.options(**options).csv(str(path), mode="overwrite", header=True)
+        no_rows = constant_rows(spark, [], _text_schema(frame.columns))
+        no_rows.write.options(**options).csv(str(path), mode="overwrite", header=True)
         report = files.join(path, *files.part_names(spark, path))
         files.join_parts(spark, files.read_text(spark, report), ranges, report)
     files.write_text(spark, files.join(path, "_SUCCESS"), "")

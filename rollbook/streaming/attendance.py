@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.functions.days import date_of, days_beyond, has_day, term_days
+from rollbook.functions.days import count_in_week, date_of, days_beyond, term_mondays
 from rollbook.functions.rounding import rounded_percentage
 from rollbook.functions.terms import semester_of
 from rollbook.jobs.stages import run_together
@@ -87,8 +87,8 @@ def start_weekly(raw_attendance: DataFrame, folder: str, interval: str | None =
 
 
 def _weekly_counts(day_bitmaps: DataFrame) -> DataFrame:
-    present, absent = (has_day(status, "day").cast("int") for status in ("present", "absent"))
-    held = day_bitmaps.withColumn("day", term_days("year", "term_name")).where(present + absent > 0)
-    dated = held.withColumn("week_start", F.trunc(date_of("year", "day"), "week"))
+    present, absent = (count_in_week(status, "monday") for status in ("present", "absent"))
+    held = day_bitmaps.withColumn("monday", term_mondays("year", "term_name")).where(present + absent > 0)
+    dated = held.withColumn("week_start", date_of("year", "monday"))
     counts = {"class_count": F.sum(present + absent), "present_count": F.sum(present)}
     return aggregate(dated, ["course_id", "week_start"], **counts)
