@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 
+from rollbook.llm.naming import is_furniture, is_hidden
+
 TEXT, ROOT = "#text", "#root"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The elements that browsers lay out as blocks, and the controls of forms. All others are inline.
@@ -12,21 +14,26 @@ BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hgroup hr legend li main menu nav ol p pre section select summary table td th tr ul""".split()
 )
+_TEXT_BLOCKS = HEADINGS | {"p", "pre"}
 # Elements whose content is not shown as text.
-_UNSEEN = "iframe noscript script style svg template textarea title".split()
+_UNSEEN = "audio canvas datalist iframe noscript object script style svg template textarea title video".split()
+# Elements that have no content, and those that stand for the whole page.
+_NO_PARTS = frozenset("area base body br col embed head html img input link meta source track wbr".split())
 # The open elements that a start tag ends, besides a paragraph or a heading.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
-    rf"""<(?: !--.*?(?:-->|\Z)
+    rf"""<(?: !(?=--).*?(?:--!?>|\Z)
             | (?P<unseen>{"|".join(_UNSEEN)})(?![\w-]) {_ATTRIBUTES} (?:(?<=/)>|.*?(?:</(?P=unseen)\s*>|\Z))
             | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)
             | [!?/][^>]*+(?:>|\Z)
             | \Z )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# Eight digits are beyond Unicode already, and Python refuses to convert thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -42,7 +49,11 @@ class Node:
 
 
 def parse(page: str) -> list[Node]:
-    """The nodes that hold any text, in page order, so that parents come before children. The root is always there."""
+    """The nodes that hold any text, in page order, so that parents come before children. The root is always there.
+
+    Inline elements are part of their run, and give it no text if they are hidden. One that looks like furniture and
+    stands between blocks counts as a block, so that it can be judged on its own.
+    """
     builder, position = _TreeBuilder(), 0
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:
@@ -62,16 +73,22 @@ class _TreeBuilder:
     path: list[int] = field(default_factory=lambda: [0])
     open_tags: Counter = field(default_factory=Counter)
     run: list[str] = field(default_factory=list)
+    hidden_inline: list[str] = field(default_factory=list)
+    has_text: bool = False
     in_link: bool = False
     link_chars: int = 0
 
     def add_text(self, source: str) -> None:
-        self.run.append(html.unescape(source))
+        if self.hidden_inline:
+            return
+        self.run.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", source)))
+        shown = len(self.run[-1].strip())
+        self.has_text |= shown > 0
         if self.in_link:
-            self.link_chars += len(self.run[-1].strip())
+            self.link_chars += shown
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag in BLOCKS:
+        if tag in BLOCKS or self._stands_apart(tag, attributes):
             self._end_run()
             while (inner := self.nodes[self.path[-1]].tag) == "p" or inner in HEADINGS or inner in _ENDS.get(tag, ()):
                 self._pop()
@@ -79,13 +96,17 @@ class _TreeBuilder:
                 self.nodes.append(Node(tag, self.path[-1], attributes))
                 self.path.append(len(self.nodes) - 1)
                 self.open_tags[tag] += 1
-        elif tag == "a":
-            self.in_link = "href" in attributes.lower()
+        elif self._hides(tag, attributes):
+            self.hidden_inline.append(tag)
         elif tag == "br":
-            self.run.append(" ")
+            self.add_text(" ")
+        if tag == "a":
+            self.in_link = "href" in attributes.lower()
 
     def close(self, tag: str) -> None:
-        if tag in BLOCKS:
+        if tag in self.hidden_inline[-1:]:
+            self.hidden_inline.pop()
+        elif tag in BLOCKS or self.open_tags[tag]:
             self._end_run()
             while self.open_tags[tag] and self._pop() != tag:
                 pass
@@ -104,13 +125,30 @@ class _TreeBuilder:
                 kept.append(node)
         return kept
 
+    def _stands_apart(self, tag: str, attributes: str) -> bool:
+        """Namesakes within such an element stand apart too, so that their end tags do not end it."""
+        if not _has_content(tag, attributes):
+            return False
+        inner = self.nodes[self.path[-1]].tag
+        in_text = inner in _TEXT_BLOCKS or self.has_text
+        return self.open_tags[tag] > 0 or (not in_text and is_furniture(tag, attributes))
+
+    def _hides(self, tag: str, attributes: str) -> bool:
+        hidden = tag == self.hidden_inline[0] if self.hidden_inline else is_hidden(attributes)
+        return hidden and _has_content(tag, attributes)
+
     def _pop(self) -> str:
         tag = self.nodes[self.path.pop()].tag
         self.open_tags[tag] -= 1
         return tag
 
     def _end_run(self) -> None:
+        self.hidden_inline.clear()
         if self.run:
             if text := " ".join("".join(self.run).split()):
                 self.nodes.append(Node(TEXT, self.path[-1], "", text, len(text), min(self.link_chars, len(text))))
-            self.run, self.link_chars = [], 0
+            self.run, self.has_text, self.link_chars = [], False, 0
+
+
+def _has_content(tag: str, attributes: str) -> bool:
+    return tag not in _NO_PARTS and not attributes.endswith("/")

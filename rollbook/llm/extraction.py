@@ -5,7 +5,6 @@ trained on labelled pages. Its parent-child potentials let a container that look
 take its paragraphs with it, and let a body of long paragraphs vouch for the short ones between them.
 """
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -16,20 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm import dom
+from rollbook.llm import dom, naming
 from rollbook.llm.batches import decoded, map_texts
 from rollbook.llm.sampling import lowest_hashes
 from rollbook.llm.tree_model import Forest, TreeModel
 
-_NAMING = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"\shidden(\s|=|$)|display\s*:\s*none|aria-hidden=.?true", re.IGNORECASE)
-# Words by which sites name the parts around an article. Such elements count as one kind, whatever their tag.
-_FURNITURE = frozenset(
-    """ad advert advertisement aside banner breadcrumb comment complementary consent contentinfo cookie copyright
-    disclaimer discussion footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    recommended related reply response share sidebar signup social sponsor sponsored subscribe widget""".split()
-)
+# Elements that look like the parts around an article count as one kind, whatever their tag.
 _LIKE_FURNITURE = "furniture"
 _LANDMARKS = {"article": 1, "main": 2, "h1": 4}
 _ELEMENT, _PARAGRAPH, _RUN = range(3)
@@ -130,7 +121,7 @@ def _describe(nodes: list[dom.Node]) -> Iterator[list[str]]:
         if node.text and node.chars == parent.chars and node.parent:
             yield ["only run"]
             continue
-        named = _attribute_features(node.attributes) if node.attributes else [f"bare {node.tag}"]
+        named = _name_features(node)
         if holds[index] & _LANDMARKS["h1"]:
             # Around a headline, a name such as 'has-sidebar' describes the page and not the element.
             named = [f"{name} around h1" for name in named]
@@ -151,7 +142,11 @@ def _describe(nodes: list[dom.Node]) -> Iterator[list[str]]:
         yield names
 
 
-def _attribute_features(attributes: str) -> list[str]:
-    words = {word.lower().removesuffix("s") for word in _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))}
-    hints = {_LIKE_FURNITURE: words & _FURNITURE, "hidden": _HIDDEN.search(attributes)}
-    return [*(f"named {word}" for word in sorted(words)), *(hint for hint, given in hints.items() if given)]
+def _name_features(node: dom.Node) -> list[str]:
+    hints = {
+        f"bare {node.tag}": not node.attributes,
+        _LIKE_FURNITURE: naming.is_furniture(node.tag, node.attributes),
+        "hidden": naming.is_hidden(node.attributes),
+    }
+    words = sorted(naming.name_words(node.tag, node.attributes))
+    return [*(f"named {word}" for word in words), *(hint for hint, given in hints.items() if given)]

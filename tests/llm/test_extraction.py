@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from rollbook.llm import dom
+from rollbook.llm import dom, naming
 from rollbook.llm.extraction import ContentExtractor
 from rollbook.llm.tree_model import Forest, TreeModel
 from tests.llm.corpus import plan_of, prose, with_columns
@@ -50,6 +50,11 @@ def extractor(spark):
         ("</div></p><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>f<hr>g", list("abcdefg")),
         ("<p>cut off <a href='x", ["cut off"]),
         ("a<script>never closed<p>b", ["a"]),
+        ("a<!-->b<!-- x --!>c<video><p>Cannot be played</video>", ["abc"]),
+        ("<p>a <span hidden>x<span>y</span><br>z</span>b<img hidden>c<i style='display: none'>x<p>d", ["a bc", "d"]),
+        ('<p><a title="the hidden truth">a</a> <span class=share>b</span> c', ["a b c"]),
+        ("<pre><span class=comment># a</span> b</pre><div><b>c</b> <i class=notice>d</i></div>", ["# a b", "c d"]),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;&#{'0' * 5000};", ["\ufffdA\ufffd"], id="long references"),
     ],
 )
 def test_runs_of_visible_text(source, runs):
@@ -63,6 +68,28 @@ def test_unclosed_elements_end_where_a_browser_ends_them():
     assert elements[3:] == [("ul", "#root", 2, 0), ("li", "ul", 1, 0), ("li", "ul", 1, 0)]
 
 
+def test_inline_furniture_between_blocks_is_a_node_of_its_own():
+    nodes = dom.parse("<p>a</p> <span class=ad><span>b</span>c</span>d<hr><site-footer>e</site-footer><x-bold>f")
+    runs = [(node.text, nodes[node.parent].tag) for node in nodes if node.text]
+    assert runs == [("a", "p"), ("b", "span"), ("c", "span"), ("d", "#root"), ("e", "site-footer"), ("f", "#root")]
+
+
+@pytest.mark.parametrize(
+    ("attributes", "furniture"),
+    [
+        (" class=commentlist", True),
+        (' id="pagefooter"', True),
+        (" class='col topnav'", True),
+        (" hidden", True),
+        (" class=commentary", False),
+        (" class='lead unrelated canvas'", False),
+        (' data-hidden title="a hidden footer"', False),
+    ],
+)
+def test_furniture_is_told_by_its_attributes(attributes, furniture):
+    assert naming.is_furniture("div", attributes) == furniture
+
+
 def test_message_passing_gives_the_marginals_and_gradients_of_enumeration():
     generator = np.random.default_rng(0)
     parents, kinds = [-1, 0, 1, 1, 0, 4, 5, -1, 7, -1], generator.integers(2, size=10)
