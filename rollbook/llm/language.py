@@ -137,7 +137,9 @@ def _margins(features: list[_Features], weights: np.ndarray) -> np.ndarray:
 def _training_examples(documents: DataFrame, sample_size: int) -> list[tuple[str, np.ndarray]]:
     """The features of a sample, whose texts are cut into runs of 1, 3, 9, ... words so that short texts are learned."""
     labelled = documents.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang"))
-    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
+    # Copies share one draw. Counting rows would thin a language that is mostly copies down to nothing.
+    different = F.approx_count_distinct("text").alias("count")
+    sizes = labelled.groupBy("lang").agg(different).limit(MAX_LANGUAGES + 1).toArrow()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"More than {MAX_LANGUAGES} languages: is the column 'lang' what it should be?")
     share = max(1, sample_size // max(1, len(sizes)))
