@@ -1,7 +1,9 @@
 """A quality classifier that asks which of two Zstandard dictionaries compresses a text better.
 
 One dictionary is built from good texts and one from bad ones. The normalised difference of the two compressed
-sizes is turned into a probability by Platt scaling, which is fitted on texts that neither dictionary has seen.
+sizes is turned into a probability by Platt scaling. That is cross-fitted: each labelled text is compressed with
+dictionaries that were built without it, so every label serves both the dictionaries and the scaling.
+
 A text that only repeats itself needs neither dictionary and shows no difference, so the scaling also takes
 into account how far the text compresses at all.
 """
@@ -27,6 +29,7 @@ _DAMPING_BYTES = 600
 # Texts are compressed piece by piece. Otherwise a long one would soon learn more from itself than from a dictionary.
 _PIECE_BYTES = 1024
 _LEAST_PIECES = 16
+_FOLDS = 4
 _RIDGE = 0.02
 
 
@@ -46,18 +49,30 @@ class CompressionClassifier:
         sample_size: int = 6000,
         sample_bytes: int = 24 << 20,
         dictionary_bytes: int = 8 << 10,
+        pieces_per_text: int = 2,
     ) -> "CompressionClassifier":
         """Learn from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
         At most ``sample_size`` labelled documents with ``sample_bytes`` of text in all are used, chosen by a hash
         of their ids. Null labels, null texts and ids with contradicting labels teach nothing, and repeated texts
         count once. Without any example every score is 0.5.
+
+        A dictionary is trained on at most ``pieces_per_text`` evenly spaced kilobytes of each text, so that a few long
+        texts cannot crowd out the other kinds. The scaling is fitted on whole texts.
         """
         examples = _labelled_sample(documents, labels, sample_size, sample_bytes)
         bad, good = ([row.text for row in examples if row.quality == label] for label in (0, 1))
-        dictionaries = [_dictionary(texts[::2], dictionary_bytes) for texts in (bad, good)]
-        unseen = np.repeat([0.0, 1.0], [len(bad[1::2]), len(good[1::2])])
-        return cls(*dictionaries, _platt_scaling(_evidence(bad[1::2] + good[1::2], *dictionaries), unseen))
+
+        def dictionaries(without_fold: int | None = None) -> list[bytes]:
+            seen = ([text for i, text in enumerate(texts) if i % _FOLDS != without_fold] for texts in (bad, good))
+            return [_dictionary(texts, dictionary_bytes, pieces_per_text) for texts in seen]
+
+        evidence, truth = [], []
+        for fold in range(_FOLDS):
+            unseen_bad, unseen_good = bad[fold::_FOLDS], good[fold::_FOLDS]
+            evidence.append(_evidence(unseen_bad + unseen_good, *dictionaries(fold)))
+            truth += [0.0] * len(unseen_bad) + [1.0] * len(unseen_good)
+        return cls(*dictionaries(), _platt_scaling(np.concatenate(evidence), np.array(truth)))
 
     def classify(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add or replace ``score``, the probability that ``text`` is good, and ``predicted``, 1 from the threshold on.
@@ -84,15 +99,22 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, size: int, n_bytes
     return sorted(running.where(F.col("bytes") <= n_bytes).collect(), key=lambda row: row.bytes)
 
 
-def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
+def _dictionary(texts: Sequence[bytes], size: int, pieces_per_text: int) -> bytes:
     """A trained dictionary, or the texts themselves if they are too few to train on."""
-    joined = b"\n".join(texts)
+    joined = b"\n".join(_excerpt(text, pieces_per_text) for text in texts)
     pieces = _pieces(joined)
     if len(pieces) < _LEAST_PIECES:
         return b"\n" + joined
     return zstandard.train_dictionary(size, pieces, k=32, d=6, level=_LEVEL).as_bytes()
 
 
+def _excerpt(text: bytes, n_pieces: int) -> bytes:
+    """The middle piece of each of ``n_pieces`` equal stretches of a text, or all of a shorter text."""
+    pieces = _pieces(text)
+    count = min(n_pieces, len(pieces))
+    return b"".join(pieces[(2 * stretch + 1) * len(pieces) // (2 * count)] for stretch in range(count))
+
+
 def _pieces(text: bytes) -> list[bytes]:
     return [text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES)]
 

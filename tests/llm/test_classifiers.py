@@ -75,6 +75,13 @@ def test_languages_of_odd_texts(spark, identifier):
     assert judged[0].score == 0 and judged[3].score == judged[4].score and judged[0].note == "kept"
 
 
+def test_a_language_that_is_mostly_copies_is_learned_from_its_other_texts(spark):
+    copies = spark.range(200_000).selectExpr("id", "'404'", "'bb'", "string(NULL)")
+    model = LanguageIdentifier.fit(documents(spark, in_all_languages(0, 30, 40)).union(copies), sample_size=100)
+    judged = model.identify(documents(spark, in_all_languages(1, 10, 20)))
+    assert all(row.lang_pred == row.lang for row in judged.collect())
+
+
 def test_fewer_than_two_languages(spark):
     rows = documents(spark, [(1, "kalo", "aa")])
     unlearned = LanguageIdentifier.fit(documents(spark, []))
@@ -91,6 +98,16 @@ def test_unseen_texts_get_calibrated_quality_scores(spark, classifier, capsys):
     assert (found.predicted == truth).mean() >= 0.98 and ((found.score - truth) ** 2).mean() < 0.02
 
 
+def test_a_few_very_long_examples_do_not_crowd_other_junk_out_of_the_dictionary(spark):
+    chance = random.Random(4)
+    rows = graded(0, 150) + [(1000 + i, chance.randbytes(200_000).hex(" ", 4), 0) for i in range(8)]
+    verdicts = labels(spark, [(i, quality) for i, _, quality in rows])
+    model = CompressionClassifier.fit(documents(spark, (row[:2] for row in rows)), verdicts)
+    unseen = graded(1, 300)
+    found = model.classify(documents(spark, (row[:2] for row in unseen))).orderBy("doc_id").toPandas()
+    assert (found.predicted == [row[2] for row in unseen]).mean() >= 0.98
+
+
 def test_quality_of_odd_texts(spark, classifier):
     chance = random.Random(3)
     good, spoiled = prose(chance, 100), "### ".join(prose(chance, 300).split())
