@@ -85,7 +85,10 @@ def candidates_between(
 ) -> DataFrame:
     """Every ``node`` and smaller ``other`` that a probe brings together and that may be similar, across components.
 
-    The postings of a list's most frequent component are *inside*. A probe from that component is shown only the
+    A list's members are its postings and its askers, as a one-deletion probe is not on the list that it asks. A list
+    is skipped only if all its members lie in one component.
+
+    The members of a list's most frequent component are *inside*. A probe from that component is shown only the
     others, so a group that is connected already costs no pairs. Lists with the same least member share most of their
     members, and are searched in one cell, where a pair comes up once however many of them it is on.
 
@@ -93,23 +96,26 @@ def candidates_between(
         labelled: The ``component`` and ``n_shingles`` of every ``node``.
         bitmaps_of: Gives the parity ``bitmap`` of some nodes, of which it is told an upper bound on the number.
     """
-    entries = postings.select(_list_id(F.col("kind") == DELETION), "node")
-    components = labelled.select("node", "component")
-    probed = join_dimension(entries, probes.select("list").distinct(), ["list"], "left_semi").join(components, "node")
-    shares = probed.groupBy("list", "component").agg(F.count("*").alias("size"), F.min("node").alias("least"))
+    entries = postings.select(_list_id(F.col("kind") == DELETION), "node", F.lit(False).alias("asks"))
+    askers = probes.select("list", "node", F.lit(True).alias("asks"))
+    probed = join_dimension(entries, probes.select("list").distinct(), ["list"], "left_semi")
+    by_component = askers.union(probed).join(labelled.select("node", "component"), "node").groupBy("list", "component")
+    shares = by_component.agg(
+        F.count("*").alias("size"), F.count_if(~F.col("asks")).alias("postings"), F.min("node").alias("least")
+    )
     lists = shares.groupBy("list").agg(
         F.max_by("component", "size").alias("major"),
         F.min("least").alias("least"),
-        F.sum("size").alias("size"),
+        F.sum("postings").alias("postings"),
         F.count("*").alias("components"),
     )
     mixed, counted = materialize_measured(
-        lists.where(F.col("components") > 1), lists=F.count("*"), postings=F.zeroifnull(F.sum("size"))
+        lists.where(F.col("components") > 1), lists=F.count("*"), postings=F.zeroifnull(F.sum("postings"))
     )
     partitions = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     area = F.pmod(F.xxhash64("least"), F.lit(max(partitions, counted["postings"] // _POSTINGS_PER_CELL)))
 
-    both = probes.select("list", "node", F.lit(True).alias("asks")).union(entries.withColumn("asks", F.lit(False)))
+    both = askers.union(entries)
     concerned = BloomFilter.of(mixed, "list", counted["lists"]).possible_hits(both, "list").join(mixed, "list")
     # Each area has two cells: the first for the probes of outsiders, the second for those from inside.
     inside, first, second = F.col("component") == F.col("major"), 2 * area, 2 * area + 1

@@ -6,11 +6,12 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.llm import jaccard, probing, queries
-from rollbook.llm.shingles import Signer, Similarity, parity_bitmap
+from rollbook.llm.shingles import DELETION, SUBSET, Signer, Similarity, parity_bitmap
 from tests.llm.corpus import documents, prose, sql_rows, with_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 def shingles(text: str | None, width: int) -> set:
@@ -63,6 +64,47 @@ def test_classes_are_the_components_of_all_links(spark):
     assert_rows(jaccard.similarity_classes(documents(spark, enumerate(texts)).repartition(3)), expected)
 
 
+def short_family(chance: random.Random) -> list[str]:
+    """A text of 40 words and edited copies. Sets this small often meet only after one deletion."""
+    family = [prose(chance, 40).split()]
+    for _ in range(4):
+        words = list(chance.choice(family))
+        place = chance.randrange(len(words) + 1)
+        words[place : place + chance.randint(0, 1)] = prose(chance, chance.randint(0, 1)).split()
+        family.append(words)
+    return list(dict.fromkeys(map(" ".join, family)))
+
+
+def test_no_link_is_lost_among_thousands_of_short_families(spark):
+    chance, texts, expected = random.Random(5), [], []
+    for _ in range(4000):
+        family = short_family(chance)
+        expected += [(len(texts) + one, len(texts) + other) for one, other in all_links(family, Similarity())]
+        texts += family
+    rows = documents(spark, enumerate(texts))
+    links, members = jaccard.similar_pairs(rows)
+    ids = {row.node: row.doc_id for row in members.collect()}
+    found = [sorted([ids[row.node], ids[row.other]]) for row in links.collect()]
+    assert len(found) == len(expected)
+    assert_rows(found, expected)
+
+    classes = {index: {index} for index in range(len(texts))}
+    for one, other in expected:
+        merged = classes[one] | classes[other]
+        classes |= dict.fromkeys(merged, merged)
+    least = [(index, min(reached)) for index, reached in classes.items()]
+    assert_rows(jaccard.similarity_classes(rows).select("doc_id", "component_id"), least)
+
+
+def test_a_list_is_searched_if_only_its_asker_is_of_another_component(spark):
+    postings = frame(spark, [(7, 1, SUBSET), (7, 2, SUBSET), (8, 1, DELETION)], "key long, node long, kind int")
+    probes = frame(spark, [(14, 3), (17, 4)], "list long, node long")
+    labelled = frame(spark, [(1, 1, 9), (2, 1, 9), (3, 3, 9), (4, 4, 9)], "node long, component long, n_shingles long")
+    bitmaps = labelled.select("node", F.lit(bytes(8)).alias("bitmap"))
+    pairs = probing.candidates_between(postings, probes, labelled, lambda *_: bitmaps, Similarity())
+    assert_rows(pairs.select("node", "other"), [(3, 1), (3, 2), (4, 1)])
+
+
 LONG = " ".join(f"w{number}" for number in range(150_000))
 ODD_ROWS = [
     (1, None),
