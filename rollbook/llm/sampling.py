@@ -17,7 +17,9 @@ def uniform(*keys: Column) -> Column:
 def lowest_hashes(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` distinct rows, the same ones however the input is partitioned.
 
-    The rows are first thinned by hash to about twice that number, so no more than those ever leave their tasks.
+    The rows are first thinned by hash to about twice that many different ones, so only those ever leave their tasks.
     """
     draw = uniform(*map(F.col, rows.columns))
-    return rows.where(draw * rows.count() < 2 * size).distinct().orderBy(draw, *rows.columns).limit(size)
+    # Copies share one draw. Counting rows would thin an input that is mostly copies down to nothing.
+    different = rows.agg(F.approx_count_distinct(draw)).first()[0]
+    return rows.where(draw * different < 2 * size).distinct().orderBy(draw, *rows.columns).limit(size)
