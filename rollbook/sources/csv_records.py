@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import join_dimension
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, materialize_measured
 
-# A quote that is not closed within so many lines is taken for damage.
-MAX_RECORD_LINES = 100_000
+# A span of so many lines is tested before it is joined, or two damaged lines could gather a whole file in one value.
+_LONG_SPAN = 100_000
 _CHAIN_LINKS = 64
 
 # All quantifiers are possessive, so matching takes linear time and no stack however long a line is.
@@ -20,8 +20,8 @@ _QUOTED = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_QUOTED}"|[^",]*+)'
 _FIELD_OF_RECORD = rf'(?:"{_QUOTED}"|[^",\r\n]*+)'
 _SOUND = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_OPENS = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
-_CLOSES = rf'\A{_QUOTED}"(?:,{_FIELD})*+\r?\z'
+_OPENS = rf'\A(?:{_FIELD_OF_RECORD}[,\r])*+"{_QUOTED}\z'
+_CLOSES = rf'\A{_QUOTED}"(?:[,\r]{_FIELD_OF_RECORD})*+\z'
 
 
 def split_fields(line: Column) -> Column:
@@ -58,7 +58,7 @@ def join_lines(lines: DataFrame, n_fields: int) -> DataFrame:
     Only the lines that open or close a quote are put in order per file, so a large file stays spread over tasks.
     """
     numbered = _numbered(lines)
-    placed = join_dimension(numbered, _spanned_lines(numbered), ["file", "number"], "left")
+    placed = join_dimension(numbered, _spanned_lines(numbered, n_fields), ["file", "number"], "left")
     in_order = F.sort_array(F.collect_list(F.struct("number", "value")))["value"]
     joined = placed.dropna(subset="start").groupBy("file", "start").agg(F.array_join(in_order, "\n"))
     texts = placed.where("start IS NULL").select("file", "number", "value").union(joined)
@@ -76,7 +76,7 @@ def _numbered(lines: DataFrame) -> DataFrame:
     return stored.join(shifts, ["file", "block"]).selectExpr("file", "id + shift AS number", "value")
 
 
-def _spanned_lines(numbered: DataFrame) -> DataFrame:
+def _spanned_lines(numbered: DataFrame, n_fields: int) -> DataFrame:
     """The lines from one that opens a quote to the one that closes it, each with the number of that ``start``.
 
     A line such as '",' can both close and open, which makes a chain of spans. Only the count of fields tells which
@@ -84,12 +84,36 @@ def _spanned_lines(numbered: DataFrame) -> DataFrame:
     """
     line, in_file = F.col("value"), Window.partitionBy("file").orderBy("number")
     flags = {"opens": line.rlike(_OPENS), "closes": line.rlike(_CLOSES)}
-    ends = numbered.where(line.contains('"')).withColumns(flags).where("opens OR closes")
+    quoted = numbered.where(line.contains('"'))
+    ends = quoted.withColumns(flags).where("opens OR closes").drop("value")
     last = F.lead("number").over(in_file)
-    pairs = F.col("opens") & F.lead("closes").over(in_file) & (last - F.col("number") < MAX_RECORD_LINES)
+    pairs = F.col("opens") & F.lead("closes").over(in_file)
     paired = ends.withColumns({"last": last, "pairs": pairs.eqNullSafe(True), "place": F.row_number().over(in_file)})
+    is_long = F.col("pairs") & (F.col("last") - F.col("number") >= _LONG_SPAN)
+    paired, counted = materialize_measured(paired, long=F.count_if(is_long))
+    if counted["long"]:
+        tested = paired.join(_test_spans(quoted, paired.where(is_long), n_fields), ["file", "number"], "left")
+        paired = tested.withColumn("pairs", F.coalesce("may_be_record", "pairs"))
     before_chain = F.zeroifnull(F.max(F.when(~F.col("pairs"), F.col("place"))).over(in_file))
     spans = paired.withColumn("link", (F.col("place") - before_chain) % _CHAIN_LINKS).where("link > 0")
     start = F.max(F.when(F.col("link") == 1, F.col("number"))).over(in_file)
     covered = "explode(sequence(if(link = 1, number, number + 1), last)) AS number"
     return materialize(spans.withColumn("start", start).selectExpr("file", "start", covered))
+
+
+def _test_spans(quoted: DataFrame, spans: DataFrame, n_fields: int) -> DataFrame:
+    """Whether the lines from ``number`` to ``last`` ``may_be_record``, found without bringing them together.
+
+    In a record every line break is quoted, so each line is sound once it has a quote at either break. Lines without
+    quotes add no field. A lone carriage return may end a record within a line, so such a span is never ruled out.
+    """
+    number, start, last = F.col("number"), F.col("start"), F.col("last")
+    touched = f"explode(sequence(number DIV {_LONG_SPAN}, last DIV {_LONG_SPAN})) AS stretch"
+    stretches = spans.selectExpr("file", "number AS start", "last", touched)
+    nearby = quoted.selectExpr("*", f"number DIV {_LONG_SPAN} AS stretch").join(stretches, ["file", "stretch"])
+    line = F.regexp_replace("value", r"\r\z", "")
+    completed = F.concat_ws("", F.when(number > start, '"'), line, F.when(number < last, '"'))
+    commas = F.array_size(split_fields(completed)) - 1
+    sound = F.bool_and(commas.isNotNull()) & (F.sum(commas) == n_fields - 1)
+    by_span = nearby.where(number.between(start, last)).groupBy("file", "start")
+    return by_span.agg(sound | F.bool_or(line.contains("\r"))).toDF("file", "number", "may_be_record")

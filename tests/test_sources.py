@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook import RawTables
-from rollbook.sources import csv_folders, deliveries, files, scratch
+from rollbook.sources import csv_folders, csv_records, deliveries, files, scratch
 from rollbook.sources.schemas import CSV_HEADERS, raw_schema
 from rollbook.sources.stored import StoredTable
 from tests.support import assert_rows, frame, numbered, settings
@@ -94,6 +94,24 @@ def test_one_file_is_read_by_several_tasks_and_damage_costs_one_line(spark, tmp_
         assert_rows(marks.dropna(), sound)
 
 
+def test_a_quoted_field_may_hold_any_number_of_line_breaks(spark, tmp_path):
+    long = "line\n" * 100_000
+    rows = [("1", long, "x"), ("2", f'{long}say "hi",\r\n{long}', "two\nlines"), ("3", "short", "y")]
+    for name, ending in {"lf": "\n", "crlf": "\r\n", "cr": "\r"}.items():
+        with (tmp_path / f"{name}.csv").open("w", newline="") as file:
+            csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_ALL).writerows([("id", "note", "more"), *rows])
+    loaded = csv_folders.read_text_columns(spark, tmp_path)
+    assert loaded.count() == 9
+    assert_rows(loaded, rows * 3)
+
+
+def test_damaged_lines_far_apart_do_not_gather_the_lines_between_them(spark):
+    texts = {0: '1,"open', 100_000: 'too",many,fields', 100_001: '2,"open', 150_000: '3,"b",c', 200_001: 'shut",c'}
+    value = F.coalesce(*(F.when(F.col("id") == number, text) for number, text in texts.items()), F.lit("a,b,c"))
+    lines = spark.range(200_002).select(F.lit("f").alias("file"), F.col("id").alias("number"), value.alias("value"))
+    assert csv_records._spanned_lines(lines, 3).count() == 0
+
+
 @pytest.mark.parametrize(("multiline", "kinds"), [(True, BROKEN_UP_KINDS), (False, PLAIN_KINDS)])
 def test_a_csv_stream_loses_no_sound_row(spark, tmp_path, multiline, kinds):
     sound, arrived = damaged_marks(tmp_path, kinds), []
