@@ -39,37 +39,49 @@ def output_paths(cleaned_dir: str) -> list[str]:
     return [csv_folder(cleaned_dir, dataset) for dataset in DATASETS]
 
 
-def run(spark: SparkSession, raw_dir: str, cleaned_dir: str, multiline: bool = True) -> DataFrame:
+def run(
+    spark: SparkSession, raw_dir: str, cleaned_dir: str, multiline: bool = True, compressed: bool = False
+) -> DataFrame:
     """Clean a raw dataset and return the numbers of records read and written.
 
     Args:
         raw_dir: Holds ``students.csv`` and the other four datasets, each a file or a folder of files.
         cleaned_dir: Receives one ``<dataset>_csv`` folder per cleaned table, replacing earlier ones.
         multiline: See ``csv_folders.read_text_columns``.
+        compressed: See ``csv_folders.write_folder``.
     """
     check_inputs(spark, raw_dir, input_paths(raw_dir))
     source = RawTables.from_csv(spark, raw_dir, multiline=multiline)
     raw = run_together(spark, {table: partial(source.__getitem__, table) for table in CORE_TABLES})
     with writing(spark, cleaned_dir, output_paths(cleaned_dir)), temporary_folder(spark) as scratch:
         stored = run_together(spark, {table: partial(_clean, table, raw[table], scratch) for table in CORE_TABLES})
-        written = _write_all(spark, {table: rows for table, (rows, _) in stored.items()}, cleaned_dir, scratch)
+        tidy = {table: rows for table, (rows, _) in stored.items()}
+        written = _write_all(spark, tidy, cleaned_dir, scratch, compressed)
     return count_report(spark, raw={table: records for table, (_, records) in stored.items()}, cleaned=written)
 
 
 def _clean(table: str, raw: DataFrame, scratch: str) -> tuple[DataFrame, int]:
-    """Parse a raw table once, for both its cleaned and typed copy in ``scratch`` and its number of records."""
+    """A raw table's cleaned and typed copy in ``scratch``, and its number of records.
+
+    Events are stored by student and course. So they compress well, and their roll-up combines them before its shuffle.
+    """
     if table in _REGISTER_CLEANERS:
         parsed, counted = materialize_measured(raw, scratch, records=F.count("*"))
         return materialize(_REGISTER_CLEANERS[table](parsed), scratch), counted["records"]
     kind, as_clean = _EVENT_CLEANERS[table]
     groups = pick(copy_groups(kind, raw), *kind.identity, "copy_count")
     distinct, counted = observed(groups, records=F.zeroifnull(F.sum("copy_count")))
-    return materialize(as_clean(distinct.dropna(subset=["student_id", "course_id"])), scratch), counted.get["records"]
+    cleaned = as_clean(distinct.dropna(subset=events.STUDENT_AND_COURSE))
+    return materialize(cleaned.sortWithinPartitions(*events.STUDENT_AND_COURSE), scratch), counted.get["records"]
+
 
+def _write_all(
+    spark: SparkSession, tidy: dict[str, DataFrame], folder: str, scratch: str, compressed: bool
+) -> dict[str, int]:
+    write_table = partial(write_folder, compressed=compressed)
 
-def _write_all(spark: SparkSession, tidy: dict[str, DataFrame], folder: str, scratch: str) -> dict[str, int]:
     def write(tables: dict[str, DataFrame]) -> dict[str, int]:
-        writers = {name: partial(write_folder, rows, csv_folder(folder, name)) for name, rows in tables.items()}
+        writers = {name: partial(write_table, rows, csv_folder(folder, name)) for name, rows in tables.items()}
         return run_together(spark, writers)
 
     finished = {table: rows for table, rows in tidy.items() if table != "enrollments"}

@@ -21,10 +21,13 @@ from rollbook.sources.scratch import materialize, temporary_folder
 YEARS_FILE = "years_covered.csv"
 
 
-def export(spark: SparkSession, raw: RawTables, folder: str, tables: Sequence[str] = CORE_TABLES) -> None:
-    """Write raw tables unchanged as CSV datasets with their headers."""
+def export(
+    spark: SparkSession, raw: RawTables, folder: str, tables: Sequence[str] = CORE_TABLES, compressed: bool = False
+) -> None:
+    """Write raw tables unchanged as CSV datasets with their headers, optionally ``compressed`` with gzip."""
+    write = partial(write_csv, compressed=compressed)
     with writing(spark, folder, [csv_path(folder, table) for table in tables]):
-        run_together(spark, {table: partial(write_csv, raw.as_delivered(table), folder, table) for table in tables})
+        run_together(spark, {table: partial(write, raw.as_delivered(table), folder, table) for table in tables})
 
 
 def run(spark: SparkSession, base_dir: str, raw_dir: str, multiline: bool = True) -> DataFrame:

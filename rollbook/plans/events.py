@@ -17,6 +17,8 @@ from rollbook.functions.terms import semester_of, term_of_date
 from rollbook.functions.text import code_case, one_of, title_case
 from rollbook.operators.rows import pick, require
 
+STUDENT_AND_COURSE = ["student_id", "course_id"]
+
 
 def student_and_course() -> dict[str, Column]:
     """How the student and the course are read from any raw row that refers to them."""

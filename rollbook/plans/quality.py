@@ -12,7 +12,8 @@ from rollbook.functions.rounding import rounded_percentage
 from rollbook.functions.text import code_case, title_case
 from rollbook.operators.joins import join_dimension
 from rollbook.operators.rows import aggregate, compute_once, pick, require, union_all, union_labelled, value_counts
-from rollbook.plans.events import EVENT_KINDS, IS_PRESENT, ROLL_CALLS, EventKind, student_and_course
+from rollbook.operators.sizing import group_in_portions
+from rollbook.plans.events import EVENT_KINDS, IS_PRESENT, ROLL_CALLS, STUDENT_AND_COURSE, EventKind, student_and_course
 from rollbook.sources.raw import RawTables
 from rollbook.sources.schemas import CORE_TABLES
 
@@ -93,9 +94,14 @@ def duplicate_events(raw: RawTables) -> DataFrame:
 
 def copy_groups(kind: EventKind, raw_events: DataFrame) -> DataFrame:
     """Every distinct raw event with its number of copies and their first and last running numbers."""
-    events = raw_events.withColumns(student_and_course())
-    return aggregate(
-        events, kind.identity, first_id=F.min(kind.number), last_id=F.max(kind.number), copy_count=F.count("*")
+    return group_in_portions(
+        raw_events,
+        lambda rows: rows.withColumns(student_and_course()),
+        kind.identity,
+        dealt_by=STUDENT_AND_COURSE,
+        first_id=F.min(kind.number),
+        last_id=F.max(kind.number),
+        copy_count=F.count("*"),
     )
 
 

@@ -1,6 +1,7 @@
 """Whole runs of the jobs for a dataset that is kept as Parquet.
 
-The jobs exchange CSV, so the tables are first exported, unchanged, to scratch space.
+The jobs exchange CSV, so the tables are first exported, unchanged, to scratch space. As plain text they
+take six times the room, so the raw and the cleaned tables are kept there with gzip.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,11 +62,11 @@ def merge_late_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _export(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = CORE_TABLES) -> str:
     raw_dir = scratch.new_folder(spark)
-    publishing.export(spark, RawTables.from_folder(spark, data_dir), raw_dir, tables)
+    publishing.export(spark, RawTables.from_folder(spark, data_dir), raw_dir, tables, compressed=True)
     return raw_dir
 
 
 def _clean(spark: SparkSession, data_dir: str) -> str:
     cleaned_dir = scratch.new_folder(spark)
-    cleaning.run(spark, _export(spark, data_dir), cleaned_dir)
+    cleaning.run(spark, _export(spark, data_dir), cleaned_dir, compressed=True)
     return cleaned_dir

@@ -17,6 +17,10 @@ from rollbook.sources.scratch import temporary_folder
 # Streams read each file whole, so the size of a file bounds the size of a reading task.
 ROWS_PER_FILE = 1_000_000
 
+# No reader can split a compressed file, and Spark deals files out by their stored size, so these are kept shorter.
+_ROWS_PER_COMPRESSED_FILE = 200_000
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
+
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 _READERS = {"bigint": whole_number, "int": whole_number, "double": decimal_number, "date": iso_date}
@@ -78,11 +82,18 @@ def read_in_order(spark: SparkSession, path: str, types: Mapping[str, str]) -> D
     return restore_types(reader.csv(str(path), header=True, multiLine=True, lineSep="\n"), types)
 
 
-def write_folder(frame: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Overwrite a CSV folder and return the number of records, which are counted as they are written."""
+def write_folder(frame: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, compressed: bool = False) -> int:
+    """Overwrite a CSV folder and return the number of records, which are counted as they are written.
+
+    Args:
+        compressed: Write ``.csv.gz`` files, which the readers here take just like plain ones.
+    """
     files.require_replaceable(frame.sparkSession, path)
     counted, written = observed(frame, records=F.count("*"))
-    counted.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(str(path), mode="overwrite", header=True)
+    writer = counted.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
+    if compressed:
+        writer = writer.options(**_GZIP, maxRecordsPerFile=min(rows_per_file, _ROWS_PER_COMPRESSED_FILE))
+    writer.csv(str(path), mode="overwrite", header=True)
     return written.get["records"]
 
 

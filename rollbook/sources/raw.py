@@ -102,10 +102,11 @@ def csv_path(folder: str, table: str) -> str:
     return files.join(folder, f"{table}.csv")
 
 
-def write_csv(frame: DataFrame, folder: str, table: str) -> int:
+def write_csv(frame: DataFrame, folder: str, table: str, compressed: bool = False) -> int:
     """Overwrite one raw CSV dataset under its headers and return the number of records."""
     headers = raw_columns(table)
-    return csv_folders.write_folder(pick(frame, *headers).toDF(*headers.values()), csv_path(folder, table))
+    headed = pick(frame, *headers).toDF(*headers.values())
+    return csv_folders.write_folder(headed, csv_path(folder, table), compressed=compressed)
 
 
 def locate_columns(found: Sequence[str], table: str, path: str, optional: Iterable[str] = ()) -> dict[str, int | None]:
