@@ -53,3 +53,7 @@ def test_a_compressed_folder_is_ordinary_gzip_in_short_files_and_loses_nothing(s
 
 def test_transcripts_are_made_from_compressed_tables(spark, college_dir):
     assert compressed_folders(spark, "student_transcripts_job", college_dir) == EXPORTED | CLEANED
+
+
+def test_reports_are_made_from_compressed_tables(spark, college_dir):
+    assert compressed_folders(spark, "analytics_job", college_dir) == EXPORTED | CLEANED
