@@ -57,3 +57,7 @@ def test_transcripts_are_made_from_compressed_tables(spark, college_dir):
 
 def test_reports_are_made_from_compressed_tables(spark, college_dir):
     assert compressed_folders(spark, "analytics_job", college_dir) == EXPORTED | CLEANED
+
+
+def test_the_reviewed_reports_are_made_from_compressed_tables(spark, college_dir):
+    assert compressed_folders(spark, "results_review_job", college_dir) == EXPORTED | CLEANED
