@@ -24,6 +24,7 @@ def run(
     output_dir: str,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     multiline: bool = True,
+    compressed: bool = False,
 ) -> DataFrame:
     """Take a raw CSV dataset through all three stages and return the findings.
 
@@ -32,9 +33,10 @@ def run(
 
     Args:
         output_dir: Receives the folders ``cleaned``, ``reports`` and ``review``.
+        compressed: Whether the cleaned tables are written with gzip. Reports and review are always plain text.
     """
     cleaned_dir, reports_dir = files.join(output_dir, "cleaned"), files.join(output_dir, "reports")
-    _run_stage(spark, cleaning, raw_dir, cleaned_dir, multiline=multiline)
+    _run_stage(spark, cleaning, raw_dir, cleaned_dir, multiline=multiline, compressed=compressed)
     _run_stage(spark, reporting, cleaned_dir, reports_dir, thresholds=thresholds)
     return review.run(spark, reports_dir, files.join(output_dir, "review")).findings
 

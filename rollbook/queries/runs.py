@@ -39,7 +39,7 @@ def results_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run cleaning, reporting and review in turn, and return the findings."""
-    return end_to_end.run(spark, _export(spark, data_dir), scratch.new_folder(spark))
+    return end_to_end.run(spark, _export(spark, data_dir), scratch.new_folder(spark), compressed=True)
 
 
 def student_transcripts_job(spark: SparkSession, data_dir: str) -> DataFrame:

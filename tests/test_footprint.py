@@ -61,3 +61,7 @@ def test_reports_are_made_from_compressed_tables(spark, college_dir):
 
 def test_the_reviewed_reports_are_made_from_compressed_tables(spark, college_dir):
     assert compressed_folders(spark, "results_review_job", college_dir) == EXPORTED | CLEANED
+
+
+def test_a_whole_run_compresses_its_tables_but_not_its_reports(spark, college_dir):
+    assert compressed_folders(spark, "end_to_end_job", college_dir) == EXPORTED | CLEANED
