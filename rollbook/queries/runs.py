@@ -22,7 +22,7 @@ def expand_raw_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job, and count the records read and written."""
-    return cleaning.run(spark, _export(spark, data_dir), scratch.new_folder(spark))
+    return cleaning.run(spark, _export(spark, data_dir), scratch.new_folder(spark), compressed=True)
 
 
 def analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,3 +65,7 @@ def test_the_reviewed_reports_are_made_from_compressed_tables(spark, college_dir
 
 def test_a_whole_run_compresses_its_tables_but_not_its_reports(spark, college_dir):
     assert compressed_folders(spark, "end_to_end_job", college_dir) == EXPORTED | CLEANED
+
+
+def test_a_cleaning_run_reads_and_writes_compressed_tables(spark, college_dir):
+    assert compressed_folders(spark, "preprocess_job", college_dir) == EXPORTED | CLEANED
