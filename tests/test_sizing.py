@@ -65,3 +65,7 @@ def test_the_cleaning_job_writes_the_same_rows_from_portions(spark, events_dir,
         expected = [[None if value == "" else value for value in row] for row in sql_rows(name, events_dir)]
         folder = tmp_path / "cleaned" / f"{name.removeprefix('clean_')}_csv"
         assert_rows(csv_folders.read_typed(spark, folder), expected)
+
+
+def test_rejects_are_counted_in_portions(spark, events_dir, capsys):
+    check_in_portions(spark, "cleaning_reject_counts", events_dir, capsys, tables=2)
