@@ -16,6 +16,7 @@ from rollbook.functions.parsing import decimal_number, embedded_date, whole_numb
 from rollbook.functions.terms import semester_of, term_of_date
 from rollbook.functions.text import code_case, one_of, title_case
 from rollbook.operators.rows import pick, require
+from rollbook.operators.sizing import group_in_portions
 
 STUDENT_AND_COURSE = ["student_id", "course_id"]
 
@@ -63,6 +64,10 @@ class EventKind:
         """The identity of every raw row that names a student and a course."""
         return pick(require(raw, **student_and_course()), *self.identity)
 
+    def without_copies(self, raw: DataFrame) -> DataFrame:
+        """Like ``identify``, but each identity once."""
+        return group_in_portions(raw, self.identify, self.identity, dealt_by=STUDENT_AND_COURSE)
+
     def interpret(self, identified: DataFrame) -> DataFrame:
         """Keep the valid events and add their ``value``, ``event_date``, ``year`` and ``term_name``."""
         return place_in_terms(identified, value=self.read_value())
@@ -97,12 +102,12 @@ def clean_grades(raw_grades: DataFrame) -> DataFrame:
 
     Marks of unknown students or courses stay; the summaries leave them out.
     """
-    return as_clean_grades(MARKS.identify(raw_grades).distinct())
+    return as_clean_grades(MARKS.without_copies(raw_grades))
 
 
 def clean_attendance(raw_attendance: DataFrame) -> DataFrame:
     """One row per roll call that says Present or Absent on a readable date, placed in its term."""
-    return as_clean_attendance(ROLL_CALLS.identify(raw_attendance).distinct())
+    return as_clean_attendance(ROLL_CALLS.without_copies(raw_attendance))
 
 
 def as_clean_grades(identified: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ class Records:
     """Lazy cleaned tables over raw ones.
 
     Nothing is computed until a result is asked for, and then only what that result needs: a report
-    on ``master`` that ignores attendance never reads the attendance table.
+    on ``master`` that ignores attendance never reads the attendance table. Only an event table whose
+    copies are to be dropped is counted beforehand, and sampled if it is large, to size that work.
     """
 
     def __init__(self, raw: RawTables):
