@@ -74,3 +74,7 @@ def test_rejects_are_counted_in_portions(spark, events_dir, capsys):
 @pytest.mark.parametrize("name", ["clean_attendance", "clean_grades", "student_performance_master"])
 def test_copies_are_dropped_in_portions(spark, events_dir, capsys, name):
     check_in_portions(spark, name, events_dir, capsys)
+
+
+def test_copies_are_found_in_portions(spark, events_dir, capsys):
+    check_in_portions(spark, "duplicate_events", events_dir, capsys, tables=2)
