@@ -116,10 +116,11 @@ def respelled_marks(grades: DataFrame) -> DataFrame:
 
 def contradictory_roll_calls(raw_attendance: DataFrame) -> DataFrame:
     """The days on which a student is recorded as both Present and Absent in a course, and which came last."""
-    roll_calls = ROLL_CALLS.interpret(require(raw_attendance, **student_and_course()))
-    days = aggregate(
-        roll_calls,
-        ["student_id", "course_id", "event_date"],
+    days = group_in_portions(
+        raw_attendance,
+        lambda rows: ROLL_CALLS.interpret(require(rows, **student_and_course())),
+        [*STUDENT_AND_COURSE, "event_date"],
+        dealt_by=STUDENT_AND_COURSE,
         last_present_id=F.max(F.when(F.expr(IS_PRESENT), F.col(ROLL_CALLS.number))),
         last_absent_id=F.max(F.when(~F.expr(IS_PRESENT), F.col(ROLL_CALLS.number))),
     )

@@ -78,3 +78,7 @@ def test_copies_are_dropped_in_portions(spark, events_dir, capsys, name):
 
 def test_copies_are_found_in_portions(spark, events_dir, capsys):
     check_in_portions(spark, "duplicate_events", events_dir, capsys, tables=2)
+
+
+def test_contradictions_are_found_in_portions(spark, events_dir, capsys):
+    check_in_portions(spark, "contradictory_roll_calls", events_dir, capsys)
