@@ -34,7 +34,7 @@ def compressed_folders(spark, name: str, data_dir: str) -> set[str]:
     shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
     earlier = set(shared.iterdir())
     assert_rows(catalog()[name](spark, data_dir), sql_rows(name, data_dir))
-    parts = [path for folder in set(shared.iterdir()) - earlier for path in folder.glob("*/part-*")]
+    parts = [path for folder in set(shared.iterdir()) - earlier for path in folder.rglob("part-*")]
     plain = {path.parent for path in parts if not path.name.endswith(".csv.gz")}
     return {path.parent.name for path in parts if path.parent not in plain}
 
@@ -69,3 +69,7 @@ def test_a_whole_run_compresses_its_tables_but_not_its_reports(spark, college_di
 
 def test_a_cleaning_run_reads_and_writes_compressed_tables(spark, college_dir):
     assert compressed_folders(spark, "preprocess_job", college_dir) == EXPORTED | CLEANED
+
+
+def test_a_dataset_is_published_from_compressed_base_data(spark, college_dir):
+    assert compressed_folders(spark, "expand_raw_dataset_job", college_dir) == EXPORTED | {"enrollment_requests.csv"}
