@@ -18,6 +18,9 @@ ROWS_PER_TASK = 1_000_000
 _SAMPLED_PER_TASK = 1000
 _HOT_SHARE = 0.25
 
+# A row that is being grouped takes about so many times the memory of one that waits to be shuffled.
+_GROUPING_COST = 3
+
 
 def group_in_portions(
     table: DataFrame,
@@ -26,7 +29,7 @@ def group_in_portions(
     dealt_by: Sequence[str],
     **measures: Column,
 ) -> DataFrame:
-    """One row per group of ``read(table)`` with its named measures, from tasks of about ``ROWS_PER_TASK`` rows at most.
+    """One row per group of ``read(table)`` with its named measures, from tasks of bounded size.
 
     Rows of hot keys are combined before their shuffle instead, so they overload no task. The table is counted
     now, and sampled if it is large. That only decides which way a group takes, and never changes the result.
@@ -42,7 +45,7 @@ def group_in_portions(
     rows = read(table)
     if table.isStreaming or (size := table.count()) <= ROWS_PER_TASK:
         return group(rows)
-    tasks = max(math.ceil(size / ROWS_PER_TASK), table.sparkSession.sparkContext.defaultParallelism)
+    tasks = _portion_count(table, size)
     key = F.xxhash64(*dealt_by)
     fraction = min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK)
     seen = read(table.sample(fraction, seed=0)).groupBy(key).count()
@@ -50,3 +53,17 @@ def group_in_portions(
     if not hot:
         return group(rows.repartition(tasks, *dealt_by))
     return group(rows.where(~key.isin(hot)).repartition(tasks, *dealt_by)).union(group(rows.where(key.isin(hot))))
+
+
+def _portion_count(table: DataFrame, size: int) -> int:
+    """A portion per ``ROWS_PER_TASK`` rows, unless fewer and larger ones take less memory.
+
+    Spark streams rows into a shuffle of up to 200 partitions, by default. For more, each task first buffers its whole
+    file split. So the count stays at that threshold until a portion would take more memory than a split.
+    """
+    context = table.sparkSession.sparkContext
+    portions = math.ceil(size / ROWS_PER_TASK)
+    streamed = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if context.defaultParallelism <= streamed < portions and table.rdd.getNumPartitions() * _GROUPING_COST < streamed:
+        return streamed
+    return max(portions, context.defaultParallelism)

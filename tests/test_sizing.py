@@ -1,4 +1,4 @@
-"""Event tables that are too large for one task are grouped in portions. All events are made up."""
+"""Tables that are too large for one task are grouped in portions. All rows are made up."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,3 +82,32 @@ def test_copies_are_found_in_portions(spark, events_dir, capsys):
 
 def test_contradictions_are_found_in_portions(spark, events_dir, capsys):
     check_in_portions(spark, "contradictory_roll_calls", events_dir, capsys)
+
+
+def test_copies_in_a_long_file_split_are_dealt_out_without_buffering_it(spark, tmp_path, capsys):
+    students = [*range(220 * PORTION), *range(0, 220 * PORTION, 1000)]
+    data_dir = write_tables(tmp_path, attendance=numbered((str(n), "C1", "2024-02-01", "Present") for n in students))
+    copies = catalog()["duplicate_events"](spark, data_dir)
+    copies.explain()
+    assert ", 200), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_rows(copies, sql_rows("duplicate_events", data_dir))
+
+
+def test_portions_do_not_outgrow_short_file_splits(spark):
+    table = spark.range(220 * PORTION, numPartitions=70)
+    assert sizing.group_in_portions(table, lambda rows: rows, ["id"], ["id"]).rdd.getNumPartitions() == 220
+
+
+@pytest.mark.parametrize("repeats", [1, PORTION], ids=["even", "hot"])
+def test_rejected_enrollments_are_counted_in_portions(spark, tmp_path, capsys, repeats):
+    ids = [*map(str, range(3 * PORTION)), *["7", None] * repeats]
+    data_dir = write_tables(
+        tmp_path,
+        students=[(str(student),) for student in range(90)],
+        courses=[("C0",), ("C1",)],
+        enrollments=[
+            (enrollment, str(place % 100), f"C{place % 3}", "Spring", "2024" if place % 11 else "24")
+            for place, enrollment in enumerate(ids)
+        ],
+    )
+    check_in_portions(spark, "cleaning_reject_counts", data_dir, capsys)
