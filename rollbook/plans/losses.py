@@ -14,6 +14,7 @@ from rollbook.functions.terms import term_end, term_start
 from rollbook.functions.text import first_label, true_labels
 from rollbook.operators.joins import join_dimension, join_peers
 from rollbook.operators.rows import aggregate, compute_once, empty_as_null, least_row, pick, tally, union_labelled
+from rollbook.operators.sizing import group_in_portions
 from rollbook.plans.enrollments import ENROLLMENT_KEY, SURVIVOR_ORDER, enrollment_fields
 from rollbook.plans.events import EVENT_KINDS, MARKS, ROLL_CALLS, EventKind, student_and_course
 from rollbook.plans.quality import copy_groups
@@ -125,14 +126,20 @@ def _event_outcomes(kind: EventKind, raw_events: DataFrame) -> DataFrame:
 
 
 def _enrollment_outcomes(raw_enrollments: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
-    """Follow the cleaning of enrollments in one scan, carrying along how many rows each survivor stands for."""
+    """Follow the cleaning of enrollments in one pass, carrying along how many rows each survivor stands for."""
     fields = enrollment_fields()
     faults = {
         "missing_key": reduce(or_, map(F.isnull, fields)),
         "year_range": ~F.col("year").between(*rules.YEAR_RANGE),
     }
-    judged = compute_once(raw_enrollments, **fields).withColumn("fault", first_label(faults))
-    by_id = aggregate(judged, ["fault", "enrollment_id"], key=least_row(SURVIVOR_ORDER), rows=F.count("*"))
+    by_id = group_in_portions(
+        raw_enrollments,
+        lambda rows: compute_once(rows, **fields).withColumn("fault", first_label(faults)),
+        ["fault", "enrollment_id"],
+        dealt_by=["enrollment_id"],
+        key=least_row(SURVIVOR_ORDER),
+        rows=F.count("*"),
+    )
     survivors = by_id.select("fault", "key.*", "rows")
     by_key = aggregate(survivors, ["fault", *ENROLLMENT_KEY], rows=F.sum("rows"), ids=F.count("*"))
     listed = courses.select("course_id", F.lit(True).alias("listed"))

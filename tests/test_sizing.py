@@ -68,7 +68,7 @@ def test_the_cleaning_job_writes_the_same_rows_from_portions(spark, events_dir,
 
 
 def test_rejects_are_counted_in_portions(spark, events_dir, capsys):
-    check_in_portions(spark, "cleaning_reject_counts", events_dir, capsys, tables=2)
+    check_in_portions(spark, "cleaning_reject_counts", events_dir, capsys, tables=3)
 
 
 @pytest.mark.parametrize("name", ["clean_attendance", "clean_grades", "student_performance_master"])
